@@ -60,21 +60,11 @@ class Folder:
         return self._hadoop_path().getFileSystem(self.spark._jsc.hadoopConfiguration())
 
 
-class FreshFolder(Folder):
-    """A folder under a name that this run made up. No other kind of folder can be removed."""
-
-    def __init__(self, parent: Folder, label: str):
-        super().__init__(parent.spark, (parent / unique_name(label)).path)
-
-    def remove(self) -> None:
-        self._file_system().delete(self._hadoop_path(), True)
-
-
 def unique_name(label: str) -> str:
     return f"{label}_{uuid.uuid4().hex[:16]}"
 
 
-def scratch_folder(spark: SparkSession, label: str) -> FreshFolder:
+def scratch_folder(spark: SparkSession, label: str) -> Folder:
     """An unused path in the shared folder that ``spark.checkpoint.dir`` names."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -83,14 +73,14 @@ def scratch_folder(spark: SparkSession, label: str) -> FreshFolder:
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="tierline-"))
         root = context.getCheckpointDir()
-    return FreshFolder(Folder(spark, root), label)
+    return Folder(spark, root) / unique_name(label)
 
 
 @contextmanager
 def temporary_folder(spark: SparkSession, label: str) -> Iterator[Folder]:
-    """A new scratch folder that is removed when the block ends."""
+    """A new scratch folder, removed when the block ends. The library removes nothing else."""
     folder = scratch_folder(spark, label)
     try:
         yield folder
     finally:
-        folder.remove()
+        folder._file_system().delete(folder._hadoop_path(), True)

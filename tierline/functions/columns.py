@@ -23,8 +23,14 @@ def column(name: str) -> Column:
     return F.col(quote(name))
 
 
-def columns(names: Iterable[str]) -> list[Column]:
-    return [column(name) for name in names]
+def columns(names: Iterable[str]) -> list[str]:
+    """Exactly these columns, for the many functions that take names as well as expressions."""
+    return [quote(name) for name in names]
+
+
+def field_path(name: str, of: str | None = None) -> str:
+    """How SQL refers to a column, or to a field of the struct column ``of``."""
+    return f"{quote(of)}.{quote(name)}" if of else quote(name)
 
 
 def parse_names(text: str | None) -> list[str]:
@@ -55,7 +61,7 @@ def comparable(value: Column, data_type: DataType) -> Column:
     """``value`` in a form Spark can compare: maps become sorted entries and variants JSON."""
     if isinstance(data_type, VariantType):
         return F.to_json(value)
-    if not re.search(r"\bmap<|\bvariant\b", data_type.simpleString()):
+    if _compares_as_it_is(data_type):
         return value
     if isinstance(data_type, MapType):
         plain = F.transform_values(value, lambda _, item: comparable(item, data_type.valueType))
@@ -66,18 +72,20 @@ def comparable(value: Column, data_type: DataType) -> Column:
     return F.when(value.isNotNull(), F.struct(*fields))
 
 
-def content(schema: StructType, names: Sequence[str], of: Column | None = None) -> Column:
-    """The named columns, or fields of the struct ``of``, as one comparable struct.
+def content(schema: StructType, names: Sequence[str], of: str | None = None) -> Column:
+    """The named columns, or fields of the struct column ``of``, as one comparable struct.
 
     Two such structs are equal when all their fields are, and a null field equals a null field.
     """
-    values = [column(name) if of is None else of[name] for name in names]
-    fields = [comparable(value, schema[name].dataType).alias(name) for name, value in zip(names, values)]
+    fields = []
+    for name in names:
+        path, data_type = field_path(name, of), schema[name].dataType
+        fields.append(path if _compares_as_it_is(data_type) else comparable(F.col(path), data_type).alias(name))
     return F.struct(*fields) if fields else F.struct(F.lit(0).alias("nothing"))
 
 
-def differing_names(old: Column, new: Column, schema: StructType, names: Sequence[str]) -> Column:
-    """The names of the fields in which two structs differ, joined by commas."""
+def differing_names(old: str, new: str, schema: StructType, names: Sequence[str]) -> Column:
+    """The names of the fields in which two struct columns differ, joined by commas."""
     differing = [F.when(content(schema, [n], old) != content(schema, [n], new), n) for n in names]
     return F.concat_ws(",", *differing)
 
@@ -85,3 +93,7 @@ def differing_names(old: Column, new: Column, schema: StructType, names: Sequenc
 def total(value: Column | str) -> Column:
     """A sum that is 0, not null, when there is nothing to add."""
     return F.coalesce(F.sum(value), F.lit(0))
+
+
+def _compares_as_it_is(data_type: DataType) -> bool:
+    return not re.search(r"\bmap<|\bvariant\b", data_type.simpleString())

@@ -7,14 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tierline.functions.columns import column
+from tierline.functions.columns import field_path
 
 NO_KEY = "NA"
 
 
-def hash_input(names: Sequence[str], of: Column | None = None) -> list[Column]:
+def hash_input(names: Sequence[str], of: str | None = None) -> list[Column]:
     """What a fingerprint covers: each value as text, in code point order of the column names."""
-    return [(column(name) if of is None else of[name]).cast("string") for name in sorted(names)]
+    return [F.expr(f"CAST({field_path(name, of)} AS STRING)") for name in sorted(names)]
 
 
 def fingerprint(names: Sequence[str]) -> Column:

@@ -16,7 +16,7 @@ _YEAR_ONE = datetime(1, 1, 1)
 
 def instant(value: datetime) -> Column:
     """A time as a literal. ``lit`` would read it in the machine's zone."""
-    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{value.isoformat()}'")
 
 
 def seconds_between(start: Column, end: Column) -> Column:
@@ -24,11 +24,6 @@ def seconds_between(start: Column, end: Column) -> Column:
     return (end - start).cast("decimal(19,6)")
 
 
-def microsecond_number(time: Column) -> Column:
-    """Microseconds since the year 1, a non-negative number for every calendar time."""
-    return (seconds_between(instant(_YEAR_ONE), time) * 1_000_000).cast("bigint")
-
-
 def hour_number(time: Column) -> Column:
     """Whole hours since the year 1."""
     return F.floor((time - instant(_YEAR_ONE)).cast("bigint") / 3600)

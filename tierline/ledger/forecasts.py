@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierline.frames import materialize
+from tierline.functions.columns import total
 from tierline.functions.times import instant
 from tierline.ledger.audit import has_failed, has_succeeded
 
@@ -24,7 +25,7 @@ _BINS_PER_UNIT = 200
 # How many loads of evidence each broader estimate counts as, when a narrower one is shrunk to it.
 _WEEKDAY_VOLUME_PRIOR = 5
 _WEEKDAY_FAILURE_PRIOR = 200
-_GROUP_FAILURE_PRIOR = 10
+_JOB_FAILURE_PRIOR = 50
 
 
 def score_volumes(loads: DataFrame, train_before: datetime) -> DataFrame:
@@ -52,7 +53,8 @@ def score_volumes(loads: DataFrame, train_before: datetime) -> DataFrame:
         later.join(levels, "target_object", "left")
         .join(own, ["target_object", "weekday"], "left")
         .join(_one_row_per_weekday(shared), "weekday", "left")
-        .select("audit_id", "target_object", "load_timestamp", "records_read", F.expm1(logarithm).alias("expected_rows"))
+        .withColumn("expected_rows", F.expm1(logarithm))
+        .select("audit_id", "target_object", "load_timestamp", "records_read", "expected_rows")
     )
     error = F.abs(F.log1p("records_read") - F.log1p("expected_rows"))
     return scored.withColumn("unusual", error > math.log(UNUSUAL_FACTOR))
@@ -61,8 +63,8 @@ def score_volumes(loads: DataFrame, train_before: datetime) -> DataFrame:
 def score_failure_risk(loads: DataFrame, train_before: datetime) -> DataFrame:
     """Give each load from ``train_before`` on that ended in success or failure its ``risk`` of failing.
 
-    A target's failure rate is shrunk toward its job's, and that toward the overall rate, so thin
-    histories and unseen targets get sensible values. The weekday then scales the odds.
+    A target's failure rate is shrunk toward the overall rate, as strongly as the spread between
+    targets warrants. An unseen target gets its job's rate. The weekday then scales the odds.
     """
     decided = loads.where(has_failed() | has_succeeded()).withColumn("failed", has_failed())
     earlier, later = _split(decided, train_before)
@@ -74,17 +76,19 @@ def score_failure_risk(loads: DataFrame, train_before: datetime) -> DataFrame:
         failures=F.sum("failures"),
     )
     base_rate = F.lit(((overall["failures"] or 0) + 0.5) / ((overall["loads"] or 0) + 1))
+    target_prior = _prior_strength(counts, base_rate)
 
     def evidence(by: str) -> DataFrame:
         sums = F.struct(F.sum("loads").alias("loads"), F.sum("failures").alias("failures"))
         return counts.groupBy(by).agg(sums.alias(f"of_{by}"))
 
-    def shrunk(by: str, toward: Column, prior: int) -> Column:
+    def shrunk(by: str, toward: Column, prior: float) -> Column:
         seen = F.col(f"of_{by}")
         return F.coalesce((seen["failures"] + prior * toward) / (seen["loads"] + prior), toward)
 
-    job_rate = shrunk("job_id", base_rate, _GROUP_FAILURE_PRIOR)
-    target_rate = shrunk("target_object", job_rate, _GROUP_FAILURE_PRIOR)
+    job_rate = shrunk("job_id", base_rate, _JOB_FAILURE_PRIOR)
+    is_unseen = F.col("of_target_object").isNull()
+    target_rate = F.when(is_unseen, job_rate).otherwise(shrunk("target_object", base_rate, target_prior))
     odds = _odds(target_rate) * _odds(shrunk("weekday", base_rate, _WEEKDAY_FAILURE_PRIOR)) / _odds(base_rate)
     return (
         later.join(evidence("target_object"), "target_object", "left")
@@ -94,6 +98,20 @@ def score_failure_risk(loads: DataFrame, train_before: datetime) -> DataFrame:
     )
 
 
+def _prior_strength(counts: DataFrame, rate: Column) -> float:
+    """How many loads the overall ``rate`` is worth, from the moments of a beta-binomial model.
+
+    The more the targets' rates scatter beyond chance, the less it is. Decimals keep the sum exact,
+    so that it does not depend on the order of the tasks.
+    """
+    loads = F.sum("loads")
+    scatter = (F.sum("failures") - loads * rate) ** 2 / (loads * rate * (1 - rate))
+    targets = counts.groupBy("target_object").agg(scatter.cast("decimal(28,6)").alias("scatter"), loads.alias("loads"))
+    excess, repeats = targets.agg(total(F.col("scatter") - 1) + 1, total(F.col("loads") - 1)).first()
+    correlation = min(max(float(excess) / max(repeats, 1), 0.001), 0.5)
+    return 1 / correlation - 1
+
+
 def _split(loads: DataFrame, train_before: datetime) -> tuple[DataFrame, DataFrame]:
     """The distinct loads before and from ``train_before``, with their weekday."""
     dated = loads.distinct().withColumn("weekday", F.weekday(F.col("load_timestamp").cast("date")))

@@ -16,7 +16,7 @@ from tierline.ledger.audit import has_failed, has_succeeded, job_names
 from tierline.operators.graphs import shortest_hops
 from tierline.operators.intervals import count_overlaps
 from tierline.operators.keys import join_on_keys
-from tierline.operators.timeline import later, with_running
+from tierline.operators.timeline import Timelines, later
 
 QUANTILES = {"p50_seconds": 0.5, "p95_seconds": 0.95, "p99_seconds": 0.99}
 
@@ -123,7 +123,8 @@ def outages(loads: DataFrame) -> DataFrame:
         .agg(F.sum("failures").alias("failures"), F.max("succeeded_at").alias("succeeded_at"))
     )
     return (
-        with_running(instants, ["target_object"], "load_timestamp", next_success=later("min", "succeeded_at"))
+        Timelines.of(loads, ["target_object"])
+        .with_running(instants, "load_timestamp", next_success=later("min", "succeeded_at"))
         .where(F.col("failures") > 0)
         .groupBy("target_object", F.coalesce("succeeded_at", "next_success").alias("recovered_at"))
         .agg(

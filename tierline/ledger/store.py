@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from tierline import schemas
 from tierline.context import FAILED, SNAPSHOT, STARTED, SUCCESS, Layer, LoadResult, RunContext
-from tierline.frames import local_frame
-from tierline.ledger.audit import with_rolled_up_status
+from tierline.frames import control_rows, local_frame
+from tierline.ledger.audit import has_succeeded, with_rolled_up_status
 from tierline.operators.conform import conform
 from tierline.sinks.tables import Table, Warehouse
 
@@ -58,6 +58,11 @@ class Ledger:
     def errors(self) -> DataFrame:
         return self.error_table.create(schemas.ERRORS).read()
 
+    def loaded_mappings(self, run_id: str) -> set[int]:
+        """The ids of the mappings that any attempt with this run id has loaded."""
+        loaded = self.loads().where((F.col("run_id") == run_id) & has_succeeded())
+        return {row.mtdt_id for row in control_rows(loaded.select("mtdt_id").dropna().distinct())}
+
     def open_runs(self, runs: DataFrame) -> None:
         """Record many runs as ``STARTED``. One that brings no ``audit_id`` gets a fresh UUID."""
         audit_id = F.coalesce("audit_id", F.uuid()) if "audit_id" in runs.columns else F.uuid()

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -44,14 +44,8 @@ def diff_snapshots(
     a snapshot counts with its row that ranks highest by ``order_by``.
     """
     needed = columns(dict.fromkeys([*keys, *payload, *order_by]))
-    before, after = F.col("old"), F.col("new")
-    differing = differing_names(before, after, old.schema, payload)
-    change_type = (
-        F.when(before.isNull(), INSERT)
-        .when(after.isNull(), DELETE)
-        .when(differing != "", UPDATE)
-        .otherwise(UNCHANGED)
-    )
+    change_type = _change_type(old.schema, payload)
+    differing = differing_names("old", "new", old.schema, payload)
     return pair_by_key(old.select(*needed), new.select(*needed), keys, order_by).select(
         "key.*",
         change_type.alias("change_type"),
@@ -80,19 +74,26 @@ def row_changes(old: DataFrame, new: DataFrame, keys: Sequence[str] = ()) -> Dat
         changes = _repeated(diff_keyless(old, new), F.abs(gained))
         return changes.select(change_type.alias("change_type"), *columns(new.columns))
     keys = resolve_names(new, keys)
-    payload = other_names(new.columns, keys)
-    before, after = F.col("old"), F.col("new")
-    differs = content(new.schema, payload, before) != content(new.schema, payload, after)
-    change_type = F.when(before.isNull(), INSERT).when(after.isNull(), DELETE).when(differs, UPDATE)
+    change_type = _change_type(new.schema, other_names(new.columns, keys))
     return (
         pair_by_key(old, new, keys, ())
-        .select(change_type.alias("change_type"), "key.*", F.coalesce(after, before).alias("_row"))
-        .dropna(subset="change_type")
+        .select(change_type.alias("change_type"), "key.*", F.coalesce("new", "old").alias("_row"))
+        .where(F.col("change_type") != UNCHANGED)
         .select("*", "_row.*")
         .select("change_type", *columns(new.columns))
     )
 
 
+def _change_type(schema: StructType, payload: Sequence[str]) -> Column:
+    """What became of a key, given its ``old`` and its ``new`` row."""
+    return (
+        F.when(F.col("old").isNull(), INSERT)
+        .when(F.col("new").isNull(), DELETE)
+        .when(content(schema, payload, "old") != content(schema, payload, "new"), UPDATE)
+        .otherwise(UNCHANGED)
+    )
+
+
 def _repeated(rows: DataFrame, times: Column, step: int = 10_000) -> DataFrame:
     """Each row ``times`` over, in two stages so that no array grows with the count."""
     stepped = rows.withColumn("_from", F.explode(F.sequence(F.lit(1), times, F.lit(step))))
@@ -163,7 +164,7 @@ class SnapshotSeries:
 
     def hash_blind_spots(self) -> DataFrame:
         """Updates that leave the row fingerprint as it was, because a value only moved to a null."""
-        before, after = F.col("_previous"), F.col("_payload")
+        before, after = "_previous", "_payload"
         hashed_before, hashed_after = (
             F.array_compact(F.array(*hash_input(self.payload, of=side))) for side in (before, after)
         )
@@ -204,7 +205,7 @@ class SnapshotSeries:
         related = dated.withColumn("_payload", F.struct(*columns(self.payload))).withColumns(
             {"_previous": F.when(was_there, F.lag("_payload").over(by_time)), "_vanishes": ~stays}
         )
-        differs = content(schema, self.payload, F.col("_previous")) != content(schema, self.payload)
+        differs = content(schema, self.payload, "_previous") != content(schema, self.payload)
         return related.withColumn("_changed", F.col("_previous").isNotNull() & differs)
 
     def _calendar(self) -> DataFrame:

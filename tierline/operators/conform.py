@@ -8,16 +8,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from tierline.functions.columns import column, columns, other_names, resolve_names
+from tierline.functions.columns import column, columns, other_names, quote, resolve_names
 from tierline.functions.text import strict_cast
 
 
 def conform(rows: DataFrame, target: StructType) -> DataFrame:
     """Cast to the target's types and order, dropping extra columns. A missing column raises."""
-    if rows.schema.simpleString() == target.simpleString():
-        return rows
-    pairs = zip(resolve_names(rows, target.names), target.toNullable())
-    return rows.select(*[column(name).cast(field.dataType).alias(field.name) for name, field in pairs])
+    values = [
+        quote(name)
+        if (name, rows.schema[name].dataType) == (field.name, field.dataType)
+        else column(name).cast(field.dataType).alias(field.name)
+        for name, field in zip(resolve_names(rows, target.names), target.toNullable())
+    ]
+    return rows.select(*values)
 
 
 def align(rows: DataFrame, target: StructType) -> DataFrame:
@@ -27,23 +30,29 @@ def align(rows: DataFrame, target: StructType) -> DataFrame:
     return conform(rows, target)
 
 
+def adopt_types(rows: DataFrame, target: StructType) -> DataFrame:
+    """Give the columns that the target has too its spelling and types. All others stay as they are."""
+    known = {field.name.lower(): field for field in target}
+    return conform(rows, StructType([known.get(field.name.lower(), field) for field in rows.schema]))
+
+
 def conform_leniently(rows: DataFrame, target: StructType) -> DataFrame:
     """Like ``conform``, but a value that does not fit becomes null instead of failing the job.
 
     Text bound for another type is trimmed of spaces, and is null if nothing is left. The added
     column ``unfit_columns`` names the row's unfit values in target order, joined by commas.
     """
-    values, unfit = [], []
-    for name, field in zip(resolve_names(rows, target.names), target):
+    converted, unfit = [], []
+    for position, (name, field) in enumerate(zip(resolve_names(rows, target.names), target)):
         given = column(name)
         if isinstance(rows.schema[name].dataType, StringType) and not isinstance(field.dataType, StringType):
             given = F.nullif(F.trim(given), F.lit(""))
             value = strict_cast(given, field.dataType)
         else:
             value = given.try_cast(field.dataType)
-        values.append(value.alias(field.name))
-        unfit.append(F.when(given.isNotNull() & value.isNull(), field.name))
-    return rows.select(*values, F.concat_ws(",", *unfit).alias("unfit_columns"))
+        converted += [value.alias(field.name), given.isNotNull().alias(f"_given_{position}")]
+        unfit.append(F.when(F.expr(f"_given_{position} AND {quote(field.name)} IS NULL"), field.name))
+    return rows.select(*converted).select(*columns(target.names), F.concat_ws(",", *unfit).alias("unfit_columns"))
 
 
 def exclude_columns(rows: DataFrame, names: Iterable[str]) -> DataFrame:

@@ -14,7 +14,7 @@ from tierline.functions.times import OPEN_END, instant
 from tierline.operators.intervals import interval_join, join_touching
 from tierline.operators.layers import business_columns, is_active
 from tierline.operators.merges import update_where
-from tierline.operators.timeline import earlier, later, with_running
+from tierline.operators.timeline import Timelines, earlier, later
 
 START, END = "sv_start_stp", "sv_end_stp"
 
@@ -62,9 +62,8 @@ def damaged_keys(silver: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.count_if(lasts).alias("_lasting"),
         F.max(F.when(lasts, F.col(END))).alias("_end"),
     )
-    walked = with_running(
+    walked = Timelines.of(silver, keys).with_running(
         starts,
-        keys,
         START,
         _reach=earlier("max", "_end"),
         _next_start=later("min", F.when(F.col("_lasting") > 0, F.col(START))),

@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 
 from tierline.frames import materialize
 from tierline.functions.columns import column, columns
-from tierline.functions.times import microsecond_number
-from tierline.operators.keys import join_on_keys
-from tierline.operators.timeline import as_of_join, earlier, later, with_running
+from tierline.operators.keys import join_on_keys, with_keys_in
+from tierline.operators.timeline import Timelines, as_of_join, earlier
 
 
 def join_touching(rows: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
@@ -25,11 +24,12 @@ def join_touching(rows: DataFrame, keys: Sequence[str], start: str, end: str) ->
         .groupBy(*columns([*keys, start]))
         .agg(F.max(column(end)).alias(end), F.count("*").alias("rows_merged"))
     )
-    reached = with_running(starts, keys, start, _reach=earlier("max", column(end)))
+    timelines = Timelines.of(rows, keys)
+    reached = timelines.with_running(starts, start, _reach=earlier("max", column(end)))
     after_gap = F.col("_reach").isNull() | (F.col("_reach") < column(start))
     opened = reached.withColumn("_opening", F.when(after_gap, column(start)))
     return (
-        with_running(opened, keys, start, _last_opening=earlier("max", "_opening"))
+        timelines.with_running(opened, start, _last_opening=earlier("max", "_opening"))
         .groupBy(*columns(keys), F.coalesce("_opening", "_last_opening").alias(start))
         .agg(F.max(column(end)).alias(end), F.sum("rows_merged").alias("rows_merged"))
     )
@@ -50,8 +50,8 @@ def count_overlaps(rows: DataFrame, keys: Sequence[str], start: str, end: str, n
         .groupBy(*columns(keys), "_at")
         .agg(F.sum("_starts").alias("_starts"), F.sum("_ends").alias("_ends"))
     )
-    tally = with_running(
-        instants, keys, "_at", _started=earlier("sum", "_starts"), _ended=earlier("sum", "_ends")
+    tally = Timelines.of(spans, keys).with_running(
+        instants, "_at", _started=earlier("sum", "_starts"), _ended=earlier("sum", "_ends")
     )
     at_end = tally.select(*columns(keys), F.col("_at").alias(end), "_started")
     at_start = tally.select(
@@ -85,50 +85,50 @@ def _winner_changes(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
     where a longer span shows through again is a search needed, and clean histories skip it.
     """
     no_span = F.lit(None).cast(spans.schema["_span"].dataType)
-    edges = F.array(
+    both_ends = F.array(
         F.struct(F.col("_span.start").alias("_at"), F.col("_span"), F.col("_end")),
         F.struct(F.col("_end").alias("_at"), no_span.alias("_span"), F.col("_end")),
     )
     instants = (
-        spans.select(*columns(keys), F.inline(edges))
+        spans.select(*columns(keys), F.inline(both_ends))
         .groupBy(*columns(keys), "_at")
         .agg(F.max("_span").alias("_span"), F.max("_end").alias("_end"))
     )
-    walked = with_running(instants, keys, "_at", _reach=earlier("max", "_end"), _next=later("min", "_at"))
+    walked = Timelines.of(spans, keys).with_running(
+        instants, "_at", _reach=earlier("max", "_end"), _edges_before=earlier("sum", F.lit(1))
+    )
     shows_through = F.col("_span").isNull() & (F.col("_reach") > F.col("_at"))
-    edges_seen, found = materialize(walked, hidden=F.count_if(shows_through))
-    marks = edges_seen.select(*columns(keys), "_at", "_span")
-    if not found["hidden"]:
+    edges, found = materialize(walked.withColumn("_place", F.col("_edges_before") + 1), gaps=F.count_if(shows_through))
+    marks = edges.select(*columns(keys), "_at", "_span")
+    if not found["gaps"]:
         return marks
-    # A span can show through only if it outlasts the next edge after its start.
-    outlasting = edges_seen.where(F.col("_end") > F.col("_next")).select(*columns(keys), "_at")
-    candidates = join_on_keys(
-        spans.withColumn("_at", F.col("_span.start")), outlasting, [*keys, "_at"], "left_semi"
-    )
-    gaps = edges_seen.where(shows_through).select(*columns(keys), "_at")
-    return marks.unionByName(_best_covering(gaps, candidates, keys))
+    gaps = edges.where(shows_through).select(*columns(keys), "_at", "_place")
+    placed = with_keys_in(spans, gaps.select(*columns(keys)).distinct(), keys)
+    for time, place in (("_span.start", "_from"), ("_end", "_until")):
+        places = edges.select(*columns(keys), "_at", F.col("_place").alias(place))
+        placed = join_on_keys(placed.withColumn("_at", F.col(time)), places, [*keys, "_at"], "inner")
+    return marks.unionByName(_best_covering(gaps, placed.where("_until > _from + 1"), keys))
 
 
 def _best_covering(points: DataFrame, spans: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The greatest ``_span`` that covers each point ``_at``, by a segment tree over microseconds.
+    """The greatest ``_span`` with ``_from <= _place < _until`` for each point, by a segment tree.
 
-    A span is the union of at most two aligned blocks per power of two, and a point lies in one
-    block per power. Keeping only the best span of each block makes the lookup a plain equi-join.
+    Places count a key's edges from 1. A span is the union of at most two aligned blocks of places
+    per power of two, and a point lies in one block per power. Keeping only the best span of each
+    block makes the lookup a plain equi-join.
     """
-    level = F.explode(F.sequence(F.lit(0), F.lit(59))).alias("_level")
 
-    def block_of(microsecond: Column) -> Column:
-        return F.call_function("shiftright", microsecond, F.col("_level"))
+    def levels_up_to(size: str) -> Column:
+        return F.expr(f"explode(sequence(0, length(bin({size})) - 1)) AS _level")
 
-    first = block_of(microsecond_number(F.col("_span.start")) - 1) + 1
-    last = block_of(microsecond_number(F.col("_end"))) - 1
     blocks = (
-        spans.select(*columns(keys), "_span", "_end", level)
-        .where(first <= last)
-        .withColumn("_block", F.explode(F.array(first, last)))
+        spans.select("*", levels_up_to("_until - _from"))
+        .selectExpr("*", "shiftright(_from - 1, _level) + 1 AS _first", "shiftright(_until, _level) - 1 AS _last")
+        .where("_first <= _last")
+        .withColumn("_block", F.explode(F.array("_first", "_last")))
         .groupBy(*columns(keys), "_level", "_block")
         .agg(F.max("_span").alias("_span"))
     )
-    probes = points.select("*", level).withColumn("_block", block_of(microsecond_number(F.col("_at"))))
-    covered = probes.join(blocks, [*keys, "_level", "_block"])
+    probes = points.select("*", levels_up_to("_place")).withColumn("_block", F.expr("shiftright(_place, _level)"))
+    covered = join_on_keys(probes, blocks, [*keys, "_level", "_block"], "inner")
     return covered.groupBy(*columns(keys), "_at").agg(F.max("_span").alias("_span"))

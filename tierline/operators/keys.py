@@ -11,13 +11,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierline.functions.columns import column, columns, other_names, resolve_names
+from tierline.functions.columns import columns, field_path, other_names, quote, resolve_names
 
 
-def rank(order_by: Sequence[str], of: Column | None = None) -> Column:
-    """A value that orders rows, or the struct ``of``, by the named columns with nulls lowest."""
-    values = columns(order_by) if of is None else [of[name] for name in order_by]
-    return F.struct(*values) if values else F.lit(0)
+def rank(order_by: Sequence[str], of: str | None = None) -> Column:
+    """A value that orders rows, or the struct column ``of``, by the named columns with nulls lowest."""
+    return F.struct(*[field_path(name, of) for name in order_by]) if order_by else F.lit(0)
 
 
 def latest_per_key(
@@ -50,7 +49,7 @@ def pair_by_key(old: DataFrame, new: DataFrame, keys: Sequence[str], order_by: S
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An inner, left, semi or anti join in which null matches null. Keys are the left side's."""
     aliases = {key: f"_right_key_{position}" for position, key in enumerate(keys)}
-    matched = [column(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    matched = F.expr(" AND ".join(f"{quote(key)} <=> {alias}" for key, alias in aliases.items()))
     return left.join(right.withColumnsRenamed(aliases), matched, how).drop(*aliases.values())
 
 

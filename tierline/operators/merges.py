@@ -11,11 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierline.context import RunContext
-from tierline.functions.columns import column, columns, content
+from tierline.functions.columns import column, columns, content, other_names, resolve_names
 from tierline.functions.times import OPEN_END, instant
 from tierline.operators.keys import join_on_keys, latest_per_key, pair_by_key, rank
 from tierline.operators.layers import acting_user, flag
-from tierline.operators.timeline import earlier, later, with_running
+from tierline.operators.timeline import Timelines, earlier, later
 
 TIMES_WRITTEN = "times_written"
 
@@ -63,27 +63,24 @@ def upsert(
     closes the keys it lacks as deleted. A column ``times_written`` counts a key's writes.
     """
     schema, old, new = live.schema, F.col("old"), F.col("new")
-    order_by = [name for name in order_by if name not in keys]
+    order_by = other_names(resolve_names(live, order_by), keys)
     if order_by and not full_snapshot:
-        is_better = rank(order_by, new) > rank(order_by, old)
+        is_better = rank(order_by, "new") > rank(order_by, "old")
     else:
-        is_better = content(schema, payload, new) != content(schema, payload, old)
+        is_better = content(schema, payload, "new") != content(schema, payload, "old")
     overwrites = old.isNotNull() & new.isNotNull() & is_better
 
-    successor = new
-    for name in ("sv_add_stp", "sv_add_user_id"):
-        successor = successor.withField(name, old[name])
-    if TIMES_WRITTEN in schema.names:
-        successor = successor.withField(TIMES_WRITTEN, old[TIMES_WRITTEN] + 1)
+    paired = pair_by_key(live, incoming, keys, order_by).withColumn("_overwrites", overwrites)
+    chosen = paired.withColumn("_row", F.expr("IF(_overwrites OR old IS NULL, new, old)"))
+    rows = chosen.select("key.*", "_row.*", "_overwrites", old.alias("_old"), new.isNull().alias("_absent"))
 
-    chosen = pair_by_key(live, incoming, keys, order_by).select(
-        "key",
-        F.when(overwrites, successor).otherwise(F.coalesce(old, new)).alias("row"),
-        (new.isNull() & F.lit(full_snapshot)).alias("_vanished"),
-    )
-    rows = chosen.select("key.*", "row.*", "_vanished")
-    closed = update_where(rows, F.col("_vanished"), _closing(context, deleted=F.lit(True)))
-    return closed.select(*columns(schema.names))
+    inherited = {name: F.col(f"_old.{name}") for name in ("sv_add_stp", "sv_add_user_id")}
+    if TIMES_WRITTEN in schema.names:
+        inherited[TIMES_WRITTEN] = F.col(f"_old.{TIMES_WRITTEN}") + 1
+    rows = update_where(rows, F.col("_overwrites"), inherited)
+    if full_snapshot:
+        rows = update_where(rows, F.col("_absent"), _closing(context, deleted=F.lit(True)))
+    return rows.select(*columns(schema.names))
 
 
 def versions_from_updates(
@@ -96,9 +93,10 @@ def versions_from_updates(
     """
     counted = latest_per_key(updates.where(column(at).isNotNull()), [*keys, at], order_by)
     state = F.struct(column(at).alias("at"), content(updates.schema, payload).alias("payload"))
-    compared = with_running(counted, keys, at, _previous=earlier("max", state))
+    timelines = Timelines.of(updates, keys)
+    compared = timelines.with_running(counted, at, _previous=earlier("max", state))
     openings = compared.where(~F.col("_previous.payload").eqNullSafe(state["payload"])).drop("_previous")
-    return with_running(openings, keys, at, _next=later("min", column(at))).select(
+    return timelines.with_running(openings, at, _next=later("min", column(at))).select(
         *columns(updates.columns),
         column(at).cast("timestamp_ntz").alias("sv_start_stp"),
         F.coalesce(F.col("_next").cast("timestamp_ntz"), instant(OPEN_END)).alias("sv_end_stp"),

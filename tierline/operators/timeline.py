@@ -1,8 +1,9 @@
 """Running aggregates and as-of lookups along each key's timeline, safe for hot keys.
 
-A window partitioned by key alone sorts the whole history of a key in one task. Here a timeline
-is cut into clock hours: one window runs inside each hour, a second over the hours' totals, and
-the two are combined. No task sees more of a key than one hour of it, or one row per hour.
+A window partitioned by key sorts the whole history of a key in one task, which is the cheapest
+plan for all but a few keys. Those few are found first, and their timelines are cut into clock
+hours: one window runs inside each hour, a second over the hours' totals, and the two are combined.
+No task then sees more of a hot key than one hour of it, or one row per hour.
 """
 
 from __future__ import annotations
@@ -14,18 +15,16 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tierline.functions.columns import column, columns
+from tierline.functions.columns import column, columns, quote
 from tierline.functions.times import hour_number
 from tierline.operators.keys import join_on_keys
 
-Kind = Literal["min", "max", "sum"]
+# A key is hot beyond this many rows. Only the busiest need cutting: any key after the first
+# MAX_HOT_KEYS holds less than that fraction of all rows, and the plain window handles it exactly.
+HOT_KEY_ROWS = 5_000
+MAX_HOT_KEYS = 10_000
 
-# How each kind aggregates rows, and how it merges two partial results of which either may be null.
-_KINDS = {
-    "min": (F.min, F.least),
-    "max": (F.max, F.greatest),
-    "sum": (F.sum, lambda a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0))),
-}
+Kind = Literal["min", "max", "sum"]
 
 
 @dataclass(frozen=True)
@@ -36,10 +35,20 @@ class Running:
     value: Column | str
     looks_back: bool
 
-    def over(self, value: Column | str, partition: WindowSpec, order: Column) -> Column:
+    def aggregate(self, value: Column | str) -> Column:
+        return {"min": F.min, "max": F.max, "sum": F.sum}[self.kind](value)
+
+    def over(self, value: Column | str, partition: WindowSpec, order: str) -> Column:
         """Both directions use a growing frame, which Spark evaluates in linear time."""
-        ordered = partition.orderBy(order.asc() if self.looks_back else order.desc())
-        return _KINDS[self.kind][0](value).over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+        ordered = partition.orderBy(F.asc(order) if self.looks_back else F.desc(order))
+        running = self.aggregate(value).over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+        return F.coalesce(running, F.lit(0)) if self.kind == "sum" else running
+
+    def combine(self, within_hour: str, carried: str) -> Column:
+        """Merge the result for a row's own hour with that for the other hours, which may be null."""
+        if self.kind == "sum":
+            return F.col(within_hour) + F.coalesce(carried, F.lit(0))
+        return (F.least if self.kind == "min" else F.greatest)(within_hour, carried)
 
 
 def earlier(kind: Kind, value: Column | str) -> Running:
@@ -52,31 +61,47 @@ def later(kind: Kind, value: Column | str) -> Running:
     return Running(kind, value, looks_back=False)
 
 
-def with_running(rows: DataFrame, keys: Sequence[str], at: str, **measures: Running) -> DataFrame:
-    """Add one column per measure. Over no rows a sum is 0, and a minimum or maximum null.
+@dataclass(frozen=True)
+class Timelines:
+    """The key columns of some rows, and which of their keys are hot; ``None`` if none is.
 
-    ``rows`` must hold one row per key and non-null time ``at``; group by both first.
+    Whether a key counts as hot changes the plan, never the result.
     """
-    sliced = rows.withColumns({"_hour": hour_number(column(at)), "_key": F.struct(*columns(keys))})
-    hours = sliced.groupBy("_hour", "_key").agg(
-        *[_KINDS[measure.kind][0](measure.value).alias(name) for name, measure in measures.items()]
-    )
-    across_hours = [
-        measure.over(name, Window.partitionBy("_key"), F.col("_hour")).alias(f"_carried_{name}")
-        for name, measure in measures.items()
-    ]
-    carried = hours.select("_hour", "_key", *across_hours)
-    carried = carried.dropna(how="all", subset=[f"_carried_{name}" for name in measures])
-
-    same_hour = Window.partitionBy("_hour", "_key")
-    within_hour = sliced.withColumns(
-        {name: measure.over(measure.value, same_hour, column(at)) for name, measure in measures.items()}
-    )
-    combined = [
-        _KINDS[measure.kind][1](F.col(name), F.col(f"_carried_{name}")).alias(name)
-        for name, measure in measures.items()
-    ]
-    return within_hour.join(carried, ["_hour", "_key"], "left").select(*columns(rows.columns), *combined)
+
+    keys: Sequence[str]
+    is_hot: Column | None
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str]) -> Timelines:
+        """Find the hot keys, by one pre-aggregated pass over the key columns."""
+        key_hash = f"xxhash64({', '.join(columns(keys))})"
+        sizes = rows.groupBy(F.expr(key_hash)).count().where(f"count > {HOT_KEY_ROWS}")
+        hot = [str(row[0]) for row in sizes.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()]
+        return cls(keys, F.expr(f"{key_hash} IN ({', '.join(hot)})") if hot else None)
+
+    def with_running(self, rows: DataFrame, at: str, **measures: Running) -> DataFrame:
+        """Add one column per measure. Over no rows a sum is 0, and a minimum or maximum null.
+
+        ``rows`` must hold one row per key and non-null time ``at``; group by both first.
+        """
+        if self.is_hot is None:
+            return _windowed(rows, Window.partitionBy(*columns(self.keys)), at, measures)
+
+        hour = F.when(self.is_hot, hour_number(column(at))).otherwise(0)
+        sliced = rows.withColumns({"_hour": hour, "_key": F.struct(*columns(self.keys))})
+        # The hash leads because Spark sorts much faster by a number than by a struct.
+        sliced = sliced.withColumn("_slice", F.xxhash64("_hour", "_key"))
+        same_hour = ["_slice", "_hour", "_key"]
+
+        totals = [measure.aggregate(measure.value).alias(name) for name, measure in measures.items()]
+        other_hours = [
+            measure.over(name, Window.partitionBy("_key"), "_hour").alias(f"_carried{name}")
+            for name, measure in measures.items()
+        ]
+        carried = sliced.where(self.is_hot).groupBy(*same_hour).agg(*totals).select(*same_hour, *other_hours)
+        joined = _windowed(sliced, Window.partitionBy(*same_hour), at, measures).join(carried, same_hour, "left")
+        combined = [measure.combine(name, f"_carried{name}").alias(name) for name, measure in measures.items()]
+        return joined.select(*columns(rows.columns), *combined)
 
 
 def as_of_join(facts: DataFrame, marks: DataFrame, keys: Sequence[str], at: str, value: str) -> DataFrame:
@@ -84,18 +109,28 @@ def as_of_join(facts: DataFrame, marks: DataFrame, keys: Sequence[str], at: str,
 
     Both sides have the columns ``keys`` and ``at``. Among marks of one instant the greatest value
     wins; a null value ends the previous mark. A null key or time matches nothing. Facts and marks
-    are never paired up: each distinct fact time is placed on the timeline and resolved once.
+    are never paired up: they are sorted into one timeline, along which the last mark is carried.
     """
-    point = [*keys, at]
-    mark = F.struct(column(at).alias("at"), column(value).alias("value")).alias("_mark")
-    instants = (
-        marks.select(*columns(point), mark)
-        .unionByName(facts.select(*columns(point)), allowMissingColumns=True)
-        .dropna(subset=point)
-        .groupBy(*columns(point))
-        .agg(F.max("_mark").alias("_mark"))
-    )
-    resolved = with_running(instants, keys, at, _previous=earlier("max", "_mark")).select(
-        *columns(point), F.coalesce("_mark", "_previous")["value"].alias(value)
+    point = columns([*keys, at])
+    mark = F.struct(column(at).alias("at"), column(value).alias("value"))
+    usable = marks.dropna(subset=point).select(*point, mark.alias("_mark"))
+    both = facts.unionByName(usable, allowMissingColumns=True)
+    timelines = Timelines.of(both, keys)
+
+    def resolve_in_one_window(rows: DataFrame) -> DataFrame:
+        newest = F.max("_mark").over(Window.partitionBy(*columns(keys)).orderBy(quote(at)))
+        return rows.withColumn(value, newest["value"]).where("_mark IS NULL").drop("_mark")
+
+    if timelines.is_hot is None:
+        return resolve_in_one_window(both)
+    # A hot key may have countless facts at one instant, so each instant is resolved once and joined back.
+    instants = both.where(timelines.is_hot).groupBy(*point).agg(F.max("_mark").alias("_mark"))
+    resolved = timelines.with_running(instants, at, _previous=earlier("max", "_mark")).select(
+        *point, F.coalesce("_mark", "_previous")["value"].alias(value)
     )
-    return join_on_keys(facts, resolved.where(column(value).isNotNull()), point, "left")
+    hot = join_on_keys(facts.where(timelines.is_hot), resolved, [*keys, at], "left")
+    return resolve_in_one_window(both.where(~timelines.is_hot)).unionByName(hot)
+
+
+def _windowed(rows: DataFrame, partition: WindowSpec, at: str, measures: dict[str, Running]) -> DataFrame:
+    return rows.withColumns({name: m.over(m.value, partition, quote(at)) for name, m in measures.items()})

@@ -25,6 +25,7 @@ from tierline.sources.database import Database
 LOAD_INFO = "target_table string, load_timestamp timestamp_ntz"
 
 _WATERMARK = "tierline.watermark"
+_FIRST_INCREMENT = "first_increment"
 
 
 @dataclass(frozen=True)
@@ -35,7 +36,9 @@ class BronzeTable:
     keys: Sequence[str] = ()
 
     def replace(self, rows: DataFrame, context: RunContext) -> LoadResult:
-        """A snapshot load: the batch becomes the whole table."""
+        """A snapshot load: the batch becomes the whole table, and later increments continue from it."""
+        if self.watermark():
+            self.table.set_properties({_WATERMARK: ""})
         return self.table.replace(self._stamped(rows, context))
 
     def append(self, rows: DataFrame, context: RunContext, load_name: str | None = None) -> LoadResult:
@@ -44,7 +47,7 @@ class BronzeTable:
 
     def watermark(self) -> str | None:
         """The greatest watermark value that ``append_new`` has loaded, as text."""
-        return self.table.properties().get(_WATERMARK)
+        return self.table.properties().get(_WATERMARK) or None
 
     def append_new(self, rows: DataFrame, watermark_column: str, context: RunContext) -> LoadResult:
         """An incremental load: add the rows past the stored watermark, then advance it.
@@ -54,13 +57,18 @@ class BronzeTable:
         advance, the next one replaces it instead of doubling it.
         """
         [name] = resolve_names(rows, [watermark_column])
-        stamp, data_type, stored = column(name), rows.schema[name].dataType, self.watermark()
-        start = stored or str(INITIAL_WATERMARK)
-        is_first_number = stored is None and isinstance(data_type, NumericType)
-        fresh = rows.where(stamp.isNotNull() if is_first_number else stamp > F.lit(start).cast(data_type))
-
-        part = safe_name(f"after_{start}")
-        staged = self.table.stage(self._stamped(fresh, context), part, highest=F.max(stamp).cast("string"))
+        stamp, data_type = column(name), rows.schema[name].dataType
+        highest = F.max(stamp).cast("string")
+        start = self.watermark()
+        if start is None and (loaded_otherwise := set(self.table.parts()) - {_FIRST_INCREMENT}):
+            start = self.table.read(loaded_otherwise).agg(highest).first()[0]
+
+        if start is None and isinstance(data_type, NumericType):
+            fresh = rows.where(stamp.isNotNull())
+        else:
+            fresh = rows.where(stamp > F.lit(start or str(INITIAL_WATERMARK)).cast(data_type))
+        part = safe_name(f"after_{start}") if start else _FIRST_INCREMENT
+        staged = self.table.stage(self._stamped(fresh, context), part, highest=highest)
         if not staged.rows_sent:
             self.table.create(staged.schema)
         elif staged.result.succeeded:

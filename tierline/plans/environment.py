@@ -19,7 +19,7 @@ from tierline.operators.conform import conform
 from tierline.operators.layers import layer_schema
 from tierline.plans.gold import GoldControl, gold_table_names
 from tierline.sinks.tables import PartitionedTable, Table, Warehouse
-from tierline.sources.files import read_sheet
+from tierline.sources.quoted import read_sheet
 
 # The value of the tag medallion_layer, and the mapping columns that name an environment.
 LAYER_CODES = {Layer.BRONZE: "bz", Layer.SILVER: "sv", Layer.GOLD: "gd"}
@@ -43,7 +43,10 @@ class Step(StrEnum):
 
 @dataclass(frozen=True)
 class LayerTable:
-    """A table to provision: its layer, its name, its business columns and its classification tags."""
+    """A table to provision: its layer, its name, its business columns and its classification tags.
+
+    A table whose rows come ``from_files`` has the lineage columns too.
+    """
 
     layer: Layer
     catalog: str | None
@@ -51,6 +54,7 @@ class LayerTable:
     name: str
     columns: StructType = field(default_factory=StructType)
     tags: Mapping[str, str] = field(default_factory=dict)
+    from_files: bool = False
 
     def within(self, warehouse: Warehouse) -> Table | PartitionedTable:
         kind = warehouse.table if self.layer == Layer.GOLD else warehouse.partitioned_table
@@ -58,7 +62,8 @@ class LayerTable:
 
     def create(self, warehouse: Warehouse) -> Table | PartitionedTable:
         """Create it empty, with its layer's audit columns. An existing table is left alone."""
-        return self.within(warehouse).create(layer_schema(self.columns, self.layer))
+        source = StructType([*self.columns, *(schemas.LINEAGE if self.from_files else ())])
+        return self.within(warehouse).create(layer_schema(source, self.layer))
 
     def tag(self, warehouse: Warehouse) -> None:
         self.within(warehouse).set_tags({"medallion_layer": LAYER_CODES[self.layer], **self.tags})
@@ -124,8 +129,10 @@ class Environment:
             Step.GOLD_CONTROL: (self.gold_control.table, schemas.GOLD_CONTROL),
         }
         for step, (table, schema) in state_tables.items():
-            if step in steps and (reset or not table.exists()):
+            if step in steps and reset:
                 table.reset(schema)
+            elif step in steps:
+                table.create(schema)
         if Step.RUN_LEDGER in steps:
             self.ledger.create_run_view()
         for listed in layer_tables:

@@ -78,9 +78,18 @@ class JobRunner:
     layouts: Mapping[str, Layout] = field(default_factory=dict)
     workers: int = 1
 
-    def run_job(self, job_name: str, layer: Layer | str, context: RunContext) -> list[Outcome]:
-        """Run the named job from the environment's mapping and job tables."""
-        mappings = mappings_of_job(self.environment.mappings.read(), self.environment.jobs.read(), job_name)
+    def run_job(self, job_name: str, layer: Layer | str, context: RunContext, *, resume: bool = False) -> list[Outcome]:
+        """Run the named job from the environment's mapping and job tables.
+
+        With ``resume``, mappings that an earlier attempt with this run id has loaded are skipped.
+        """
+        environment = self.environment
+        mappings = mappings_of_job(environment.mappings.read(), environment.jobs.read(), job_name)
+        if not mappings:
+            raise ValueError(f"There is no job named {job_name!r} with active mappings")
+        if resume:
+            loaded = environment.ledger.loaded_mappings(context.run_id)
+            mappings = [mapping for mapping in mappings if mapping.id not in loaded]
         return self.run_mappings(job_name, mappings, layer, context)
 
     def run_mappings(
@@ -94,8 +103,6 @@ class JobRunner:
         job_id = mappings[0].job_id if mappings else None
 
         with self.environment.ledger.run(context, layer, job_name, job_id) as run:
-            if not mappings:
-                run.log_error(f"The job {job_name} has no active mappings", "WARNING")
             done = in_parallel(
                 self.reader.spark, lambda queue: [self._attempt(m, run) for m in queue], queues, self.workers
             )

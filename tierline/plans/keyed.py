@@ -15,6 +15,10 @@ from tierline.functions.columns import column, columns
 from tierline.operators.keys import with_keys_in, without_keys_in
 from tierline.sinks.tables import PartitionedTable
 
+_FEW_RANGES = 4
+# The least that can share a range. Adaptive execution splits a large range further.
+_WRITERS_PER_RANGE = 16
+
 
 def number_ranges(name: str, width: int, count: int = 256) -> Column:
     """Ranges for a key that counts up: recent keys, which change most, share a few of them.
@@ -34,9 +38,15 @@ def range_part(label: str, key_range: Column | None) -> Column:
     return F.lit(label) if key_range is None else F.concat(F.lit(f"{label}_"), key_range.cast("string"))
 
 
-def clustered(rows: DataFrame, key_range: Column | None) -> DataFrame:
-    """Bring each range's rows together in evenly sized tasks, to avoid a file per task and range."""
-    return rows if key_range is None else rows.withColumn("_range", key_range).hint("rebalance", "_range").drop("_range")
+def clustered(rows: DataFrame, keys: Sequence[str], key_range: Column | None, ranges: int | None = None) -> DataFrame:
+    """Bring each range's rows together, so that a write does not make a file per task and range.
+
+    The shuffle is spared if the rows are known to span only a few ``ranges``.
+    """
+    if key_range is None or (ranges is not None and ranges <= _FEW_RANGES):
+        return rows
+    lanes = {"_range": key_range, "_lane": hashed_ranges(keys, _WRITERS_PER_RANGE)}
+    return rows.withColumns(lanes).hint("rebalance", *lanes).drop(*lanes)
 
 
 @dataclass(frozen=True)
@@ -63,7 +73,7 @@ class KeyedTable:
                 stored, touched = self.table.read(seen["parts"]), changes.select(*columns(self.keys)).distinct()
                 derived = derive(with_keys_in(stored, touched, self.keys), changes)
                 rows = without_keys_in(stored, touched, self.keys).unionByName(derived)
-            staged = self.table.stage(clustered(rows, self.key_range), part)
+            staged = self.table.stage(clustered(rows, self.keys, self.key_range, len(seen["parts"])), part)
         if staged.result.succeeded:
             self.table.publish(staged, retire=seen["parts"])
         return LoadResult(seen["row_count"], staged.rows_stored, staged.result.status)

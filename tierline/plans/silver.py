@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -11,11 +11,12 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tierline.context import FAILED, Layer, LoadResult, RunContext, verdict
-from tierline.folders import unique_name
-from tierline.functions.columns import columns, other_names, resolve_names, total
+from tierline.folders import temporary_folder, unique_name
+from tierline.frames import materialize
+from tierline.functions.columns import columns, content, other_names, resolve_names, total
 from tierline.operators import merges
 from tierline.operators.changes import SnapshotSeries
-from tierline.operators.conform import align
+from tierline.operators.conform import adopt_types, align
 from tierline.operators.history import rolled_back
 from tierline.operators.keys import latest_per_key, with_keys_in
 from tierline.operators.layers import active_rows, as_silver_history, business_columns, fingerprints, is_active, promote
@@ -57,15 +58,22 @@ class SilverTable:
 
     def merge_versions(self, batch: DataFrame, context: RunContext, *, full_snapshot: bool = False) -> LoadResult:
         """A type 2 merge at the run's instant. Merging the same batch again changes nothing."""
-        return self._merge(batch, context, merges.merge_versions, full_snapshot, {})
+        merge = partial(merges.merge_versions, context=context, full_snapshot=full_snapshot)
+        return self._merge(self._open_versions(batch, context), merge, full_snapshot)
 
     def upsert(
         self, batch: DataFrame, context: RunContext, *, full_snapshot: bool = False, count_writes: bool = False
     ) -> LoadResult:
-        """A type 1 merge. With ``count_writes`` the table has the extra column ``times_written``."""
-        merge = partial(merges.upsert, order_by=resolve_names(batch, self.order_by) if self.payload is None else ())
-        extras = {merges.TIMES_WRITTEN: F.lit(1)} if count_writes else {}
-        return self._merge(batch, context, merge, full_snapshot, extras)
+        """A type 1 merge. If ``order_by`` is stored, a late row never overwrites a newer one.
+
+        With ``count_writes`` the table has the extra column ``times_written``.
+        """
+        offered = self._open_versions(batch, context)
+        if count_writes:
+            offered = offered.withColumn(merges.TIMES_WRITTEN, F.lit(1))
+        order_by = [] if other_names(self.order_by, offered.columns) else self.order_by
+        merge = partial(merges.upsert, context=context, full_snapshot=full_snapshot, order_by=order_by)
+        return self._merge(offered, merge, full_snapshot)
 
     def replace(self, versions: DataFrame) -> LoadResult:
         """Swap in a whole history that already has its silver columns."""
@@ -85,74 +93,77 @@ class SilverTable:
         """Undo every load after ``moment``."""
         return self.replace(rolled_back(self.table.read(), moment))
 
-    def _merge(
-        self,
-        batch: DataFrame,
-        context: RunContext,
-        merge: Callable[..., DataFrame],
-        full_snapshot: bool,
-        extras: dict[str, Column],
-    ) -> LoadResult:
-        """Merge, and reconcile the batch's distinct keys with the live rows that it accounts for.
+    def _open_versions(self, batch: DataFrame, context: RunContext) -> DataFrame:
+        """One open version per key of the batch, with the number of ``_copies`` it stands for."""
+        kept = business_columns(batch) if self.payload is None else resolve_names(batch, [*self.keys, *self.payload])
+        needed = resolve_names(batch, [*kept, *self.order_by])
+        run_id = F.col("bz_run_id") if "bz_run_id" in batch.columns else F.lit(context.run_id)
+        # The hash settles ties, so that a retried task picks the same row.
+        tie = F.xxhash64(content(batch.schema, kept))
+        rows = batch.select(*columns(needed), run_id.alias("bz_run_id"), tie.alias("_tie"))
+        if self.table.exists():
+            rows = adopt_types(rows, self.table.schema)
+        latest = latest_per_key(rows, self.keys, [*self.order_by, "_tie"], _copies=F.count("*"))
 
-        A failed count is reported but does not hold the merge back: it points at keys that were
-        live twice before, which leaving the table stale would not mend.
-        """
-        keys = resolve_names(batch, self.keys)
-        stored_names = business_columns(batch) if self.payload is None else resolve_names(batch, [*keys, *self.payload])
-        incoming, rows_read = self._stage_batch(batch, keys, stored_names, context, extras)
-        if rows_read != incoming.rows_sent and not self.order_by:
-            incoming.discard()
-            raise ValueError(f"The batch for {self.table.name} repeats keys, and no column says which row counts")
+        business = columns(resolve_names(rows, kept))
+        hashes = [value.alias(name) for name, value in fingerprints(latest.select(*business), self.keys).items()]
+        return promote(latest.select(*business, *hashes, "bz_run_id", "_copies"), Layer.SILVER, context)
 
+    def _merge(self, offered: DataFrame, merge: Callable[..., DataFrame], full_snapshot: bool) -> LoadResult:
+        """Merge into the live rows of the ranges that are touched. The source is read once."""
         live_parts = self._live_parts()
-        touched = live_parts if full_snapshot else [part for part in live_parts if part in incoming.stored]
-        merged, accounted = incoming, incoming.rows_stored
-        if touched:
-            compared = other_names(stored_names, [*keys, *self.order_by])
-            live, offered = self.table.read(touched), incoming.read()
-            merged = self._stage(merge(live, offered, keys, compared, context, full_snapshot=full_snapshot))
+        if not live_parts:
+            return self._load_first(offered)
+        with temporary_folder(self.table.spark, "batch") as scratch:
+            parts = F.collect_set(range_part(_LIVE, self.key_range))
+            offered, batch = materialize(offered, scratch, rows_read=total("_copies"), parts=parts)
+            self._refuse_unordered_repeats(batch["rows_read"], batch["row_count"])
+            touched = {*batch["parts"], *(live_parts if full_snapshot else ())}
+
+            incoming = align(offered.drop("_copies"), self.table.schema)
+            keys = resolve_names(incoming, self.keys)
+            compared = other_names(business_columns(incoming), [*keys, *self.order_by, merges.TIMES_WRITTEN])
+            merged = self._stage(merge(self.table.read(touched), incoming, keys, compared), len(touched))
             if full_snapshot:
                 accounted = _live_count(merged)
             else:
-                accounted = with_keys_in(active_rows(merged.read()), offered, keys).count()
-            incoming.discard()
-        if not (incoming.result.succeeded and merged.result.succeeded):
-            return LoadResult(rows_read, 0, FAILED, 0)
-        self.table.publish(merged, retire=touched)
-        return LoadResult(rows_read, merged.rows_stored, verdict(incoming.rows_sent, accounted), accounted)
-
-    def _stage_batch(
-        self, batch: DataFrame, keys: list[str], stored_names: list[str], context: RunContext, extras: dict[str, Column]
-    ) -> tuple[Staged, int]:
-        """Write the batch as open versions, one per key, and count the rows that went in.
-
-        The source is read this once. Where nothing is live yet, these files are the merge's result.
-        """
-        run_id = F.col("bz_run_id") if "bz_run_id" in batch.columns else F.lit(context.run_id)
-        needed = dict.fromkeys([*stored_names, *resolve_names(batch, self.order_by)])
-        rows = batch.select(*columns(needed), run_id.alias("bz_run_id"))
-        # The fingerprint settles ties, so that a retried task picks the same row.
-        ranked = rows.withColumn("_tie", fingerprints(rows, keys)["row_hash"])
-        latest = latest_per_key(ranked, keys, [*self.order_by, "_tie"], _copies=F.count("*"))
+                accounted = with_keys_in(active_rows(merged.read()), incoming, keys).count()
+        return self._publish(merged, touched, batch["rows_read"], batch["row_count"], accounted)
 
+    def _load_first(self, offered: DataFrame) -> LoadResult:
+        """Where nothing is live there is nothing to join: the batch is the result."""
         read = Observation()
-        chosen = clustered(latest, self.key_range).observe(read, total("_copies").alias("rows"))
-        business = chosen.select(*columns(stored_names), "bz_run_id")
-        hashes = [value.alias(name) for name, value in fingerprints(business, keys).items()]
-        versions = promote(business.select(*columns(stored_names), *hashes, "bz_run_id"), Layer.SILVER, context)
-        versions = versions.withColumns(extras)
+        incoming = clustered(offered, self.keys, self.key_range).observe(read, total("_copies").alias("rows"))
+        incoming = incoming.drop("_copies")
         if self.table.exists():
-            versions = align(versions, self.table.schema)
-        part = _LIVE if self.key_range is None else range_part(_LIVE, self.key_range)
-        return self.table.stage(versions, part), read.get["rows"]
+            incoming = align(incoming, self.table.schema)
+        staged = self.table.stage(incoming, _LIVE if self.key_range is None else range_part(_LIVE, self.key_range))
+        self._refuse_unordered_repeats(read.get["rows"], staged.rows_sent)
+        return self._publish(staged, (), read.get["rows"], staged.rows_sent, staged.rows_stored)
+
+    def _refuse_unordered_repeats(self, rows_read: int, batch_keys: int) -> None:
+        if rows_read != batch_keys and not self.order_by:
+            raise ValueError(f"The batch for {self.table.name} repeats keys, and no column says which row counts")
+
+    def _publish(
+        self, merged: Staged, replaced: Collection[str], rows_read: int, batch_keys: int, accounted: int
+    ) -> LoadResult:
+        """Publish, and reconcile the batch's distinct keys with the live rows that it accounts for.
+
+        A failed count is reported but does not hold the merge back: it points at keys that were
+        live twice before, which leaving the table stale would not mend.
+        """
+        if not merged.result.succeeded:
+            return LoadResult(rows_read, 0, FAILED)
+        self.table.publish(merged, retire=replaced)
+        return LoadResult(rows_read, merged.rows_stored, verdict(batch_keys, accounted), accounted)
 
     def _live_parts(self) -> list[str]:
         return [part for part in self.table.parts() if part.startswith(_LIVE)]
 
-    def _stage(self, versions: DataFrame) -> Staged:
+    def _stage(self, versions: DataFrame, ranges: int | None = None) -> Staged:
         part = F.when(is_active(), range_part(_LIVE, self.key_range)).otherwise(unique_name("closed"))
-        return self.table.stage(clustered(versions, self.key_range), part)
+        return self.table.stage(clustered(versions, self.keys, self.key_range, ranges), part)
 
 
 def _live_count(staged: Staged) -> int:

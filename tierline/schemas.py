@@ -62,7 +62,8 @@ ERRORS = _schema(
 )
 
 # Columns that loads add to the business columns.
-LINEAGE_COLUMNS = ("load_timestamp", "source_system", "source_file")
+LINEAGE = _schema("load_timestamp source_system source_file", load_timestamp=_TIME)
+LINEAGE_COLUMNS = tuple(LINEAGE.names)
 HASH_COLUMNS = ("composite_hash", "row_hash")
 VERSION_COLUMNS = (
     "sv_start_stp",

@@ -36,8 +36,8 @@ class FileFormat:
     """How rows are written to files, and read back unchanged.
 
     CSV has a header and quotes a field that holds the delimiter, a quote or a line break, doubling
-    inner quotes. A null is an empty field and an empty string is ``""``. Zipped CSV reads both
-    back as null. ``text`` writes a single string column as it is.
+    inner quotes. A null is an empty field and an empty string is ``""``. Zipped CSV, and CSV of
+    only one column, read both back as null. ``text`` writes a single string column as it is.
     """
 
     file_type: str
@@ -65,7 +65,8 @@ class FileFormat:
         options = self._shared_options()
         if self.file_type == "csv":
             # The reader takes "" for a null as well, unless nulls have a spelling that never occurs.
-            options |= {"multiLine": "true", "nullValue": uuid.uuid4().hex, "emptyValue": ""}
+            never = uuid.uuid4().hex if len(schema) > 1 else ""
+            options |= {"multiLine": "true", "nullValue": never, "emptyValue": ""}
         return spark.read.load(path, self.file_type, schema, mode="FAILFAST", **options).select(
             *columns(schema.names)
         )

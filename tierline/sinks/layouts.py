@@ -102,8 +102,12 @@ def _texts(rows: DataFrame, date_pattern: str, time_pattern: str) -> dict[str, C
         match data_type:
             case T.DateType():
                 return F.date_format(value, date_pattern)
-            case T.TimestampType() | T.TimestampNTZType():
+            case T.TimestampType():
                 return F.date_format(value, time_pattern)
+            case T.TimestampNTZType():
+                # date_format would move a time that the session's zone skips for daylight saving.
+                rendered = F.to_json(F.array(value), {"timestampNTZFormat": time_pattern})
+                return F.when(value.isNotNull(), F.get_json_object(rendered, "$[0]"))
             case T.BooleanType():
                 return F.when(value, "Y").when(~value, "N")
             case T.NumericType():

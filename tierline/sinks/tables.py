@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tierline.context import LoadResult
-from tierline.folders import Folder, FreshFolder, unique_name
+from tierline.folders import Folder, unique_name
 from tierline.frames import control_rows
 from tierline.functions.columns import quote
 from tierline.operators.conform import align
@@ -39,7 +39,7 @@ class Staged:
     written files, by part, and ``folders`` says where each part lies.
     """
 
-    folder: FreshFolder
+    folder: Folder
     schema: StructType
     rows_sent: int
     metrics: dict[str, Any]
@@ -57,10 +57,6 @@ class Staged:
     def read(self) -> DataFrame:
         return self.folder.spark.read.schema(self.schema).parquet(self.folder.path, recursiveFileLookup=True)
 
-    def discard(self) -> None:
-        """Remove the files of this write, which must not have been published."""
-        self.folder.remove()
-
 
 class Warehouse:
     """Maps ``catalog.schema.table`` names to the session catalog and to folders under ``root``.
@@ -133,7 +129,7 @@ class CatalogEntry:
         return json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.identifier} AS JSON").collect()[0][0])
 
     def _stage(self, rows: DataFrame, part: str | Column, metrics: Mapping[str, Column]) -> Staged:
-        folder = FreshFolder(self.folder, "write")
+        folder = self.folder / unique_name("write")
         seen = Observation()
         measures = [value.alias(name) for name, value in metrics.items()]
         observed = rows.observe(seen, F.count("*").alias("rows_sent"), *measures)
@@ -157,9 +153,9 @@ class Table(CatalogEntry):
     """A table that is appended to or replaced whole: control tables, the ledger, gold, exports."""
 
     def create(self, schema: StructType) -> Table:
-        """Create the table empty. An existing one is left alone."""
+        """Create the table empty. An existing one is left alone, also if it appears meanwhile."""
         if not self.exists():
-            self.reset(schema)
+            self._register((self.folder / "initial").create(), schema)
         return self
 
     def reset(self, schema: StructType) -> None:
@@ -203,22 +199,24 @@ class Table(CatalogEntry):
         return Folder(self.spark, self._describe()["location"])
 
     def _point_at(self, folder: Folder, schema: StructType) -> None:
-        location = _literal(folder.path)
-        properties = {}
-        if self.exists():
-            if _column_list(self.schema) == _column_list(schema):
-                self.spark.sql(f"ALTER TABLE {self.identifier} SET LOCATION {location}")
-                return
+        if not self.exists():
+            self._register(folder, schema)
+        elif _column_list(self.schema) == _column_list(schema):
+            self.spark.sql(f"ALTER TABLE {self.identifier} SET LOCATION {_literal(folder.path)}")
+        else:
             # The catalog cannot change columns in place. The table is external: no file is dropped.
-            properties = self.properties()
+            tags = self.tags()
             self.spark.sql(f"DROP TABLE {self.identifier}")
+            self._register(folder, schema)
+            if tags:
+                self.set_tags(tags)
+
+    def _register(self, folder: Folder, schema: StructType) -> None:
         self._create_database()
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.identifier} ({_column_list(schema)}) USING parquet "
-            f"OPTIONS (recursiveFileLookup 'true') LOCATION {location}"
+            f"OPTIONS (recursiveFileLookup 'true') LOCATION {_literal(folder.path)}"
         )
-        if properties:
-            self.set_properties(properties)
 
 
 class PartitionedTable(CatalogEntry):

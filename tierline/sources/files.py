@@ -28,11 +28,3 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, d
     return spark.read.csv(
         path, schema, delimiter, header=True, escape='"', inferSchema=schema is None, enforceSchema=False
     )
-
-
-def read_sheet(spark: SparkSession, path: str) -> DataFrame:
-    """Read a spreadsheet's CSV export as text. Quoted fields may hold line breaks and doubled quotes.
-
-    Nothing is trimmed or inferred, so stored SQL survives exactly. Empty fields are null.
-    """
-    return spark.read.csv(path, header=True, multiLine=True, escape='"', enforceSchema=False)

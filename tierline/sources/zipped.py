@@ -2,30 +2,22 @@
 
 from __future__ import annotations
 
-import csv
-import io
 import lzma
 import zipfile
 import zlib
 from collections.abc import Iterator
 from typing import BinaryIO
 
-import pyarrow as pa
-from pyarrow import csv as arrow_csv
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from tierline.frames import spread
 from tierline.operators.conform import conform
 from tierline.operators.inference import infer_schema
-from tierline.tasks import Batches, Record, for_each_file, locate, map_batches
+from tierline.sources.quoted import list_files, read_texts
 
 # What zipfile raises for a cut, corrupt, encrypted or unsupported archive.
 DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, RuntimeError, ValueError)
 
-_LONGEST_RECORD = 8 << 20
-
 
 def csv_members(archive: zipfile.ZipFile) -> list[zipfile.ZipInfo]:
     """The top-level ``.csv`` members, in code point order of their names."""
@@ -48,60 +40,13 @@ def read_zipped_csv(
     Header names match ignoring case and empty fields are null. Without a ``schema``, the names come
     from the first archive and the types from an extra pass over all of them.
     """
-    archives = spark.read.load(path, "binaryFile", pathGlobFilter="*.zip").select("path")
-    names = schema.names if schema else _first_header(archives, delimiter)
 
-    def parse(batches: Batches) -> Batches:
-        for uri in (uri for batch in batches for uri in batch["path"].to_pylist()):
-            for member in _open_members(uri, all_members):
-                yield from _text_batches(member, names, delimiter)
+    def unpack(file: BinaryIO, uri: str) -> Iterator[BinaryIO]:
+        with zipfile.ZipFile(file) as archive:
+            members = csv_members(archive)
+            if not members:
+                raise FileNotFoundError(f"{uri} holds no top-level .csv member")
+            yield from map(archive.open, members if all_members else members[:1])
 
-    texts = map_batches(spread(archives), parse, StructType([StructField(n, StringType()) for n in names]))
+    texts = read_texts(list_files(spark, path, "*.zip"), unpack, delimiter, schema.names if schema else None)
     return conform(texts, schema or infer_schema(texts))
-
-
-def _open_members(uri: str, all_members: bool) -> Iterator[BinaryIO]:
-    file_system, path = locate(uri)
-    with file_system.open_input_file(path) as stream, zipfile.ZipFile(stream) as archive:
-        members = csv_members(archive)
-        if not members:
-            raise FileNotFoundError(f"{uri} holds no top-level .csv member")
-        for member in members if all_members else members[:1]:
-            with archive.open(member) as unpacked:
-                yield unpacked
-
-
-def _read_names(member: BinaryIO, delimiter: str) -> list[str]:
-    return next(csv.reader([member.readline().decode("utf-8-sig")], delimiter=delimiter))
-
-
-def _first_header(archives: DataFrame, delimiter: str) -> list[str]:
-    def header(row: Record) -> Iterator[Record]:
-        for member in _open_members(row["path"], all_members=False):
-            yield {"names": _read_names(member, delimiter)}
-
-    first = archives.agg(F.min("path").alias("path")).dropna()
-    found = for_each_file(first, header, "names array<string>").first()
-    if found is None:
-        raise FileNotFoundError("There is no archive to take the column names from")
-    return found["names"]
-
-
-def _text_batches(member: BinaryIO, names: list[str], delimiter: str) -> Batches:
-    spelling = {name.lower(): name for name in names}
-    buffered = io.BufferedReader(member)
-    header = [spelling.get(name.lower(), name) for name in _read_names(buffered, delimiter)]
-    if not buffered.peek(1):
-        return
-    yield from arrow_csv.open_csv(
-        buffered,
-        arrow_csv.ReadOptions(column_names=header, block_size=_LONGEST_RECORD, use_threads=False),
-        arrow_csv.ParseOptions(delimiter=delimiter, newlines_in_values=True),
-        arrow_csv.ConvertOptions(
-            column_types=dict.fromkeys(names, pa.string()),
-            include_columns=names,
-            include_missing_columns=True,
-            null_values=[""],
-            strings_can_be_null=True,
-        ),
-    )

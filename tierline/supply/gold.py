@@ -32,7 +32,8 @@ def load_source_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
         to_bronze = Load("po_line_updates", bronze.table.name, layer=Layer.BRONZE)
         landed = run.audit(to_bronze, lambda: bronze.replace(updates, run.context))
         to_silver = Load(bronze.table.name, silver.table.name, layer=Layer.SILVER)
-        merged = run.audit(to_silver, lambda: silver.merge_versions(bronze.table.read(), run.context, full_snapshot=True))
+        raw = bronze.table.read()
+        merged = run.audit(to_silver, lambda: silver.merge_versions(raw, run.context, full_snapshot=True))
 
         lines = gold_rows(silver.live_rows())
         summary = lines.groupBy(_tidy_status().alias("line_status")).agg(

@@ -18,7 +18,8 @@ WITH states AS (
     FROM (SELECT DISTINCT upper(target_table) AS table_name FROM table_mtdt
           WHERE lower(flow_type) = 'gold' AND source_table = 'sku_silver' AND target_table IS NOT NULL)
     LEFT JOIN gold_control_tbl USING (table_name) GROUP BY table_name),
-items AS (SELECT max(sv_update_stp) AS changed_at, bool_or({IS_ACTIVE}) AS live FROM sku_silver GROUP BY sku_id, site_code)
+items AS (
+    SELECT max(sv_update_stp) AS changed_at, bool_or({IS_ACTIVE}) AS live FROM sku_silver GROUP BY sku_id, site_code)
 SELECT table_name, last_load AS load_date, if(is_full, 'FULL', 'INCREMENTAL') AS load_mode,
        (SELECT count(*) FROM items WHERE live AND (is_full OR changed_at > last_load)) AS keys_to_write,
        (SELECT count(*) FROM items WHERE NOT live AND NOT is_full AND changed_at > last_load) AS keys_to_remove
@@ -29,7 +30,8 @@ COSTED_ORDER_CHANGES = """
 SELECT update_id, u.sku_id, u.site_code, sv_start_stp AS version_start, unit_cost,
        (quantity * (unit_price::DECIMAL(25, 2) - unit_cost))::DECIMAL(38, 2) AS price_variance
 FROM po_line_updates u LEFT JOIN sku_silver s
-  ON s.sku_id = u.sku_id AND s.site_code = u.site_code AND sv_start_stp <= row_update_stp AND row_update_stp < sv_end_stp
+  ON s.sku_id = u.sku_id AND s.site_code = u.site_code
+ AND sv_start_stp <= row_update_stp AND row_update_stp < sv_end_stp
 QUALIFY row_number() OVER (PARTITION BY update_id ORDER BY sv_start_stp DESC, unit_cost DESC NULLS LAST) = 1
 """
 

@@ -54,7 +54,8 @@ sides AS (
     UNION ALL
     SELECT site_code, 0, 1, (EXISTS (FROM batch b WHERE {same("b", "s", ITEM_KEY)}))::INT
     FROM sku_silver s WHERE {IS_ACTIVE})
-SELECT site_code, sum(sent)::BIGINT AS batch_keys, sum(live)::BIGINT AS active_rows, sum(matched)::BIGINT AS matched_rows,
+SELECT site_code, sum(sent)::BIGINT AS batch_keys, sum(live)::BIGINT AS active_rows,
+       sum(matched)::BIGINT AS matched_rows,
        if(batch_keys = active_rows, 'SUCCESS', 'FAILED') AS snapshot_status,
        if(batch_keys = matched_rows, 'SUCCESS', 'FAILED') AS increment_status
 FROM sides GROUP BY site_code
@@ -63,7 +64,8 @@ FROM sides GROUP BY site_code
 CONTENT_FINDINGS = f"""
 FROM (
     SELECT coalesce(b.sku_id, s.sku_id) AS sku_id, coalesce(b.site_code, s.site_code) AS site_code,
-           CASE WHEN count(sv_start_stp) = 0 THEN 'MISSING_IN_SILVER' WHEN count(extract_ts) = 0 THEN 'MISSING_IN_SOURCE'
+           CASE WHEN count(sv_start_stp) = 0 THEN 'MISSING_IN_SILVER'
+                WHEN count(extract_ts) = 0 THEN 'MISSING_IN_SOURCE'
                 WHEN count(sv_start_stp) > 1 THEN 'DOUBLED'
                 WHEN NOT bool_and({same("b", "s", ITEM_PAYLOAD)}) THEN 'DIFFERENT' END AS finding,
            count(sv_start_stp) AS active_rows
