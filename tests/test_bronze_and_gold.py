@@ -54,6 +54,14 @@ def test_increments_continue_from_a_snapshot(spark, bronze):
     assert_rows(bronze.table.read().select("id"), [(1,), (2,), (3,)])
 
 
+def test_compaction_keeps_the_rows_and_the_watermark(spark, bronze):
+    for size in (2, 4):
+        bronze.append_new(spark.range(size), "id", context(f"run_{size}"))
+    bronze.compact()
+    assert (len(bronze.table.parts()), bronze.watermark()) == (1, "3")
+    assert_rows(bronze.table.read().select("id", "bz_run_id"), [(0, "run_2"), (1, "run_2"), (2, "run_4"), (3, "run_4")])
+
+
 def test_rows_take_the_declared_types_before_they_are_hashed(spark, bronze):
     bronze.table.create(layer_schema(StructType.fromDDL("id int, cost decimal(12,2), name string"), "bronze"))
     bronze.replace(local_frame(spark, [("Ann", 10.5, 1)], "name string, cost double, id bigint"), context())

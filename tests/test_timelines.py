@@ -68,6 +68,12 @@ def test_as_of_join_takes_the_newest_mark(spark, either_plan):
     assert_rows(as_of_join(fact_rows, mark_rows, ["key"], "time", "value"), expected)
 
 
+def test_as_of_join_matches_keys_of_different_widths(spark, either_plan):
+    facts = local_frame(spark, [(1, at(1))] * 40, "key int, time timestamp_ntz")
+    marks = local_frame(spark, [(1, at(0), 7)], "key bigint, time timestamp_ntz, value int")
+    assert_rows(as_of_join(facts, marks, ["key"], "time", "value"), [(1, at(1), 7)] * 40)
+
+
 def test_interval_join_finds_the_latest_covering_span(spark, either_plan):
     spans, chance = random_spans(4), random.Random(5)
     facts = [(key, at(chance.randrange(500) / 20)) for key, _, _ in random_points(6, 600)] + [("busy", None)]

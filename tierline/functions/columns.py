@@ -57,11 +57,16 @@ def other_names(names: Iterable[str], excluded: Iterable[str]) -> list[str]:
     return [name for name in names if name.lower() not in unwanted]
 
 
+def is_orderable(data_type: DataType) -> bool:
+    """Whether Spark can compare values of this type as they are."""
+    return not re.search(r"\bmap<|\bvariant\b(?!:)", data_type.simpleString())
+
+
 def comparable(value: Column, data_type: DataType) -> Column:
     """``value`` in a form Spark can compare: maps become sorted entries and variants JSON."""
     if isinstance(data_type, VariantType):
         return F.to_json(value)
-    if _compares_as_it_is(data_type):
+    if is_orderable(data_type):
         return value
     if isinstance(data_type, MapType):
         plain = F.transform_values(value, lambda _, item: comparable(item, data_type.valueType))
@@ -80,7 +85,7 @@ def content(schema: StructType, names: Sequence[str], of: str | None = None) ->
     fields = []
     for name in names:
         path, data_type = field_path(name, of), schema[name].dataType
-        fields.append(path if _compares_as_it_is(data_type) else comparable(F.col(path), data_type).alias(name))
+        fields.append(path if is_orderable(data_type) else comparable(F.col(path), data_type).alias(name))
     return F.struct(*fields) if fields else F.struct(F.lit(0).alias("nothing"))
 
 
@@ -93,7 +98,3 @@ def differing_names(old: str, new: str, schema: StructType, names: Sequence[str]
 def total(value: Column | str) -> Column:
     """A sum that is 0, not null, when there is nothing to add."""
     return F.coalesce(F.sum(value), F.lit(0))
-
-
-def _compares_as_it_is(data_type: DataType) -> bool:
-    return not re.search(r"\bmap<|\bvariant\b", data_type.simpleString())

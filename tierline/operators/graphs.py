@@ -9,31 +9,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierline.folders import temporary_folder
 from tierline.frames import materialize
 
+_PATHS_PER_LINK = 16
+
 
 def shortest_hops(links: DataFrame) -> DataFrame:
     """For links ``(source, target)``: every pair of different nodes that a path joins, and ``hops``.
 
-    A shortest path longer than the current reach starts with one of exactly that length, so
-    extending only those doubles the reach in each pass without repeating earlier work.
+    A shortest path longer than the current reach starts with one of exactly that length, so only
+    those are extended, by the known paths of up to ``stride`` hops. The stride doubles while paths
+    are few, which makes long chains quick, and stops growing in a dense graph, where long strides
+    would find each pair over and over.
     """
-    distinct_ends = F.col("source") != F.col("target")
+    hops, distinct_ends = F.col("hops"), F.col("source") != F.col("target")
     direct = links.select("source", "target").where(distinct_ends).distinct().withColumn("hops", F.lit(1))
-    reach = 1
+    reach = stride = 1
     paths, seen = materialize(direct, at_reach=F.count("*"))
+    few_paths = seen["row_count"] * _PATHS_PER_LINK
     while seen["at_reach"]:
-        heads = paths.where(F.col("hops") == reach).select("source", F.col("target").alias("via"))
-        extended = heads.join(paths.withColumnRenamed("source", "via"), "via").select(
-            "source", "target", (F.col("hops") + reach).alias("hops")
-        )
-        known = paths.unionByName(extended.where(distinct_ends))
-        reach *= 2
-        paths, seen = materialize(
-            known.groupBy("source", "target").agg(F.min("hops").alias("hops")),
-            at_reach=F.count_if(F.col("hops") == reach),
-        )
+        if seen["row_count"] <= few_paths:
+            stride = reach
+        heads = paths.where(hops == reach).select("source", F.col("target").alias("via"))
+        tails = paths.where(hops <= stride).withColumnRenamed("source", "via")
+        extended = heads.join(tails, "via").select("source", "target", (hops + reach).alias("hops"))
+        known = paths.unionByName(extended.where(distinct_ends)).groupBy("source", "target")
+        reach += stride
+        paths, seen = materialize(known.agg(F.min(hops).alias("hops")), at_reach=F.count_if(hops == reach))
     return paths
 
 
@@ -75,18 +77,11 @@ def dependency_waves(steps: DataFrame) -> DataFrame:
     fed = steps.join(writers, "reads", "left").fillna({"feeders": 0})
     waiting = F.col("wave").isNull()
     wave, before = 0, None
-    with temporary_folder(steps.sparkSession, "waves") as passes:
-        placed, seen = materialize(
-            fed.withColumn("wave", F.when(F.col("feeders") == 0, wave)), passes, waiting=F.count_if(waiting)
-        )
-        while seen["waiting"] not in (0, before):
-            wave, before = wave + 1, seen["waiting"]
-            unwritten = placed.where(waiting).select(F.col("writes").alias("reads"), F.lit(True).alias("_held"))
-            ready = F.when(F.col("_held").isNull(), wave)
-            advanced = placed.join(unwritten.distinct(), "reads", "left")
-            placed, seen = materialize(
-                advanced.withColumn("wave", F.coalesce("wave", ready)).drop("_held"),
-                passes,
-                waiting=F.count_if(waiting),
-            )
-        return materialize(placed.select("step", "feeders", "wave")).rows
+    placed, seen = materialize(fed.withColumn("wave", F.when(F.col("feeders") == 0, wave)), waiting=F.count_if(waiting))
+    while seen["waiting"] not in (0, before):
+        wave, before = wave + 1, seen["waiting"]
+        unwritten = placed.where(waiting).select(F.col("writes").alias("reads"), F.lit(True).alias("_held"))
+        advanced = placed.join(unwritten.distinct(), "reads", "left")
+        released = advanced.withColumn("wave", F.coalesce("wave", F.when(F.col("_held").isNull(), wave)))
+        placed, seen = materialize(released.drop("_held"), waiting=F.count_if(waiting))
+    return placed.select("step", "feeders", "wave")

@@ -10,8 +10,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tierline.functions.columns import columns, field_path, other_names, quote, resolve_names
+from tierline.functions.columns import columns, content, field_path, is_orderable, other_names, quote, resolve_names
 
 
 def rank(order_by: Sequence[str], of: str | None = None) -> Column:
@@ -19,13 +20,25 @@ def rank(order_by: Sequence[str], of: str | None = None) -> Column:
     return F.struct(*[field_path(name, of) for name in order_by]) if order_by else F.lit(0)
 
 
-def latest_per_key(
-    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], **aggregates: Column
-) -> DataFrame:
+def best_row(schema: StructType, names: Sequence[str], order_by: Sequence[str], among: Column | None = None) -> Column:
+    """An aggregate: the struct of ``order_by`` and ``names`` from a group's highest-ranking row.
+
+    The other values settle ties, so a retried task picks the same row. With ``among``, only rows
+    that meet this condition take part, and the result is null if there is none.
+    """
+    ordered = [*order_by, *other_names(names, order_by)]
+    standing = content(schema, ordered)
+    if among is not None:
+        standing = F.when(among, standing)
+    if all(is_orderable(schema[name].dataType) for name in ordered):
+        return F.max(standing)
+    return F.max_by(F.struct(*columns(ordered)), standing)
+
+
+def latest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], **aggregates: Column) -> DataFrame:
     """The highest-ranking row of every key, followed by any ``aggregates`` over the key's rows."""
     keys = resolve_names(rows, keys)
-    rest = other_names(rows.columns, keys)
-    winner = F.max_by(F.struct(*columns(rest)), rank(resolve_names(rows, order_by)))
+    winner = best_row(rows.schema, other_names(rows.columns, keys), other_names(resolve_names(rows, order_by), keys))
     grouped = rows.groupBy(*columns(keys)).agg(
         winner.alias("_winner"), *[value.alias(name) for name, value in aggregates.items()]
     )
@@ -33,17 +46,18 @@ def latest_per_key(
 
 
 def pair_by_key(old: DataFrame, new: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
-    """One row per key of either side: the key, and its highest-ranking ``old`` and ``new`` row.
+    """One row per key of either side: the ``key``, and its highest-ranking ``old`` and ``new`` row.
 
-    Both are structs of the other columns, and null where that side lacks the key. Deduplicating
-    and matching share a single shuffle.
+    All three are structs; a row is null where that side lacks the key. Deduplicating and matching
+    share a single shuffle.
     """
-    row = F.struct(*columns(other_names(old.columns, keys)))
     both = old.withColumn("_is_new", F.lit(False)).unionByName(new.withColumn("_is_new", F.lit(True)))
-    return both.groupBy(F.struct(*columns(keys)).alias("key")).agg(
-        F.max_by(row, F.when(~F.col("_is_new"), rank(order_by))).alias("old"),
-        F.max_by(row, F.when(F.col("_is_new"), rank(order_by))).alias("new"),
+    names, order_by, is_new = other_names(old.columns, keys), other_names(order_by, keys), F.col("_is_new")
+    sides = both.groupBy(*columns(keys)).agg(
+        best_row(old.schema, names, order_by, among=~is_new).alias("_old"),
+        best_row(old.schema, names, order_by, among=is_new).alias("_new"),
     )
+    return sides.select(F.struct(*columns(keys)), "_old", "_new").toDF("key", "old", "new")
 
 
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -128,7 +128,8 @@ def as_of_join(facts: DataFrame, marks: DataFrame, keys: Sequence[str], at: str,
     resolved = timelines.with_running(instants, at, _previous=earlier("max", "_mark")).select(
         *point, F.coalesce("_mark", "_previous")["value"].alias(value)
     )
-    hot = join_on_keys(facts.where(timelines.is_hot), resolved, [*keys, at], "left")
+    hot_facts = both.where(timelines.is_hot & F.col("_mark").isNull()).drop("_mark")
+    hot = join_on_keys(hot_facts, resolved, [*keys, at], "left")
     return resolve_in_one_window(both.where(~timelines.is_hot)).unionByName(hot)
 
 

@@ -76,6 +76,13 @@ class BronzeTable:
             self.table.set_properties({_WATERMARK: staged.metrics["highest"]})
         return staged.result
 
+    def compact(self) -> LoadResult:
+        """Rewrite many small loads as one part, keeping all rows and the watermark.
+
+        The loads lose their names, so run it while none is under way or waiting to be redone.
+        """
+        return self.table.replace(self.table.read().hint("rebalance"))
+
     def _stamped(self, rows: DataFrame, context: RunContext) -> DataFrame:
         """Cast to the table's types before hashing: 10.5 and 10.50 have different fingerprints."""
         payload = exclude_columns(rows, AUDIT_COLUMNS)

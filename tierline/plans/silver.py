@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tierline.context import FAILED, Layer, LoadResult, RunContext, verdict
 from tierline.folders import temporary_folder, unique_name
 from tierline.frames import materialize
-from tierline.functions.columns import columns, content, other_names, resolve_names, total
+from tierline.functions.columns import columns, other_names, resolve_names, total
 from tierline.operators import merges
 from tierline.operators.changes import SnapshotSeries
 from tierline.operators.conform import adopt_types, align
@@ -98,12 +98,10 @@ class SilverTable:
         kept = business_columns(batch) if self.payload is None else resolve_names(batch, [*self.keys, *self.payload])
         needed = resolve_names(batch, [*kept, *self.order_by])
         run_id = F.col("bz_run_id") if "bz_run_id" in batch.columns else F.lit(context.run_id)
-        # The hash settles ties, so that a retried task picks the same row.
-        tie = F.xxhash64(content(batch.schema, kept))
-        rows = batch.select(*columns(needed), run_id.alias("bz_run_id"), tie.alias("_tie"))
+        rows = batch.select(*columns(needed), run_id.alias("bz_run_id"))
         if self.table.exists():
             rows = adopt_types(rows, self.table.schema)
-        latest = latest_per_key(rows, self.keys, [*self.order_by, "_tie"], _copies=F.count("*"))
+        latest = latest_per_key(rows, self.keys, self.order_by, _copies=F.count("*"))
 
         business = columns(resolve_names(rows, kept))
         hashes = [value.alias(name) for name, value in fingerprints(latest.select(*business), self.keys).items()]

@@ -19,12 +19,13 @@ def read_folder(
     return spark.read.load(path, file_format, schema, **options)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, delimiter: str = ",") -> DataFrame:
-    """Read CSV files with a header and one record per line, so that large files are split.
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType | None = None, delimiter: str = ",", **options: str
+) -> DataFrame:
+    """Read CSV files with a header. Large files are split, unless ``options`` ask for ``multiLine``.
 
     Without a ``schema`` the types are inferred, which costs an extra pass. With one, a header that
     names other columns fails the read instead of shifting values.
     """
-    return spark.read.csv(
-        path, schema, delimiter, header=True, escape='"', inferSchema=schema is None, enforceSchema=False
-    )
+    layout = {"sep": delimiter, "header": True, "escape": '"', "inferSchema": schema is None, "enforceSchema": False}
+    return spark.read.load(path, "csv", schema, **(layout | options))

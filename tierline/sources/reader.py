@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
+from functools import partial
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +29,7 @@ class Storage:
     """A place where a source system leaves files.
 
     ``schemas`` declares the columns of some source tables, which spares inferring them.
-    ``options`` go to Spark's reader for folders.
+    ``options`` go to Spark's reader for folders and plain CSV files.
     """
 
     base_path: str
@@ -102,7 +103,8 @@ class SourceReader:
         storage = self._connection(mapping, Storage)
         zipped = storage.zipped or mapping.zip_details is not None
         stem = storage.path(mapping.source_file_path, mapping.source_file_name or mapping.source_table)
-        path, read = (f"{stem}.csv.zip", read_zipped_csv) if zipped else (f"{stem}.csv", read_csv)
+        path = f"{stem}.csv.zip" if zipped else f"{stem}.csv"
+        read = read_zipped_csv if zipped else partial(read_csv, **storage.options)
         rows = read(self.spark, path, storage.schemas.get(mapping.source_table), mapping.src_delimiter or ",")
         return add_lineage(rows, context, F.lit(storage.source_system or mapping.source_system_name), F.lit(path))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Mapping
 
@@ -12,6 +13,8 @@ from tierline.context import FAILED
 from tierline.operators.profile import null_counts
 from tierline.sinks.tables import Warehouse
 
+logger = logging.getLogger(__name__)
+
 DESCRIPTION = """
     mapping_id bigint, column_no int, column_name string, row_count bigint, null_count bigint, status string
 """
@@ -49,7 +52,8 @@ def describe_queries(session: SparkSession, queries: Mapping[int, str], workers:
     def describe(query: str) -> list[dict]:
         try:
             return [row.asDict() | {"status": "OK"} for row in null_counts(run_query(session, query)).collect()]
-        except Exception:
+        except Exception as error:
+            logger.info("A stored query cannot be evaluated: %s", error)
             return [{"column_no": 0, "status": FAILED}]
 
     texts = list(dict.fromkeys(queries.values()))

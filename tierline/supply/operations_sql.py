@@ -124,10 +124,12 @@ FROM error_log GROUP BY 1
 DOWNSTREAM_OBJECTS = """
 WITH RECURSIVE links AS (
     SELECT DISTINCT source_object, target_object FROM object_run_stats WHERE source_object <> target_object),
-walks AS (
-    SELECT source_object AS upstream_object, target_object AS downstream_object, 1 AS hops FROM links
-    UNION SELECT upstream_object, target_object, hops + 1 FROM walks JOIN links ON source_object = downstream_object
-    WHERE hops < (SELECT count(*) FROM links))
-SELECT upstream_object, downstream_object, min(hops) AS hops FROM walks
-WHERE upstream_object <> downstream_object GROUP BY ALL
+walks(upstream_object, downstream_object, hops) USING KEY (upstream_object, downstream_object) AS (
+    SELECT source_object, target_object, 1 FROM links
+    UNION ALL
+    SELECT DISTINCT upstream_object, target_object, hops + 1
+    FROM walks w JOIN links ON source_object = downstream_object
+    WHERE NOT EXISTS (FROM recurring.walks known
+                      WHERE known.upstream_object = w.upstream_object AND known.downstream_object = target_object))
+FROM walks WHERE upstream_object <> downstream_object
 """
