@@ -22,7 +22,8 @@ def spark(tmp_path_factory):
         # Results must not depend on the session's zone, so the tests use one with daylight saving.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
-    session = build_session("local[*]", settings)
+    # All cores, and a second attempt for every task.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     session._jvm.System.setProperty("derby.stream.error.file", str(folder / "derby.log"))
     return session
@@ -45,6 +46,6 @@ def environment(warehouse):
 
 @pytest.fixture(params=["no key is hot", "the busy keys are hot"])
 def either_plan(request, monkeypatch):
-    """Run a test with plain windows, and again with the timelines of its larger keys cut into hours."""
+    """Run a test with plain windows, and again with the timelines of its larger keys cut into slices."""
     if request.param == "the busy keys are hot":
         monkeypatch.setattr(timeline, "HOT_KEY_ROWS", 30)

@@ -97,16 +97,3 @@ def test_stored_sql_is_described_column_by_column(spark, data_dir):
         for place, name in enumerate(source.columns):
             expected.append((mapping["id"], place + 1, name, len(rows), sum(r[place] is None for r in rows), "OK"))
     assert_rows(mapped_jobs.scan_stored_sql(spark, data_dir), expected)
-
-
-def test_receivers_get_a_full_extract_and_then_changes_too(spark, data_dir):
-    deliveries = {(r.run_id, r.mapping_id): r for r in mapped_jobs.export_receiver_layouts(spark, data_dir).collect()}
-    sources = ("sku_silver", "po_line_updates")
-    mappings = [m for m in mappings_of(data_dir, "supply_export") if m["source_table"] in sources]
-    assert len(deliveries) == 2 * len(mappings) > 0
-    for mapping in mappings:
-        first, second = deliveries["run_1", mapping["id"]], deliveries["run_2", mapping["id"]]
-        assert (first.status, second.status, first.change_rows) == ("SUCCESS", "SUCCESS", None)
-        assert second.file_rows == len(source_of(data_dir, mapping))
-        deletes, remainder = divmod(second.change_rows - (second.file_rows - first.file_rows), 2)
-        assert remainder == 0 and 0 <= deletes <= first.file_rows

@@ -5,13 +5,16 @@ import json
 
 import pytest
 
-from tests.helpers import assert_rows, context
+from tests.helpers import assert_rows, at, context
 from tierline import cli, schemas
 from tierline.config import Config
 from tierline.folders import unique_name
 from tierline.frames import local_frame
+from tierline.mapping import collect_mappings
 from tierline.plans.environment import Step
+from tierline.plans.jobs import JobRunner
 from tierline.plans.preflight import mapping_problems
+from tierline.sources.reader import SourceReader
 
 LAYERS = ("bronze", "silver", "gold", "export")
 
@@ -87,6 +90,20 @@ def test_two_nights_from_a_csv_file_to_a_receiver(spark, tmp_path, capsys):
         command("run", "stock_platinum", "--layer", "gold")
 
 
+def test_incremental_mappings_read_only_what_is_new_in_each_layer(spark, warehouse, environment):
+    runner, source = JobRunner(environment, SourceReader(spark, warehouse)), warehouse.table("erp", "stock", "items")
+    settings = {"load_type": "incremental", "watermark_column": "seen", "scd": "1"}
+    steps = [step(1, "erp", "bz", **settings), step(2, "bz", "sv", **settings)]
+    mappings, read = collect_mappings(local_frame(spark, steps, schemas.MAPPINGS)), []
+    for hour, changes in enumerate(([(1, 1), (2, 2), (1, 3)], [(2, 4)])):
+        source.append(local_frame(spark, changes, "id int, seen int"))
+        for layer, mapping in zip(LAYERS, mappings):
+            [outcome] = runner.run_mappings("stock", [mapping], layer, context(instant=at(hour)))
+            read.append(outcome.result.records_read)
+    assert read == [3, 3, 1, 1]
+    assert_rows(warehouse.partitioned_table("sv", "stock", "items").read().select("id", "seen"), [(1, 3), (2, 4)])
+
+
 def test_a_sheet_without_ids_or_authors_is_numbered_in_order_and_credited(spark, environment, tmp_path):
     names = [name for name in schemas.MAPPINGS.names if name not in ("id", "created_by")]
     texts = ["z", ' "a" \\d\r\nb\n', "null"]

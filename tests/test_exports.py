@@ -73,6 +73,13 @@ def test_a_rerun_replaces_the_archives_and_a_failed_one_leaves_them(spark, tmp_p
     }
 
 
+def test_an_export_does_not_displace_other_files(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("mine")
+    with pytest.raises(FileExistsError):
+        export_files(spark.range(1), str(tmp_path), FORMATS["csv"])
+    assert [path.name for path in tmp_path.iterdir()] == ["notes.txt"]
+
+
 def test_a_change_feed_has_one_folder_per_snapshot(spark, tmp_path):
     rows = local_frame(spark, [(at(0), 1, "a"), (at(24), 1, "")], "taken timestamp_ntz, id int, name string")
     series, path = SnapshotSeries(rows, "taken", ["id"], ["name"]), tmp_path / "feed"

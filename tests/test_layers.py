@@ -4,6 +4,7 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -126,6 +127,12 @@ def test_align_refuses_to_lose_a_column(items):
         align(items, StructType.fromDDL("id int, name string"))
 
 
+def test_align_refuses_to_round_a_value(items):
+    assert_rows(align(items, StructType.fromDDL("id double, name string, cost decimal(5,1)")), [(1, "Ann", 10.5)])
+    with pytest.raises(PySparkException, match="cost does not fit int"):
+        align(items, StructType.fromDDL("id int, name string, cost int")).collect()
+
+
 @pytest.mark.parametrize(
     ("data_type", "fitting", "unfit"),
     [

@@ -42,18 +42,20 @@ def test_running_aggregates_look_strictly_to_one_side(spark, either_plan):
         expected.append((key, time, value, sum(before), max(before, default=None), min(after, default=None)))
     rows = local_frame(spark, points, "key string, time timestamp_ntz, value int")
     measures = {"a": earlier("sum", "value"), "b": earlier("max", "value"), "c": later("min", "value")}
-    assert_rows(Timelines.of(rows, ["key"]).with_running(rows, "time", **measures), expected)
+    assert_rows(Timelines.of(rows, ["key"], "time").with_running(rows, "time", **measures), expected)
 
 
-def test_only_a_hot_key_is_cut_into_hours(spark):
-    size = 3 * timeline.HOT_KEY_ROWS + 3
-    time = "TIMESTAMP_NTZ '2024-01-01' + make_dt_interval(0, 0, id) AS time"
+def test_only_a_hot_key_is_cut_and_evenly_so_even_within_one_second(spark):
+    size = 6 * timeline.HOT_KEY_ROWS
+    time = "TIMESTAMP_NTZ '2024-01-01' + make_dt_interval(0, 0, 0, id / 1000000) AS time"
     even, skewed = (spark.range(size).selectExpr(f"{key} AS key", time) for key in ("id", f"IF(id < {size}/3, 0, id)"))
-    assert Timelines.of(even, ["key"]).is_hot is None
+    assert Timelines.of(even, ["key"], "time").is_hot is None
 
-    timelines = Timelines.of(skewed, ["key"])
+    timelines = Timelines.of(skewed, ["key"], "time")
     assert_rows(skewed.where(timelines.is_hot).select("key").distinct(), [(0,)])
-    assert "hashpartitioning(_slice" in plan_of(timelines.with_running(skewed, "time", next=later("min", "time")))
+    largest_slice = skewed.groupBy("key", timelines.slice_number("time")).count().agg({"count": "max"}).first()[0]
+    assert largest_slice < size / 30
+    assert "hashpartitioning(_lead" in plan_of(timelines.with_running(skewed, "time", next=later("min", "time")))
 
 
 def test_as_of_join_takes_the_newest_mark(spark, either_plan):

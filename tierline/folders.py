@@ -41,6 +41,10 @@ class Folder:
         self._file_system().mkdirs(self._hadoop_path())
         return self
 
+    def names(self) -> list[str]:
+        """The names of the files and folders in it."""
+        return [entry.getPath().getName() for entry in self._file_system().listStatus(self._hadoop_path())]
+
     def subfolders(self) -> list[Folder]:
         entries = self._file_system().listStatus(self._hadoop_path())
         return [self / name for name in sorted(e.getPath().getName() for e in entries if e.isDirectory())]

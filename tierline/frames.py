@@ -37,9 +37,14 @@ def control_rows(rows: DataFrame, limit: int = MAX_CONTROL_ROWS) -> list[Row]:
 def spread(rows: DataFrame, *by: Column | str) -> DataFrame:
     """Deal out rows that each stand for much work, such as files, over all cores.
 
-    The count is explicit because adaptive execution would merge such small rows into one task.
+    The count is explicit because adaptive execution would merge such small rows into one task. A
+    cluster may still be growing, so there it is at least the number of shuffle partitions.
     """
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *by)
+    spark = rows.sparkSession
+    tasks = spark.sparkContext.defaultParallelism
+    if not spark.sparkContext.master.startswith("local"):
+        tasks = max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(tasks, *by)
 
 
 class Materialized(NamedTuple):

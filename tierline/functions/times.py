@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 OPEN_END = datetime(9999, 12, 31, 23, 59, 59)
 INITIAL_WATERMARK = datetime(1900, 1, 1)
 
-_YEAR_ONE = datetime(1, 1, 1)
-
 
 def instant(value: datetime) -> Column:
     """A time as a literal. ``lit`` would read it in the machine's zone."""
@@ -24,11 +22,6 @@ def seconds_between(start: Column, end: Column) -> Column:
     return (end - start).cast("decimal(19,6)")
 
 
-def hour_number(time: Column) -> Column:
-    """Whole hours since the year 1."""
-    return F.floor((time - instant(_YEAR_ONE)).cast("bigint") / 3600)
-
-
 def as_text(time: Column | str) -> Column:
     """``yyyy-MM-dd HH:mm:ss``, for readers whose timestamps cannot hold the open end."""
     value = F.col(time) if isinstance(time, str) else time

@@ -123,7 +123,7 @@ def outages(loads: DataFrame) -> DataFrame:
         .agg(F.sum("failures").alias("failures"), F.max("succeeded_at").alias("succeeded_at"))
     )
     return (
-        Timelines.of(loads, ["target_object"])
+        Timelines.of(loads, ["target_object"], "load_timestamp")
         .with_running(instants, "load_timestamp", next_success=later("min", "succeeded_at"))
         .where(F.col("failures") > 0)
         .groupBy("target_object", F.coalesce("succeeded_at", "next_success").alias("recovered_at"))

@@ -1,7 +1,8 @@
-"""Watermarks taken from the times of earlier loads, and what such watermarks lose."""
+"""Watermarks: kept with a table or taken from the times of earlier loads, and what the latter lose."""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +12,26 @@ from tierline.context import SUCCESS
 from tierline.functions.columns import column
 from tierline.functions.text import replace_leading_environment
 from tierline.functions.times import INITIAL_WATERMARK, instant, seconds_between
+from tierline.sinks.tables import CatalogEntry
+
+_PROPERTY = "tierline.watermark"
+
+
+@dataclass(frozen=True)
+class StoredWatermark:
+    """The greatest source value that a table has taken in, kept as text among its properties."""
+
+    table: CatalogEntry
+
+    def get(self) -> str | None:
+        return self.table.properties().get(_PROPERTY) or None
+
+    def advance(self, value: str) -> None:
+        self.table.set_properties({_PROPERTY: value})
+
+    def clear(self) -> None:
+        if self.get():
+            self.table.set_properties({_PROPERTY: ""})
 
 
 def success_watermarks(loads: DataFrame) -> DataFrame:

@@ -6,34 +6,44 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import FractionalType, StringType, StructType, TimestampNTZType, TimestampType
 
 from tierline.functions.columns import column, columns, other_names, quote, resolve_names
 from tierline.functions.text import strict_cast
 
+_CAN_LOSE_DETAIL = (FractionalType, TimestampType, TimestampNTZType)
 
-def conform(rows: DataFrame, target: StructType) -> DataFrame:
-    """Cast to the target's types and order, dropping extra columns. A missing column raises."""
-    values = [
-        quote(name)
-        if (name, rows.schema[name].dataType) == (field.name, field.dataType)
-        else column(name).cast(field.dataType).alias(field.name)
-        for name, field in zip(resolve_names(rows, target.names), target.toNullable())
-    ]
+
+def conform(rows: DataFrame, target: StructType, *, exact: bool = False) -> DataFrame:
+    """Cast to the target's types and order, dropping extra columns. A missing column raises.
+
+    With ``exact``, a cast that would round a number or cut off a time of day fails the job.
+    """
+    values = []
+    for name, field in zip(resolve_names(rows, target.names), target.toNullable()):
+        given_type = rows.schema[name].dataType
+        if (name, given_type) == (field.name, field.dataType):
+            values.append(quote(name))
+            continue
+        value = column(name).cast(field.dataType)
+        if exact and given_type != field.dataType and isinstance(given_type, _CAN_LOSE_DETAIL):
+            refusal = F.raise_error(F.lit(f"A value of {name} does not fit {field.dataType.simpleString()}"))
+            value = F.when(value.cast(given_type).eqNullSafe(column(name)), value).otherwise(refusal)
+        values.append(value.alias(field.name))
     return rows.select(*values)
 
 
 def align(rows: DataFrame, target: StructType) -> DataFrame:
-    """Like ``conform``, but an extra column raises too, so that a write never loses data."""
+    """Conform rows for a write that must lose nothing: casts are exact, and an extra column raises."""
     if extra := other_names(rows.columns, target.names):
         raise ValueError(f"The target has no place for the columns {extra}")
-    return conform(rows, target)
+    return conform(rows, target, exact=True)
 
 
 def adopt_types(rows: DataFrame, target: StructType) -> DataFrame:
     """Give the columns that the target has too its spelling and types. All others stay as they are."""
     known = {field.name.lower(): field for field in target}
-    return conform(rows, StructType([known.get(field.name.lower(), field) for field in rows.schema]))
+    return conform(rows, StructType([known.get(field.name.lower(), field) for field in rows.schema]), exact=True)
 
 
 def conform_leniently(rows: DataFrame, target: StructType) -> DataFrame:

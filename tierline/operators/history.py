@@ -62,7 +62,7 @@ def damaged_keys(silver: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.count_if(lasts).alias("_lasting"),
         F.max(F.when(lasts, F.col(END))).alias("_end"),
     )
-    walked = Timelines.of(silver, keys).with_running(
+    walked = Timelines.of(silver, keys, START).with_running(
         starts,
         START,
         _reach=earlier("max", "_end"),

@@ -24,7 +24,7 @@ def join_touching(rows: DataFrame, keys: Sequence[str], start: str, end: str) ->
         .groupBy(*columns([*keys, start]))
         .agg(F.max(column(end)).alias(end), F.count("*").alias("rows_merged"))
     )
-    timelines = Timelines.of(rows, keys)
+    timelines = Timelines.of(rows, keys, start)
     reached = timelines.with_running(starts, start, _reach=earlier("max", column(end)))
     after_gap = F.col("_reach").isNull() | (F.col("_reach") < column(start))
     opened = reached.withColumn("_opening", F.when(after_gap, column(start)))
@@ -50,7 +50,7 @@ def count_overlaps(rows: DataFrame, keys: Sequence[str], start: str, end: str, n
         .groupBy(*columns(keys), "_at")
         .agg(F.sum("_starts").alias("_starts"), F.sum("_ends").alias("_ends"))
     )
-    tally = Timelines.of(spans, keys).with_running(
+    tally = Timelines.of(spans, keys, start, end).with_running(
         instants, "_at", _started=earlier("sum", "_starts"), _ended=earlier("sum", "_ends")
     )
     at_end = tally.select(*columns(keys), F.col("_at").alias(end), "_started")
@@ -89,12 +89,9 @@ def _winner_changes(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.struct(F.col("_span.start").alias("_at"), F.col("_span"), F.col("_end")),
         F.struct(F.col("_end").alias("_at"), no_span.alias("_span"), F.col("_end")),
     )
-    instants = (
-        spans.select(*columns(keys), F.inline(both_ends))
-        .groupBy(*columns(keys), "_at")
-        .agg(F.max("_span").alias("_span"), F.max("_end").alias("_end"))
-    )
-    walked = Timelines.of(spans, keys).with_running(
+    all_edges = spans.select(*columns(keys), F.inline(both_ends))
+    instants = all_edges.groupBy(*columns(keys), "_at").agg(F.max("_span").alias("_span"), F.max("_end").alias("_end"))
+    walked = Timelines.of(all_edges, keys, "_at").with_running(
         instants, "_at", _reach=earlier("max", "_end"), _edges_before=earlier("sum", F.lit(1))
     )
     shows_through = F.col("_span").isNull() & (F.col("_reach") > F.col("_at"))

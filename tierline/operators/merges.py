@@ -93,7 +93,7 @@ def versions_from_updates(
     """
     counted = latest_per_key(updates.where(column(at).isNotNull()), [*keys, at], order_by)
     state = F.struct(column(at).alias("at"), content(updates.schema, payload).alias("payload"))
-    timelines = Timelines.of(updates, keys)
+    timelines = Timelines.of(updates, keys, at)
     compared = timelines.with_running(counted, at, _previous=earlier("max", state))
     openings = compared.where(~F.col("_previous.payload").eqNullSafe(state["payload"])).drop("_previous")
     return timelines.with_running(openings, at, _next=later("min", column(at))).select(

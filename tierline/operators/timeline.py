@@ -1,9 +1,9 @@
 """Running aggregates and as-of lookups along each key's timeline, safe for hot keys.
 
 A window partitioned by key sorts the whole history of a key in one task, which is the cheapest
-plan for all but a few keys. Those few are found first, and their timelines are cut into clock
-hours: one window runs inside each hour, a second over the hours' totals, and the two are combined.
-No task then sees more of a hot key than one hour of it, or one row per hour.
+plan for all but a few keys. Those few are found first, and their timelines are cut into slices at
+quantiles of time. One window runs inside each slice, a second over the slices' totals, and the two
+are combined. No task then sees more of a hot key than one slice of it, or one row per slice.
 """
 
 from __future__ import annotations
@@ -16,13 +16,13 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tierline.functions.columns import column, columns, quote
-from tierline.functions.times import hour_number
 from tierline.operators.keys import join_on_keys
 
 # A key is hot beyond this many rows. Only the busiest need cutting: any key after the first
 # MAX_HOT_KEYS holds less than that fraction of all rows, and the plain window handles it exactly.
 HOT_KEY_ROWS = 5_000
 MAX_HOT_KEYS = 10_000
+MAX_SLICES = 16_384
 
 Kind = Literal["min", "max", "sum"]
 
@@ -44,11 +44,11 @@ class Running:
         running = self.aggregate(value).over(ordered.rowsBetween(Window.unboundedPreceding, -1))
         return F.coalesce(running, F.lit(0)) if self.kind == "sum" else running
 
-    def combine(self, within_hour: str, carried: str) -> Column:
-        """Merge the result for a row's own hour with that for the other hours, which may be null."""
+    def combine(self, within_slice: str, carried: str) -> Column:
+        """Merge the result for a row's own slice with that for the other slices, which may be null."""
         if self.kind == "sum":
-            return F.col(within_hour) + F.coalesce(carried, F.lit(0))
-        return (F.least if self.kind == "min" else F.greatest)(within_hour, carried)
+            return F.col(within_slice) + F.coalesce(carried, F.lit(0))
+        return (F.least if self.kind == "min" else F.greatest)(within_slice, carried)
 
 
 def earlier(kind: Kind, value: Column | str) -> Running:
@@ -63,21 +63,42 @@ def later(kind: Kind, value: Column | str) -> Running:
 
 @dataclass(frozen=True)
 class Timelines:
-    """The key columns of some rows, and which of their keys are hot; ``None`` if none is.
+    """The key columns of some rows, which of their keys are hot, and the times at which to cut those.
 
-    Whether a key counts as hot changes the plan, never the result.
+    The last two are ``None`` if no key is hot. They change the plan, never the result.
     """
 
     keys: Sequence[str]
-    is_hot: Column | None
+    is_hot: Column | None = None
+    cuts: Column | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str]) -> Timelines:
-        """Find the hot keys, by one pre-aggregated pass over the key columns."""
+    def of(cls, rows: DataFrame, keys: Sequence[str], *times: str) -> Timelines:
+        """Count the rows per key and, if some keys are hot, sketch how their ``times`` are spread."""
         key_hash = f"xxhash64({', '.join(columns(keys))})"
         sizes = rows.groupBy(F.expr(key_hash)).count().where(f"count > {HOT_KEY_ROWS}")
-        hot = [str(row[0]) for row in sizes.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()]
-        return cls(keys, F.expr(f"{key_hash} IN ({', '.join(hot)})") if hot else None)
+        hot = dict(sizes.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect())
+        if not hot:
+            return cls(keys)
+        is_hot = F.expr(f"{key_hash} IN ({', '.join(map(str, hot))})")
+
+        slices = min(8 * max(hot.values()) // HOT_KEY_ROWS, MAX_SLICES)
+        shares = ", ".join(f"{position / slices}D" for position in range(1, slices))
+        moments = rows.where(is_hot).select(F.explode(F.array(*columns(times))).alias("at"))
+        quantiles = moments.selectExpr(f"percentile_approx(at, array({shares}), {8 * slices}) AS cuts")
+        # As one text, thousands of cuts take a single call to become a literal.
+        [text] = quantiles.selectExpr("array_join(CAST(cuts AS array<string>), ',')").first()
+        cuts = F.split(F.lit(text), ",").cast(quantiles.schema["cuts"].dataType.simpleString())
+        return cls(keys, is_hot, F.sort_array(cuts))
+
+    def slice_number(self, at: str) -> Column:
+        """For a hot key, the number of cuts up to the row's time, by binary search; else 0."""
+        steps = F.lit([MAX_SLICES >> shift for shift in range(1, MAX_SLICES.bit_length())])
+
+        def advance(passed: Column, step: Column) -> Column:
+            return F.when(F.get(self.cuts, passed + step - 1) <= column(at), passed + step).otherwise(passed)
+
+        return F.when(self.is_hot, F.aggregate(steps, F.lit(0), advance)).otherwise(0)
 
     def with_running(self, rows: DataFrame, at: str, **measures: Running) -> DataFrame:
         """Add one column per measure. Over no rows a sum is 0, and a minimum or maximum null.
@@ -87,19 +108,18 @@ class Timelines:
         if self.is_hot is None:
             return _windowed(rows, Window.partitionBy(*columns(self.keys)), at, measures)
 
-        hour = F.when(self.is_hot, hour_number(column(at))).otherwise(0)
-        sliced = rows.withColumns({"_hour": hour, "_key": F.struct(*columns(self.keys))})
+        sliced = rows.withColumns({"_slice": self.slice_number(at), "_key": F.struct(*columns(self.keys))})
         # The hash leads because Spark sorts much faster by a number than by a struct.
-        sliced = sliced.withColumn("_slice", F.xxhash64("_hour", "_key"))
-        same_hour = ["_slice", "_hour", "_key"]
+        sliced = sliced.withColumn("_lead", F.xxhash64("_slice", "_key"))
+        same_slice = ["_lead", "_slice", "_key"]
 
         totals = [measure.aggregate(measure.value).alias(name) for name, measure in measures.items()]
-        other_hours = [
-            measure.over(name, Window.partitionBy("_key"), "_hour").alias(f"_carried{name}")
+        other_slices = [
+            measure.over(name, Window.partitionBy("_key"), "_slice").alias(f"_carried{name}")
             for name, measure in measures.items()
         ]
-        carried = sliced.where(self.is_hot).groupBy(*same_hour).agg(*totals).select(*same_hour, *other_hours)
-        joined = _windowed(sliced, Window.partitionBy(*same_hour), at, measures).join(carried, same_hour, "left")
+        carried = sliced.where(self.is_hot).groupBy(*same_slice).agg(*totals).select(*same_slice, *other_slices)
+        joined = _windowed(sliced, Window.partitionBy(*same_slice), at, measures).join(carried, same_slice, "left")
         combined = [measure.combine(name, f"_carried{name}").alias(name) for name, measure in measures.items()]
         return joined.select(*columns(rows.columns), *combined)
 
@@ -115,7 +135,7 @@ def as_of_join(facts: DataFrame, marks: DataFrame, keys: Sequence[str], at: str,
     mark = F.struct(column(at).alias("at"), column(value).alias("value"))
     usable = marks.dropna(subset=point).select(*point, mark.alias("_mark"))
     both = facts.unionByName(usable, allowMissingColumns=True)
-    timelines = Timelines.of(both, keys)
+    timelines = Timelines.of(both, keys, at)
 
     def resolve_in_one_window(rows: DataFrame) -> DataFrame:
         newest = F.max("_mark").over(Window.partitionBy(*columns(keys)).orderBy(quote(at)))

@@ -15,7 +15,7 @@ from tierline.frames import control_rows, local_frame
 from tierline.functions.columns import column, other_names, resolve_names
 from tierline.functions.times import INITIAL_WATERMARK
 from tierline.ledger.store import Load, Run
-from tierline.ledger.watermarks import target_watermark
+from tierline.ledger.watermarks import StoredWatermark, target_watermark
 from tierline.operators.changes import snapshot_times
 from tierline.operators.conform import align, exclude_columns
 from tierline.operators.layers import AUDIT_COLUMNS, stamp_bronze
@@ -24,7 +24,6 @@ from tierline.sources.database import Database
 
 LOAD_INFO = "target_table string, load_timestamp timestamp_ntz"
 
-_WATERMARK = "tierline.watermark"
 _FIRST_INCREMENT = "first_increment"
 
 
@@ -37,8 +36,7 @@ class BronzeTable:
 
     def replace(self, rows: DataFrame, context: RunContext) -> LoadResult:
         """A snapshot load: the batch becomes the whole table, and later increments continue from it."""
-        if self.watermark():
-            self.table.set_properties({_WATERMARK: ""})
+        StoredWatermark(self.table).clear()
         return self.table.replace(self._stamped(rows, context))
 
     def append(self, rows: DataFrame, context: RunContext, load_name: str | None = None) -> LoadResult:
@@ -47,7 +45,7 @@ class BronzeTable:
 
     def watermark(self) -> str | None:
         """The greatest watermark value that ``append_new`` has loaded, as text."""
-        return self.table.properties().get(_WATERMARK) or None
+        return StoredWatermark(self.table).get()
 
     def append_new(self, rows: DataFrame, watermark_column: str, context: RunContext) -> LoadResult:
         """An incremental load: add the rows past the stored watermark, then advance it.
@@ -73,7 +71,7 @@ class BronzeTable:
             self.table.create(staged.schema)
         elif staged.result.succeeded:
             self.table.publish(staged)
-            self.table.set_properties({_WATERMARK: staged.metrics["highest"]})
+            StoredWatermark(self.table).advance(staged.metrics["highest"])
         return staged.result
 
     def compact(self) -> LoadResult:

@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from contextlib import suppress
 from dataclasses import dataclass, field
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -136,11 +137,14 @@ class JobRunner:
     def _load_silver(self, mapping: TableMapping, context: RunContext) -> Outcome:
         order_by = [mapping.watermark_column] if (mapping.watermark_column or "").strip() else []
         silver = SilverTable(self.environment.warehouse.partitioned_table(*mapping.target), mapping.keys, order_by)
-        merge = {"1": silver.upsert, "2": silver.merge_versions}.get(mapping.scd)
-        if merge is None:
-            raise ValueError(f"Unknown history type {mapping.scd!r}; choose '1' or '2'")
-        batch = self.reader.read_table(mapping)
-        return Outcome(mapping, merge(batch, context, full_snapshot=not mapping.is_incremental))
+        merges = {"1": silver.upsert, "2": silver.merge_versions}
+        if mapping.scd not in merges:
+            raise ValueError(f"Unknown history type {mapping.scd!r}; choose from {list(merges)}")
+        merge = partial(merges[mapping.scd], context=context, full_snapshot=not mapping.is_incremental)
+        source = self.reader.read_table(mapping)
+        if mapping.is_incremental and not mapping.query and "bz_add_stp" in source.columns:
+            return Outcome(mapping, silver.catch_up(source, merge))
+        return Outcome(mapping, merge(source))
 
     def _load_gold(self, mapping: TableMapping, context: RunContext) -> Outcome:
         source, gold = self.reader.read_table(mapping), self.environment.warehouse.table(*mapping.target)

@@ -16,7 +16,7 @@ from tierline.operators.keys import with_keys_in, without_keys_in
 from tierline.sinks.tables import PartitionedTable
 
 _FEW_RANGES = 4
-# The least that can share a range. Adaptive execution splits a large range further.
+# Tasks that may write one range side by side. Adaptive execution splits a large range further.
 _WRITERS_PER_RANGE = 16
 
 

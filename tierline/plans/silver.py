@@ -14,6 +14,7 @@ from tierline.context import FAILED, Layer, LoadResult, RunContext, verdict
 from tierline.folders import temporary_folder, unique_name
 from tierline.frames import materialize
 from tierline.functions.columns import columns, other_names, resolve_names, total
+from tierline.ledger.watermarks import StoredWatermark
 from tierline.operators import merges
 from tierline.operators.changes import SnapshotSeries
 from tierline.operators.conform import adopt_types, align
@@ -75,10 +76,26 @@ class SilverTable:
         merge = partial(merges.upsert, context=context, full_snapshot=full_snapshot, order_by=order_by)
         return self._merge(offered, merge, full_snapshot)
 
+    def catch_up(self, bronze_rows: DataFrame, merge: Callable[[DataFrame], LoadResult]) -> LoadResult:
+        """Hand ``merge`` only the bronze rows added since the last call, and then remember how far they go.
+
+        Every bronze file has a single ``bz_add_stp``, so older loads are skipped by their statistics.
+        """
+        watermark, added_at = StoredWatermark(self.table), F.col("bz_add_stp")
+        stamp_type = bronze_rows.schema["bz_add_stp"].dataType
+        if merged_until := watermark.get():
+            bronze_rows = bronze_rows.where(added_at > F.lit(merged_until).cast(stamp_type))
+        [newest] = bronze_rows.agg(F.max(added_at).cast("string")).first()
+        result = merge(bronze_rows)
+        if result.succeeded and newest:
+            watermark.advance(newest)
+        return result
+
     def replace(self, versions: DataFrame) -> LoadResult:
-        """Swap in a whole history that already has its silver columns."""
+        """Swap in a whole history that has its silver columns. ``catch_up`` then starts afresh."""
         staged = self._stage(versions)
         if staged.result.succeeded:
+            StoredWatermark(self.table).clear()
             self.table.publish(staged, retire=self.table.parts())
         return LoadResult(staged.rows_sent, staged.rows_stored, staged.result.status, _live_count(staged))
 
@@ -120,7 +137,7 @@ class SilverTable:
 
             incoming = align(offered.drop("_copies"), self.table.schema)
             keys = resolve_names(incoming, self.keys)
-            compared = other_names(business_columns(incoming), [*keys, *self.order_by, merges.TIMES_WRITTEN])
+            compared = self._compared(incoming)
             merged = self._stage(merge(self.table.read(touched), incoming, keys, compared), len(touched))
             if full_snapshot:
                 accounted = _live_count(merged)
@@ -128,6 +145,12 @@ class SilverTable:
                 accounted = with_keys_in(active_rows(merged.read()), incoming, keys).count()
         return self._publish(merged, touched, batch["rows_read"], batch["row_count"], accounted)
 
+    def _compared(self, incoming: DataFrame) -> list[str]:
+        """The columns in which a difference is a change. A new ``order_by`` value alone is none."""
+        if self.payload is not None:
+            return other_names(resolve_names(incoming, self.payload), self.keys)
+        return other_names(business_columns(incoming), [*self.keys, *self.order_by, merges.TIMES_WRITTEN])
+
     def _load_first(self, offered: DataFrame) -> LoadResult:
         """Where nothing is live there is nothing to join: the batch is the result."""
         read = Observation()

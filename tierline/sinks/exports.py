@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import io
 import itertools
+import re
 import uuid
 import zipfile
 from collections.abc import Sequence
@@ -20,10 +21,13 @@ from tierline.context import LoadResult
 from tierline.folders import Folder, unique_name
 from tierline.functions.columns import columns
 from tierline.sources.zipped import read_zipped_csv
-from tierline.tasks import Batches, locate, map_batches
+from tierline.tasks import Batches, locate
 
 FILE_TYPES = ("csv", "json", "parquet", "orc", "text")
 
+# Part files, their markers and checksums, and partition folders.
+_EXPORTED_NAME = re.compile(r"\.?(part-|_SUCCESS)|\w+=")
+
 # Spark's text formats stop at milliseconds unless told otherwise.
 _EXACT_TIMES = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
@@ -99,6 +103,8 @@ def export_files(
     """
     spark = rows.sparkSession
     target = Folder(spark, path)
+    if target.exists() and not all(_EXPORTED_NAME.match(name) for name in target.names()):
+        raise FileExistsError(f"{path} holds something other than an earlier export")
     staging = target.parent / "_staging" / unique_name("export")
     sent = Observation()
     file_format.write(rows.observe(sent, F.count("*").alias("rows")), staging, target.name, partition_by)
@@ -141,5 +147,5 @@ def _write_archives(rows: DataFrame, folder: Folder, name: str, options: dict[st
         yield pa.record_batch({"member": [member]})
 
     line = F.concat(F.to_csv(F.struct(*columns(rows.columns)), options), F.lit("\n")).cast("binary")
-    archives = map_batches(rows.select(line.alias("line")), compress, "member string")
+    archives = rows.select(line.alias("line")).mapInArrow(compress, "member string")
     archives.write.save(format="noop", mode="append")

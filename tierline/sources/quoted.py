@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tierline.frames import spread
-from tierline.tasks import Batches, Record, for_each_file, locate, map_batches
+from tierline.tasks import Batches, Record, for_each_file, locate
 
 # Given an open file and its URI, the CSV texts that it holds.
 Unpack = Callable[[BinaryIO, str], Iterable[BinaryIO]]
@@ -43,7 +43,7 @@ def read_texts(files: DataFrame, unpack: Unpack, delimiter: str, names: Sequence
             for text in _open_texts(uri, unpack):
                 yield from _record_batches(text, wanted, delimiter)
 
-    return map_batches(spread(files), parse, StructType([StructField(n, StringType()) for n in wanted]))
+    return spread(files).mapInArrow(parse, StructType([StructField(n, StringType()) for n in wanted]))
 
 
 def read_sheet(spark: SparkSession, path: str) -> DataFrame:

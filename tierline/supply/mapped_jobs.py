@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +10,7 @@ from pyspark.sql import functions as F
 from tierline.context import Layer
 from tierline.frames import local_frame
 from tierline.functions.text import is_word
-from tierline.functions.times import instant
 from tierline.mapping import collect_mappings, mappings_of_job
-from tierline.operators.history import rolled_back
 from tierline.plans.jobs import JobRunner, outcome_table
 from tierline.plans.preflight import mapping_problems, mapping_waves
 from tierline.sinks.layouts import Delimited, JsonEvents
@@ -24,7 +21,7 @@ from tierline.supply.workspace import Workspace, run_context
 
 ALL_SOURCES = (*RAW_SOURCES, "sku_silver")
 RECEIVER_LAYOUTS = {"file_export": Delimited("|"), "table": JsonEvents()}
-PREVIOUS_DELIVERY = datetime(2024, 12, 1)
+RECEIVER_SOURCES = ("sku_silver", "po_line_updates")
 
 # The supply mappings read only source tables, never each other's targets.
 _WORKERS = 8
@@ -59,30 +56,19 @@ def run_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.select("mapping_id", "column_names", "file_rows", "table_rows", "status")
 
 
-def export_receiver_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Serve the receivers of items and order lines twice, each in the layout of its use case.
+def serve_receivers(workspace: Workspace, mappings: DataFrame, sources: SparkSession, run_id: str) -> DataFrame:
+    """Deliver items and order lines to their receivers, each in the layout of its mapping's use case.
 
-    The first run sees the sources as of 1 December and delivers full extracts. The second sees all
-    of them, and delivers new extracts and the changes since. One row per run and mapping.
+    A receiver gets a full extract and, from the second run on, the changes since the last.
     """
-    workspace, sources = Workspace(spark), ("sku_silver", "po_line_updates")
-    is_receiver = F.col("active_flag") & is_word("flow_type", Layer.EXPORT) & F.col("source_table").isin(*sources)
-    mappings = collect_mappings(read_table(spark, data_dir, "table_mtdt").where(is_receiver))
-
-    earlier = workspace.source_session(data_dir, ())
-    rolled_back(read_table(earlier, data_dir, "sku_silver"), PREVIOUS_DELIVERY).createTempView("sku_silver")
-    updates = read_table(earlier, data_dir, "po_line_updates")
-    updates.where(F.col("arrived_at") <= instant(PREVIOUS_DELIVERY)).createTempView("po_line_updates")
-
-    def deliver(session: SparkSession, run_id: str) -> DataFrame:
-        reader, outbound = SourceReader(session, workspace.warehouse), workspace.folder / "exports"
-        runner = JobRunner(workspace.environment, reader, outbound.path, RECEIVER_LAYOUTS, _WORKERS)
-        outcomes = runner.run_mappings("supply_receivers", mappings, Layer.EXPORT, run_context(run_id))
-        return outcome_table(spark, outcomes).select(
-            F.lit(run_id).alias("run_id"), "mapping_id", "usecase", "column_names", "file_rows", "change_rows", "status"
-        )
-
-    return deliver(earlier, "run_1").unionByName(deliver(workspace.source_session(data_dir, sources), "run_2"))
+    is_export = F.col("active_flag") & is_word("flow_type", Layer.EXPORT)
+    receivers = collect_mappings(mappings.where(is_export & F.col("source_table").isin(*RECEIVER_SOURCES)))
+    reader, outbound = SourceReader(sources, workspace.warehouse), workspace.folder / "exports"
+    runner = JobRunner(workspace.environment, reader, outbound.path, RECEIVER_LAYOUTS, _WORKERS)
+    outcomes = runner.run_mappings("supply_receivers", receivers, Layer.EXPORT, run_context(run_id))
+    return outcome_table(workspace.spark, outcomes).select(
+        F.lit(run_id).alias("run_id"), "mapping_id", "usecase", "column_names", "file_rows", "change_rows", "status"
+    )
 
 
 def scan_stored_sql(spark: SparkSession, data_dir: str) -> DataFrame:

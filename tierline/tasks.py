@@ -38,11 +38,6 @@ def locate(uri: str) -> tuple[fs.FileSystem, str]:
     return file_system, base.rstrip("/") + path
 
 
-def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
-    """``mapInArrow`` for functions of this package."""
-    return rows.mapInArrow(function, schema)
-
-
 def for_each_file(
     files: DataFrame, function: Callable[[Record], Iterable[Record]], adds: str, drops: Iterable[str] = ()
 ) -> DataFrame:
@@ -66,4 +61,4 @@ def for_each_file(
         if pending:
             yield pa.RecordBatch.from_pylist(pending, arrow_schema)
 
-    return map_batches(files, run, schema)
+    return files.mapInArrow(run, schema)
