@@ -40,9 +40,9 @@ def test_bronze_job_loads_what_it_can_and_fails_the_rest(spark, data_dir):
     expected = []
     for mapping in mappings_of(data_dir, "supply_bronze"):
         source, rows, status = source_of(data_dir, mapping), 0, "FAILED"
-        is_table = mapping["source_type"].lower() == "table"
+        is_table = str(mapping["source_type"]).lower() == "table"
         if is_table and source is not None and names_in(mapping["primary_key"]) <= set(source.columns):
-            if mapping["load_type"].upper() == "INCREMENTAL":
+            if str(mapping["load_type"]).upper() == "INCREMENTAL":
                 source = source.filter(f"{mapping['watermark_column']} > '1900-01-01'")
             rows, status = len(source), "SUCCESS"
         expected.append((mapping["id"], mapping["target_table"], rows, rows, status))
@@ -54,7 +54,7 @@ def test_silver_job_leaves_one_live_row_per_key(spark, data_dir):
     expected = []
     for mapping in mappings_of(data_dir, "supply_silver"):
         source, keys, outcome = source_of(data_dir, mapping), names_in(mapping["primary_key"]), (0, 0, "FAILED")
-        if keys:
+        if source is not None and keys and keys <= set(source.columns) and mapping["scd"] in ("1", "2"):
             distinct = len(source.select(*keys).distinct())
             if mapping["watermark_column"] or distinct == len(source):
                 outcome = (len(source), distinct, "SUCCESS")

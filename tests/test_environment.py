@@ -91,7 +91,8 @@ def test_two_nights_from_a_csv_file_to_a_receiver(spark, tmp_path, capsys):
 
 
 def test_incremental_mappings_read_only_what_is_new_in_each_layer(spark, warehouse, environment):
-    runner, source = JobRunner(environment, SourceReader(spark, warehouse)), warehouse.table("erp", "stock", "items")
+    runner = JobRunner(environment, SourceReader(spark, warehouse), range_widths={"sv.stock.items": 2})
+    source, silver = warehouse.table("erp", "stock", "items"), warehouse.partitioned_table("sv", "stock", "items")
     settings = {"load_type": "incremental", "watermark_column": "seen", "scd": "1"}
     steps = [step(1, "erp", "bz", **settings), step(2, "bz", "sv", **settings)]
     mappings, read = collect_mappings(local_frame(spark, steps, schemas.MAPPINGS)), []
@@ -100,8 +101,8 @@ def test_incremental_mappings_read_only_what_is_new_in_each_layer(spark, warehou
         for layer, mapping in zip(LAYERS, mappings):
             [outcome] = runner.run_mappings("stock", [mapping], layer, context(instant=at(hour)))
             read.append(outcome.result.records_read)
-    assert read == [3, 3, 1, 1]
-    assert_rows(warehouse.partitioned_table("sv", "stock", "items").read().select("id", "seen"), [(1, 3), (2, 4)])
+    assert (read, len(silver.parts())) == ([3, 3, 1, 1], 2)
+    assert_rows(silver.read().select("id", "seen"), [(1, 3), (2, 4)])
 
 
 def test_a_sheet_without_ids_or_authors_is_numbered_in_order_and_credited(spark, environment, tmp_path):

@@ -123,6 +123,12 @@ def test_a_receiver_gets_extracts_and_changes_in_its_layout(spark, warehouse, tm
     assert (lines_in(path / "full"), lines_in(path / "changes/000002")) == (full, changes)
 
 
+def test_a_missing_key_fails_the_first_delivery_already(spark, warehouse, tmp_path):
+    delivered = warehouse.partitioned_table("out", "stock", "delivered")
+    with pytest.raises(ValueError, match="lot_code"):
+        deliver(spark.range(1), str(tmp_path / "receiver"), JsonEvents(), delivered, ["lot_code"])
+
+
 def test_a_value_too_wide_for_its_field_fails_the_delivery(spark, warehouse, tmp_path):
     delivered = warehouse.partitioned_table("out", "stock", "delivered")
     with pytest.raises(PySparkException, match="longer than 1"):

@@ -110,6 +110,14 @@ def test_an_upsert_ignores_late_rows_and_rewrites_only_touched_ranges(spark, tab
     assert_rows(table.read().select("id", "buyer", "times_written"), [(1, "a", 1), (2, None, 2), (50, "far", 1)])
 
 
+def test_changing_the_key_ranges_doubles_no_key(spark, table):
+    SilverTable(table, ["id"]).upsert(local_frame(spark, [(1, "a", None), (50, "b", None)], ITEMS), context())
+    for width, row in ((10, (1, "c", None)), (100, (50, "d", None))):
+        silver = SilverTable(table, ["id"], key_range=number_ranges("id", width))
+        silver.upsert(local_frame(spark, [row], ITEMS), context())
+    assert_rows(table.read().select("id", "buyer"), [(1, "c"), (50, "d")])
+
+
 def test_an_overwriting_snapshot_retires_vanished_keys_and_keeps_when_a_key_was_added(spark, table):
     silver = SilverTable(table, ["id"])
     for hour, snapshot in enumerate(([(1, "ann", None), (2, "bo", None)], [(1, "cy", None)])):

@@ -6,17 +6,21 @@ import argparse
 import logging
 import uuid
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tierline.config import Config
 from tierline.context import Layer, RunContext, utc_now
-from tierline.ledger import audit, reports, watermarks
+from tierline.ledger import audit, forecasts, reports, watermarks
 from tierline.plans import preflight
 from tierline.plans.environment import Environment, Step
 from tierline.session import build_session
 from tierline.sinks.exports import FileFormat, export_files
 
+# The models score the loads of this last period, and learn from all before it.
+SCORED_PERIOD = timedelta(days=7)
+
 REPORTS: dict[str, Callable[[Environment], DataFrame]] = {
     "mapping-problems": lambda env: preflight.mapping_problems(env.mappings.read(), env.jobs.read()),
     "load-order": lambda env: preflight.mapping_waves(env.mappings.read()),
@@ -31,6 +35,8 @@ REPORTS: dict[str, Callable[[Environment], DataFrame]] = {
     "watermarks": lambda env: watermarks.success_watermarks(env.ledger.loads()),
     "lineage": lambda env: reports.downstream_objects(env.ledger.loads()),
     "errors": lambda env: reports.recurring_errors(env.ledger.errors()),
+    "volumes": lambda env: forecasts.score_volumes(env.ledger.loads(), utc_now() - SCORED_PERIOD),
+    "risks": lambda env: forecasts.score_failure_risk(env.ledger.loads(), utc_now() - SCORED_PERIOD),
 }
 
 # Each command is a process of its own, so tables must live in a catalog that outlasts it.

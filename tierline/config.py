@@ -31,6 +31,7 @@ class Config:
     warehouse: str
     export_root: str | None = None
     workers: int = 1
+    range_widths: Mapping[str, int] = field(default_factory=dict)
     spark: Mapping[str, str] = field(default_factory=dict)
     connections: Mapping[str, Section] = field(default_factory=dict)
     source_types: Mapping[str, str] = field(default_factory=dict)
@@ -49,7 +50,7 @@ class Config:
         connections = {key: _build(section, _CONNECTIONS) for key, section in self.connections.items()}
         layouts = {usecase.lower(): _build(section, _LAYOUTS) for usecase, section in self.layouts.items()}
         reader = SourceReader(spark, environment.warehouse, connections, self.source_types)
-        return JobRunner(environment, reader, self.export_root, layouts, self.workers)
+        return JobRunner(environment, reader, self.export_root, layouts, self.workers, self.range_widths)
 
     def listed_tables(self) -> list[LayerTable]:
         return [

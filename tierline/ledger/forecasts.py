@@ -40,10 +40,10 @@ def score_volumes(loads: DataFrame, train_before: datetime) -> DataFrame:
     binned = F.round(F.log1p("records_read") * _BINS_PER_UNIT).cast("int").alias("bin")
     histogram = materialize(earlier.groupBy("target_object", "weekday", binned).count()).rows
 
-    levels = _median_bin(histogram, ["target_object"], "level")
+    levels = _median_bin(histogram, ["target_object"], "level").drop("support")
     residuals = histogram.join(levels, "target_object").withColumn("bin", F.col("bin") - F.col("level"))
-    shared = _median_bin(residuals, ["weekday"], "shared")
-    own = _median_bin(residuals, ["target_object", "weekday"], "own", support="support")
+    shared = _median_bin(residuals, ["weekday"], "shared").drop("support")
+    own = _median_bin(residuals, ["target_object", "weekday"], "own")
     overall = histogram.agg(F.percentile("bin", 0.5, F.col("count"))).scalar()
 
     trust = F.col("support") / (F.col("support") + _WEEKDAY_VOLUME_PRIOR)
@@ -119,15 +119,15 @@ def _split(loads: DataFrame, train_before: datetime) -> tuple[DataFrame, DataFra
     return dated.where(is_earlier), dated.where(~is_earlier)
 
 
-def _median_bin(histogram: DataFrame, by: Sequence[str], name: str, support: str | None = None) -> DataFrame:
-    """The median ``bin`` of each group. A window holds one row per bin, however many loads there are."""
+def _median_bin(histogram: DataFrame, by: Sequence[str], name: str) -> DataFrame:
+    """The median ``bin`` of each group and its ``support`` in loads. A window holds one row per bin."""
     group = Window.partitionBy(*by)
     bins = histogram.groupBy(*by, "bin").agg(F.sum("count").alias("count"))
     ranked = bins.withColumns(
-        {"reached": F.sum("count").over(group.orderBy("bin")), "all": F.sum("count").over(group)}
+        {"reached": F.sum("count").over(group.orderBy("bin")), "support": F.sum("count").over(group)}
     )
-    median = ranked.where("2 * reached >= all AND 2 * (reached - count) < all")
-    return median.select(*by, F.col("bin").alias(name), *([F.col("all").alias(support)] if support else []))
+    middle = ranked.where("2 * reached >= support AND 2 * (reached - count) <= support")
+    return middle.groupBy(*by, "support").agg(F.avg("bin").alias(name))
 
 
 def _one_row_per_weekday(effects: DataFrame) -> DataFrame:

@@ -158,6 +158,7 @@ class Run:
 
     def record_failure(self, load: Load, error: Exception) -> LoadResult:
         """Record a load that raised: nothing read, nothing written, and an error row."""
+        logger.debug("Load of %s raised", load.target, exc_info=error)
         result = LoadResult(0, 0, FAILED)
         self._record_load(load, result)
         self.log_error(f"Load of {load.target} failed: {error}")

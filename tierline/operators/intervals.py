@@ -104,7 +104,7 @@ def _winner_changes(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
     for time, place in (("_span.start", "_from"), ("_end", "_until")):
         places = edges.select(*columns(keys), "_at", F.col("_place").alias(place))
         placed = join_on_keys(placed.withColumn("_at", F.col(time)), places, [*keys, "_at"], "inner")
-    return marks.unionByName(_best_covering(gaps, placed.where("_until > _from + 1"), keys))
+    return marks.unionByName(materialize(_best_covering(gaps, placed.where("_until > _from + 1"), keys)).rows)
 
 
 def _best_covering(points: DataFrame, spans: DataFrame, keys: Sequence[str]) -> DataFrame:

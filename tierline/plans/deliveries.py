@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierline.context import LoadResult
-from tierline.functions.columns import column
+from tierline.functions.columns import column, resolve_names
 from tierline.operators.changes import SnapshotSeries, row_changes
 from tierline.operators.conform import align
 from tierline.sinks.exports import FileFormat, export_files
@@ -52,7 +52,7 @@ def deliver(
     files are in place. A stopped delivery is therefore redone under the same number, and the
     change files never skip anything.
     """
-    previous = delivered.parts()
+    keys, previous = resolve_names(rows, keys), delivered.parts()
     number = int(previous[0].removeprefix("delivery_")) + 1 if previous else 1
     staged = delivered.stage(align(rows, delivered.schema) if previous else rows, f"delivery_{number}")
     if not staged.result.succeeded:

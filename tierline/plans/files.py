@@ -56,7 +56,7 @@ class FileLoad:
         # The log is written last. Until it changes, every attempt uses this name and replaces the last.
         load_name = f"after_{self.log.version()}"
         load = Load(landing, self.bronze.table.name, INCREMENTAL)
-        result = run.audit(load, lambda: self.store(records, load_name, run, run.context))
+        result = run.audit(load, lambda: self.store(records, load_name, run.context, run))
         if result.succeeded:
             loaded = announced.join(self._loaded(), "file_path", "left_semi")
             move_to_archive(loaded, landing, archive, keep_folders=True)
@@ -67,9 +67,9 @@ class FileLoad:
         records = json_records(self.log.spark, folder, self.schema)
         sourced = records.withColumn("source_system", F.lit(source_system).cast("string"))
         load = Load(folder, self.bronze.table.name)
-        return run.audit(load, lambda: self.store(sourced, folder, run, run.context))
+        return run.audit(load, lambda: self.store(sourced, folder, run.context, run))
 
-    def store(self, records: DataFrame, load_name: str, run: Run, context: RunContext) -> LoadResult:
+    def store(self, records: DataFrame, load_name: str, context: RunContext, run: Run) -> LoadResult:
         """Split parsed records between bronze and the quarantine, and log their files.
 
         The files are parsed once. The load reconciles if every record reached one of the two tables.

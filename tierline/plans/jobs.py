@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from contextlib import suppress
 from dataclasses import dataclass, field
 from datetime import datetime
 from functools import partial
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tierline.concurrency import in_parallel
 from tierline.context import INCREMENTAL, SNAPSHOT, SUCCESS, Layer, LoadResult, RunContext
 from tierline.frames import local_frame
+from tierline.functions.text import TIME
 from tierline.ledger.store import Load, Run
 from tierline.mapping import TableMapping, mappings_of_job
 from tierline.operators.conform import exclude_columns
@@ -21,6 +22,7 @@ from tierline.operators.layers import gold_rows, is_versioned
 from tierline.plans.bronze import BronzeTable
 from tierline.plans.deliveries import deliver
 from tierline.plans.environment import Environment
+from tierline.plans.keyed import number_ranges
 from tierline.plans.silver import SilverTable
 from tierline.sinks.exports import FileFormat, export_files
 from tierline.sinks.layouts import Layout
@@ -71,6 +73,9 @@ class JobRunner:
     ``workers``
         how many targets are loaded at once. Raise it where no mapping of a job reads what another
         one writes. Mappings with one target always run in turn, by id.
+    ``range_widths``
+        for large silver targets, by name: how many values of the first key column make one range.
+        Increments then rewrite only the ranges they touch.
     """
 
     environment: Environment
@@ -78,6 +83,7 @@ class JobRunner:
     export_root: str | None = None
     layouts: Mapping[str, Layout] = field(default_factory=dict)
     workers: int = 1
+    range_widths: Mapping[str, int] = field(default_factory=dict)
 
     def run_job(self, job_name: str, layer: Layer | str, context: RunContext, *, resume: bool = False) -> list[Outcome]:
         """Run the named job from the environment's mapping and job tables.
@@ -136,7 +142,10 @@ class JobRunner:
 
     def _load_silver(self, mapping: TableMapping, context: RunContext) -> Outcome:
         order_by = [mapping.watermark_column] if (mapping.watermark_column or "").strip() else []
-        silver = SilverTable(self.environment.warehouse.partitioned_table(*mapping.target), mapping.keys, order_by)
+        width = self.range_widths.get(mapping.target_name)
+        key_range = number_ranges(mapping.keys[0], width) if width and mapping.keys else None
+        table = self.environment.warehouse.partitioned_table(*mapping.target)
+        silver = SilverTable(table, mapping.keys, order_by, key_range=key_range)
         merges = {"1": silver.upsert, "2": silver.merge_versions}
         if mapping.scd not in merges:
             raise ValueError(f"Unknown history type {mapping.scd!r}; choose from {list(merges)}")
@@ -196,7 +205,5 @@ def _file_format(mapping: TableMapping) -> FileFormat:
 
 
 def _as_time(watermark: str | None) -> datetime | None:
-    """A stored watermark as a time, if it is one."""
-    with suppress(ValueError):
-        return datetime.fromisoformat(watermark) if watermark and ":" in watermark else None
-    return None
+    """A stored watermark as a time, unless it is a counter or a date."""
+    return datetime.fromisoformat(watermark) if watermark and re.match(TIME, watermark) else None

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import zlib
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -35,7 +36,18 @@ def hashed_ranges(names: Sequence[str], count: int = 256) -> Column:
 
 def range_part(label: str, key_range: Column | None) -> Column:
     """The name of the part that holds a row's range."""
-    return F.lit(label) if key_range is None else F.concat(F.lit(f"{label}_"), key_range.cast("string"))
+    prefix = F.lit(_prefix(label, key_range))
+    return prefix if key_range is None else F.concat(prefix, key_range.cast("string"))
+
+
+def divided_otherwise(parts: Iterable[str], label: str, key_range: Column | None) -> list[str]:
+    """The parts that were written under another ``key_range``. The next change must take them all in."""
+    prefix = _prefix(label, key_range)
+    return [part for part in parts if not part.startswith(prefix)]
+
+
+def _prefix(label: str, key_range: Column | None) -> str:
+    return f"{label}_all" if key_range is None else f"{label}_{zlib.crc32(str(key_range).encode()):08x}_"
 
 
 def clustered(rows: DataFrame, keys: Sequence[str], key_range: Column | None, ranges: int | None = None) -> DataFrame:
@@ -65,17 +77,18 @@ class KeyedTable:
         part = range_part("keys", self.key_range)
         with temporary_folder(self.table.spark, "changes") as scratch:
             changes, seen = materialize(changes, scratch, parts=F.collect_set(part))
+            parts = [*seen["parts"], *divided_otherwise(self.table.parts(), "keys", self.key_range)]
             if not self.table.exists():
                 rows = derive(None, changes)
             elif not seen["row_count"]:
                 return LoadResult(0, 0, SUCCESS)
             else:
-                stored, touched = self.table.read(seen["parts"]), changes.select(*columns(self.keys)).distinct()
+                stored, touched = self.table.read(parts), changes.select(*columns(self.keys)).distinct()
                 derived = derive(with_keys_in(stored, touched, self.keys), changes)
                 rows = without_keys_in(stored, touched, self.keys).unionByName(derived)
-            staged = self.table.stage(clustered(rows, self.keys, self.key_range, len(seen["parts"])), part)
+            staged = self.table.stage(clustered(rows, self.keys, self.key_range, len(parts)), part)
         if staged.result.succeeded:
-            self.table.publish(staged, retire=seen["parts"])
+            self.table.publish(staged, retire=parts)
         return LoadResult(seen["row_count"], staged.rows_stored, staged.result.status)
 
     def overwrite(self, rows: DataFrame) -> LoadResult:

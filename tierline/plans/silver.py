@@ -21,7 +21,7 @@ from tierline.operators.conform import adopt_types, align
 from tierline.operators.history import rolled_back
 from tierline.operators.keys import latest_per_key, with_keys_in
 from tierline.operators.layers import active_rows, as_silver_history, business_columns, fingerprints, is_active, promote
-from tierline.plans.keyed import clustered, range_part
+from tierline.plans.keyed import clustered, divided_otherwise, range_part
 from tierline.sinks.tables import PartitionedTable, Staged
 
 _LIVE = "live"
@@ -37,7 +37,7 @@ class SilverTable:
         the business columns to keep besides the key; by default, all.
     ``key_range``
         divides the live rows, so that an increment rewrites only the ranges it touches; see
-        ``number_ranges``. It must stay the same between merges.
+        ``number_ranges``. If it is changed, the next merge divides all live rows anew.
 
     Live and closed versions are stored apart. A merge reads and rewrites live rows only and adds
     the versions it closed, so its cost does not grow with the history.
@@ -133,7 +133,8 @@ class SilverTable:
             parts = F.collect_set(range_part(_LIVE, self.key_range))
             offered, batch = materialize(offered, scratch, rows_read=total("_copies"), parts=parts)
             self._refuse_unordered_repeats(batch["rows_read"], batch["row_count"])
-            touched = {*batch["parts"], *(live_parts if full_snapshot else ())}
+            in_any_case = live_parts if full_snapshot else divided_otherwise(live_parts, _LIVE, self.key_range)
+            touched = {*batch["parts"], *in_any_case}
 
             incoming = align(offered.drop("_copies"), self.table.schema)
             keys = resolve_names(incoming, self.keys)
@@ -158,7 +159,7 @@ class SilverTable:
         incoming = incoming.drop("_copies")
         if self.table.exists():
             incoming = align(incoming, self.table.schema)
-        staged = self.table.stage(incoming, _LIVE if self.key_range is None else range_part(_LIVE, self.key_range))
+        staged = self.table.stage(incoming, range_part(_LIVE, self.key_range))
         self._refuse_unordered_repeats(read.get["rows"], staged.rows_sent)
         return self._publish(staged, (), read.get["rows"], staged.rows_sent, staged.rows_stored)
 

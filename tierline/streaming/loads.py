@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -70,13 +71,9 @@ class StreamLoader:
 
     def files_to_bronze(self, files: DataFrame, target: FileLoad, *, zipped: bool = False) -> StreamingQuery:
         """Load CSV files that arrive as rows with ``file_bytes``, with quarantine and file log."""
-
-        def load(batch: DataFrame, name: str, context: RunContext) -> LoadResult:
-            records = csv_records(blocks_from_bytes(batch, zipped=zipped), target.schema)
-            return target.store(records, name, self.run, context)
-
         landed = files.select("file_path", "source_system", "src_delimiter", "file_bytes")
-        return self._start(landed, target.bronze.table, load)
+        records = csv_records(blocks_from_bytes(landed, zipped=zipped), target.schema)
+        return self._start(records, target.bronze.table, partial(target.store, run=self.run))
 
     def changes_to_bronze(self, changes: DataFrame, bronze: BronzeTable, change_id: str) -> StreamingQuery:
         """Append every change once, however long after the first a copy of it comes."""
