@@ -7,6 +7,7 @@ from pyspark import TaskContext, cloudpickle
 from tests.helpers import assert_rows, at, context, plan_of
 from tierline.context import LoadResult
 from tierline.operators import history
+from tierline.operators.bounds import within_bounds
 from tierline.operators.keys import latest_per_key
 from tierline.operators.layers import stamp_bronze
 from tierline.plans.bronze import BronzeTable
@@ -56,6 +57,13 @@ def test_repeated_keys_are_reduced_before_their_only_shuffle(spark, data_dir):
 def test_comparing_snapshots_takes_one_shuffle_by_key_and_no_join(spark, data_dir):
     plan = plan_of(quality.detect_changes(spark, data_dir))
     assert plan.count("hashpartitioning(") == 1 and "Join" not in plan
+    assert plan.count("EqualTo(extract_ts,") == 2
+
+
+def test_the_bounds_of_a_batch_reach_the_scan_of_the_stored_rows(spark, data_dir):
+    batch = spark.range(5, 10).toDF("update_id")
+    plan = plan_of(within_bounds(read_table(spark, data_dir, "po_line_updates"), batch, "update_id"))
+    assert "GreaterThanOrEqual(update_id,5),LessThanOrEqual(update_id,9)" in plan
 
 
 def test_time_filters_and_column_choices_reach_the_scan(spark, data_dir):

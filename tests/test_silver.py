@@ -14,8 +14,10 @@ from tierline.functions.times import OPEN_END
 from tierline.operators import history
 from tierline.operators.changes import SnapshotSeries, diff_snapshots, row_changes
 from tierline.operators.layers import layer_schema
-from tierline.plans.keyed import number_ranges
+from tierline.operators.merges import versions_from_updates
+from tierline.plans.keyed import KeyedTable, number_ranges
 from tierline.plans.silver import SilverTable
+from tierline.plans.source_time import SourceTimeHistory
 from tierline.sinks.tables import PartitionedTable
 
 ITEMS = "id int, buyer string, planner string"
@@ -62,6 +64,20 @@ def test_merging_snapshots_one_by_one_equals_rebuilding_from_all(spark, warehous
     assert_rows(merged.live_rows().select(*HISTORY[:3]), nights[1])
 
 
+def test_a_history_in_source_time_does_not_depend_on_the_batches(spark, warehouse, table):
+    chance, schema = random.Random(2), "id int, number int, name string, changed timestamp_ntz"
+    keys = [None, *range(60)]
+    updates = [(chance.choice(keys), n, chance.choice(["a", "b", None]), at(chance.randrange(9))) for n in range(450)]
+    log, unstamped = (warehouse.partitioned_table("bronze", "stock", name) for name in ("updates", "unstamped"))
+    kept = SourceTimeHistory(KeyedTable(table, ["id"]), log, unstamped, ["name"], "changed", ["number"])
+    for part in (1, 2, 0):
+        assert kept.merge(local_frame(spark, updates[part::3], schema), f"batch {part}", context()).records_read == 150
+
+    at_once = versions_from_updates(local_frame(spark, updates, schema), ["id"], ["name"], "changed", ["number"])
+    shown = at_once.drop("changed").columns
+    assert rows_of(table.read(), *shown) == rows_of(at_once, *shown)
+
+
 def test_applying_the_change_feed_rebuilds_every_snapshot(spark, nights):
     feed, state = series_of(spark, nights).change_feed().collect(), {}
     for night, snapshot in enumerate(nights):

@@ -15,7 +15,8 @@ from tierline.plans.bronze import BronzeTable
 from tierline.plans.files import FileLoad
 from tierline.plans.keyed import KeyedTable, hashed_ranges
 from tierline.plans.silver import SilverTable
-from tierline.streaming.loads import SourceTimeHistory, StreamLoader
+from tierline.plans.source_time import SourceTimeHistory
+from tierline.streaming.loads import StreamLoader
 from tierline.streaming.monitors import RunMonitor, follow_hourly_loads
 from tierline.streaming.runner import Streaming, folder_stream
 

@@ -6,6 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, TimestampNTZType
 
 # The end of a version that is still valid, and the watermark of a target that was never loaded.
 OPEN_END = datetime(9999, 12, 31, 23, 59, 59)
@@ -17,6 +18,11 @@ def instant(value: datetime) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{value.isoformat()}'")
 
 
+def literal(value: object, data_type: DataType) -> Column:
+    """A collected value as a literal of the type it had."""
+    return instant(value) if value and isinstance(data_type, TimestampNTZType) else F.lit(value).cast(data_type)
+
+
 def seconds_between(start: Column, end: Column) -> Column:
     """``end - start`` in seconds, exact to the microsecond."""
     return (end - start).cast("decimal(19,6)")

@@ -14,22 +14,13 @@ from tierline.frames import control_rows, local_frame
 from tierline.functions.columns import column, columns, content, differing_names, other_names, resolve_names
 from tierline.functions.hashing import hash_input
 from tierline.functions.times import OPEN_END, instant
+from tierline.operators.bounds import newest_snapshot, oldest_snapshot
 from tierline.operators.keys import latest_per_key, pair_by_key
 from tierline.operators.layers import flag
 
 INSERT, UPDATE, DELETE, UNCHANGED = "INSERT", "UPDATE", "DELETE", "UNCHANGED"
 
 
-def oldest_snapshot(rows: DataFrame, taken_at: str) -> DataFrame:
-    """The rows with the least ``taken_at``. The bound is a subquery that reaches the scan."""
-    return rows.where(column(taken_at) == rows.select(F.min(column(taken_at))).scalar())
-
-
-def newest_snapshot(rows: DataFrame, taken_at: str) -> DataFrame:
-    """The rows with the greatest ``taken_at``."""
-    return rows.where(column(taken_at) == rows.select(F.max(column(taken_at))).scalar())
-
-
 def snapshot_times(rows: DataFrame, taken_at: str) -> list[Any]:
     """The distinct values of ``taken_at``, oldest first."""
     return sorted(row[0] for row in control_rows(rows.select(column(taken_at)).dropna().distinct()))

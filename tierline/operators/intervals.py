@@ -122,7 +122,9 @@ def _best_covering(points: DataFrame, spans: DataFrame, keys: Sequence[str]) ->
         spans.select("*", levels_up_to("_until - _from"))
         .selectExpr("*", "shiftright(_from - 1, _level) + 1 AS _first", "shiftright(_until, _level) - 1 AS _last")
         .where("_first <= _last")
-        .withColumn("_block", F.explode(F.array("_first", "_last")))
+        # A block whose twin lies inside the span too is covered by their parent, one level up.
+        .selectExpr("*", "explode(array(IF(_first & 1 = 1, _first, NULL), IF(_last & 1 = 0, _last, NULL))) AS _block")
+        .where("_block IS NOT NULL")
         .groupBy(*columns(keys), "_level", "_block")
         .agg(F.max("_span").alias("_span"))
     )

@@ -13,7 +13,7 @@ from pyspark.sql.types import NumericType, StructType
 from tierline.context import INCREMENTAL, SUCCESS, LoadResult, RunContext
 from tierline.frames import control_rows, local_frame
 from tierline.functions.columns import column, other_names, resolve_names
-from tierline.functions.times import INITIAL_WATERMARK
+from tierline.functions.times import INITIAL_WATERMARK, literal
 from tierline.ledger.store import Load, Run
 from tierline.ledger.watermarks import StoredWatermark, target_watermark
 from tierline.operators.changes import snapshot_times
@@ -118,9 +118,7 @@ def pending_deliveries(
     deliveries = {f"{source}@{moment.isoformat()}": moment for moment in snapshot_times(rows, delivered_at)}
     time_type = rows.schema[delivered_at].dataType
     return {
-        Load(name, bronze.table.name, INCREMENTAL): rows.where(
-            column(delivered_at) == F.lit(moment.isoformat()).cast(time_type)
-        )
+        Load(name, bronze.table.name, INCREMENTAL): rows.where(column(delivered_at) == literal(moment, time_type))
         for name, moment in deliveries.items()
         if name not in done
     }

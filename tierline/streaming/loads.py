@@ -6,61 +6,27 @@ without one would grow for ever, so the stored tables themselves are the state h
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tierline.context import INCREMENTAL, LoadResult, RunContext
 from tierline.functions.columns import column, columns
 from tierline.ledger.store import Load, Run
-from tierline.operators.keys import with_keys_in
-from tierline.operators.layers import as_silver_history
-from tierline.operators.merges import versions_from_updates
+from tierline.operators.bounds import within_bounds
 from tierline.plans.bronze import BronzeTable
 from tierline.plans.files import FileLoad
-from tierline.plans.keyed import KeyedTable
 from tierline.plans.silver import SilverTable
+from tierline.plans.source_time import SourceTimeHistory
 from tierline.sinks.tables import PartitionedTable
 from tierline.sources.blocks import blocks_from_bytes
 from tierline.sources.records import csv_records
 from tierline.streaming.runner import Streaming
 
 
-@dataclass(frozen=True)
-class SourceTimeHistory:
-    """A history whose versions start when the source changed, not when the change was loaded.
-
-    A late update can split a version, or turn an update that changed nothing into one that did.
-    So all ``updates`` are kept, and the versions of the keys in a batch are derived from them anew.
-    """
-
-    versions: KeyedTable
-    updates: PartitionedTable
-    quarantine: PartitionedTable
-    payload: Sequence[str]
-    changed_at: str
-    order_by: Sequence[str]
-
-    def merge(self, batch: DataFrame, name: str, context: RunContext) -> LoadResult:
-        """Fit a batch into the history. Rows without a time go to the quarantine."""
-        keys, has_time = self.versions.keys, column(self.changed_at).isNotNull()
-        kept = batch.where(has_time).select(*columns([*keys, *self.order_by, *self.payload, self.changed_at]))
-        for table, rows in ((self.quarantine, batch.where(~has_time)), (self.updates, kept)):
-            if not (stored := table.put(rows, name)).succeeded:
-                return stored
-
-        def derive(_: DataFrame | None, touched: DataFrame) -> DataFrame:
-            known = with_keys_in(_within_bounds(self.updates.read(), touched, keys[0]), touched, keys)
-            versions = versions_from_updates(known, keys, self.payload, self.changed_at, self.order_by)
-            return as_silver_history(versions.drop(self.changed_at), keys, context)
-
-        return self.versions.rewrite(self.updates.read([name]).select(*columns(keys)).distinct(), derive)
-
-
 @dataclass(frozen=True)
 class StreamLoader:
     """Starts streaming loads from one ``source``. Every batch gets one ledger row in ``run``."""
@@ -81,7 +47,7 @@ class StreamLoader:
         def load(batch: DataFrame, name: str, context: RunContext) -> LoadResult:
             fresh = batch.dropDuplicates([change_id])
             if earlier_parts := [part for part in bronze.table.parts() if part != name]:
-                stored = _within_bounds(bronze.table.read(earlier_parts), batch, change_id)
+                stored = within_bounds(bronze.table.read(earlier_parts), batch, change_id)
                 fresh = fresh.join(stored.select(column(change_id)), change_id, "left_anti")
             return bronze.append(fresh.select(*columns(batch.columns)), context, name)
 
@@ -104,10 +70,3 @@ class StreamLoader:
             return self.run.audit(described, lambda: load(batch, name, context), once=name)
 
         return self.streaming.start(stream, store)
-
-
-def _within_bounds(stored: DataFrame, batch: DataFrame, name: str) -> DataFrame:
-    """Narrow a lookup to the batch's range of one column, so that Parquet statistics skip the rest."""
-    value = column(name)
-    lowest, highest = (batch.select(bound(value)).scalar() for bound in (F.min, F.max))
-    return stored.where(value.between(lowest, highest) | value.isNull())

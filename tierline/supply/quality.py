@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tierline.ledger.watermarks import missed_by_daily_loads
 from tierline.operators import history, profile
-from tierline.operators.changes import diff_keyless, diff_snapshots, newest_snapshot, oldest_snapshot
+from tierline.operators.bounds import newest_snapshot, oldest_snapshot
+from tierline.operators.changes import diff_keyless, diff_snapshots
 from tierline.operators.reconcile import reconcile_content, reconcile_counts
 from tierline.supply.model import ITEM_KEY, ITEM_ORDER, ITEM_PAYLOAD, RAW_SOURCES, item_extracts, read_table
 
