@@ -19,6 +19,8 @@ def conform(rows: DataFrame, target: StructType, *, exact: bool = False) -> Data
 
     With ``exact``, a cast that would round a number or cut off a time of day fails the job.
     """
+    if rows.schema.simpleString() == target.simpleString():
+        return rows
     values = []
     for name, field in zip(resolve_names(rows, target.names), target.toNullable()):
         given_type = rows.schema[name].dataType
@@ -67,4 +69,5 @@ def conform_leniently(rows: DataFrame, target: StructType) -> DataFrame:
 
 def exclude_columns(rows: DataFrame, names: Iterable[str]) -> DataFrame:
     """Drop the named columns. Names that match nothing are ignored."""
-    return rows.select(*columns(other_names(rows.columns, names)))
+    kept = other_names(rows.columns, names)
+    return rows if kept == rows.columns else rows.select(*columns(kept))

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from tierline.functions.columns import column, comparable
 
@@ -21,7 +22,7 @@ def null_counts(rows: DataFrame) -> DataFrame:
 def column_profile(rows: DataFrame) -> DataFrame:
     """``null_counts`` with a ``distinct_estimate`` of each column's non-null values."""
 
-    def distinct_estimate(value: Column, data_type) -> list[Column]:
+    def distinct_estimate(value: Column, data_type: DataType) -> list[Column]:
         # Hashing lets the sketch take any type, and the empty string, which it would skip.
         hashed = F.when(value.isNotNull(), F.xxhash64(comparable(value, data_type)))
         return [F.hll_sketch_estimate(F.hll_sketch_agg(hashed, _SKETCH_BITS)).alias("distinct_estimate")]
@@ -51,7 +52,7 @@ def hot_values(rows: DataFrame, names: Sequence[str], share: float) -> DataFrame
     )
 
 
-def _per_column(rows: DataFrame, more_aggregates) -> DataFrame:
+def _per_column(rows: DataFrame, more_aggregates: Callable[[Column, DataType], list[Column]]) -> DataFrame:
     """Columns go by position, because the result of a query may repeat a name."""
     numbered = rows.toDF(*[f"c{position}" for position in range(len(rows.columns))])
     summaries = [

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tierline.context import FAILED, SUCCESS
@@ -61,7 +61,7 @@ def reconcile_content(
     return per_key.select(*columns(keys), finding.alias("finding"), "active_rows").dropna(subset="finding")
 
 
-def _side_by_side(batch: DataFrame, silver: DataFrame, keys: Sequence[str], silver_names: Sequence[str]):
+def _side_by_side(batch: DataFrame, silver: DataFrame, keys: Sequence[str], silver_names: Sequence[str]) -> GroupedData:
     """The batch's rows and the live rows in one group per key, which takes a single shuffle."""
     live = active_rows(silver).select(*columns(silver_names), F.lit(False).alias("_from_batch"))
     both = batch.withColumn("_from_batch", F.lit(True)).unionByName(live, allowMissingColumns=True)
