@@ -68,12 +68,17 @@ def unique_name(label: str) -> str:
     return f"{label}_{uuid.uuid4().hex[:16]}"
 
 
+def runs_locally(spark: SparkSession) -> bool:
+    """Whether all tasks run in the session's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def scratch_folder(spark: SparkSession, label: str) -> Folder:
     """An unused path in the shared folder that ``spark.checkpoint.dir`` names."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if not context.master.startswith("local"):
+        if not runs_locally(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="tierline-"))
         root = context.getCheckpointDir()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tierline.folders import Folder, scratch_folder, unique_name
+from tierline.folders import Folder, runs_locally, scratch_folder, unique_name
 
 MAX_CONTROL_ROWS = 100_000
 
@@ -34,17 +34,18 @@ def control_rows(rows: DataFrame, limit: int = MAX_CONTROL_ROWS) -> list[Row]:
     return collected
 
 
+def spread_tasks(spark: SparkSession) -> int:
+    """Enough tasks for all cores. A cluster may still be growing, so there at least its shuffle partitions."""
+    tasks = spark.sparkContext.defaultParallelism
+    return tasks if runs_locally(spark) else max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def spread(rows: DataFrame, *by: Column | str) -> DataFrame:
     """Deal out rows that each stand for much work, such as files, over all cores.
 
-    The count is explicit because adaptive execution would merge such small rows into one task. A
-    cluster may still be growing, so there it is at least the number of shuffle partitions.
+    The count is explicit because adaptive execution would merge such small rows into one task.
     """
-    spark = rows.sparkSession
-    tasks = spark.sparkContext.defaultParallelism
-    if not spark.sparkContext.master.startswith("local"):
-        tasks = max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(tasks, *by)
+    return rows.repartition(spread_tasks(rows.sparkSession), *by)
 
 
 class Materialized(NamedTuple):
