@@ -41,14 +41,14 @@ class Network:
                 "from_input": (3 * hidden, embedding),
                 "from_state": (3 * hidden, hidden),
                 "gate_bias": (3 * hidden,),
-                "to_class": (len(bounds) - 1, hidden),
-                "class_bias": (len(bounds) - 1,),
-                "to_token": (tokens, hidden),
-                "token_bias": (tokens,),
+                "to_class": (len(bounds) - 1, hidden + 1),
+                "to_token": (tokens, hidden + 1),
             }
         )
         weights.to_class[:], weights.to_token[:] = 0, 0
-        weights.class_bias[:], weights.token_bias[:] = np.log(np.add.reduceat(smoothed, bounds[:-1])), np.log(smoothed)
+        # The last column of an output layer is its bias.
+        weights.to_class[:, -1] = np.log(np.add.reduceat(smoothed, bounds[:-1]))
+        weights.to_token[:, -1] = np.log(smoothed)
         # Update gates start out with memories from one step to some twenty.
         weights.gate_bias[hidden : 2 * hidden] = np.linspace(-2, 3, hidden)
         return cls(weights, bounds)
@@ -151,33 +151,33 @@ class Unrolled:
         weights, bounds = self.network.weights, self.network.class_bounds
         order = np.argsort(targets.ravel(), kind="stable")
         wanted = targets.ravel()[order].astype(np.intp)
-        states = self.states.transpose(0, 2, 1).reshape(len(order), -1).take(order, axis=0)
+        states = np.ones((*targets.shape, self.states.shape[1] + 1), self.states.dtype)
+        states[..., :-1] = self.states.transpose(0, 2, 1)
+        states = states.reshape(len(order), -1).take(order, axis=0)
         logs, at_states = np.zeros(len(order), states.dtype), np.zeros_like(states)
 
-        def choose(matrix: str, bias: str, options: slice, rows: slice, right: np.ndarray) -> None:
-            table, chosen = getattr(weights, matrix)[options], (right, np.arange(len(right)))
+        def choose(layer: str, options: slice, rows: slice, right: np.ndarray) -> None:
+            table, chosen = getattr(weights, layer)[options], right * len(right) + np.arange(len(right))
             scores = table @ states[rows].T
-            scores += getattr(weights, bias)[options, None]
             scores -= scores.max(axis=0)
-            logs[rows] += scores[chosen]
-            totals = np.exp(scores, out=scores).sum(axis=0)
-            logs[rows] -= np.log(totals)
+            picked = scores.take(chosen)
+            totals = np.ones(len(table), scores.dtype) @ np.exp(scores, out=scores)
+            logs[rows] += picked - np.log(totals)
             if slopes is not None:
                 scores *= 1 / totals
-                scores[chosen] -= 1
-                getattr(slopes, matrix)[options] = scores @ states[rows]
-                getattr(slopes, bias)[options] = scores.sum(axis=1)
+                scores.ravel()[chosen] -= 1
+                getattr(slopes, layer)[options] = scores @ states[rows]
                 at_states[rows] += scores.T @ table
 
         sizes = np.diff(np.searchsorted(wanted, bounds))
-        choose("to_class", "class_bias", slice(None), slice(None), np.repeat(np.arange(len(sizes)), sizes))
+        choose("to_class", slice(None), slice(None), np.repeat(np.arange(len(sizes)), sizes))
         for (first, last), (start, stop) in zip(pairwise(bounds.tolist()), pairwise(offsets_of(sizes).tolist())):
             if last - first > 1 and stop > start:
-                choose("to_token", "token_bias", slice(first, last), slice(start, stop), wanted[start:stop] - first)
+                choose("to_token", slice(first, last), slice(start, stop), wanted[start:stop] - first)
 
         unsorted = np.empty_like(order)
         unsorted[order] = np.arange(len(order))
         if slopes is None:
             return logs[unsorted].reshape(targets.shape), None
-        at_states = at_states.take(unsorted, axis=0).reshape(*targets.shape, -1)
+        at_states = at_states.take(unsorted, axis=0).reshape(*targets.shape, -1)[..., :-1]
         return logs[unsorted].reshape(targets.shape), np.ascontiguousarray(at_states.transpose(0, 2, 1))

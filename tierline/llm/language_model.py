@@ -75,10 +75,10 @@ class RecurrentLanguageModel:
     nor a retried task changes the model.
     """
 
-    modelled_words: int = 4_000
-    embedding: int = 16
+    modelled_words: int = 1_000
+    embedding: int = 8
     hidden: int = 16
-    classes: int = 48
+    classes: int = 16
     window: int = 16
     phases: int = 4
     shard_tokens: int = 2_000_000
