@@ -57,4 +57,4 @@ class Groups:
         salt = F.coalesce(F.pmod(F.xxhash64(*spread_by), "salts"), F.lit(0))
         salted = rows.join(large, self.keys, "left").withColumn("salt", salt)
         repeated = self.rows.withColumn("salt", F.explode(F.sequence(F.lit(0), F.greatest(salts - 1, F.lit(0)))))
-        return salted.join(repeated, [*self.keys, "salt"], how).drop("members", "salts", "salt")
+        return salted.join(repeated.drop("members"), [*self.keys, "salt"], how).drop("salts", "salt")

@@ -15,6 +15,7 @@ from tierline.llm.words import mix
 
 FEATURES = 1 << 18
 LONGEST_ENTITY = 8
+TITLES = ("Dr", "Mr", "Mrs", "Ms", "Prof")
 _CONTEXT = 40
 
 _CAPITAL, _SMALL = "[A-ZÀ-Þ]", "[a-zß-ÿ]"
@@ -25,7 +26,7 @@ _ANCHORS = (
     re.compile(r"[(\[]at[)\]]"),
     re.compile(rf"({_CAPITAL}(?:{_SMALL}++|(?:rs?|s|rof)\.)) (?!\1\b){_CAPITAL}[a-zß-ÿ.]"),
 )
-_TOKEN = re.compile(r"\w+(?:[._%+@/-]\w+)*|\S|\n")
+_TOKEN = re.compile(r"\w+(?:[._%+@/-]\w+)*|[(\[](?:at|dot)[)\]]|\S|\n")
 _SPACE = re.compile(r"\s")
 _RUN = re.compile(r"(.)\1*", re.DOTALL)
 
@@ -96,6 +97,7 @@ class Segments:
             *((shape[tokens], lengths > 1) for tokens in (firsts, lasts)),
             *((word[tokens],) for tokens in (firsts, lasts, lasts + 1)),
             *((word[np.maximum(firsts - back, 0)], blend) for back in (1, 2, 3)),
+            (word[np.maximum(firsts - 2, 0)], word[firsts - 1], outline[firsts]),
         ]
         numbered = (_combine(np.full(len(lasts), number), *parts) for number, parts in enumerate(templates))
         return np.stack([(values % np.uint64(FEATURES)).astype(np.int32) for values in numbered], axis=1)
@@ -119,8 +121,8 @@ def _traits(token: str) -> tuple:
     elif len(outline) > 4 and re.search("[Aa]9|9[Aa]", outline):
         outline, shape = "mixed", "".join(sorted(set(outline)))
     closes = token[-1].isalnum()
-    notable = bool(re.search("[9A@]", classes)) or token in "[("
-    hashes = (zlib.crc32(each.encode()) for each in (token.lower(), shape, outline))
+    notable = bool(re.search("[9A@]", classes)) or token in ("[at]", "(at)")
+    hashes = (zlib.crc32(each.encode()) for each in ("<title>" if token in TITLES else token.lower(), shape, outline))
     counts = classes.count("9"), classes.lower().count("a")
     return *hashes, *counts, closes or token in "+(", closes, notable, token == "\n"
 

@@ -56,7 +56,7 @@ class Bags(NamedTuple):
         return Bags(self.features[np.repeat(self.offsets[documents], sizes) + places_in(offsets)], offsets)
 
 
-class _Pass:
+class Assessment:
     """The network applied to some bags, keeping what its gradient needs."""
 
     def __init__(self, weights: Weights, bags: Bags):
@@ -107,7 +107,7 @@ class QualityModel:
 
     def _assess(self, texts: pa.Array) -> pa.StructArray:
         bags = Bags.of(texts, self.passage_words)
-        result = _Pass(self.weights, bags)
+        result = Assessment(self.weights, bags)
         return struct_of(score=result.scores, attention=pa.ListArray.from_arrays(bags.offsets, result.attention))
 
 
@@ -130,12 +130,12 @@ class QualityClassifier:
         Null labels and ids are left out, and the labels of one id are averaged. Without any, every text
         scores 0.5. The same rows give the same model, however they are partitioned.
         """
-        bags, targets = self._sample(documents, labels)
+        bags, targets = self.sample(documents, labels)
         weights = self.initial_weights()
         optimiser, random = Adam(weights), np.random.default_rng(0)
         for step in range(self.steps if len(targets) else 0):
             batch = random.integers(len(targets), size=self.batch_documents)
-            gradient = _Pass(weights, bags.take(batch)).gradient(targets[batch])
+            gradient = Assessment(weights, bags.take(batch)).gradient(targets[batch])
             gradient.flat += self.decay * weights.flat
             optimiser.step(gradient, self.rate * (1 - step / self.steps))
         return QualityModel(weights, self.passage_words)
@@ -145,7 +145,8 @@ class QualityClassifier:
         shapes = {"encoder": (self.width, FEATURES), "encoder_bias": row, "content": square, "gate": square}
         return Weights.initial(shapes | {"attention": row, "output": row, "output_bias": (1,)})
 
-    def _sample(self, documents: DataFrame, labels: DataFrame) -> tuple[Bags, np.ndarray]:
+    def sample(self, documents: DataFrame, labels: DataFrame) -> tuple[Bags, np.ndarray]:
+        """The encoded documents that ``fit`` learns from, and their labels."""
         known = labels.groupBy("doc_id").agg(F.avg(F.col("label").cast("double")).alias("label")).dropna()
         chosen = sample_ids(known.join(documents.select("doc_id"), "doc_id", "left_semi"), self.max_documents)
         texts = documents.select("doc_id", "text").join(chosen, "doc_id")
