@@ -27,7 +27,7 @@ class HammingIndex:
     that distance are certain to share a bucket.
     """
 
-    chunks: int = 24
+    chunks: int = 32
     width: int = 5
     errors: int = 1
 
@@ -67,7 +67,7 @@ class HammingIndex:
         """
         members = entries.select(F.col("bucket").alias("group"), "side", "doc_id", F.lit(1 / BLOCK_ROWS).alias("load"))
         contents = signatures.select("doc_id", F.col("signature").alias("content"))
-        return spanning_links(members, contents, self._matrix, self._closeness, within)
+        return spanning_links(members, lambda rows: rows.join(contents, "doc_id"), self._matrix, self._closeness, within)
 
     def _matrix(self, signatures: pa.ListArray) -> np.ndarray:
         return signatures.flatten().to_numpy().reshape(-1, self.length)

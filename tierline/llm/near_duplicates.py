@@ -30,8 +30,8 @@ class NearDuplicates:
     """Links documents whose shingle sets have at least ``percent`` of their union in common.
 
     A signature keeps ``bits`` bits of each MinHash value. The join finds every pair within the index's
-    distance. With the defaults that is 47 of 120 symbols, which a pair at exactly 75 % exceeds about twice
-    in 10,000 times, and a pair at 80 % less than once in a million. Sets are compared as 64-bit hashes.
+    distance. With the defaults that is 63 of 160 symbols, which a pair at exactly 75 % exceeds about twice
+    in 100,000 times, and a pair at 80 % less than once in 100 million. Sets are compared as 64-bit hashes.
     """
 
     percent: int = 75
@@ -83,10 +83,13 @@ class NearDuplicates:
         apart, and the neighbourhoods that they form are compared in full.
         """
 
+        def with_text(rows: DataFrame) -> DataFrame:
+            return texts.join(broadcast_if_few(materialize(rows, scratch)), "doc_id")
+
         def confirm(members: DataFrame) -> DataFrame:
             load = F.greatest(F.col("n_shingles") / BLOCK_SHINGLES, F.lit(1 / hamming.BLOCK_ROWS))
             weighed = members.join(signatures.select("doc_id", load.alias("load")), "doc_id")
-            return spanning_links(weighed, texts, self._sets, self._similarity, scratch)
+            return spanning_links(weighed, with_text, self._sets, self._similarity, scratch)
 
         entries = self.index.shared_buckets(signatures, scratch)
         first_pass = connected_components(confirm(self._likeliest_partners(entries)), scratch)

@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierline.folders import Folder
-from tierline.frames import materialize, spread
+from tierline.frames import spread
 from tierline.llm.components import LINKS
-from tierline.llm.joins import Groups, broadcast_if_few
+from tierline.llm.joins import Groups
 from tierline.tasks import Batches
 
 # Whether one row of a tile matches each of some others.
@@ -29,18 +29,17 @@ _TILE = ["group", "seeker_block", "block"]
 
 def spanning_links(
     members: DataFrame,
-    contents: DataFrame,
+    with_content: Callable[[DataFrame], DataFrame],
     decode: Callable[[pa.Array], Sequence],
     test_for: Callable[[Sequence], Test],
     within: Folder,
 ) -> DataFrame:
     """Matching pairs that connect whatever all matching pairs across the sides of a group would connect.
 
-    ``contents`` has ``doc_id`` and ``content``. ``decode`` turns a column of contents into one value per row,
-    and ``test_for`` makes the test for the values of one tile. A tile gives fewer links than it has rows.
+    ``with_content`` adds each document's ``content`` to rows. ``decode`` turns a column of those into one value
+    per row, and ``test_for`` makes the test for the values of one tile. A tile gives fewer links than it has rows.
     """
-    placed = broadcast_if_few(materialize(_with_blocks(members, within), within))
-    rows = contents.join(placed, "doc_id").select("group", F.inline(_tiles()), "side", "doc_id", "content")
+    rows = with_content(_with_blocks(members, within)).select("group", F.inline(_tiles()), "side", "doc_id", "content")
 
     def compare(batches: Batches) -> Batches:
         for table, bounds in _whole_tiles(batches):
