@@ -3,6 +3,7 @@
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -32,6 +33,19 @@ def test_any_errors_within_the_distance_leave_one_probe_untouched(chunks, width,
     assert any(wrong.isdisjoint(probe) for probe in index.probes)
 
 
+def test_distances_at_the_threshold_are_binomial_and_within_the_index():
+    def text(pair, first):
+        return " ".join(f"{pair}_{word}" for word in range(first, first + 39))
+
+    near = NearDuplicates()
+    sketches = (near.sketch(pa.array([text(pair, first) for pair in range(3_000)])) for first in (0, 5))
+    left, right = (np.array(sketch.field("signature").to_pylist()) for sketch in sketches)
+    distances, length = (left != right).sum(axis=1), near.index.length
+    assert distances.mean() == pytest.approx(length / 4, rel=0.01)
+    assert distances.var() == pytest.approx(length * 3 / 16, rel=0.1)
+    assert distances.max() <= near.index.max_distance
+
+
 def test_the_join_connects_exactly_the_signatures_within_the_distance(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(hamming, "BLOCK_ROWS", 5)
     index, folder = HammingIndex(chunks=2, width=6, errors=1), Folder(spark, str(tmp_path))

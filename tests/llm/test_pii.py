@@ -36,16 +36,19 @@ PLAIN_PATTERNS = {
 FRAGMENTS = [*"a@.+- (é0", "a@b.c", "1.2", ".255", ".256", ".007", "0000000", "4111 1111", "1111-1111", "+1 555", "٣"]
 
 
-@given(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join))
-@settings(max_examples=2_000, deadline=None)
-def test_the_linear_scans_find_what_the_plain_patterns_do(text):
-    plain = [
+def plain_spans(text):
+    return [
         (kind, *match.span())
         for kind, (pattern, is_valid) in PLAIN_PATTERNS.items()
         for match in re.finditer(pattern, text)
         if is_valid(match[0])
     ]
-    assert pattern_spans(text) == plain
+
+
+@given(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join))
+@settings(max_examples=2_000, deadline=None)
+def test_the_linear_scans_find_what_the_plain_patterns_do(text):
+    assert pattern_spans(text) == plain_spans(text)
 
 
 def test_marginals_and_the_best_labelling_match_listing_all_labellings():

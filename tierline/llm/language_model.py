@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierline.folders import Folder, temporary_folder
-from tierline.frames import materialize
+from tierline.frames import materialize, spread_tasks
 from tierline.llm.batches import chunks, chunkwise, offsets_of, pack, struct_of, text_of, unpack
 from tierline.llm.gru import END, Network
 from tierline.llm.joins import Groups
@@ -150,7 +150,8 @@ class RecurrentLanguageModel:
             slices = pack(sums.astype("<f4"), np.append(np.arange(0, len(sums), _WEIGHTS_PER_SLICE), len(sums)))
             return _weight_sums(range(len(slices)), shard["shard"][0].as_py(), len(ids), slices)
 
-        sums = texts.repartitionById(shards, "shard").groupBy("shard").applyInArrow(train, _WEIGHT_SUMS)
+        tasks = min(shards, spread_tasks(texts.sparkSession))
+        sums = texts.repartitionById(tasks, "shard").groupBy("shard").applyInArrow(train, _WEIGHT_SUMS)
         sums = sums.withColumn("shard", F.pmod("shard", shards))
         # The copies are added up in a tree, slice by slice, so that only one sum is collected.
         while shards > 1:

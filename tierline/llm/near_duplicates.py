@@ -50,7 +50,7 @@ class NearDuplicates:
         So is a row without an id, which is kept with a null component. Rows with one id are one document,
         linked through any of their texts. No rows give no rows.
         """
-        sketch = chunkwise(self._sketch, "n_shingles long, digest binary, signature array<smallint>")
+        sketch = chunkwise(self.sketch, "n_shingles long, digest binary, signature array<smallint>")
         with temporary_folder(documents.sparkSession, "near_duplicates") as scratch:
             texts = documents.select(F.col("doc_id").cast("long"), text_of("text").alias("content"))
             sketches = texts.select("doc_id", sketch("content").alias("sketch")).select("doc_id", "sketch.*")
@@ -75,6 +75,23 @@ class NearDuplicates:
             single = single.unionByName(repeated.dropDuplicates(["doc_id"]))
         return single
 
+    def sketch(self, texts: pa.Array) -> pa.StructArray:
+        """Per text the size of its shingle set, a digest of that set, and its signature."""
+        sets, length = self._sets(texts), self.index.length
+        # Each odd factor permutes the odd 32-bit numbers.
+        factors = mix(np.arange(1, length + 1, dtype=np.uint64)).astype(np.uint32)[:, None] | 1
+        least = np.full((len(sets), length), np.iinfo(np.uint32).max, np.uint32)
+        for row, shingles in zip(least, sets):
+            odd = shingles.astype(np.uint32) | 1
+            for start in range(0, len(odd), _SHINGLES_AT_ONCE):
+                np.minimum(row, (factors * odd[start : start + _SHINGLES_AT_ONCE]).min(axis=1), out=row)
+        symbols = (mix(least.astype(np.uint64)) >> np.uint64(64 - self.bits)).astype(np.int16)
+        return struct_of(
+            n_shingles=np.array([len(shingles) for shingles in sets], np.int64),
+            digest=pa.array(map(xxhash.xxh3_128_digest, sets), pa.binary()),
+            signature=pa.ListArray.from_arrays(length * np.arange(len(sets) + 1), symbols.ravel()),
+        )
+
     def _links(self, signatures: DataFrame, texts: DataFrame, scratch: Folder) -> DataFrame:
         """Confirmed links that connect what all links between the signed documents would.
 
@@ -112,22 +129,6 @@ class NearDuplicates:
     def _sets(self, texts: pa.Array) -> list[np.ndarray]:
         return [each for part in chunks(texts) for each in shingle_sets(texts[part], self.shingle_words)]
 
-    def _sketch(self, texts: pa.Array) -> pa.StructArray:
-        sets, length = self._sets(texts), self.index.length
-        # Each odd factor permutes the odd 32-bit numbers.
-        factors = mix(np.arange(1, length + 1, dtype=np.uint64)).astype(np.uint32)[:, None] | 1
-        least = np.full((len(sets), length), np.iinfo(np.uint32).max, np.uint32)
-        for row, shingles in zip(least, sets):
-            odd = shingles.astype(np.uint32) | 1
-            for start in range(0, len(odd), _SHINGLES_AT_ONCE):
-                np.minimum(row, (factors * odd[start : start + _SHINGLES_AT_ONCE]).min(axis=1), out=row)
-        symbols = (mix(least.astype(np.uint64)) >> np.uint64(64 - self.bits)).astype(np.int16)
-        return struct_of(
-            n_shingles=np.array([len(shingles) for shingles in sets], np.int64),
-            digest=pa.array(map(xxhash.xxh3_128_digest, sets), pa.binary()),
-            signature=pa.ListArray.from_arrays(length * np.arange(len(sets) + 1), symbols.ravel()),
-        )
-
     def _similarity(self, sets: list[np.ndarray]) -> Test:
         sizes = np.array([len(shingles) for shingles in sets])
         offsets = offsets_of(sizes)

@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierline.folders import scratch_folder, temporary_folder
+from tierline.frames import spread_tasks
 from tierline.llm import warc
+from tierline.llm.batches import CHUNK_BYTES
 from tierline.llm.byte_bpe import BytePairCodec, read_ranks
 from tierline.llm.language_model import RecurrentLanguageModel
 from tierline.llm.near_duplicates import NearDuplicates
@@ -29,10 +31,16 @@ URL_RULES = (
     Rule(BLOCK, "net", "/es/"),
     Rule(BLOCK, "net", "/fr/"),
 )
+_ROW_GROUP_BYTES = 128 << 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    """A table's rows. Those of a single small file, which one task would get, are dealt out over the cores."""
+    rows = spark.read.parquet(f"{data_dir}/{name}.parquet")
+    file = len(rows.inputFiles()) == 1 and rows.select("_metadata.file_size").first()
+    if file and CHUNK_BYTES < file.file_size <= _ROW_GROUP_BYTES:
+        return rows.repartition(min(spread_tasks(spark), file.file_size // CHUNK_BYTES + 1), rows.columns[0])
+    return rows
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
