@@ -18,6 +18,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
+        "spark.checkpoint.dir": str(folder / "scratch"),
         "spark.ui.showConsoleProgress": "false",
         # Results must not depend on the session's zone, so the tests use one with daylight saving.
         "spark.sql.session.timeZone": "America/Los_Angeles",

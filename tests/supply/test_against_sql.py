@@ -14,6 +14,8 @@ from tierline.supply import (
     landed_sql,
     mapped_jobs,
     mapped_jobs_sql,
+    nights,
+    nights_sql,
     operations,
     operations_sql,
     provisioning,
@@ -66,6 +68,7 @@ JOBS = {
     quality.reconcile_silver_content: quality_sql.CONTENT_FINDINGS,
     quality.silver_integrity_check: quality_sql.DAMAGED_ITEM_HISTORIES,
     quality.watermark_missed_rows: quality_sql.MISSED_CHANGES_PER_DAY,
+    nights.rollback_through_gold: nights_sql.GOLD_ITEMS_AFTER_ROLLBACK,
     silver.silver_stamp: silver_sql.FIRST_ITEM_VERSIONS,
     silver.load_bronze_to_silver: silver_sql.ITEMS_AFTER_SNAPSHOT_MERGE,
     silver.merge_scd1: silver_sql.UPSERTED_ORDER_LINES,

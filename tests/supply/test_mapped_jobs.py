@@ -6,7 +6,8 @@ import duckdb
 
 from tests.helpers import assert_rows, fetch, tables_in
 from tierline.schemas import HASH_COLUMNS, VERSION_COLUMNS
-from tierline.supply import mapped_jobs
+from tierline.supply import mapped_jobs, nights
+from tierline.supply.model import ITEM_KEY, ITEM_PAYLOAD
 
 
 def mappings_of(data_dir, job_name):
@@ -97,3 +98,34 @@ def test_stored_sql_is_described_column_by_column(spark, data_dir):
         for place, name in enumerate(source.columns):
             expected.append((mapping["id"], place + 1, name, len(rows), sum(r[place] is None for r in rows), "OK"))
     assert_rows(mapped_jobs.scan_stored_sql(spark, data_dir), expected)
+
+
+def item_extracts(data_dir):
+    """The time of each extract with its rows, as key and payload in the order in which they were read."""
+    extracts = {}
+    for row in fetch(data_dir, "FROM sku_extracts ORDER BY extract_ts, extract_row_id"):
+        item = tuple(tuple(map(row.get, names)) for names in (ITEM_KEY, ITEM_PAYLOAD))
+        extracts.setdefault(row["extract_ts"], []).append(item)
+    return extracts
+
+
+def item_histories(extracts):
+    """After each extract, the open versions and the closed ones."""
+    live, closed = {}, []
+    for number, (taken_at, rows) in enumerate(extracts.items(), start=1):
+        snapshot = dict(rows)
+        for key in [key for key, (payload, *_) in live.items() if snapshot.get(key) != payload]:
+            payload, *opened = live.pop(key)
+            closed.append((*key, *payload, *opened, f"{taken_at:%F %T}", "N" if key in snapshot else "Y", "N"))
+        live = {key: (payload, f"run_{number}", taken_at) for key, payload in snapshot.items()} | live
+        yield [(*key, *payload, *opened) for key, (payload, *opened) in live.items()], list(closed)
+
+
+def test_skipped_nights_lose_no_version(spark, data_dir):
+    first, *_, last = item_histories(item_extracts(data_dir))
+    expected = []
+    for night, (live, closed) in ((1, first), (2, last)):
+        expected += [(night, "silver", *version, "9999-12-31 23:59:59", "N", "Y") for version in live]
+        expected += [(night, "silver", *version) for version in closed]
+        expected += [(night, "gold", *version[:-1], None, None, None, None) for version in live]
+    assert_rows(nights.run_two_nights(spark, data_dir), expected)

@@ -9,8 +9,9 @@ from tierline.ledger.store import Run
 from tierline.operators.layers import layer_schema
 from tierline.plans.bronze import BronzeTable, load_pending_deliveries
 from tierline.plans.gold import pending_changes
+from tierline.plans.keyed import KeyedTable
 from tierline.plans.silver import SilverTable
-from tierline.sinks.tables import PartitionedTable, Table
+from tierline.sinks.tables import PartitionedTable
 
 CHANGES = "id int, changed timestamp_ntz"
 
@@ -86,7 +87,7 @@ def test_a_delivery_that_was_written_but_not_recorded_is_redone(spark, environme
 
 def test_gold_loads_everything_first_and_then_only_what_changed(spark, warehouse, environment, monkeypatch):
     silver = SilverTable(warehouse.partitioned_table("silver", "stock", "items"), ["id"])
-    gold, control = warehouse.table("gold", "stock", "items"), environment.gold_control
+    gold, control = KeyedTable(warehouse.partitioned_table("gold", "stock", "items"), ["id"]), environment.gold_control
     names = local_frame(spark, [("ITEMS",), ("OTHER",)], "table_name string")
     control.seed(names)
 
@@ -95,17 +96,17 @@ def test_gold_loads_everything_first_and_then_only_what_changed(spark, warehouse
         silver.merge_versions(snapshot, context(f"run_{hour}", at(hour)), full_snapshot=True)
         return silver.table.read()
 
-    control.load(gold, merge(1, (1, "kept"), (None, "old"), (3, "gone")), ["id"], context(instant=at(2)))
+    control.load(gold, merge(1, (1, "kept"), (None, "old"), (3, "gone")), context(instant=at(2)))
     versions = merge(3, (1, "kept"), (None, "new"), (4, "added"))
     forecast = [("ITEMS", at(2), "INCREMENTAL", 2, 1), ("OTHER", None, "FULL", 3, 0)]
     assert_rows(pending_changes(names, control.read(), versions, ["id"]), forecast)
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(Table, "replace", stop)
-        control.load(gold, versions, ["id"], context(instant=at(4)))
-    assert control.changes_wanted_since(gold) == at(2)
+        patch.setattr(PartitionedTable, "publish", stop)
+        control.load(gold, versions, context(instant=at(4)))
+    assert control.changes_wanted_since(gold.table) == at(1)
 
-    control.load(gold, versions, ["id"], context(instant=at(5)))
+    control.load(gold, versions, context(instant=at(5)))
     control.seed(names)
-    assert_rows(gold.read(), [(1, "kept", "run_1"), (None, "new", "run_3"), (4, "added", "run_3")])
+    assert_rows(gold.table.read(), [(1, "kept", "run_1"), (None, "new", "run_3"), (4, "added", "run_3")])
     assert_rows(control.read(), [("ITEMS", at(5), False), ("OTHER", None, True)])

@@ -8,6 +8,7 @@ import pytest
 from tests.helpers import assert_rows, at, context
 from tierline import cli, schemas
 from tierline.config import Config
+from tierline.context import utc_now
 from tierline.folders import unique_name
 from tierline.frames import local_frame
 from tierline.mapping import collect_mappings
@@ -71,11 +72,13 @@ def test_two_nights_from_a_csv_file_to_a_receiver(spark, tmp_path, capsys):
     assert [run(layer, "monday") for layer in LAYERS] == [1, 0, 0, 0]
     (tmp_path / "late.csv").write_text("id\n1\n")
     assert run("bronze", "monday", "--resume") == 0
+    (tmp_path / "late.csv").write_text("id\n2\n")
+    monday_night = utc_now()
     (tmp_path / "items.csv").write_text("id,name,cost\n1,nut,1.50\n2,BOLT,2\n4,cog,4\n")
     assert [run(layer, "tuesday") for layer in LAYERS] == [0, 0, 0, 0]
 
-    gold = environment.warehouse.table(f"{name}_gd", "stock", "items").read()
-    assert_rows(gold, [(1, "nut", "monday"), (2, "BOLT", "tuesday"), (4, "cog", "tuesday")])
+    gold = environment.warehouse.partitioned_table(f"{name}_gd", "stock", "items")
+    assert_rows(gold.read(), [(1, "nut", "monday"), (2, "BOLT", "tuesday"), (4, "cog", "tuesday")])
     changes = spark.read.text(str(tmp_path / "out/shop/changes/000002"))
     assert_rows(changes, [("U 2BOLT",), ("D 3pin ",), ("I 4cog ",)])
     monday = environment.ledger.loads().where("run_id = 'monday' AND layer = 'bronze'")
@@ -83,6 +86,9 @@ def test_two_nights_from_a_csv_file_to_a_receiver(spark, tmp_path, capsys):
     tags = environment.warehouse.partitioned_table(f"{name}_bz", "stock", "items").tags()
     assert tags == {"medallion_layer": "bz", "owner": "stock"}
 
+    assert command("rollback", f"{name}_sv.stock.items", "--to", str(monday_night)) == run("gold", "wednesday") == 0
+    assert_rows(gold.read(), [(1, "nut", "monday"), (2, "bolt", "monday"), (3, "pin", "monday")])
+
     assert command("compact-ledger") == 0
     assert [command("report", report) for report in cli.REPORTS] == [0] * len(cli.REPORTS)
     assert "stock_silver" in capsys.readouterr().out
@@ -91,18 +97,18 @@ def test_two_nights_from_a_csv_file_to_a_receiver(spark, tmp_path, capsys):
 
 
 def test_incremental_mappings_read_only_what_is_new_in_each_layer(spark, warehouse, environment):
-    runner = JobRunner(environment, SourceReader(spark, warehouse), range_widths={"sv.stock.items": 2})
+    runner = JobRunner(environment, SourceReader(spark, warehouse), rows_per_range=1)
     source, silver = warehouse.table("erp", "stock", "items"), warehouse.partitioned_table("sv", "stock", "items")
     settings = {"load_type": "incremental", "watermark_column": "seen", "scd": "1"}
     steps = [step(1, "erp", "bz", **settings), step(2, "bz", "sv", **settings)]
     mappings, read = collect_mappings(local_frame(spark, steps, schemas.MAPPINGS)), []
-    for hour, changes in enumerate(([(1, 1), (2, 2), (1, 3)], [(2, 4)])):
+    for hour, changes in enumerate(([(1, 1), (2, 2), (1, 3), (3, 3)], [(2, 4)])):
         source.append(local_frame(spark, changes, "id int, seen int"))
         for layer, mapping in zip(LAYERS, mappings):
             [outcome] = runner.run_mappings("stock", [mapping], layer, context(instant=at(hour)))
             read.append(outcome.result.records_read)
-    assert (read, len(silver.parts())) == ([3, 3, 1, 1], 2)
-    assert_rows(silver.read().select("id", "seen"), [(1, 3), (2, 4)])
+    assert (read, len(silver.parts())) == ([4, 4, 1, 1], 3)
+    assert_rows(silver.read().select("id", "seen"), [(1, 3), (2, 4), (3, 3)])
 
 
 def test_a_sheet_without_ids_or_authors_is_numbered_in_order_and_credited(spark, environment, tmp_path):
@@ -124,6 +130,14 @@ def test_setup_does_only_the_chosen_steps_and_empties_the_ledger_only_on_request
     assert environment.ledger.runs().count() == 0
 
 
+def test_a_connection_can_name_its_own_control_tables(spark, tmp_path):
+    names = {"loads": "site.audit.loads", "jobs": "setup.jobs"}
+    config = Config("dev", str(tmp_path), connections={"site": {"type": "tables", "control_tables": names}})
+    own = config.job_runner(spark, "site").environment
+    assert (own.ledger.load_table.name, own.jobs.name) == ("site.audit.loads", "dev_operations.setup.jobs")
+    assert own.mappings.name == config.open_environment(spark).mappings.name
+
+
 def test_database_secrets_come_from_the_process_environment(spark, tmp_path, monkeypatch):
     # The password is made up for the test.
     monkeypatch.setenv("ERP_PASSWORD", "not-a-secret")

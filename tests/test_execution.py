@@ -10,6 +10,7 @@ from tierline.operators import history
 from tierline.operators.bounds import within_bounds
 from tierline.operators.keys import latest_per_key
 from tierline.operators.layers import stamp_bronze
+from tierline.operators.timeline import as_of_join
 from tierline.plans.bronze import BronzeTable
 from tierline.sinks.exports import FileFormat, export_files
 from tierline.supply import operations, quality
@@ -66,6 +67,28 @@ def test_the_bounds_of_a_batch_reach_the_scan_of_the_stored_rows(spark, data_dir
     assert "GreaterThanOrEqual(update_id,5),LessThanOrEqual(update_id,9)" in plan
 
 
+def test_one_old_value_in_a_batch_adds_only_its_own_range(spark, data_dir):
+    batch = spark.range(9_000, 9_010).union(spark.range(5, 6)).toDF("update_id")
+    plan = plan_of(within_bounds(read_table(spark, data_dir, "po_line_updates"), batch, "update_id"))
+    for low, high in ((5, 5), (9_000, 9_009)):
+        assert f"GreaterThanOrEqual(update_id,{low}),LessThanOrEqual(update_id,{high})" in plan
+
+
+def test_an_as_of_join_reads_its_facts_three_times_with_a_hot_key(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    facts = spark.range(20_000).mapInArrow(counted, "id bigint").selectExpr("id % 2 * id AS key", "id AS time")
+    marks = spark.range(3).selectExpr("0L AS key", "id * 10000 AS time", "id AS value")
+    counts = as_of_join(facts, marks, ["key"], "time", "value").groupBy("value").count()
+    assert_rows(counts, [(None, 10_000), (0, 5_000), (1, 5_000)])
+    assert read.value == 3 * 20_000
+
+
 def test_time_filters_and_column_choices_reach_the_scan(spark, data_dir):
     past = plan_of(history.as_of(read_table(spark, data_dir, "sku_silver"), at(0)))
     assert "LessThanOrEqual(sv_start_stp" in past and "GreaterThan(sv_end_stp" in past

@@ -80,12 +80,20 @@ def test_an_export_does_not_displace_other_files(spark, tmp_path):
     assert [path.name for path in tmp_path.iterdir()] == ["notes.txt"]
 
 
-def test_a_change_feed_has_one_folder_per_snapshot(spark, tmp_path):
-    rows = local_frame(spark, [(at(0), 1, "a"), (at(24), 1, "")], "taken timestamp_ntz, id int, name string")
+def test_a_record_longer_than_a_block_survives_a_zipped_export(spark, tmp_path):
+    values = [(1, "short"), (2, 'a,"\n' * (5 << 20)), (3, None)]
+    rows = local_frame(spark, values, "id int, note string")
+    assert export_files(rows, str(tmp_path / "notes"), FORMATS["zip"]).succeeded
+    assert sorted(FORMATS["zip"].read(spark, str(tmp_path / "notes"), rows.schema).collect()) == values
+
+
+def test_a_change_feed_has_one_folder_per_snapshot_even_without_changes(spark, tmp_path):
+    snapshots = [(at(0), 1, "a"), (at(24), 1, ""), (at(48), 1, "")]
+    rows = local_frame(spark, snapshots, "taken timestamp_ntz, id int, name string")
     series, path = SnapshotSeries(rows, "taken", ["id"], ["name"]), tmp_path / "feed"
     for _ in range(2):
         export_feed(series, str(path), FORMATS["csv"])
-    assert sorted(folder.name for folder in path.glob("*=*")) == ["snapshot=20240310000000", "snapshot=20240311000000"]
+    assert {file.parent.name for file in path.glob("*/part-*")} == {f"snapshot=2024031{day}000000" for day in range(3)}
     feed = FORMATS["csv"].read(spark, str(path), series.feed_schema())
     assert_rows(feed, [(at(0), "INSERT", 1, "a"), (at(24), "UPDATE", 1, "")])
 

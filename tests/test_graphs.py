@@ -1,6 +1,7 @@
 """Following links, against plain walks over the same small graphs."""
 
 import random
+from pathlib import Path
 
 from tests.helpers import assert_rows
 from tierline.frames import local_frame
@@ -45,3 +46,10 @@ def test_no_links_give_no_rows(spark):
     assert_rows(shortest_hops(local_frame(spark, [], "source int, target int")), [])
     assert_rows(chain_ends(local_frame(spark, [], "node int, successor int")), [])
     assert_rows(dependency_waves(local_frame(spark, [], "step int, reads int, writes int")), [])
+
+
+def test_only_the_last_passes_stay_in_scratch_space(spark):
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.glob("walks_*"))
+    assert chain_ends(spark.range(20).selectExpr("id AS node", "id + 1 AS successor")).count() == 20
+    assert len(set(scratch.glob("walks_*")) - before) == 2

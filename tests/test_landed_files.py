@@ -1,6 +1,8 @@
 """Validating, parsing, loading and archiving landed files. The damaged files are made up for the tests."""
 
+import io
 import random
+import zipfile
 from datetime import datetime
 from decimal import Decimal
 
@@ -8,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import plain_files
-from tests.helpers import assert_rows, context, rows_of
+from tests.helpers import assert_rows, bag, context, rows_of
 from tests.plain_files import zipped
 from tierline.frames import local_frame
 from tierline.plans import files as file_plans
@@ -17,8 +19,9 @@ from tierline.plans.files import FileLoad
 from tierline.sinks.archive import move_to_archive
 from tierline.sources import inspection
 from tierline.sources.blocks import blocks_from_bytes, blocks_from_folder
-from tierline.sources.landing import validate_paths
+from tierline.sources.landing import Landing, list_folder, validate_paths
 from tierline.sources.records import csv_records, json_records
+from tierline.sources.zipped import DAMAGE, StorageError, StoredFile
 from tierline.supply.model import RECEIPT
 
 LONG_REMARK = '"' + 'a,""b' * 20_000 + '"'
@@ -92,7 +95,7 @@ def test_each_file_is_parsed_by_its_own_header_and_delimiter(spark, tmp_path, or
         good, bad = plain_files.csv_receipts(text.encode(), delimiter)
         own = [row for row in records if row.file_path == path]
         assert own, "even a file without records has a row"
-        assert sorted((row[:7] for row in own if row.is_record and not row.problem), key=str) == sorted(good, key=str)
+        assert bag(row.record for row in own if row.is_record and not row.problem) == bag(good)
         assert sum(row.raw_record is not None for row in own) == bad
 
 
@@ -122,15 +125,35 @@ def test_archives_give_their_first_top_level_member_or_a_reason(spark, tmp_path)
     assert_rows(blocks.select("file_path", "file_status", F.get("lines", 0)), [("several", "OK", "first"), *refusals])
 
 
+def test_a_corrupt_bzip2_member_is_refused_but_a_storage_error_is_no_damage(spark, tmp_path):
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w", zipfile.ZIP_BZIP2) as archive:
+        archive.writestr("a.csv", "h\nfirst")
+    archives = {"intact": packed.getvalue(), "corrupt": packed.getvalue().replace(b"1AY&SY", b"broken")}
+    blocks = blocks_from_folder(land(spark, tmp_path, archives).drop("file_bytes"), str(tmp_path), zipped=True)
+    assert_rows(blocks.select("file_path", "file_status"), [("intact", "OK"), ("corrupt", "UNREADABLE")])
+
+    class Unreachable(io.BytesIO):
+        def read(self, *size):
+            raise OSError("lost for the test")
+
+        readinto = read
+
+    with pytest.raises(StorageError) as raised:
+        zipfile.ZipFile(StoredFile(Unreachable(packed.getvalue())))
+    assert not isinstance(raised.value, DAMAGE)
+
+
 def test_json_lines_must_be_single_objects_with_fitting_values(spark, tmp_path):
     good = ['{"unit_price": 1.005, "received_at": "2024-03-10 02:30:00", "remark": "", "dock": 1}', '{"PO_ID": 1}']
     bad = ['{"unit_price": "1.5"}', '{"quantity": 1.5}', '{"line_no": 2147483648}', '{"received_at": "2024-01-01"}']
     bad += ['{"po_id": 1', '[{"po_id": 1}]', "{} {}", "{},{}", "{} x", "null", '{"quantity": true}']
-    land(spark, tmp_path, {"a b/c+d%.json": "\r\n".join([*good, " ", *bad, '{"po_id": null}'])})
-    records = json_records(spark, str(tmp_path), RECEIPT)
+    land(spark, tmp_path, {"a b/_c+d%.json": "\r\n".join([*good, " ", *bad, '{"po_id": null}'])})
+    files = list_folder(spark, Landing(str(tmp_path)))
+    records = json_records(blocks_from_folder(files, str(tmp_path), headed=False, block_bytes=50), RECEIPT)
     first = (None, None, None, None, Decimal("1.01"), datetime(2024, 3, 10, 2, 30), "")
-    assert_rows(records.where("problem IS NULL").select(*RECEIPT.names), [first, (None,) * 7, (None,) * 7])
-    assert_rows(records.select("file_path", "raw_record").dropna(), [("a b/c+d%.json", line) for line in bad])
+    assert_rows(records.where("is_record AND problem IS NULL").select("record.*"), [first, (None,) * 7, (None,) * 7])
+    assert_rows(records.select("file_path", "raw_record").dropna(), [("a b/_c+d%.json", line) for line in bad])
 
 
 def test_types_are_the_narrowest_that_fit_every_value(spark, tmp_path):
@@ -148,10 +171,12 @@ def test_types_are_the_narrowest_that_fit_every_value(spark, tmp_path):
     assert_rows(found.select("column_name", "inferred_type"), [(name, name) for name in values])
 
 
-def test_header_drift_ignores_case_but_not_order_or_padding(spark, tmp_path):
-    files = land(spark, tmp_path, {"same": "\ufeffA,b\r\n1,2", "swapped": (";", "b;a;b"), "padded": "a, b", "none": ""})
+def test_header_drift_ignores_case_and_quotes_but_not_order_or_padding(spark, tmp_path):
+    headers = {"same": '\ufeff\r\n\n"A",b\r\n1,2', "swapped": (";", "b;a;b"), "padded": "a, b", "none": ""}
+    files = land(spark, tmp_path, headers | {"blank": "\n\r\n", "quoted": 'a,b,"c,""d"""'})
+    expected = [("swapped", "", "", True), ("padded", "b", " b", False), ("blank", "a,b", "", False)]
     drift = inspection.header_drift(files, ["a", "b"]).drop("source_system")
-    assert_rows(drift, [("swapped", "", "", True), ("padded", "b", " b", False)])
+    assert_rows(drift, [*expected, ("quoted", "", 'c,"d"', False)])
 
 
 def test_archiving_overwrites_and_loses_nothing_also_when_repeated(spark, tmp_path):
@@ -180,7 +205,7 @@ def test_a_load_that_stops_at_any_step_is_resumed_by_running_it_again(
         with monkeypatch.context() as patch, environment.ledger.run(context(), "bronze") as run:
             if stop_at:
                 patch.setattr(*stop_at, lambda *arguments, **options: 1 / 0)
-            return receipts.load_landed_csv(manifest, str(root), run)
+            return receipts.append_files(manifest, Landing(str(root)), run)
 
     for step in ((receipts.log, "publish"), (file_plans, "move_to_archive")):
         with pytest.raises(ZeroDivisionError):
@@ -193,5 +218,5 @@ def test_a_load_that_stops_at_any_step_is_resumed_by_running_it_again(
     assert_rows(receipts.quarantine.read().select("source_file", "raw_record"), [("a/r.csv", "x")])
     logged = [("a/r.csv", "SUCCESS", 1, 1), ("b/r.csv", "MISSING", 0, 0), ("b/r.csv", "SUCCESS", 1, 0)]
     assert_rows(receipts.log.read().select("file_path", "status", "loaded_rows", "quarantined_rows"), logged)
-    assert sorted(files_below(root)) == ["archive/a/r.csv", "archive/b/r.csv"]
+    assert sorted(path.split("/", 2)[::2] for path in files_below(root)) == [["archive", f"{d}/r.csv"] for d in "ab"]
     assert ("File b/r.csv was refused: MISSING",) in rows_of(environment.ledger.errors(), "error_message")

@@ -7,15 +7,15 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_rows, at, context, rows_of
+from tests.helpers import assert_rows, at, context, plan_of, rows_of
 from tierline.context import LoadResult
 from tierline.frames import local_frame
 from tierline.functions.times import OPEN_END
 from tierline.operators import history
 from tierline.operators.changes import SnapshotSeries, diff_snapshots, row_changes
-from tierline.operators.layers import layer_schema
-from tierline.operators.merges import versions_from_updates
-from tierline.plans.keyed import KeyedTable, number_ranges
+from tierline.operators.layers import layer_schema, stamp_silver
+from tierline.operators.merges import merge_versions, versions_from_updates
+from tierline.plans.keyed import KeyedTable
 from tierline.plans.silver import SilverTable
 from tierline.plans.source_time import SourceTimeHistory
 from tierline.sinks.tables import PartitionedTable
@@ -43,7 +43,7 @@ def series_of(spark, nights):
 
 
 def test_merging_snapshots_one_by_one_equals_rebuilding_from_all(spark, warehouse, table, nights):
-    merged = SilverTable(table, ["ID"], key_range=number_ranges("id", 5))
+    merged = SilverTable(table, ["ID"], rows_per_range=4)
     for night, snapshot in enumerate(nights):
         batch = local_frame(spark, snapshot, ITEMS)
         result = merged.merge_versions(batch, context(instant=at(night)), full_snapshot=True)
@@ -117,7 +117,7 @@ def test_an_increment_leaves_absent_keys_and_a_retry_adds_nothing(spark, table):
 
 
 def test_an_upsert_ignores_late_rows_and_rewrites_only_touched_ranges(spark, table):
-    silver = SilverTable(table, ["id"], ["seen"], key_range=number_ranges("id", 10))
+    silver = SilverTable(table, ["id"], ["seen"], rows_per_range=1)
     batches = [[(1, "a", 5), (2, "b", None), (50, "far", 1)], [(1, "late", 4), (2, "older", 1), (2, None, 2)]]
     for batch in (*batches, batches[1]):
         rows = local_frame(spark, batch, "id int, buyer string, seen int")
@@ -126,12 +126,31 @@ def test_an_upsert_ignores_late_rows_and_rewrites_only_touched_ranges(spark, tab
     assert_rows(table.read().select("id", "buyer", "times_written"), [(1, "a", 1), (2, None, 2), (50, "far", 1)])
 
 
-def test_changing_the_key_ranges_doubles_no_key(spark, table):
-    SilverTable(table, ["id"]).upsert(local_frame(spark, [(1, "a", None), (50, "b", None)], ITEMS), context())
-    for width, row in ((10, (1, "c", None)), (100, (50, "d", None))):
-        silver = SilverTable(table, ["id"], key_range=number_ranges("id", width))
-        silver.upsert(local_frame(spark, [row], ITEMS), context())
-    assert_rows(table.read().select("id", "buyer"), [(1, "c"), (50, "d")])
+def test_ranges_split_as_the_table_grows_and_old_keys_are_left_alone(spark, table):
+    silver, files = SilverTable(table, ["id"], rows_per_range=1_000), []
+    for hour, (first, last) in enumerate(((0, 6_000), (5_999, 9_000), (8_999, 9_001))):
+        batch = spark.range(first, last).withColumn("seen", F.lit(hour))
+        result = silver.merge_versions(batch, context(instant=at(hour)))
+        files.append({row[0] for row in table.read().where("id < 4000").select(F.input_file_name()).collect()})
+    assert (result.status, result.active_rows) == ("SUCCESS", 2) and result.records_written < 2_000
+    assert files[0] == files[2] and sum(part.startswith("live") for part in table.parts()) >= 8
+    assert_rows(silver.live_rows().groupBy("seen").count(), [(0, 5_999), (1, 3_000), (2, 2)])
+
+
+def test_changing_the_order_of_the_key_doubles_no_key(spark, table):
+    for keys, rows in (
+        (["id", "planner"], [(1, "a", None), (50, "b", None), (99, "kept", None)]),
+        (["planner", "id"], [(1, "c", None)]),
+        (["id", "planner"], [(50, "d", None)]),
+    ):
+        SilverTable(table, keys, rows_per_range=1).upsert(local_frame(spark, rows, ITEMS), context())
+    assert_rows(table.read().select("id", "buyer"), [(1, "c"), (50, "d"), (99, "kept")])
+
+
+def test_a_type_2_merge_is_one_join_with_one_shuffle_per_side(spark):
+    live, incoming = (stamp_silver(spark.range(size).selectExpr("id", "id AS v"), context()) for size in (50, 60))
+    tree = plan_of(merge_versions(live, incoming, ["id"], ["v"], context(), full_snapshot=True)).split("\n\n")[0]
+    assert [tree.count(node) for node in ("Join", "Exchange", "Range")] == [1, 2, 2]
 
 
 def test_an_overwriting_snapshot_retires_vanished_keys_and_keeps_when_a_key_was_added(spark, table):
@@ -170,6 +189,15 @@ def test_a_key_that_was_live_twice_fails_the_count(spark, table):
     assert silver.merge_versions(batch, context(), full_snapshot=True) == LoadResult(1, 2, "FAILED", active_rows=2)
 
 
+@pytest.mark.parametrize(("buyer", "since"), [("ann", 0), ("cy", 1)])
+def test_a_key_with_two_different_live_rows_is_left_with_one(spark, table, buyer, since):
+    silver = SilverTable(table, ["id"])
+    silver.merge_versions(local_frame(spark, [(1, "ann", None)], ITEMS), context(instant=at(0)))
+    silver.replace(table.read().union(table.read().withColumn("buyer", F.lit("bo"))))
+    assert silver.merge_versions(local_frame(spark, [(1, buyer, None)], ITEMS), context(instant=at(1))).succeeded
+    assert_rows(silver.live_rows().select("buyer", "sv_start_stp"), [(buyer, at(since))])
+
+
 def test_merges_need_a_key_and_an_order_for_repeats(spark, table):
     with pytest.raises(ValueError, match="without a key"):
         SilverTable(table, [])

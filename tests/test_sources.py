@@ -1,6 +1,7 @@
 """Reading the source that a mapping names: tables, stored SQL, folders, files and databases."""
 
 from datetime import date
+from decimal import Decimal
 
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
@@ -12,7 +13,9 @@ from tierline.folders import unique_name
 from tierline.frames import local_frame
 from tierline.mapping import TableMapping
 from tierline.plans.bronze import BronzeTable, load_database_changes
+from tierline.sources import quoted
 from tierline.sources.database import Database
+from tierline.sources.files import read_csv
 from tierline.sources.reader import SourceReader, Storage
 from tierline.sources.stored_sql import describe_queries, run_query
 from tierline.sources.zipped import read_zipped_csv
@@ -100,6 +103,37 @@ def test_a_csv_file_gets_inferred_types_and_lineage(warehouse, tmp_path, name):
     assert_rows(rows, [(1, 2.5, date(2024, 1, 31), 'a;"b', *lineage), (2, None, None, None, *lineage)])
 
 
+def test_plain_and_zipped_files_infer_the_same_lossless_types(spark, tmp_path):
+    fields = {
+        "decimal(20,0)": ["12345678901234567890", "12345678901234567891"],
+        "decimal(21,18)": ["100", "0.123456789012345678"],
+        "double": ["1.0E-5", "0.30000000000000004"],
+        "timestamp_ntz": ["2024-03-10 02:30:00", "2024-03-10T02:30:00.000001"],
+        "timestamp": ["2024-03-10T02:30:00Z", ""],
+        "string": ["007", "7"],
+    }
+    text = "\n".join(";".join(line) for line in (fields, *zip(*fields.values())))
+    (tmp_path / "a.csv").write_text(text)
+    (tmp_path / "a.zip").write_bytes(zipped({"a.csv": text}))
+    for rows in (read_csv(spark, f"{tmp_path}/a.csv", None, ";"), read_zipped_csv(spark, str(tmp_path), None, ";")):
+        assert rows.dtypes == [(kind, kind) for kind in fields]
+        assert [row[0] for row in rows.collect()] == list(map(Decimal, fields["decimal(20,0)"]))
+
+
+def test_an_unfit_value_fails_a_plain_read(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("cost\n12x\n")
+    with pytest.raises(Exception, match="12x"):
+        read_csv(spark, str(tmp_path), StructType.fromDDL("cost int")).collect()
+
+
+def test_later_archives_add_their_columns_and_blocks_end_between_records(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(quoted, "BLOCK_BYTES", 3)
+    (tmp_path / "a.zip").write_bytes(zipped({"a.csv": 'id,name\n1,12" roll\n\n\n\n\n2,"x\n""\ny,\n"\n3,z'}))
+    (tmp_path / "b.zip").write_bytes(zipped({"b.csv": "dock,ID\nnorth,4\n"}))
+    expected = [(1, '12" roll', None), (2, 'x\n"\ny,\n', None), (3, "z", None), (4, None, "north")]
+    assert_rows(read_zipped_csv(spark, str(tmp_path)), expected)
+
+
 def test_all_members_of_an_archive_can_be_read_and_one_is_required(spark, tmp_path):
     schema = StructType.fromDDL("id int, name string")
     (tmp_path / "a b.zip").write_bytes(zipped({"a.csv": "ID\n1\n", "b.csv": 'name,id\n"x\ny",2', "c.csv": "id\n"}))
@@ -116,6 +150,13 @@ def test_a_divided_database_read_has_every_row_once(spark, database, schema):
     assert_rows(rows, ORDERS)
 
 
+@pytest.mark.parametrize("kind", ["TIMESTAMP", "DATE"])
+def test_a_database_read_without_a_whole_number_is_divided_by_time(spark, database, kind):
+    rows = database.read_query(spark, f'SELECT "code", CAST("changed" AS {kind}) AS moment FROM orders')
+    assert "numPartitions=4" in plan_of(rows)
+    assert_rows(rows.select("code"), [(code,) for _, code, _ in ORDERS])
+
+
 def test_the_watermark_is_inclusive_and_applied_inside_the_database(spark, database):
     query = 'SELECT * FROM sales.orders WHERE "id" < 100 -- the usual ones'
     rows = database.read_query(spark, query, ["id"], changed_since=("Changed", at(8)))

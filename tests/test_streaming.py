@@ -13,9 +13,10 @@ from tierline.frames import local_frame
 from tierline.functions.times import OPEN_END
 from tierline.plans.bronze import BronzeTable
 from tierline.plans.files import FileLoad
-from tierline.plans.keyed import KeyedTable, hashed_ranges
+from tierline.plans.keyed import KeyedTable
 from tierline.plans.silver import SilverTable
 from tierline.plans.source_time import SourceTimeHistory
+from tierline.sinks import tables
 from tierline.streaming.loads import StreamLoader
 from tierline.streaming.monitors import RunMonitor, follow_hourly_loads
 from tierline.streaming.runner import Streaming, folder_stream
@@ -85,6 +86,15 @@ def test_bronze_gets_each_change_once(loader, changes, table):
     assert_rows(loader.run.ledger.loads().select("records_written"), [(3,), (2,)])
 
 
+def test_many_batches_leave_few_parts_and_an_old_copy_is_still_dropped(spark, tmp_path, loader, table, monkeypatch):
+    monkeypatch.setattr(tables, "PARTS_PER_FOLD", 2)
+    batches = [[(number, 7, "a", at(1)), (0, 7, "a", at(1))] for number in range(9)]
+    bronze, changes = BronzeTable(table("bronze"), ["id"]), stream_of(spark, tmp_path / "feed", CHANGES, *batches)
+    run_with_replay(lambda: loader.changes_to_bronze(changes, bronze, "change_id"))
+    assert_rows(bronze.table.read().select("change_id"), [(number,) for number in range(9)])
+    assert len(bronze.table.parts()) == 2
+
+
 def test_an_upsert_keeps_the_newest_change(loader, changes, table):
     silver = SilverTable(table("silver"), ["id"], ["changed", "change_id"])
     run_with_replay(lambda: loader.upsert(changes, silver))
@@ -92,7 +102,7 @@ def test_an_upsert_keeps_the_newest_change(loader, changes, table):
 
 
 def test_a_late_change_takes_its_place_in_the_history(loader, changes, table):
-    versions = KeyedTable(table("versions"), ["id"], hashed_ranges(["id"]))
+    versions = KeyedTable(table("versions"), ["id"], rows_per_range=1)
     history = SourceTimeHistory(versions, table("updates"), table("unstamped"), ["name"], "changed", ["change_id"])
     run_with_replay(lambda: loader.keep_history(changes, history))
     expected = [(1, at(1), at(2), "N"), (2, at(2), at(3), "N"), (3, at(3), OPEN_END, "Y"), (5, at(1), OPEN_END, "Y")]

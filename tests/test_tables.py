@@ -36,9 +36,9 @@ def test_concurrent_appends_lose_nothing_and_can_be_compacted(spark, warehouse):
 
 
 def test_a_named_append_happens_once(spark, warehouse):
-    table = warehouse.table("main", "stock", "items")
+    table = warehouse.table("main", "stock", "items").create(numbers(spark).schema)
     for value in (1, 2):
-        table.append(numbers(spark, value), once="batch 7")
+        table.append_entry({table.schema.names[0]: value}, once="batch 7")
     assert_rows(table.read(), [(1,)])
 
 

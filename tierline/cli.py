@@ -1,4 +1,4 @@
-"""The command line: set up an environment, run its jobs, report on it and tidy its ledger."""
+"""The command line: set up an environment, run or undo its jobs, report on it and tidy its ledger."""
 
 from __future__ import annotations
 
@@ -6,13 +6,14 @@ import argparse
 import logging
 import uuid
 from collections.abc import Callable, Sequence
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tierline.config import Config
 from tierline.context import Layer, RunContext, utc_now
 from tierline.ledger import audit, forecasts, reports, watermarks
+from tierline.mapping import collect_mappings
 from tierline.plans import preflight
 from tierline.plans.environment import Environment, Step
 from tierline.session import build_session
@@ -55,7 +56,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _set_up(spark: SparkSession, config: Config, arguments: argparse.Namespace) -> bool:
     steps = set(Step) - set(arguments.skip)
-    config.open_environment(spark).set_up(
+    config.open_environment(spark, arguments.connection).set_up(
         arguments.mapping_sheet, arguments.job_sheet, config.listed_tables(), steps, reset=arguments.reset
     )
     return True
@@ -63,12 +64,22 @@ def _set_up(spark: SparkSession, config: Config, arguments: argparse.Namespace)
 
 def _run(spark: SparkSession, config: Config, arguments: argparse.Namespace) -> bool:
     context = RunContext(arguments.run_id or uuid.uuid4().hex, config.environment, triggered_by=arguments.triggered_by)
-    outcomes = config.job_runner(spark).run_job(arguments.job, arguments.layer, context, resume=arguments.resume)
+    runner = config.job_runner(spark, arguments.connection)
+    outcomes = runner.run_job(arguments.job, arguments.layer, context, resume=arguments.resume)
     return all(outcome.result.succeeded for outcome in outcomes)
 
 
+def _roll_back(spark: SparkSession, config: Config, arguments: argparse.Namespace) -> bool:
+    runner = config.job_runner(spark, arguments.connection)
+    mappings = collect_mappings(runner.environment.mappings.read().where("active_flag"))
+    writers = [mapping for mapping in mappings if mapping.target_name.lower() == arguments.table.lower()]
+    if not writers:
+        raise ValueError(f"No active mapping writes {arguments.table}")
+    return runner.roll_back(writers[0], arguments.to, RunContext(uuid.uuid4().hex, config.environment)).succeeded
+
+
 def _report(spark: SparkSession, config: Config, arguments: argparse.Namespace) -> bool:
-    report = REPORTS[arguments.name](config.open_environment(spark))
+    report = REPORTS[arguments.name](config.open_environment(spark, arguments.connection))
     if arguments.output:
         return export_files(report, arguments.output, FileFormat("csv")).succeeded
     report.show(arguments.rows, truncate=80)
@@ -76,13 +87,15 @@ def _report(spark: SparkSession, config: Config, arguments: argparse.Namespace)
 
 
 def _compact_ledger(spark: SparkSession, config: Config, arguments: argparse.Namespace) -> bool:
-    results = [table.compact() for table in config.open_environment(spark).ledger.tables if table.exists()]
+    ledger = config.open_environment(spark, arguments.connection).ledger
+    results = [table.compact() for table in ledger.tables if table.exists()]
     return all(result.succeeded for result in results)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("tierline", description=__doc__)
     parser.add_argument("--config", required=True, help="the environment's JSON file")
+    parser.add_argument("--connection", help="use the control tables that this connection names")
     commands = parser.add_subparsers(required=True)
 
     set_up = commands.add_parser("setup", help="load the metadata sheets and create missing tables")
@@ -100,6 +113,11 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--resume", action="store_true", help="skip the mappings that this run id has loaded")
     run.set_defaults(command=_run)
 
+    roll_back = commands.add_parser("rollback", help="undo a silver table's later loads; gold follows at its next run")
+    roll_back.add_argument("table", help="the silver table, as catalog.schema.table")
+    roll_back.add_argument("--to", required=True, type=datetime.fromisoformat, help="the last instant to keep, in UTC")
+    roll_back.set_defaults(command=_roll_back)
+
     report = commands.add_parser("report", help="show or export a report on the mappings or the ledger")
     report.add_argument("name", choices=REPORTS)
     report.add_argument("--rows", type=int, default=100, help="how many rows to show")

@@ -15,10 +15,12 @@ from pyspark.sql.types import StructType
 from tierline.context import Layer
 from tierline.plans.environment import Environment, LayerTable
 from tierline.plans.jobs import JobRunner
+from tierline.plans.keyed import ROWS_PER_RANGE
 from tierline.sinks.layouts import Delimited, FixedWidth, JsonEvents
 from tierline.sinks.tables import Warehouse
 from tierline.sources.database import Database
 from tierline.sources.reader import SourceReader, Storage
+from tierline.sources.stored_sql import run_query
 
 Section = Mapping[str, Any]
 
@@ -31,26 +33,40 @@ class Config:
     warehouse: str
     export_root: str | None = None
     workers: int = 1
-    range_widths: Mapping[str, int] = field(default_factory=dict)
+    rows_per_range: int = ROWS_PER_RANGE
+    ledger_watermarks: bool = False
+    announced_files: str | None = None
     spark: Mapping[str, str] = field(default_factory=dict)
     connections: Mapping[str, Section] = field(default_factory=dict)
     source_types: Mapping[str, str] = field(default_factory=dict)
     layouts: Mapping[str, Section] = field(default_factory=dict)
     layer_tables: Sequence[Section] = ()
+    database_prefix: str = ""
 
     @classmethod
     def load(cls, path: str) -> Config:
         return cls(**json.loads(Path(path).read_text(encoding="utf-8")))
 
-    def open_environment(self, spark: SparkSession) -> Environment:
-        return Environment(Warehouse(spark, self.warehouse), self.environment)
+    def open_environment(self, spark: SparkSession, connection: str | None = None) -> Environment:
+        """The environment with its usual control tables, or with those that a connection names."""
+        if connection and connection not in self.connections:
+            raise ValueError(f"No connection is named {connection!r}")
+        control_tables = self.connections[connection].get("control_tables") if connection else None
+        return Environment(Warehouse(spark, self.warehouse, self.database_prefix), self.environment, control_tables)
 
-    def job_runner(self, spark: SparkSession) -> JobRunner:
-        environment = self.open_environment(spark)
+    def job_runner(self, spark: SparkSession, connection: str | None = None) -> JobRunner:
+        environment = self.open_environment(spark, connection)
         connections = {key: _build(section, _CONNECTIONS) for key, section in self.connections.items()}
-        layouts = {usecase.lower(): _build(section, _LAYOUTS) for usecase, section in self.layouts.items()}
-        reader = SourceReader(spark, environment.warehouse, connections, self.source_types)
-        return JobRunner(environment, reader, self.export_root, layouts, self.workers, self.range_widths)
+        return JobRunner(
+            environment,
+            SourceReader(spark, environment.warehouse, connections, self.source_types),
+            self.export_root,
+            {usecase.lower(): _build(section, _LAYOUTS) for usecase, section in self.layouts.items()},
+            self.workers,
+            self.rows_per_range,
+            self.ledger_watermarks,
+            run_query(spark, self.announced_files, environment.warehouse) if self.announced_files else None,
+        )
 
     def listed_tables(self) -> list[LayerTable]:
         return [
@@ -69,12 +85,12 @@ def _storage(schemas: Section | None = None, **settings: Any) -> Storage:
     return Storage(schemas={table: StructType.fromDDL(ddl) for table, ddl in (schemas or {}).items()}, **settings)
 
 
-_CONNECTIONS = {"database": _database, "storage": _storage}
+_CONNECTIONS = {"database": _database, "storage": _storage, "tables": lambda: None}
 _LAYOUTS = {"delimited": Delimited, "fixed_width": FixedWidth, "json_events": JsonEvents}
 
 
 def _build(section: Section, builders: Mapping[str, Any]) -> Any:
-    settings = dict(section)
+    settings = {name: value for name, value in section.items() if name != "control_tables"}
     kind = settings.pop("type", None)
     if kind not in builders:
         raise ValueError(f"Unknown type {kind!r}; choose from {list(builders)}")

@@ -13,6 +13,7 @@ FAILED = "FAILED"
 
 SNAPSHOT = "SNAPSHOT"
 INCREMENTAL = "INCREMENTAL"
+SNAPSHOT_SERIES = "SNAPSHOT_SERIES"
 
 
 class Layer(StrEnum):

@@ -57,6 +57,16 @@ class Folder:
         if not self._file_system().rename(self._hadoop_path(), target._hadoop_path()):
             raise OSError(f"Could not rename {self.path} to {target.path}")
 
+    def add_file(self, name: str, content: bytes) -> None:
+        """Write a small new file, which gets its name only when it is complete."""
+        partial = self / unique_name("_partial")
+        stream = self._file_system().create(partial._hadoop_path(), False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+        partial.rename_to(self / name)
+
     def _hadoop_path(self):
         return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
 
@@ -87,9 +97,24 @@ def scratch_folder(spark: SparkSession, label: str) -> Folder:
 
 @contextmanager
 def temporary_folder(spark: SparkSession, label: str) -> Iterator[Folder]:
-    """A new scratch folder, removed when the block ends. The library removes nothing else."""
+    """A new scratch folder, removed when the block ends."""
     folder = scratch_folder(spark, label)
     try:
         yield folder
     finally:
-        folder._file_system().delete(folder._hadoop_path(), True)
+        _remove_own(folder)
+
+
+def successive_folders(spark: SparkSession, label: str) -> Iterator[Folder]:
+    """New scratch folders for passes that each read only the one before. Older ones are removed on the way."""
+    earlier, latest = None, None
+    while True:
+        if earlier:
+            _remove_own(earlier)
+        earlier, latest = latest, scratch_folder(spark, label)
+        yield latest
+
+
+def _remove_own(folder: Folder) -> None:
+    """The library removes nothing but the scratch folders that it has just named itself."""
+    folder._file_system().delete(folder._hadoop_path(), True)

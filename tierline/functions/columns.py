@@ -95,6 +95,16 @@ def differing_names(old: str, new: str, schema: StructType, names: Sequence[str]
     return F.concat_ws(",", *differing)
 
 
+def count_up_to(ascending: Column, value: Column, longest: int) -> Column:
+    """How many elements of an array of at most ``longest`` are not above the value, by binary search."""
+    steps = F.lit([1 << shift for shift in reversed(range(longest.bit_length()))])
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.get(ascending, passed + step - 1) <= value, passed + step).otherwise(passed)
+
+    return F.aggregate(steps, F.lit(0), advance)
+
+
 def total(value: Column | str) -> Column:
     """A sum that is 0, not null, when there is nothing to add."""
     return F.coalesce(F.sum(value), F.lit(0))

@@ -14,9 +14,3 @@ def base_name(path: Column) -> Column:
 def parent_folder(path: Column) -> Column:
     """The text before the last slash; null if there is none."""
     return F.when(path.contains("/"), F.regexp_replace(path, r"/[^/]*\z", ""))
-
-
-def relative_path(encoded_uri: Column, root_uri: str) -> Column:
-    """The part below ``root_uri`` of a percent-encoded URI such as ``_metadata.file_path``."""
-    uri = F.url_decode(F.replace(encoded_uri, F.lit("+"), F.lit("%2B")))
-    return F.substr(uri, F.lit(len(root_uri.rstrip("/")) + 2))

@@ -16,8 +16,9 @@ from tierline import schemas
 from tierline.context import FAILED, SNAPSHOT, STARTED, SUCCESS, Layer, LoadResult, RunContext
 from tierline.frames import control_rows, local_frame
 from tierline.ledger.audit import has_succeeded, with_rolled_up_status
+from tierline.ledger.watermarks import success_watermarks
 from tierline.operators.conform import conform
-from tierline.sinks.tables import Table, Warehouse
+from tierline.sinks.tables import Table
 
 logger = logging.getLogger(__name__)
 
@@ -32,12 +33,9 @@ _ONE_ROW_PER_RUN = """
 class Ledger:
     """The stored record of runs, of the loads within them, and of errors."""
 
-    def __init__(self, warehouse: Warehouse, catalog: str, schema: str):
-        self.spark = warehouse.spark
-        self.run_events = warehouse.table(catalog, schema, "job_run_events")
-        self.run_view = warehouse.table(catalog, schema, "job_run_stats")
-        self.load_table = warehouse.table(catalog, schema, "object_run_stats")
-        self.error_table = warehouse.table(catalog, schema, "error_log")
+    def __init__(self, run_events: Table, run_view: Table, loads: Table, errors: Table):
+        self.spark = loads.spark
+        self.run_events, self.run_view, self.load_table, self.error_table = run_events, run_view, loads, errors
 
     @property
     def tables(self) -> list[Table]:
@@ -63,6 +61,12 @@ class Ledger:
         loaded = self.loads().where((F.col("run_id") == run_id) & has_succeeded())
         return {row.mtdt_id for row in control_rows(loaded.select("mtdt_id").dropna().distinct())}
 
+    def watermarks(self, job_id: int | None) -> dict[str, datetime]:
+        """When a job last loaded each of its targets with success, by the target's name in lower case."""
+        own = self.loads().where(F.col("job_id").eqNullSafe(job_id))
+        newest = success_watermarks(own.withColumn("target_object", F.lower("target_object")))
+        return {row.target_object: row.watermark for row in control_rows(newest)}
+
     def open_runs(self, runs: DataFrame) -> None:
         """Record many runs as ``STARTED``. One that brings no ``audit_id`` gets a fresh UUID."""
         audit_id = F.coalesce("audit_id", F.uuid()) if "audit_id" in runs.columns else F.uuid()
@@ -80,8 +84,8 @@ class Ledger:
         rolled_up = with_rolled_up_status(still_open, self.loads() if loads is None else loads)
         self.run_events.append(conform(rolled_up, schemas.RUNS))
 
-    def record_loads(self, loads: DataFrame, once: str | None = None) -> None:
-        self.load_table.append(conform(loads, schemas.LOADS), once)
+    def record_loads(self, loads: DataFrame) -> None:
+        self.load_table.append(conform(loads, schemas.LOADS))
 
     def record_errors(self, errors: DataFrame) -> None:
         """Append errors under fresh ids, cast to the types and column order of the stored log."""
@@ -192,7 +196,7 @@ class Run:
             "triggered_by": self.context.triggered_by,
             "execution_env": self.context.environment,
         }
-        self.ledger.run_events.append(local_frame(self.ledger.spark, [event], schemas.RUNS))
+        self.ledger.run_events.create(schemas.RUNS).append_entry(event)
 
     def _record_load(self, load: Load, result: LoadResult, once: str | None = None) -> None:
         if not result.succeeded:
@@ -212,4 +216,4 @@ class Run:
             "load_timestamp": self.context.clock(),
             "status": result.status,
         }
-        self.ledger.record_loads(local_frame(self.ledger.spark, [entry], schemas.LOADS), once)
+        self.ledger.load_table.create(schemas.LOADS).append_entry(entry, once)

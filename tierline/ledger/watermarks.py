@@ -14,24 +14,33 @@ from tierline.functions.text import replace_leading_environment
 from tierline.functions.times import INITIAL_WATERMARK, instant, seconds_between
 from tierline.sinks.tables import CatalogEntry
 
-_PROPERTY = "tierline.watermark"
+_VALUE, _ADVANCES = "tierline.watermark.", "tierline.advances."
 
 
 @dataclass(frozen=True)
 class StoredWatermark:
-    """The greatest source value that a table has taken in, kept as text among its properties."""
+    """The greatest value that a table has taken in from one ``feed``, kept as text among its properties."""
 
     table: CatalogEntry
+    feed: str
+
+    @classmethod
+    def all_of(cls, table: CatalogEntry) -> list[StoredWatermark]:
+        names = (name for name, value in table.properties().items() if value and name.startswith(_VALUE))
+        return [cls(table, name.removeprefix(_VALUE)) for name in names]
 
     def get(self) -> str | None:
-        return self.table.properties().get(_PROPERTY) or None
+        return self.table.properties().get(_VALUE + self.feed) or None
+
+    def advances(self) -> int:
+        """How often it has been set."""
+        return int(self.table.properties().get(_ADVANCES + self.feed, 0))
 
     def advance(self, value: str) -> None:
-        self.table.set_properties({_PROPERTY: value})
+        self.table.set_properties({_VALUE + self.feed: value, _ADVANCES + self.feed: str(self.advances() + 1)})
 
     def clear(self) -> None:
-        if self.get():
-            self.table.set_properties({_PROPERTY: ""})
+        self.advance("")
 
 
 def success_watermarks(loads: DataFrame) -> DataFrame:

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, fields
+import hashlib
+from collections import Counter
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, fields, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierline.context import INCREMENTAL
+from tierline.context import INCREMENTAL, SNAPSHOT_SERIES
 from tierline.frames import control_rows
 from tierline.functions.columns import parse_names
 
@@ -16,7 +19,8 @@ from tierline.functions.columns import parse_names
 class TableMapping:
     """The columns of the mapping table that steer a load, under their own names.
 
-    Lists are parsed on use, so that a broken one fails its own load and no other.
+    Lists are parsed on use, so that a broken one fails its own load and no other. ``copy_no`` is no
+    column: it tells apart mappings that load the same source into the same target.
     """
 
     id: int
@@ -49,6 +53,7 @@ class TableMapping:
     export_table_name: str | None = None
     trg_delimiter: str | None = None
     zip_details: str | None = None
+    copy_no: int = 0
 
     @property
     def query(self) -> str | None:
@@ -68,6 +73,18 @@ class TableMapping:
     def is_incremental(self) -> bool:
         return (self.load_type or "").upper() == INCREMENTAL
 
+    @property
+    def is_series(self) -> bool:
+        """Whether every load is a full snapshot that is kept beside the earlier ones."""
+        return (self.load_type or "").upper() == SNAPSHOT_SERIES
+
+    @property
+    def feed(self) -> str:
+        """What its target knows this job and source by. It survives renumbering the sheet, but not editing the SQL."""
+        source = self.connection_key, self.source_name, self.source_file_path, self.source_file_name
+        traits = self.job_id, *source, (self.query or "").split(), self.copy_no
+        return f"feed{hashlib.blake2b(repr(traits).encode(), digest_size=6).hexdigest()}"
+
     @property
     def source_name(self) -> str | None:
         return ".".join(filter(None, (self.source_catalog, self.source_schema, self.source_table))) or None
@@ -84,10 +101,19 @@ class TableMapping:
 
 def collect_mappings(mappings: DataFrame) -> list[TableMapping]:
     """The rows of a mapping table, or of a part of it, in the order of their ids."""
-    rows = control_rows(mappings.select(*[field.name for field in fields(TableMapping)]))
+    rows = control_rows(mappings.select(*[field.name for field in fields(TableMapping) if field.name != "copy_no"]))
     return sorted((TableMapping(**row.asDict()) for row in rows), key=lambda mapping: mapping.id)
 
 
+def number_copies(mappings: Iterable[TableMapping]) -> Iterator[TableMapping]:
+    """The same mappings, where no two of one target have the same ``feed``."""
+    seen: Counter[tuple[str, str]] = Counter()
+    for mapping in mappings:
+        identity = mapping.feed, mapping.target_name.lower()
+        yield replace(mapping, copy_no=seen[identity])
+        seen[identity] += 1
+
+
 def mappings_of_job(mappings: DataFrame, jobs: DataFrame, job_name: str) -> list[TableMapping]:
     """The active mappings of the named job, once each however often the job table lists it."""
     job_ids = jobs.where(F.col("job_name") == job_name).select("job_id")

@@ -6,12 +6,18 @@ into one, and can then no longer use them to skip files and row groups.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tierline.functions.columns import column
 from tierline.functions.times import literal
 
+_STRETCHES = 64
+
 
 def oldest_snapshot(rows: DataFrame, taken_at: str) -> DataFrame:
     """The rows with the least ``taken_at``."""
@@ -24,8 +30,19 @@ def newest_snapshot(rows: DataFrame, taken_at: str) -> DataFrame:
 
 
 def within_bounds(rows: DataFrame, others: DataFrame, name: str) -> DataFrame:
-    """The rows that can match ``others`` on one column: those in its range, and nulls."""
-    return rows.where(column(name).between(*_bounds(others, name)) | column(name).isNull())
+    """The rows that can match ``others`` on one column: those in its range, and nulls.
+
+    Where whole numbers lie far apart, the wide gaps between them are left out too. One stray old value
+    then adds only its own neighbourhood to what is read.
+    """
+    value, data_type = column(name), others.schema[name].dataType
+    lowest, highest, count = others.agg(F.min(value), F.max(value), F.count(value)).first()
+    stretches = [(lowest, highest)]
+    if isinstance(data_type, IntegralType) and count and highest - lowest > 4 * count:
+        stretch = F.floor((value.cast("double") - lowest) / ((highest - lowest + 1) / _STRETCHES))
+        stretches = [ends for _, *ends in others.groupBy(stretch).agg(F.min(value), F.max(value)).collect()]
+    inside = (value.between(literal(low, data_type), literal(high, data_type)) for low, high in stretches)
+    return rows.where(reduce(or_, inside) | value.isNull())
 
 
 def _bounds(rows: DataFrame, name: str) -> list[Column]:

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
-from tierline.frames import control_rows, local_frame
+from tierline.frames import materialize
 from tierline.functions.columns import column, columns, content, differing_names, other_names, resolve_names
 from tierline.functions.hashing import hash_input
 from tierline.functions.times import OPEN_END, instant
@@ -21,9 +21,10 @@ from tierline.operators.layers import flag
 INSERT, UPDATE, DELETE, UNCHANGED = "INSERT", "UPDATE", "DELETE", "UNCHANGED"
 
 
-def snapshot_times(rows: DataFrame, taken_at: str) -> list[Any]:
-    """The distinct values of ``taken_at``, oldest first."""
-    return sorted(row[0] for row in control_rows(rows.select(column(taken_at)).dropna().distinct()))
+def snapshot_times(rows: DataFrame, taken_at: str) -> Iterator[Any]:
+    """The distinct values of ``taken_at``, oldest first, for steps that are taken once for each."""
+    times = rows.select(column(taken_at)).dropna().distinct()
+    return (row[0] for row in times.repartition(1).sortWithinPartitions(column(taken_at)).toLocalIterator())
 
 
 def diff_snapshots(
@@ -188,7 +189,7 @@ class SnapshotSeries:
         taken_at, schema = column(self.taken_at), self.rows.schema
         needed = columns(dict.fromkeys([self.taken_at, *self.keys, *self.payload, *self.order_by]))
         present = latest_per_key(self.rows.select(*needed), [self.taken_at, *self.keys], self.order_by)
-        dated = present.join(F.broadcast(self._calendar()), self.taken_at)
+        dated = present.join(self._calendar(), self.taken_at)
 
         by_time = Window.partitionBy(*columns(self.keys)).orderBy(taken_at)
         was_there = F.lag("_following").over(by_time) == taken_at
@@ -200,9 +201,7 @@ class SnapshotSeries:
         return related.withColumn("_changed", F.col("_previous").isNotNull() & differs)
 
     def _calendar(self) -> DataFrame:
-        """Each snapshot time and the one that follows it. ``snapshot_times`` bounds its size."""
-        times = snapshot_times(self.rows, self.taken_at)
-        names, time_type = (self.taken_at, "_following"), self.rows.schema[self.taken_at].dataType
-        pairs = [dict(zip(names, pair)) for pair in zip(times, [*times[1:], None])]
-        schema = StructType([StructField(name, time_type) for name in names])
-        return local_frame(self.rows.sparkSession, pairs, schema)
+        """Each snapshot time and the one that follows it. It is stored, so the planner knows how small it is."""
+        taken_at = column(self.taken_at)
+        times = self.rows.select(taken_at).dropna().distinct()
+        return materialize(times.withColumn("_following", F.lead(taken_at).over(Window.orderBy(taken_at)))).rows

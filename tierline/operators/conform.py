@@ -6,7 +6,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import FractionalType, StringType, StructType, TimestampNTZType, TimestampType
+from pyspark.sql.types import FractionalType, StringType, StructField, StructType, TimestampNTZType, TimestampType
 
 from tierline.functions.columns import column, columns, other_names, quote, resolve_names
 from tierline.functions.text import strict_cast
@@ -48,6 +48,11 @@ def adopt_types(rows: DataFrame, target: StructType) -> DataFrame:
     return conform(rows, StructType([known.get(field.name.lower(), field) for field in rows.schema]), exact=True)
 
 
+def as_texts(schema: StructType) -> StructType:
+    """The same columns, all of them strings."""
+    return StructType([StructField(name, StringType()) for name in schema.names])
+
+
 def conform_leniently(rows: DataFrame, target: StructType) -> DataFrame:
     """Like ``conform``, but a value that does not fit becomes null instead of failing the job.
 

@@ -1,7 +1,7 @@
 """Following links between rows to any depth, loops included.
 
 Every pass is written to shared scratch space, which keeps plans small and survives lost
-executors. Whether another pass is needed is measured by that same write.
+executors. Whether another pass is needed is measured by that same write. Only the last two stay.
 """
 
 from __future__ import annotations
@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierline.folders import successive_folders
 from tierline.frames import materialize
 
 _PATHS_PER_LINK = 16
@@ -25,7 +26,8 @@ def shortest_hops(links: DataFrame) -> DataFrame:
     hops, distinct_ends = F.col("hops"), F.col("source") != F.col("target")
     direct = links.select("source", "target").where(distinct_ends).distinct().withColumn("hops", F.lit(1))
     reach = stride = 1
-    paths, seen = materialize(direct, at_reach=F.count("*"))
+    passes = successive_folders(links.sparkSession, "paths")
+    paths, seen = materialize(direct, next(passes), at_reach=F.count("*"))
     few_paths = seen["row_count"] * _PATHS_PER_LINK
     while seen["at_reach"]:
         if seen["row_count"] <= few_paths:
@@ -35,7 +37,8 @@ def shortest_hops(links: DataFrame) -> DataFrame:
         extended = heads.join(tails, "via").select("source", "target", (hops + reach).alias("hops"))
         known = paths.unionByName(extended.where(distinct_ends)).groupBy("source", "target")
         reach += stride
-        paths, seen = materialize(known.agg(F.min(hops).alias("hops")), at_reach=F.count_if(hops == reach))
+        shortest = known.agg(F.min(hops).alias("hops"))
+        paths, seen = materialize(shortest, next(passes), at_reach=F.count_if(hops == reach))
     return paths
 
 
@@ -49,7 +52,8 @@ def chain_ends(successors: DataFrame) -> DataFrame:
     walks = successors.select(
         "node", F.col("successor").alias("end"), F.lit(1).cast("bigint").alias("hops"), F.lit(False).alias("ended")
     )
-    walks, seen = materialize(walks, unfinished=F.count("*"))
+    passes = successive_folders(successors.sparkSession, "walks")
+    walks, seen = materialize(walks, next(passes), unfinished=F.count("*"))
     before = None
     while seen["unfinished"] not in (0, before):
         before = seen["unfinished"]
@@ -61,7 +65,7 @@ def chain_ends(successors: DataFrame) -> DataFrame:
             F.coalesce("next.ended", F.lit(True)).alias("ended"),
         )
         walks, seen = materialize(
-            walks.where("ended").unionByName(advanced), unfinished=F.count_if(~F.col("ended"))
+            walks.where("ended").unionByName(advanced), next(passes), unfinished=F.count_if(~F.col("ended"))
         )
     return walks.select("node", *[F.when(F.col("ended"), F.col(name)).alias(name) for name in ("end", "hops")])
 
@@ -77,11 +81,13 @@ def dependency_waves(steps: DataFrame) -> DataFrame:
     fed = steps.join(writers, "reads", "left").fillna({"feeders": 0})
     waiting = F.col("wave").isNull()
     wave, before = 0, None
-    placed, seen = materialize(fed.withColumn("wave", F.when(F.col("feeders") == 0, wave)), waiting=F.count_if(waiting))
+    passes = successive_folders(steps.sparkSession, "waves")
+    unfed = fed.withColumn("wave", F.when(F.col("feeders") == 0, wave))
+    placed, seen = materialize(unfed, next(passes), waiting=F.count_if(waiting))
     while seen["waiting"] not in (0, before):
         wave, before = wave + 1, seen["waiting"]
         unwritten = placed.where(waiting).select(F.col("writes").alias("reads"), F.lit(True).alias("_held"))
         advanced = placed.join(unwritten.distinct(), "reads", "left")
         released = advanced.withColumn("wave", F.coalesce("wave", F.when(F.col("_held").isNull(), wave)))
-        placed, seen = materialize(released.drop("_held"), waiting=F.count_if(waiting))
+        placed, seen = materialize(released.drop("_held"), next(passes), waiting=F.count_if(waiting))
     return placed.select("step", "feeders", "wave")

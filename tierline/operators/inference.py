@@ -1,4 +1,4 @@
-"""Inferring the type of a text column as an aggregate, so that it can be done per group."""
+"""Inferring types from text: what each group of values suggests, and what a whole table can safely get."""
 
 from __future__ import annotations
 
@@ -6,12 +6,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
-from tierline.functions.columns import column
+from tierline.frames import control_rows
+from tierline.functions.columns import columns
 from tierline.functions.text import DATE, INTEGER, NUMERAL, TIME, matches
 
 # The candidate types, narrowest first. Each has one bit in the set of types that a value fits.
 _BITS = {"int": 1, "bigint": 2, "double": 4, "date": 8, "timestamp": 16, "boolean": 32}
 
+# How the values of the types that a whole table can get are written. A leading zero marks a code, not a number.
+_WHOLE = "[+-]?(?:0|[1-9][0-9]*+)"
+_MOMENT = DATE + r"[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?"
+_LOSSLESS = {
+    "int": _WHOLE,
+    "bigint": _WHOLE,
+    "double": _WHOLE + r"(?:\.[0-9]++)?(?:[eE][+-]?[0-9]{1,2})?",
+    "decimal": _WHOLE + r"(?:\.[0-9]++)?",
+    "date": DATE,
+    "timestamp_ntz": _MOMENT,
+    "timestamp": _MOMENT + "(?:Z|[+-][0-9]{2}:[0-9]{2})",
+    "boolean": "(?i:true|false)",
+}
+_DOUBLE_DIGITS, _DECIMAL_DIGITS = 15, 38
+
 
 def inferred_type(text: Column) -> Column:
     """The name of the first type that fits every non-null value; ``string`` if none does."""
@@ -33,7 +49,22 @@ def inferred_type(text: Column) -> Column:
 
 
 def infer_schema(texts: DataFrame) -> StructType:
-    """The schema that a DataFrame of text columns can be cast to, judged by all of its rows."""
-    found = texts.agg(*[inferred_type(column(name)) for name in texts.columns]).first()
-    types = [DataType.fromDDL("timestamp_ntz" if name == "timestamp" else name) for name in found]
-    return StructType(list(map(StructField, texts.columns, types)))
+    """For each text column the narrowest type that holds all its values without loss, else ``string``."""
+    place, text, bits = F.col("pos"), F.col("col"), {name: 1 << bit for bit, name in enumerate(_LOSSLESS)}
+    values = texts.select(F.posexplode(F.array(*columns(texts.columns)))).dropna()
+    fitting = sum(F.when(_holds(name, text), bit).otherwise(0) for name, bit in bits.items())
+    whole, fraction = (F.length(F.regexp_extract(text, part, 1)) for part in (r"\A[+-]?(\d*)", r"\A[^.]{1,40}\.(\d*)"))
+    found = values.groupBy(place).agg(F.bit_and(fitting), F.max(whole), F.max(fraction))
+    types = ["string"] * len(texts.columns)
+    for position, common, before, after in control_rows(found):
+        spelled = {"decimal": f"decimal({before + after},{after})" if before + after <= _DECIMAL_DIGITS else "string"}
+        types[position] = next((spelled.get(name, name) for name, bit in bits.items() if common & bit), "string")
+    return StructType([StructField(name, DataType.fromDDL(kind)) for name, kind in zip(texts.columns, types)])
+
+
+def _holds(type_name: str, text: Column) -> Column:
+    written_so = matches(text, _LOSSLESS[type_name])
+    if type_name == "double":
+        digits = F.length(F.regexp_replace(text, "[eE].*|[^0-9]", ""))
+        return written_so & ((digits <= _DOUBLE_DIGITS) | (text.try_cast("double").cast("string") == text))
+    return written_so if type_name == "decimal" else written_so & text.try_cast(type_name).isNotNull()

@@ -34,6 +34,11 @@ def layer_schema(source: StructType, layer: Layer | str) -> StructType:
     return StructType([*source.fields, *added])
 
 
+def layer_of(names: Sequence[str]) -> Layer:
+    """The layer whose audit columns a table has."""
+    return next((layer for layer, own in _CARRIED_IN.items() if not other_names(own, names)), Layer.GOLD)
+
+
 def business_columns(rows: DataFrame) -> list[str]:
     """The columns that came from the source rather than from a load.
 

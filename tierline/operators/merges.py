@@ -1,6 +1,7 @@
 """Merges expressed as joins and aggregations: each returns the rows that replace the live ones.
 
 ``live`` and ``incoming`` have the same silver columns, and ``incoming`` holds each key once.
+A result has the further column ``IN_BATCH``, which says whether ``incoming`` has the row's key.
 """
 
 from __future__ import annotations
@@ -13,11 +14,12 @@ from pyspark.sql import functions as F
 from tierline.context import RunContext
 from tierline.functions.columns import column, columns, content, other_names, resolve_names
 from tierline.functions.times import OPEN_END, instant
-from tierline.operators.keys import join_on_keys, latest_per_key, pair_by_key, rank
+from tierline.operators.keys import latest_per_key, pair_by_key, rank
 from tierline.operators.layers import acting_user, flag
 from tierline.operators.timeline import Timelines, earlier, later
 
 TIMES_WRITTEN = "times_written"
+IN_BATCH = "_in_batch"
 
 
 def merge_versions(
@@ -28,22 +30,35 @@ def merge_versions(
     context: RunContext,
     *,
     full_snapshot: bool,
+    damaged: bool = False,
 ) -> DataFrame:
     """A type 2 merge: a changed payload closes the live version and opens the incoming one.
 
     A key that the batch lacks is left alone, unless the batch is a ``full_snapshot``: then it is
-    closed as deleted. A damaged key with several live rows keeps those that match the batch.
+    closed as deleted. One join does it all, and leaves a key of the batch as many live rows as it had.
+    For a ``damaged`` table, where a key can have several, a second join opens a version only if none stays.
     """
-    schema = live.schema
-    offered = incoming.select(*columns(keys), content(schema, payload).alias("_offered"))
-    absent = F.col("_offered").isNull()
-    ends = F.when(absent, full_snapshot).otherwise(F.col("_offered") != content(schema, payload))
-    carried = update_where(join_on_keys(live, offered, keys, "left"), ends, _closing(context, deleted=absent))
-
+    schema, old, new = live.schema, F.col("_old"), F.col("_new")
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        # The hash leads because Spark sorts much faster by a number than by a struct.
+        key = content(schema, keys)
+        return rows.select(F.xxhash64(key), key, F.struct(*columns(schema.names))).toDF("_lead", "_key", name)
+
+    pairs = side(live, "_old").join(side(incoming, "_new"), ["_lead", "_key"], "left" if damaged else "full")
+    differs = content(schema, payload, "_old") != content(schema, payload, "_new")
+    ends = F.when(new.isNull(), full_snapshot).otherwise(differs)
+    opens = F.lit(not damaged) & (old.isNull() | differs)
+    outcomes = F.stack(F.lit(2), old, ends, F.when(opens, new), F.lit(False)).alias("_row", "_ends")
+    rows = pairs.select(outcomes, new.isNotNull().alias(IN_BATCH)).where(F.col("_row").isNotNull())
+    closing = _closing(context, deleted=~F.col(IN_BATCH))
+    rows = update_where(rows.select("_row.*", "_ends", IN_BATCH), F.col("_ends"), closing).drop("_ends")
+    if not damaged:
+        return rows
     whole_row = content(schema, [*keys, *payload])
     held = live.select(whole_row.alias("_held")).distinct()
     opened = incoming.join(held, whole_row == F.col("_held"), "left_anti")
-    return carried.drop("_offered").unionByName(opened)
+    return rows.unionByName(opened.withColumn(IN_BATCH, F.lit(True)))
 
 
 def upsert(
@@ -80,7 +95,7 @@ def upsert(
     rows = update_where(rows, F.col("_overwrites"), inherited)
     if full_snapshot:
         rows = update_where(rows, F.col("_absent"), _closing(context, deleted=F.lit(True)))
-    return rows.select(*columns(schema.names))
+    return rows.select(*columns(schema.names), (~F.col("_absent")).alias(IN_BATCH))
 
 
 def versions_from_updates(

@@ -8,18 +8,19 @@ are combined. No task then sees more of a hot key than one slice of it, or one r
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tierline.functions.columns import column, columns, quote
+from tierline.frames import materialize
+from tierline.functions.columns import column, columns, count_up_to, quote
 from tierline.operators.keys import join_on_keys
 
-# A key is hot beyond this many rows. Only the busiest need cutting: any key after the first
-# MAX_HOT_KEYS holds less than that fraction of all rows, and the plain window handles it exactly.
+# A key is hot if it has more than HOT_KEY_ROWS and more than an average task gets. Tasks count up to
+# MAX_HOT_KEYS, so there cannot be more hot keys than that.
 HOT_KEY_ROWS = 5_000
 MAX_HOT_KEYS = 10_000
 MAX_SLICES = 16_384
@@ -75,13 +76,14 @@ class Timelines:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], *times: str) -> Timelines:
         """Count the rows per key and, if some keys are hot, sketch how their ``times`` are spread."""
-        key_hash = f"xxhash64({', '.join(columns(keys))})"
-        sizes = rows.groupBy(F.expr(key_hash)).count().where(f"count > {HOT_KEY_ROWS}")
-        hot = dict(sizes.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect())
+        return cls.cut_for(_hot_keys(rows, keys), rows, keys, *times)
+
+    @classmethod
+    def cut_for(cls, hot: Mapping[int, int], rows: DataFrame, keys: Sequence[str], *times: str) -> Timelines:
+        """The same for hot keys that are known. ``rows`` need hold only theirs."""
         if not hot:
             return cls(keys)
-        is_hot = F.expr(f"{key_hash} IN ({', '.join(map(str, hot))})")
-
+        is_hot = _is_among(hot, keys)
         slices = min(8 * max(hot.values()) // HOT_KEY_ROWS, MAX_SLICES)
         shares = ", ".join(f"{position / slices}D" for position in range(1, slices))
         moments = rows.where(is_hot).select(F.explode(F.array(*columns(times))).alias("at"))
@@ -92,13 +94,8 @@ class Timelines:
         return cls(keys, is_hot, F.sort_array(cuts))
 
     def slice_number(self, at: str) -> Column:
-        """For a hot key, the number of cuts up to the row's time, by binary search; else 0."""
-        steps = F.lit([MAX_SLICES >> shift for shift in range(1, MAX_SLICES.bit_length())])
-
-        def advance(passed: Column, step: Column) -> Column:
-            return F.when(F.get(self.cuts, passed + step - 1) <= column(at), passed + step).otherwise(passed)
-
-        return F.when(self.is_hot, F.aggregate(steps, F.lit(0), advance)).otherwise(0)
+        """For a hot key, the number of cuts up to the row's time; else 0."""
+        return F.when(self.is_hot, count_up_to(self.cuts, column(at), MAX_SLICES - 1)).otherwise(0)
 
     def with_running(self, rows: DataFrame, at: str, **measures: Running) -> DataFrame:
         """Add one column per measure. Over no rows a sum is 0, and a minimum or maximum null.
@@ -130,28 +127,43 @@ def as_of_join(facts: DataFrame, marks: DataFrame, keys: Sequence[str], at: str,
     Both sides have the columns ``keys`` and ``at``. Among marks of one instant the greatest value
     wins; a null value ends the previous mark. A null key or time matches nothing. Facts and marks
     are never paired up: they are sorted into one timeline, along which the last mark is carried.
+    The facts are read twice, or three times if a key is hot. Pass only the columns that are needed.
     """
     point = columns([*keys, at])
     mark = F.struct(column(at).alias("at"), column(value).alias("value"))
     usable = marks.dropna(subset=point).select(*point, mark.alias("_mark"))
     both = facts.unionByName(usable, allowMissingColumns=True)
-    timelines = Timelines.of(both, keys, at)
+    hot_keys = _hot_keys(both, keys)
 
     def resolve_in_one_window(rows: DataFrame) -> DataFrame:
         newest = F.max("_mark").over(Window.partitionBy(*columns(keys)).orderBy(quote(at)))
         return rows.withColumn(value, newest["value"]).where("_mark IS NULL").drop("_mark")
 
-    if timelines.is_hot is None:
+    if not hot_keys:
         return resolve_in_one_window(both)
+    hot_rows = materialize(both.where(_is_among(hot_keys, keys))).rows
+    timelines = Timelines.cut_for(hot_keys, hot_rows, keys, at)
     # A hot key may have countless facts at one instant, so each instant is resolved once and joined back.
-    instants = both.where(timelines.is_hot).groupBy(*point).agg(F.max("_mark").alias("_mark"))
+    instants = hot_rows.groupBy(*point).agg(F.max("_mark").alias("_mark"))
     resolved = timelines.with_running(instants, at, _previous=earlier("max", "_mark")).select(
         *point, F.coalesce("_mark", "_previous")["value"].alias(value)
     )
-    hot_facts = both.where(timelines.is_hot & F.col("_mark").isNull()).drop("_mark")
+    hot_facts = hot_rows.where(F.col("_mark").isNull()).drop("_mark")
     hot = join_on_keys(hot_facts, resolved, [*keys, at], "left")
     return resolve_in_one_window(both.where(~timelines.is_hot)).unionByName(hot)
 
 
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """The number of rows of each hot key, by its hash."""
+    seen, tasks = Observation(), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sizes = rows.groupBy(F.xxhash64(*columns(keys))).count().observe(seen, F.sum("count").alias("rows"))
+    busiest = sizes.where(f"count > {HOT_KEY_ROWS}").orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()
+    return {key: size for key, size in busiest if size > seen.get["rows"] / min(tasks, MAX_HOT_KEYS)}
+
+
+def _is_among(hot: Mapping[int, int], keys: Sequence[str]) -> Column:
+    return F.expr(f"xxhash64({', '.join(columns(keys))}) IN ({', '.join(map(str, hot))})")
+
+
 def _windowed(rows: DataFrame, partition: WindowSpec, at: str, measures: dict[str, Running]) -> DataFrame:
     return rows.withColumns({name: m.over(m.value, partition, quote(at)) for name, m in measures.items()})

@@ -4,40 +4,49 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import UTC, date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StructType
+from pyspark.sql.types import NumericType, StructType, TimestampType
 
 from tierline.context import INCREMENTAL, SUCCESS, LoadResult, RunContext
-from tierline.frames import control_rows, local_frame
+from tierline.frames import local_frame
 from tierline.functions.columns import column, other_names, resolve_names
-from tierline.functions.times import INITIAL_WATERMARK, literal
+from tierline.functions.times import INITIAL_WATERMARK, instant, literal
 from tierline.ledger.store import Load, Run
 from tierline.ledger.watermarks import StoredWatermark, target_watermark
 from tierline.operators.changes import snapshot_times
 from tierline.operators.conform import align, exclude_columns
 from tierline.operators.layers import AUDIT_COLUMNS, stamp_bronze
-from tierline.sinks.tables import PartitionedTable, Table, safe_name
+from tierline.sinks.tables import PartitionedTable, Table
 from tierline.sources.database import Database
 
 LOAD_INFO = "target_table string, load_timestamp timestamp_ntz"
 
-_FIRST_INCREMENT = "first_increment"
+_COMPACTED = "compacted"
 
 
 @dataclass(frozen=True)
 class BronzeTable:
-    """A bronze table and its business key, which may be empty. No load here shuffles any rows."""
+    """A bronze table, its business key, which may be empty, and the ``feed`` that is loading it.
+
+    Each feed has its own watermark, so several sources can share a table.
+    """
 
     table: PartitionedTable
     keys: Sequence[str] = ()
+    feed: str = "main"
 
     def replace(self, rows: DataFrame, context: RunContext) -> LoadResult:
-        """A snapshot load: the batch becomes the whole table, and later increments continue from it."""
-        StoredWatermark(self.table).clear()
-        return self.table.replace(self._stamped(rows, context))
+        """A snapshot load: the batch becomes the whole table, and this feed's increments continue from it."""
+        staged = self.table.stage(self._stamped(rows, context), f"{self.feed}_snapshot")
+        if staged.result.succeeded:
+            for watermark in StoredWatermark.all_of(self.table):
+                watermark.clear()
+            self.table.publish(staged, retire=self.table.parts())
+        return staged.result
 
     def append(self, rows: DataFrame, context: RunContext, load_name: str | None = None) -> LoadResult:
         """Add a batch. Appending under the same name again, by default the run id, replaces it."""
@@ -45,49 +54,62 @@ class BronzeTable:
 
     def watermark(self) -> str | None:
         """The greatest watermark value that ``append_new`` has loaded, as text."""
-        return StoredWatermark(self.table).get()
+        return StoredWatermark(self.table, self.feed).get()
 
-    def append_new(self, rows: DataFrame, watermark_column: str, context: RunContext) -> LoadResult:
+    def append_new(
+        self, rows: DataFrame, watermark_column: str, context: RunContext, *, inclusive: bool = False
+    ) -> LoadResult:
         """An incremental load: add the rows past the stored watermark, then advance it.
 
         The watermark is a source value, not the time of the run, so rows changed during a load are
-        not skipped. A load is named after the watermark it starts from: if it stops before the
-        advance, the next one replaces it instead of doubling it.
+        not skipped. With ``inclusive``, rows on the watermark are added too unless they are stored: a
+        database can commit more of them later. A load is numbered by the advances before it, so if it
+        stops short of its own, the next one replaces it instead of doubling it.
         """
         [name] = resolve_names(rows, [watermark_column])
         stamp, data_type = column(name), rows.schema[name].dataType
-        highest = F.max(stamp).cast("string")
-        start = self.watermark()
-        if start is None and (loaded_otherwise := set(self.table.parts()) - {_FIRST_INCREMENT}):
-            start = self.table.read(loaded_otherwise).agg(highest).first()[0]
-
-        if start is None and isinstance(data_type, NumericType):
-            fresh = rows.where(stamp.isNotNull())
-        else:
-            fresh = rows.where(stamp > F.lit(start or str(INITIAL_WATERMARK)).cast(data_type))
-        part = safe_name(f"after_{start}") if start else _FIRST_INCREMENT
-        staged = self.table.stage(self._stamped(fresh, context), part, highest=highest)
+        highest, watermark = F.max(stamp).cast("string"), StoredWatermark(self.table, self.feed)
+        start, part = watermark.get(), f"{self.feed}_{watermark.advances()}"
+        earlier = [other for other in self.table.parts() if other.startswith(f"{self.feed}_") and other != part]
+        if start is None and earlier:
+            start = self.table.read(earlier).agg(highest).first()[0]
+
+        bound = F.lit(start or str(INITIAL_WATERMARK)).cast(data_type)
+        is_fresh = stamp.isNotNull() if start is None and isinstance(data_type, NumericType) else stamp > bound
+        fresh = self._payload(rows.where(is_fresh))
+        if inclusive and start:
+            stored = self.table.read([*earlier, _COMPACTED]).where(stamp == bound)
+            fresh = fresh.union(self._payload(rows.where(stamp == bound)).exceptAll(self._payload(stored)))
+        staged = self.table.stage(stamp_bronze(fresh, self.keys, context), part, highest=highest)
         if not staged.rows_sent:
             self.table.create(staged.schema)
         elif staged.result.succeeded:
             self.table.publish(staged)
-            StoredWatermark(self.table).advance(staged.metrics["highest"])
+            watermark.advance(staged.metrics["highest"])
         return staged.result
 
+    def append_since(self, rows: DataFrame, watermark_column: str, start: datetime, context: RunContext) -> LoadResult:
+        """Add the rows at or after a watermark that is kept elsewhere. Loading from it again replaces them."""
+        [name] = resolve_names(rows, [watermark_column])
+        return self.append(rows.where(column(name) >= instant(start)), context, f"{self.feed}_from_{start}")
+
     def compact(self) -> LoadResult:
         """Rewrite many small loads as one part, keeping all rows and the watermark.
 
         The loads lose their names, so run it while none is under way or waiting to be redone.
         """
-        return self.table.replace(self.table.read().hint("rebalance"))
+        return self.table.replace(self.table.read().hint("rebalance"), _COMPACTED)
 
     def _stamped(self, rows: DataFrame, context: RunContext) -> DataFrame:
+        return stamp_bronze(self._payload(rows), self.keys, context)
+
+    def _payload(self, rows: DataFrame) -> DataFrame:
         """Cast to the table's types before hashing: 10.5 and 10.50 have different fingerprints."""
         payload = exclude_columns(rows, AUDIT_COLUMNS)
         if self.table.exists():
             schema = self.table.schema
             payload = align(payload, StructType([schema[n] for n in other_names(schema.names, AUDIT_COLUMNS)]))
-        return stamp_bronze(payload, self.keys, context)
+        return payload
 
 
 def load_database_changes(
@@ -114,14 +136,17 @@ def pending_deliveries(
 ) -> dict[Load, DataFrame]:
     """The deliveries of a source, oldest first, that the ledger does not record as loaded."""
     recorded = run.ledger.loads().where((F.col("target_object") == bronze.table.name) & (F.col("status") == SUCCESS))
-    done = {row.source_object for row in control_rows(recorded.select("source_object").distinct())}
-    deliveries = {f"{source}@{moment.isoformat()}": moment for moment in snapshot_times(rows, delivered_at)}
-    time_type = rows.schema[delivered_at].dataType
-    return {
-        Load(name, bronze.table.name, INCREMENTAL): rows.where(column(delivered_at) == literal(moment, time_type))
-        for name, moment in deliveries.items()
-        if name not in done
-    }
+    time_type, prefix = rows.schema[delivered_at].dataType, f"{source}@"
+    own = recorded.where(F.col("source_object").startswith(prefix))
+    done = own.select(F.substr("source_object", F.lit(len(prefix) + 1)).try_cast(time_type).alias(delivered_at))
+    pending = rows.select(column(delivered_at)).distinct().join(done, delivered_at, "left_anti")
+
+    def load_of(moment: date) -> Load:
+        exact = moment.astimezone(UTC) if isinstance(time_type, TimestampType) else moment
+        return Load(prefix + exact.isoformat(), bronze.table.name, INCREMENTAL)
+
+    moments = snapshot_times(pending, delivered_at)
+    return {load_of(moment): rows.where(column(delivered_at) == literal(moment, time_type)) for moment in moments}
 
 
 def load_pending_deliveries(bronze: BronzeTable, rows: DataFrame, source: str, delivered_at: str, run: Run) -> None:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tierline.context import LoadResult
 from tierline.functions.columns import column, resolve_names
-from tierline.operators.changes import SnapshotSeries, row_changes
+from tierline.operators.changes import SnapshotSeries, row_changes, snapshot_times
 from tierline.operators.conform import align
 from tierline.sinks.exports import FileFormat, export_files
 from tierline.sinks.layouts import Layout
@@ -20,13 +20,15 @@ FEED_FOLDER = "snapshot"
 
 
 def export_feed(snapshots: SnapshotSeries, path: str, file_format: FileFormat) -> LoadResult:
-    """Write the changes between successive snapshots, one subfolder per snapshot that has any.
+    """Write the changes between successive snapshots, one subfolder per snapshot.
 
-    A subfolder is named by the digits of its snapshot's time, so the names sort in the order in
-    which a receiver must apply them.
+    A subfolder is named by the digits of its snapshot's time, so the names sort in the order in which a
+    receiver must apply them. A snapshot without changes gets an empty feed, unlike one that was missed.
     """
     digits = F.regexp_replace(column(snapshots.taken_at).cast("string"), "[^0-9]", "")
-    return export_files(snapshots.change_feed().withColumn(FEED_FOLDER, digits), path, file_format, [FEED_FOLDER])
+    names = snapshot_times(snapshots.rows.select(digits.alias(FEED_FOLDER)), FEED_FOLDER)
+    feed = snapshots.change_feed().withColumn(FEED_FOLDER, digits)
+    return export_files(feed, path, file_format, [FEED_FOLDER], (f"{FEED_FOLDER}={name}" for name in names))
 
 
 @dataclass(frozen=True)

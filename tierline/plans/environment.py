@@ -25,6 +25,16 @@ from tierline.sources.quoted import read_sheet
 LAYER_CODES = {Layer.BRONZE: "bz", Layer.SILVER: "sv", Layer.GOLD: "gd"}
 ENVIRONMENT_COLUMNS = ("source_catalog", "target_catalog", "transformation_code")
 
+CONTROL_TABLES = {
+    "mappings": "config.table_mtdt",
+    "jobs": "config.job_mtdt",
+    "gold_control": "config.gold_control_tbl",
+    "run_events": "events.job_run_events",
+    "runs": "events.job_run_stats",
+    "loads": "events.object_run_stats",
+    "errors": "events.error_log",
+}
+
 
 class Step(StrEnum):
     """The parts of a setup that can be switched on and off."""
@@ -56,11 +66,10 @@ class LayerTable:
     tags: Mapping[str, str] = field(default_factory=dict)
     from_files: bool = False
 
-    def within(self, warehouse: Warehouse) -> Table | PartitionedTable:
-        kind = warehouse.table if self.layer == Layer.GOLD else warehouse.partitioned_table
-        return kind(self.catalog, self.schema, self.name)
+    def within(self, warehouse: Warehouse) -> PartitionedTable:
+        return warehouse.partitioned_table(self.catalog, self.schema, self.name)
 
-    def create(self, warehouse: Warehouse) -> Table | PartitionedTable:
+    def create(self, warehouse: Warehouse) -> PartitionedTable:
         """Create it empty, with its layer's audit columns. An existing table is left alone."""
         source = StructType([*self.columns, *(schemas.LINEAGE if self.from_files else ())])
         return self.within(warehouse).create(layer_schema(source, self.layer))
@@ -85,16 +94,27 @@ def promote_mappings(sheet: DataFrame, environment: str, known: Sequence[str] =
 
 
 class Environment:
-    """The control tables and the ledger of one environment, in its catalog ``<name>_operations``."""
+    """The control tables and the ledger of one environment.
+
+    They lie in its catalog ``<name>_operations``. ``control_tables`` gives other names for any of the
+    roles in ``CONTROL_TABLES``, as ``schema.table`` or ``catalog.schema.table``.
+    """
+
+    def __init__(self, warehouse: Warehouse, name: str, control_tables: Mapping[str, str] | None = None):
+        names = CONTROL_TABLES | dict(control_tables or {})
+        if unknown := names.keys() - CONTROL_TABLES.keys():
+            raise ValueError(f"Unknown control tables {sorted(unknown)}; choose from {list(CONTROL_TABLES)}")
+
+        def table(role: str) -> Table:
+            if names[role].count(".") not in (1, 2):
+                raise ValueError(f"Not the name of a table in a schema: {names[role]!r}")
+            return warehouse.table(*f"{name}_operations.{names[role]}".split(".")[-3:])
 
-    def __init__(self, warehouse: Warehouse, name: str):
-        catalog = f"{name}_operations"
         self.warehouse = warehouse
         self.name = name
-        self.mappings = warehouse.table(catalog, "config", "table_mtdt")
-        self.jobs = warehouse.table(catalog, "config", "job_mtdt")
-        self.gold_control = GoldControl(warehouse.table(catalog, "config", "gold_control_tbl"))
-        self.ledger = Ledger(warehouse, catalog, "events")
+        self.mappings, self.jobs = table("mappings"), table("jobs")
+        self.gold_control = GoldControl(table("gold_control"))
+        self.ledger = Ledger(table("run_events"), table("runs"), table("loads"), table("errors"))
 
     def load_mapping_sheet(self, path: str) -> LoadResult:
         """Replace the mapping table by the sheet at ``path``, pointed at this environment."""

@@ -1,7 +1,8 @@
-"""Loading landed files into bronze, with a quarantine for bad records and a log of every file."""
+"""Loading landed files into bronze, with a quarantine for bad records, a log of every file, and an archive."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -9,21 +10,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tierline.concurrency import in_parallel
-from tierline.context import FAILED, INCREMENTAL, SNAPSHOT, SUCCESS, LoadResult, RunContext
-from tierline.folders import temporary_folder
-from tierline.frames import materialize
-from tierline.functions.columns import columns, total
+from tierline.context import FAILED, SNAPSHOT, SUCCESS, LoadResult, RunContext
+from tierline.folders import temporary_folder, unique_name
+from tierline.frames import local_frame, materialize
+from tierline.functions.columns import total
 from tierline.functions.paths import base_name
 from tierline.functions.times import instant
-from tierline.ledger.store import Load, Run
+from tierline.ledger.store import Run
+from tierline.operators.conform import align, as_texts
+from tierline.operators.inference import infer_schema
 from tierline.operators.layers import add_lineage
 from tierline.plans.bronze import BronzeTable
 from tierline.schemas import LINEAGE_COLUMNS
-from tierline.sinks.archive import move_to_archive
-from tierline.sinks.tables import PartitionedTable
+from tierline.sinks.archive import CONFLICT, move_to_archive
+from tierline.sinks.tables import PartitionedTable, Warehouse
 from tierline.sources.blocks import blocks_from_folder
-from tierline.sources.landing import OK
-from tierline.sources.records import csv_records, json_records
+from tierline.sources.landing import MISSING, OK, Landing, validate_paths
+from tierline.sources.records import csv_records, json_records, typed_records
+
+_DELIVERY = ["file_path", "delivery"]
 
 
 def describe_files(blocks: DataFrame, target_table: str, context: RunContext) -> DataFrame:
@@ -34,46 +39,93 @@ def describe_files(blocks: DataFrame, target_table: str, context: RunContext) ->
 
 @dataclass(frozen=True)
 class FileLoad:
-    """Where the files of one feed go, and the ``schema`` that their records must fit."""
+    """Where the files of one feed go, and the ``schema`` that their records must fit.
+
+    A delivery is a path together with the file's size and time, so new content under an old name is new.
+    Deliveries that the log has as loaded are only archived, so a stopped load is resumed by running it again.
+    """
 
-    schema: StructType
+    schema: StructType | None
     bronze: BronzeTable
     quarantine: PartitionedTable
     log: PartitionedTable
 
-    def load_landed_csv(
-        self, manifest: DataFrame, landing: str, run: Run, *, zipped: bool = False, archive: str = "archive"
-    ) -> LoadResult:
-        """Load the announced files below ``landing``, then move the loaded ones to its ``archive``.
+    @classmethod
+    def into(
+        cls, warehouse: Warehouse, target: tuple[str | None, ...], schema: StructType | None, keys: Sequence[str] = ()
+    ) -> FileLoad:
+        """A load of the bronze table ``target``, with ``<table>_quarantine`` and ``<table>_files`` beside it."""
+        *database, name = target
+        bronze, *others = (warehouse.partitioned_table(*database, name + end) for end in ("", "_quarantine", "_files"))
+        return cls(schema, BronzeTable(bronze, keys), *others)
 
-        ``manifest`` has one row per ``file_path``, with ``source_system`` and ``src_delimiter``.
-        Files that the log has as loaded are skipped and refused ones are tried again, so a stopped
-        load is resumed by running it again.
+    def append_files(self, manifest: DataFrame, landing: Landing, run: Run, file_type: str = "csv") -> LoadResult:
+        """Append files of one record per line: ``json``, or ``csv``, which is zipped where its name ends in ``.zip``.
+
+        ``manifest`` has one row per ``file_path``, with ``source_system`` and ``src_delimiter``. A file that
+        is missing, empty or unreadable gets an error row and stops no other.
         """
+
+        def store(files: DataFrame, name: str) -> LoadResult:
+            if file_type == "json":
+                records = json_records(blocks_from_folder(files, landing.root, headed=False), self.schema)
+            else:
+                is_zipped = F.col("file_path").endswith(".zip")
+                zipped = blocks_from_folder(files.where(is_zipped), landing.root, zipped=True)
+                plain = blocks_from_folder(files.where(~is_zipped), landing.root)
+                records = csv_records(plain.unionByName(zipped), self.schema)
+            return self.store(records, name, run.context, run)
+
         announced = manifest.select("file_path", "source_system", "src_delimiter")
-        pending = announced.join(self._loaded(), "file_path", "left_anti") if self.log.exists() else announced
-        records = csv_records(blocks_from_folder(pending, landing, zipped=zipped), self.schema)
-        # The log is written last. Until it changes, every attempt uses this name and replaces the last.
-        load_name = f"after_{self.log.version()}"
-        load = Load(landing, self.bronze.table.name, INCREMENTAL)
-        result = run.audit(load, lambda: self.store(records, load_name, run.context, run))
-        if result.succeeded:
-            loaded = announced.join(self._loaded(), "file_path", "left_semi")
-            move_to_archive(loaded, landing, archive, keep_folders=True)
-        return result
+        return self._take_in(validate_paths(announced, landing.root, dated=True), landing, run, store)
+
+    def load_file(
+        self,
+        path: str,
+        landing: Landing,
+        run: Run,
+        read_texts: Callable[[], DataFrame],
+        write: Callable[[DataFrame], LoadResult],
+        source_system: str | None = None,
+    ) -> LoadResult:
+        """Load the one file that holds a whole source, and hand its good rows to ``write``.
+
+        Unless the file is there, is not empty, and has the schema's columns, this raises before bronze is
+        touched. It does so too if all records are bad. Without a schema the types are inferred.
+        """
+
+        def store(files: DataFrame, name: str) -> LoadResult:
+            file, texts = files.first(), read_texts()
+            schema = self.schema or infer_schema(texts)
+            about = {"file_path": path, "delivery": file.delivery, "source_system": source_system, "file_status": OK}
+            records = typed_records(align(texts, as_texts(schema)), schema).withColumns(
+                {"file_size_bytes": F.lit(file.size_bytes).cast("bigint")}
+                | {trait: F.lit(value).cast("string") for trait, value in about.items()}
+            )
 
-    def load_json_folder(self, folder: str, run: Run, source_system: str | None = None) -> LoadResult:
-        """Load a folder of JSON lines. Loading it again replaces what it gave before."""
-        records = json_records(self.log.spark, folder, self.schema)
-        sourced = records.withColumn("source_system", F.lit(source_system).cast("string"))
-        load = Load(folder, self.bronze.table.name)
-        return run.audit(load, lambda: self.store(sourced, folder, run.context, run))
+            def write_any(good: DataFrame, seen: dict[str, int]) -> LoadResult:
+                if seen["bad"] and not seen["good"]:
+                    raise ValueError(f"All {seen['bad']} records of {path} are bad")
+                return write(good)
 
-    def store(self, records: DataFrame, load_name: str, context: RunContext, run: Run) -> LoadResult:
+            return self.store(records, name, run.context, run, write_any)
+
+        wanted = local_frame(self.log.spark, [(path,)], "file_path string")
+        return self._take_in(validate_paths(wanted, landing.root, strict=True, dated=True), landing, run, store)
+
+    def store(
+        self,
+        records: DataFrame,
+        load_name: str,
+        context: RunContext,
+        run: Run,
+        write: Callable[[DataFrame, dict[str, int]], LoadResult] | None = None,
+    ) -> LoadResult:
         """Split parsed records between bronze and the quarantine, and log their files.
 
-        The files are parsed once. The load reconciles if every record reached one of the two tables.
-        Storing under the same ``load_name`` again replaces the earlier attempt everywhere.
+        The files are parsed once. The load reconciles if every record reached one of the two tables. Storing
+        under the same ``load_name`` again replaces the earlier attempt everywhere. Good rows are appended,
+        unless there is a ``write``, which gets them with the numbers of ``good`` and ``bad`` records.
         """
         spark = self.log.spark
         is_bad = F.col("problem").isNotNull()
@@ -84,34 +136,73 @@ class FileLoad:
                 records, scratch, good=F.count_if(is_good), bad=F.count_if(is_bad), refused=F.count_if(is_refused)
             )
             traced = add_lineage(parsed, context, F.col("source_system"), F.col("file_path"))
-            good = traced.where(is_good).select(*columns(self.schema.names), *LINEAGE_COLUMNS)
+            good = traced.where(is_good).select("record.*", *LINEAGE_COLUMNS)
             bad = traced.where(is_bad).select(*LINEAGE_COLUMNS, "problem", "raw_record")
+            entries = _log_entries(
+                parsed,
+                self.bronze.table.short_name,
+                context,
+                record_count=F.count_if("is_record"),
+                loaded_rows=F.count_if(is_good),
+                quarantined_rows=F.count_if(is_bad),
+                delivery=F.max("delivery") if "delivery" in parsed.columns else F.lit(None).cast("string"),
+                run_id=F.lit(context.run_id),
+            )
             writes = [
-                lambda: self.bronze.append(good, context, load_name),
+                lambda: write(good, seen) if write else self.bronze.append(good, context, load_name),
                 lambda: self.quarantine.put(bad.hint("rebalance"), load_name),
+                lambda: self.log.stage(entries, load_name),
             ]
-            loaded, set_aside = in_parallel(spark, lambda write: write(), writes, workers=2)
-            if (loaded.records_written, set_aside.records_written) != (seen["good"], seen["bad"]):
-                return LoadResult(seen["good"], loaded.records_written, FAILED)
-
-            if seen["refused"]:
-                message = F.format_string("File %s was refused: %s", "file_path", "file_status")
-                run.log_errors(parsed.where(is_refused).select(message.alias("error_message")).distinct())
-            counts = {
-                "record_count": F.count_if("is_record"),
-                "loaded_rows": F.count_if(is_good),
-                "quarantined_rows": F.count_if(is_bad),
-            }
-            self.log.put(_log_entries(parsed, self.bronze.table.short_name, context, **counts), load_name)
+            loaded, set_aside, logged = in_parallel(spark, lambda step: step(), writes, workers=len(writes))
+        if not (loaded.succeeded and logged.result.succeeded and set_aside.records_written == seen["bad"]):
+            return LoadResult(seen["good"], loaded.records_written, FAILED)
+        if seen["refused"]:
+            _report(run, logged.read().where(F.col("status") != SUCCESS), "File %s was refused: %s", "status")
+        if seen["bad"]:
+            spoiled = logged.read().where("quarantined_rows > 0")
+            _report(run, spoiled, "File %s had %d records quarantined", "quarantined_rows", "WARNING")
+        self.log.publish(logged)
         return loaded
 
-    def _loaded(self) -> DataFrame:
-        return self.log.read().where(F.col("status") == SUCCESS).select("file_path")
+    def _take_in(
+        self, checked: DataFrame, landing: Landing, run: Run, store: Callable[[DataFrame, str], LoadResult]
+    ) -> LoadResult:
+        """Store the deliveries that are not loaded yet, and then clear the landing folder."""
+        is_new, result = F.col("loaded").isNull(), LoadResult(0, 0, SUCCESS)
+        with temporary_folder(self.log.spark, "files") as scratch:
+            files, seen = materialize(self._with_loaded(checked), scratch, new=F.count_if(is_new))
+            if seen["new"]:
+                # The log is published last. Until it changes, every attempt uses this name and replaces the last.
+                result = store(files.where(is_new).drop("loaded"), f"after_{self.log.version()}")
+            if result.succeeded and seen["row_count"]:
+                present = self._with_loaded(files.drop("loaded")).where(F.col("verdict") != MISSING)
+                _put_away(present, landing, run)
+        return result
+
+    def _with_loaded(self, files: DataFrame) -> DataFrame:
+        if not self.log.exists():
+            return files.withColumn("loaded", F.lit(None).cast("boolean"))
+        loaded = self.log.read().where(F.col("status") == SUCCESS).select(*_DELIVERY, F.lit(True).alias("loaded"))
+        return files.join(loaded, _DELIVERY, "left")
+
+
+def _put_away(files: DataFrame, landing: Landing, run: Run) -> None:
+    """Move loaded and refused files to new subfolders of their places, where no namesake can be in the way."""
+    place = F.when(F.col("loaded"), F.lit(landing.archive)).otherwise(F.lit(landing.refused)).cast("string")
+    folder = F.concat(place, F.lit(f"/{unique_name(f'{run.context.instant:%Y%m%d_%H%M%S}')}"))
+    with temporary_folder(files.sparkSession, "archive") as scratch:
+        moved = move_to_archive(files.where(place.isNotNull()), landing.root, folder, keep_folders=True, within=scratch)
+        if not (stuck := moved.where(F.col("status") == CONFLICT)).isEmpty():
+            _report(run, stuck, "File %s could not be moved to %s", "archive_path")
+
+
+def _report(run: Run, files: DataFrame, message: str, detail: str, level: str = "ERROR") -> None:
+    run.log_errors(files.select(F.format_string(message, "file_path", detail).alias("error_message")), level)
 
 
-def _log_entries(rows: DataFrame, target_table: str, context: RunContext, **counts: Column) -> DataFrame:
+def _log_entries(rows: DataFrame, target_table: str, context: RunContext, **figures: Column) -> DataFrame:
     per_file = rows.groupBy("file_path", "source_system", "file_size_bytes", "file_status").agg(
-        *[value.alias(name) for name, value in counts.items()]
+        *[value.alias(name) for name, value in figures.items()]
     )
     return per_file.select(
         instant(context.instant).alias("load_timestamp"),
@@ -122,5 +213,5 @@ def _log_entries(rows: DataFrame, target_table: str, context: RunContext, **coun
         "file_path",
         "file_size_bytes",
         F.when(F.col("file_status") == OK, SUCCESS).otherwise(F.col("file_status")).alias("status"),
-        *counts,
+        *figures,
     )

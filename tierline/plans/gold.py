@@ -14,12 +14,14 @@ from tierline.context import Layer, LoadResult, RunContext
 from tierline.frames import control_rows, local_frame
 from tierline.functions.columns import columns, resolve_names
 from tierline.functions.text import is_word
-from tierline.functions.times import instant
+from tierline.functions.times import INITIAL_WATERMARK, instant
 from tierline.operators.history import changed_keys
-from tierline.operators.keys import with_keys_in, without_keys_in
+from tierline.operators.keys import with_keys_in
 from tierline.operators.layers import gold_rows, is_active
-from tierline.sinks.tables import Table
+from tierline.plans.keyed import KeyedTable
+from tierline.sinks.tables import PartitionedTable, Table
 
+_READ_UNTIL, _EDITION = "tierline.silver_read_until", "tierline.silver_edition"
 _PENDING = "table_name string, load_date timestamp_ntz, load_mode string, keys_to_write bigint, keys_to_remove bigint"
 
 
@@ -64,7 +66,11 @@ def pending_changes(names: DataFrame, control: DataFrame, silver: DataFrame, key
 
 
 class GoldControl:
-    """The control table, and the loads that follow it."""
+    """The control table, and the loads that follow it.
+
+    A control row goes by a table's short name, and lets an operator ask for a full load or an earlier start.
+    How far each gold table has really read its silver table is marked on that gold table itself.
+    """
 
     def __init__(self, table: Table):
         self.table = table
@@ -79,27 +85,41 @@ class GoldControl:
             unknown = names.join(self.read(), "table_name", "left_anti")
             self.table.append(unknown.withColumns({"load_date": F.lit(None), "is_history": F.lit(True)}))
 
-    def changes_wanted_since(self, gold: Table) -> datetime | None:
-        """The time of the last load of ``gold``, or ``None`` if it has to be loaded in full."""
+    def changes_wanted_since(self, gold: PartitionedTable, edition: str = "") -> datetime | None:
+        """After which silver changes ``gold`` has to be brought up to date, or ``None`` for a full load."""
         state = control_states(self.read().where(F.col("table_name") == gold.short_name.upper())).first()
-        return state.since if state and gold.exists() else None
+        marks = gold.properties()
+        if not (state and state.since and gold.parts()) or marks.get(_EDITION, "") != edition:
+            return None
+        return min(state.since, datetime.fromisoformat(marks[_READ_UNTIL])) if _READ_UNTIL in marks else state.since
 
     def load(
-        self, gold: Table, silver: DataFrame, keys: Sequence[str], context: RunContext, exclusions: Sequence[str] = ()
+        self,
+        gold: KeyedTable,
+        silver: DataFrame,
+        context: RunContext,
+        exclusions: Sequence[str] = (),
+        edition: str = "",
     ) -> LoadResult:
-        """Bring ``gold`` up to date with the live silver rows, then move its control row on.
+        """Bring ``gold`` up to date with the live silver rows, then move its marks and its control row on.
 
-        After a full load, only keys whose versions changed since are replaced, and deleted ones
-        leave. The control row changes last, so a load that stops is simply done again.
+        After a full load, only keys whose versions changed since are replaced, deleted ones leave, and only
+        their ranges are rewritten. Another ``edition`` of silver, as after a rollback, or other columns ask
+        for a full load. The state changes last, so a load that stops is simply done again.
         """
-        rows = gold_rows(silver, exclusions)
-        if since := self.changes_wanted_since(gold):
-            keys = resolve_names(rows, keys)
+        rows, updated_at = gold_rows(silver, exclusions), F.col("sv_update_stp")
+        since = self.changes_wanted_since(gold.table, edition)
+        floor = instant(since or INITIAL_WATERMARK)
+        [read_until] = silver.where(updated_at > floor).agg(F.coalesce(F.max(updated_at), floor).cast("string")).first()
+        if since and gold.table.schema.simpleString() == rows.schema.simpleString():
+            keys = resolve_names(rows, gold.keys)
             changed = changed_keys(silver, keys, since)
-            rows = without_keys_in(gold.read(), changed, keys).unionByName(with_keys_in(rows, changed, keys))
-        result = gold.replace(rows)
+            result = gold.rewrite(changed, lambda stored, changes: with_keys_in(rows, changes, keys))
+        else:
+            result = gold.replace(rows)
         if result.succeeded:
-            self._mark_loaded(gold.short_name.upper(), context.instant)
+            gold.table.set_properties({_READ_UNTIL: read_until, _EDITION: edition})
+            self._mark_loaded(gold.table.short_name.upper(), context.instant)
         return result
 
     def _mark_loaded(self, name: str, load_date: datetime) -> None:

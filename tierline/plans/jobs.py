@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import re
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 from functools import partial
 
@@ -14,18 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 from tierline.concurrency import in_parallel
 from tierline.context import INCREMENTAL, SNAPSHOT, SUCCESS, Layer, LoadResult, RunContext
 from tierline.frames import local_frame
-from tierline.functions.text import TIME
+from tierline.functions.times import INITIAL_WATERMARK
 from tierline.ledger.store import Load, Run
-from tierline.mapping import TableMapping, mappings_of_job
+from tierline.mapping import TableMapping, mappings_of_job, number_copies
 from tierline.operators.conform import exclude_columns
-from tierline.operators.layers import gold_rows, is_versioned
-from tierline.plans.bronze import BronzeTable
+from tierline.operators.layers import gold_rows, is_versioned, layer_of
 from tierline.plans.deliveries import deliver
 from tierline.plans.environment import Environment
-from tierline.plans.keyed import number_ranges
-from tierline.plans.silver import SilverTable
+from tierline.plans.intake import Intake
+from tierline.plans.keyed import ROWS_PER_RANGE, KeyedTable
+from tierline.plans.silver import SilverTable, edition_of
 from tierline.sinks.exports import FileFormat, export_files
 from tierline.sinks.layouts import Layout
+from tierline.sinks.tables import PartitionedTable
 from tierline.sources.reader import SourceReader, Storage
 
 EXPORT_FILE_TYPES = ("csv", "json", "parquet", "orc")
@@ -33,13 +33,13 @@ EXPORT_FILE_TYPES = ("csv", "json", "parquet", "orc")
 _OUTCOMES = """
     mapping_id bigint, target_table string, usecase string, status string, records_read bigint,
     records_written bigint, active_rows bigint, file_rows bigint, change_rows bigint, table_rows bigint,
-    column_names string
+    column_names string, watermark timestamp_ntz
 """
 
 
 @dataclass(frozen=True)
 class Outcome:
-    """How one mapping fared. Row counts other than the result's are set where it asked for them."""
+    """How one mapping fared. The further counts, and the ledger's watermark, are set where they apply."""
 
     mapping: TableMapping
     result: LoadResult
@@ -47,6 +47,7 @@ class Outcome:
     file_rows: int | None = None
     change_rows: int | None = None
     table_rows: int | None = None
+    watermark: datetime | None = None
 
 
 def outcome_table(spark: SparkSession, outcomes: Sequence[Outcome]) -> DataFrame:
@@ -73,9 +74,14 @@ class JobRunner:
     ``workers``
         how many targets are loaded at once. Raise it where no mapping of a job reads what another
         one writes. Mappings with one target always run in turn, by id.
-    ``range_widths``
-        for large silver targets, by name: how many values of the first key column make one range.
-        Increments then rewrite only the ranges they touch.
+    ``rows_per_range``
+        about how many rows of a silver or gold table are stored, and so rewritten, together.
+    ``ledger_watermarks``
+        whether a bronze increment starts at the time of its job's last successful load of the target,
+        inclusively. By default it starts after the greatest value that its own source has delivered,
+        which also catches rows that changed while that load ran.
+    ``announced``
+        the ``file_path`` of every file that drop folders should hold now, so that missing ones are logged.
     """
 
     environment: Environment
@@ -83,7 +89,9 @@ class JobRunner:
     export_root: str | None = None
     layouts: Mapping[str, Layout] = field(default_factory=dict)
     workers: int = 1
-    range_widths: Mapping[str, int] = field(default_factory=dict)
+    rows_per_range: int = ROWS_PER_RANGE
+    ledger_watermarks: bool = False
+    announced: DataFrame | None = None
 
     def run_job(self, job_name: str, layer: Layer | str, context: RunContext, *, resume: bool = False) -> list[Outcome]:
         """Run the named job from the environment's mapping and job tables.
@@ -94,71 +102,96 @@ class JobRunner:
         mappings = mappings_of_job(environment.mappings.read(), environment.jobs.read(), job_name)
         if not mappings:
             raise ValueError(f"There is no job named {job_name!r} with active mappings")
-        if resume:
-            loaded = environment.ledger.loaded_mappings(context.run_id)
-            mappings = [mapping for mapping in mappings if mapping.id not in loaded]
-        return self.run_mappings(job_name, mappings, layer, context)
+        loaded = environment.ledger.loaded_mappings(context.run_id) if resume else ()
+        return self.run_mappings(job_name, mappings, layer, context, skip=loaded)
 
     def run_mappings(
-        self, job_name: str, mappings: Sequence[TableMapping], layer: Layer | str, context: RunContext
+        self,
+        job_name: str,
+        mappings: Sequence[TableMapping],
+        layer: Layer | str,
+        context: RunContext,
+        skip: Collection[int] = (),
     ) -> list[Outcome]:
-        """Run the given mappings as one run, which fails if any of them does."""
-        by_target = defaultdict(list)
+        """Run the given mappings, but for the ids in ``skip``, as one run, which fails if any of them does."""
+        job_id, ledger = mappings[0].job_id if mappings else None, self.environment.ledger
+        mappings, by_target = [each for each in number_copies(mappings) if each.id not in skip], defaultdict(list)
         for mapping in mappings:
             by_target[mapping.target_name.lower()].append(mapping)
         queues = list(by_target.values()) if self.workers > 1 else [mappings]
-        job_id = mappings[0].job_id if mappings else None
+        # Read before the first write, so that no mapping starts where another of this run has ended.
+        starts = {}
+        if self.ledger_watermarks:
+            starts = dict.fromkeys(by_target, INITIAL_WATERMARK) | ledger.watermarks(job_id)
 
-        with self.environment.ledger.run(context, layer, job_name, job_id) as run:
-            done = in_parallel(
-                self.reader.spark, lambda queue: [self._attempt(m, run) for m in queue], queues, self.workers
-            )
+        with ledger.run(context, layer, job_name, job_id) as run:
+
+            def work_through(queue: Sequence[TableMapping]) -> list[Outcome]:
+                return [self._attempt(mapping, run, starts.get(mapping.target_name.lower())) for mapping in queue]
+
+            done = in_parallel(self.reader.spark, work_through, queues, self.workers)
         return sorted((outcome for queue in done for outcome in queue), key=lambda outcome: outcome.mapping.id)
 
-    def _attempt(self, mapping: TableMapping, run: Run) -> Outcome:
+    def roll_back(self, mapping: TableMapping, moment: datetime, context: RunContext) -> LoadResult:
+        """Undo the loads of a silver mapping's target after ``moment``, as a run of its own.
+
+        The next runs merge the bronze loads after it again, and load the gold tables that it feeds in full.
+        """
+        with self.environment.ledger.run(context, Layer.SILVER, "rollback") as run:
+            load = Load(mapping.target_name, mapping.target_name, "ROLLBACK")
+            return run.audit(load, lambda: self._silver(mapping).roll_back(moment))
+
+    def _attempt(self, mapping: TableMapping, run: Run, watermark: datetime | None) -> Outcome:
         step = {
-            Layer.BRONZE: self._load_bronze,
-            Layer.SILVER: self._load_silver,
-            Layer.GOLD: self._load_gold,
-            Layer.EXPORT: self._export,
+            Layer.BRONZE: partial(self._load_bronze, mapping, run, watermark),
+            Layer.SILVER: partial(self._load_silver, mapping, run.context),
+            Layer.GOLD: partial(self._load_gold, mapping, run.context),
+            Layer.EXPORT: partial(self._export, mapping, run.context),
         }[run.layer]
         load_type = INCREMENTAL if mapping.is_incremental else SNAPSHOT
         load = Load(mapping.source_name, mapping.target_name, load_type, mapping_id=mapping.id)
         try:
-            outcome = step(mapping, run.context)
+            outcome = step()
         except Exception as error:
-            return Outcome(mapping, run.record_failure(load, error))
+            return Outcome(mapping, run.record_failure(load, error), watermark=watermark)
         run.record(load, outcome.result)
-        return outcome
+        return replace(outcome, watermark=watermark)
 
-    def _load_bronze(self, mapping: TableMapping, context: RunContext) -> Outcome:
-        bronze = BronzeTable(self.environment.warehouse.partitioned_table(*mapping.target), mapping.keys)
-        if not mapping.is_incremental:
-            return Outcome(mapping, bronze.replace(self.reader.read(mapping, context), context))
-        if not mapping.watermark_column:
-            raise ValueError("An incremental load needs a watermark column")
-        rows = self.reader.read(mapping, context, since=_as_time(bronze.watermark()))
-        return Outcome(mapping, bronze.append_new(rows, mapping.watermark_column, context))
+    def _target(self, mapping: TableMapping, layer: Layer) -> PartitionedTable:
+        """The mapping's target, unless it is a table of another layer."""
+        table = self.environment.warehouse.partitioned_table(*mapping.target)
+        if table.exists() and (found := layer_of(table.schema.names) if table.is_view() else Layer.EXPORT) != layer:
+            raise ValueError(f"{table.name} belongs to the {found} layer, so a {layer} load may not write it")
+        return table
 
-    def _load_silver(self, mapping: TableMapping, context: RunContext) -> Outcome:
+    def _silver(self, mapping: TableMapping) -> SilverTable:
         order_by = [mapping.watermark_column] if (mapping.watermark_column or "").strip() else []
-        width = self.range_widths.get(mapping.target_name)
-        key_range = number_ranges(mapping.keys[0], width) if width and mapping.keys else None
-        table = self.environment.warehouse.partitioned_table(*mapping.target)
-        silver = SilverTable(table, mapping.keys, order_by, key_range=key_range)
+        table = self._target(mapping, Layer.SILVER)
+        return SilverTable(table, mapping.keys, order_by, rows_per_range=self.rows_per_range)
+
+    def _load_bronze(self, mapping: TableMapping, run: Run, watermark: datetime | None) -> Outcome:
+        self._target(mapping, Layer.BRONZE)
+        intake = Intake(mapping, self.environment.warehouse, self.reader, run, watermark, self.announced)
+        return Outcome(mapping, intake.load())
+
+    def _load_silver(self, mapping: TableMapping, context: RunContext) -> Outcome:
+        silver = self._silver(mapping)
         merges = {"1": silver.upsert, "2": silver.merge_versions}
         if mapping.scd not in merges:
             raise ValueError(f"Unknown history type {mapping.scd!r}; choose from {list(merges)}")
-        merge = partial(merges[mapping.scd], context=context, full_snapshot=not mapping.is_incremental)
+        merge = partial(merges[mapping.scd], full_snapshot=not mapping.is_incremental)
         source = self.reader.read_table(mapping)
-        if mapping.is_incremental and not mapping.query and "bz_add_stp" in source.columns:
-            return Outcome(mapping, silver.catch_up(source, merge))
-        return Outcome(mapping, merge(source))
+        if (mapping.is_incremental or mapping.is_series) and not mapping.query and "bz_add_stp" in source.columns:
+            return Outcome(mapping, silver.catch_up(source, merge, context, mapping.feed))
+        return Outcome(mapping, merge(source, context))
 
     def _load_gold(self, mapping: TableMapping, context: RunContext) -> Outcome:
-        source, gold = self.reader.read_table(mapping), self.environment.warehouse.table(*mapping.target)
-        if mapping.is_incremental and is_versioned(source) and mapping.keys:
-            result = self.environment.gold_control.load(gold, source, mapping.keys, context, mapping.exclusions)
+        gold = self._target(mapping, Layer.GOLD)
+        edition = " ".join(map(edition_of, self.reader.tables_read_by(mapping))).strip()
+        source = self.reader.read_table(mapping)
+        if mapping.is_incremental and is_versioned(source) and "sv_update_stp" in source.columns and mapping.keys:
+            keyed = KeyedTable(gold, mapping.keys, self.rows_per_range)
+            result = self.environment.gold_control.load(keyed, source, context, mapping.exclusions, edition)
         else:
             result = gold.replace(gold_rows(source, mapping.exclusions))
         return Outcome(mapping, result, gold.schema.names if result.succeeded else None)
@@ -172,6 +205,8 @@ class JobRunner:
 
         if mapping.export_table_name is not None:
             table = warehouse.table(mapping.export_catalog, mapping.export_schema, mapping.export_table_name)
+            if table.is_view():
+                raise ValueError(f"{table.name} belongs to a layer, so an export may not write it")
             results.append(table.replace(rows))
             if not results[-1].succeeded:
                 return Outcome(mapping, results[-1])
@@ -202,8 +237,3 @@ def _file_format(mapping: TableMapping) -> FileFormat:
         raise ValueError(f"Unknown export file type {mapping.export_file_type!r}; choose from {EXPORT_FILE_TYPES}")
     zipped = file_type == "csv" and mapping.zip_details is not None
     return FileFormat(file_type, mapping.trg_delimiter or ",", zipped)
-
-
-def _as_time(watermark: str | None) -> datetime | None:
-    """A stored watermark as a time, unless it is a counter or a date."""
-    return datetime.fromisoformat(watermark) if watermark and re.match(TIME, watermark) else None

@@ -2,83 +2,125 @@
 
 from __future__ import annotations
 
+import math
+import struct
 import zlib
-from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tierline.context import SUCCESS, LoadResult
 from tierline.folders import temporary_folder
 from tierline.frames import materialize
-from tierline.functions.columns import column, columns
+from tierline.functions.columns import column, columns, count_up_to, resolve_names
+from tierline.operators.conform import adopt_types
 from tierline.operators.keys import with_keys_in, without_keys_in
-from tierline.sinks.tables import PartitionedTable
+from tierline.sinks.tables import PartitionedTable, Staged
 
+ROWS_PER_RANGE = 2_000_000
+# Around this many, ranges grow instead of multiplying, since every publication lists them all.
+_MANY_RANGES = 4_096
 _FEW_RANGES = 4
 # Tasks that may write one range side by side. Adaptive execution splits a large range further.
 _WRITERS_PER_RANGE = 16
 
 
-def number_ranges(name: str, width: int, count: int = 256) -> Column:
-    """Ranges for a key that counts up: recent keys, which change most, share a few of them.
+@dataclass(frozen=True)
+class KeyRanges:
+    """How the ``parts`` of a table divide its keys. Each is named after the position at which its range starts.
 
-    Ranges are reused in turn, so there are never more than ``count`` whatever the key's values.
+    A key's position is its first column, if that is a number or a date, plus a fraction from the hash of
+    the whole key. So recent keys, which change most, share a few ranges, and any other key spreads evenly.
+    A table starts as one range, and a range that outgrows its size is split.
     """
-    return F.coalesce(F.pmod(F.floor(column(name) / width), F.lit(count)), F.lit(0))
-
-
-def hashed_ranges(names: Sequence[str], count: int = 256) -> Column:
-    """Ranges for any key. They pay off when a batch has far fewer keys than there are ranges."""
-    return F.pmod(F.xxhash64(*columns(names)), F.lit(count))
-
-
-def range_part(label: str, key_range: Column | None) -> Column:
-    """The name of the part that holds a row's range."""
-    prefix = F.lit(_prefix(label, key_range))
-    return prefix if key_range is None else F.concat(prefix, key_range.cast("string"))
-
-
-def divided_otherwise(parts: Iterable[str], label: str, key_range: Column | None) -> list[str]:
-    """The parts that were written under another ``key_range``. The next change must take them all in."""
-    prefix = _prefix(label, key_range)
-    return [part for part in parts if not part.startswith(prefix)]
-
-
-def _prefix(label: str, key_range: Column | None) -> str:
-    return f"{label}_all" if key_range is None else f"{label}_{zlib.crc32(str(key_range).encode()):08x}_"
-
 
-def clustered(rows: DataFrame, keys: Sequence[str], key_range: Column | None, ranges: int | None = None) -> DataFrame:
-    """Bring each range's rows together, so that a write does not make a file per task and range.
-
-    The shuffle is spared if the rows are known to span only a few ``ranges``.
-    """
-    if key_range is None or (ranges is not None and ranges <= _FEW_RANGES):
-        return rows
-    lanes = {"_range": key_range, "_lane": hashed_ranges(keys, _WRITERS_PER_RANGE)}
-    return rows.withColumns(lanes).hint("rebalance", *lanes).drop(*lanes)
+    table: PartitionedTable
+    parts: list[str]
+    prefix: str
+    position: Column
+    cuts: list[float]
+
+    @classmethod
+    def of(cls, table: PartitionedTable, label: str, rows: DataFrame, keys: Sequence[str]) -> KeyRanges:
+        """The ranges among the parts whose names start with ``label``, for rows with the table's key types."""
+        keys = resolve_names(rows, keys)
+        described = ",".join(rows.schema[key].simpleString() for key in keys).lower()
+        prefix = f"{label}_{zlib.crc32(described.encode()):08x}_"
+        parts = [part for part in table.parts() if part.startswith(label)]
+        bounds = (bytes.fromhex(part.removeprefix(prefix)) for part in parts if part.startswith(prefix))
+        cuts = sorted({struct.unpack(">d", bound)[0] for bound in bounds} - {-math.inf})
+        return cls(table, parts, prefix, _position(rows.schema, keys), cuts)
+
+    @property
+    def part(self) -> Column:
+        """The name of the part that holds a row's range."""
+        names = [self.prefix + struct.pack(">d", start).hex() for start in (-math.inf, *self.cuts)]
+        if not self.cuts:
+            return F.lit(names[0])
+        # As one text, thousands of values take a single call to become a literal.
+        cuts = F.split(F.lit(",".join(map(repr, self.cuts))), ",").cast("array<double>")
+        return F.get(F.split(F.lit(",".join(names)), ","), count_up_to(cuts, self.position, len(self.cuts)))
+
+    @property
+    def strays(self) -> list[str]:
+        """The parts that were written under another key. The next change must take them all in."""
+        return [part for part in self.parts if not part.startswith(self.prefix)]
+
+    def clustered(self, rows: DataFrame, spanned: int | None = None) -> DataFrame:
+        """Bring each range's rows together, so that a write does not make a file per task and range.
+
+        The shuffle is spared if there are only a few ranges, or the rows are known to have ``spanned`` few.
+        """
+        if min(len(self.cuts) + 1, spanned or math.inf) <= _FEW_RANGES:
+            return rows
+        lanes = {"_range": self.part, "_lane": F.pmod(F.xxhash64(self.position), F.lit(_WRITERS_PER_RANGE))}
+        return rows.withColumns(lanes).hint("rebalance", *lanes).drop(*lanes)
+
+    def split_large(self, published: Staged, rows_per_range: int) -> None:
+        """Rewrite the ranges of a published write that hold over twice their share as ranges of one share each."""
+        sizes = {part: rows for part, rows in published.stored.items() if part.startswith(self.prefix)}
+        all_rows = sum(sizes.values()) * (len(self.cuts) + 1) // max(len(sizes), 1)
+        share = max(rows_per_range, all_rows // _MANY_RANGES)
+        if not (large := {part: rows for part, rows in sizes.items() if rows > 2 * share}):
+            return
+        rows, count = self.table.read(large), sum(large.values()) // share
+        shares = F.expr(f"array({', '.join(f'{(step + 0.001) / count}D' for step in range(1, count))})")
+        [found] = rows.agg(F.percentile_approx(self.position, shares, 100 * count)).first()
+        finer = replace(self, cuts=sorted({*self.cuts, *found}))
+        staged = self.table.stage(finer.clustered(rows), finer.part)
+        if staged.result.succeeded:
+            self.table.publish(staged, retire=large)
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table whose rows are replaced key by key. ``key_range`` must depend on the key alone."""
+    """A table whose rows are replaced key by key."""
 
     table: PartitionedTable
     keys: Sequence[str]
-    key_range: Column | None = None
+    rows_per_range: int = ROWS_PER_RANGE
+
+    def replace(self, rows: DataFrame) -> LoadResult:
+        """Swap in ``rows`` for all keys."""
+        ranges = KeyRanges.of(self.table, "keys", rows, self.keys)
+        return self._publish(ranges, self.table.stage(ranges.clustered(rows), ranges.part), self.table.parts())
 
     def rewrite(self, changes: DataFrame, derive: Callable[[DataFrame | None, DataFrame], DataFrame]) -> LoadResult:
         """Replace all rows of the keys in ``changes`` by ``derive(their stored rows, changes)``.
 
-        The stored rows are ``None`` while the table does not exist. ``changes`` is computed once.
+        The stored rows are ``None`` while the table does not exist. ``changes`` is computed once,
+        and without any nothing is written.
         """
-        part = range_part("keys", self.key_range)
+        if exists := self.table.exists():
+            changes = adopt_types(changes, self.table.read().select(*columns(self.keys)).schema)
+        ranges = KeyRanges.of(self.table, "keys", changes, self.keys)
         with temporary_folder(self.table.spark, "changes") as scratch:
-            changes, seen = materialize(changes, scratch, parts=F.collect_set(part))
-            parts = [*seen["parts"], *divided_otherwise(self.table.parts(), "keys", self.key_range)]
-            if not self.table.exists():
+            changes, seen = materialize(changes, scratch, parts=F.collect_set(ranges.part))
+            parts = [*seen["parts"], *(part for part in self.table.parts() if not part.startswith(ranges.prefix))]
+            if not exists:
                 rows = derive(None, changes)
             elif not seen["row_count"]:
                 return LoadResult(0, 0, SUCCESS)
@@ -86,11 +128,25 @@ class KeyedTable:
                 stored, touched = self.table.read(parts), changes.select(*columns(self.keys)).distinct()
                 derived = derive(with_keys_in(stored, touched, self.keys), changes)
                 rows = without_keys_in(stored, touched, self.keys).unionByName(derived)
-            staged = self.table.stage(clustered(rows, self.keys, self.key_range, len(parts)), part)
-        if staged.result.succeeded:
-            self.table.publish(staged, retire=parts)
-        return LoadResult(seen["row_count"], staged.rows_stored, staged.result.status)
+            staged = self.table.stage(ranges.clustered(rows, len(parts)), ranges.part)
+        return replace(self._publish(ranges, staged, parts), records_read=seen["row_count"])
 
     def overwrite(self, rows: DataFrame) -> LoadResult:
         """Replace all rows of the keys in ``rows`` by ``rows``."""
         return self.rewrite(rows, lambda stored, changes: changes)
+
+    def _publish(self, ranges: KeyRanges, staged: Staged, replaced: Sequence[str]) -> LoadResult:
+        if staged.result.succeeded:
+            self.table.publish(staged, retire=replaced)
+            ranges.split_large(staged, self.rows_per_range)
+        return staged.result
+
+
+def _position(schema: T.StructType, keys: Sequence[str]) -> Column:
+    first, fraction = column(keys[0]), F.pmod(F.xxhash64(*columns(keys)), F.lit(1 << 40)) / (1 << 40)
+    match schema[keys[0]].dataType:
+        case T.IntegralType() | T.DecimalType():
+            return F.coalesce(first.cast("double"), F.lit(0)) + fraction
+        case T.DateType() | T.TimestampNTZType():
+            return F.coalesce(F.unix_date(first.cast("date")), F.lit(0)) + fraction
+    return fraction

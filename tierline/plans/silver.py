@@ -3,28 +3,37 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tierline.context import FAILED, Layer, LoadResult, RunContext, verdict
+from tierline.context import FAILED, SUCCESS, Layer, LoadResult, RunContext, verdict
 from tierline.folders import temporary_folder, unique_name
 from tierline.frames import materialize
 from tierline.functions.columns import columns, other_names, resolve_names, total
+from tierline.functions.times import INITIAL_WATERMARK, OPEN_END, instant
 from tierline.ledger.watermarks import StoredWatermark
 from tierline.operators import merges
-from tierline.operators.changes import SnapshotSeries
+from tierline.operators.changes import SnapshotSeries, snapshot_times
 from tierline.operators.conform import adopt_types, align
 from tierline.operators.history import rolled_back
-from tierline.operators.keys import latest_per_key, with_keys_in
-from tierline.operators.layers import active_rows, as_silver_history, business_columns, fingerprints, is_active, promote
-from tierline.plans.keyed import clustered, divided_otherwise, range_part
-from tierline.sinks.tables import PartitionedTable, Staged
+from tierline.operators.keys import latest_per_key, with_keys_in, without_keys_in
+from tierline.operators.layers import as_silver_history, business_columns, fingerprints, is_active, promote
+from tierline.plans.keyed import ROWS_PER_RANGE, KeyRanges
+from tierline.sinks.tables import CatalogEntry, PartitionedTable, Staged
 
 _LIVE = "live"
+_EDITION, _MERGED_AT = "tierline.edition", "tierline.merged_at"
+# An increment is small, and its keys are broadcast, up to so many keys and so large a share of its ranges.
+_FEW_KEYS, _SMALL_SHARE = 500_000, 0.005
+
+
+def edition_of(table: CatalogEntry) -> str:
+    """A token that changes whenever a silver table does in a way that newer ``sv_update_stp`` values do not show."""
+    return table.properties().get(_EDITION, "")
 
 
 @dataclass(frozen=True)
@@ -35,9 +44,8 @@ class SilverTable:
         decides which row of a key repeated in a batch counts. Without it, a repeat fails the merge.
     ``payload``
         the business columns to keep besides the key; by default, all.
-    ``key_range``
-        divides the live rows, so that an increment rewrites only the ranges it touches; see
-        ``number_ranges``. If it is changed, the next merge divides all live rows anew.
+    ``rows_per_range``
+        about how many live rows are stored together. An increment rewrites only the ranges it touches.
 
     Live and closed versions are stored apart. A merge reads and rewrites live rows only and adds
     the versions it closed, so its cost does not grow with the history.
@@ -47,7 +55,7 @@ class SilverTable:
     keys: Sequence[str]
     order_by: Sequence[str] = ()
     payload: Sequence[str] | None = None
-    key_range: Column | None = None
+    rows_per_range: int = ROWS_PER_RANGE
 
     def __post_init__(self) -> None:
         if not self.keys:
@@ -55,12 +63,13 @@ class SilverTable:
 
     def live_rows(self) -> DataFrame:
         """The active versions, read without touching the closed ones."""
-        return self.table.read(self._live_parts())
+        return self.table.read([part for part in self.table.parts() if part.startswith(_LIVE)])
 
     def merge_versions(self, batch: DataFrame, context: RunContext, *, full_snapshot: bool = False) -> LoadResult:
         """A type 2 merge at the run's instant. Merging the same batch again changes nothing."""
         merge = partial(merges.merge_versions, context=context, full_snapshot=full_snapshot)
-        return self._merge(self._open_versions(batch, context), merge, full_snapshot)
+        ways = merge, partial(merge, damaged=True)
+        return self._merge(self._open_versions(batch, context), ways, context, full_snapshot)
 
     def upsert(
         self, batch: DataFrame, context: RunContext, *, full_snapshot: bool = False, count_writes: bool = False
@@ -74,29 +83,47 @@ class SilverTable:
             offered = offered.withColumn(merges.TIMES_WRITTEN, F.lit(1))
         order_by = [] if other_names(self.order_by, offered.columns) else self.order_by
         merge = partial(merges.upsert, context=context, full_snapshot=full_snapshot, order_by=order_by)
-        return self._merge(offered, merge, full_snapshot)
-
-    def catch_up(self, bronze_rows: DataFrame, merge: Callable[[DataFrame], LoadResult]) -> LoadResult:
-        """Hand ``merge`` only the bronze rows added since the last call, and then remember how far they go.
+        return self._merge(offered, [merge], context, full_snapshot)
+
+    def catch_up(
+        self,
+        bronze_rows: DataFrame,
+        merge: Callable[[DataFrame, RunContext], LoadResult],
+        context: RunContext,
+        feed: str = "main",
+    ) -> LoadResult:
+        """Hand ``merge`` each bronze load that is new to this table, oldest first and at the time of that load.
 
-        Every bronze file has a single ``bz_add_stp``, so older loads are skipped by their statistics.
+        The history is then the same however many runs were skipped. Every bronze file has a single
+        ``bz_add_stp``, so other loads are skipped by their statistics. Returns the sums of the counts.
         """
-        watermark, added_at = StoredWatermark(self.table), F.col("bz_add_stp")
-        stamp_type = bronze_rows.schema["bz_add_stp"].dataType
+        watermark, added_at = StoredWatermark(self.table, feed), F.col("bz_add_stp")
         if merged_until := watermark.get():
-            bronze_rows = bronze_rows.where(added_at > F.lit(merged_until).cast(stamp_type))
-        [newest] = bronze_rows.agg(F.max(added_at).cast("string")).first()
-        result = merge(bronze_rows)
-        if result.succeeded and newest:
-            watermark.advance(newest)
-        return result
-
-    def replace(self, versions: DataFrame) -> LoadResult:
-        """Swap in a whole history that has its silver columns. ``catch_up`` then starts afresh."""
-        staged = self._stage(versions)
+            bronze_rows = bronze_rows.where(added_at > instant(datetime.fromisoformat(merged_until)))
+        so_far = LoadResult(0, 0, SUCCESS, 0)
+        for loaded_at in list(snapshot_times(bronze_rows, "bz_add_stp")):
+            # A version must not end before it began, whatever else has been merged meanwhile.
+            moment = max(loaded_at, self._merged_at() or loaded_at)
+            result = merge(bronze_rows.where(added_at == instant(loaded_at)), context.at(moment))
+            read, written = so_far.records_read + result.records_read, so_far.records_written + result.records_written
+            so_far = replace(result, records_read=read, records_written=written)
+            if not result.succeeded:
+                break
+            watermark.advance(loaded_at.isoformat())
+        return so_far if self.table.exists() else merge(bronze_rows, context.at(INITIAL_WATERMARK))
+
+    def replace(self, versions: DataFrame, merged_until: datetime | None = None) -> LoadResult:
+        """Swap in a whole history that has its silver columns.
+
+        ``catch_up`` then takes the bronze loads after ``merged_until`` again, by default all of them.
+        """
+        ranges = self._ranges(versions)
+        newest = F.max(F.greatest("sv_start_stp", F.nullif("sv_end_stp", instant(OPEN_END)))).cast("string")
+        staged = self.table.stage(ranges.clustered(versions), _part(ranges), newest=newest)
         if staged.result.succeeded:
-            StoredWatermark(self.table).clear()
-            self.table.publish(staged, retire=self.table.parts())
+            for watermark in StoredWatermark.all_of(self.table):
+                watermark.advance(min(watermark.get(), merged_until.isoformat()) if merged_until else "")
+            self._show(staged, ranges, self.table.parts(), staged.metrics["newest"] or "", new_edition=True)
         return LoadResult(staged.rows_sent, staged.rows_stored, staged.result.status, _live_count(staged))
 
     def rebuild(self, snapshots: SnapshotSeries, context: RunContext) -> LoadResult:
@@ -107,8 +134,8 @@ class SilverTable:
         return LoadResult(snapshots.rows.count(), stored.records_written, status, stored.active_rows)
 
     def roll_back(self, moment: datetime) -> LoadResult:
-        """Undo every load after ``moment``."""
-        return self.replace(rolled_back(self.table.read(), moment))
+        """Undo every load after ``moment``. The gold tables that this one feeds notice it at their next load."""
+        return self.replace(rolled_back(self.table.read(), moment), moment)
 
     def _open_versions(self, batch: DataFrame, context: RunContext) -> DataFrame:
         """One open version per key of the batch, with the number of ``_copies`` it stands for."""
@@ -124,27 +151,37 @@ class SilverTable:
         hashes = [value.alias(name) for name, value in fingerprints(latest.select(*business), self.keys).items()]
         return promote(latest.select(*business, *hashes, "bz_run_id", "_copies"), Layer.SILVER, context)
 
-    def _merge(self, offered: DataFrame, merge: Callable[..., DataFrame], full_snapshot: bool) -> LoadResult:
-        """Merge into the live rows of the ranges that are touched. The source is read once."""
-        live_parts = self._live_parts()
-        if not live_parts:
-            return self._load_first(offered)
+    def _merge(
+        self, offered: DataFrame, ways: Sequence[Callable[..., DataFrame]], context: RunContext, full_snapshot: bool
+    ) -> LoadResult:
+        """Merge into the live rows of the ranges that are touched. The source is read once.
+
+        The next of the ``ways`` to merge is taken only if one leaves a key of the batch live twice.
+        """
+        ranges = self._ranges(offered)
+        if not ranges.parts:
+            return self._load_first(offered, ranges, context)
         with temporary_folder(self.table.spark, "batch") as scratch:
-            parts = F.collect_set(range_part(_LIVE, self.key_range))
-            offered, batch = materialize(offered, scratch, rows_read=total("_copies"), parts=parts)
-            self._refuse_unordered_repeats(batch["rows_read"], batch["row_count"])
-            in_any_case = live_parts if full_snapshot else divided_otherwise(live_parts, _LIVE, self.key_range)
-            touched = {*batch["parts"], *in_any_case}
-
-            incoming = align(offered.drop("_copies"), self.table.schema)
-            keys = resolve_names(incoming, self.keys)
-            compared = self._compared(incoming)
-            merged = self._stage(merge(self.table.read(touched), incoming, keys, compared), len(touched))
-            if full_snapshot:
-                accounted = _live_count(merged)
-            else:
-                accounted = with_keys_in(active_rows(merged.read()), incoming, keys).count()
-        return self._publish(merged, touched, batch["rows_read"], batch["row_count"], accounted)
+            offered, batch = materialize(offered, scratch, rows_read=total("_copies"), parts=F.collect_set(ranges.part))
+            batch_keys = batch["row_count"]
+            self._refuse_unordered_repeats(batch["rows_read"], batch_keys)
+            touched = {*batch["parts"], *(ranges.parts if full_snapshot else ranges.strays)}
+
+            live = self.table.read(touched)
+            incoming = align(offered.drop("_copies"), live.schema)
+            keys, untouched = resolve_names(incoming, self.keys), live.limit(0)
+            if not full_snapshot and batch_keys <= min(_FEW_KEYS, _SMALL_SHARE * self.rows_per_range * len(touched)):
+                few = F.broadcast(incoming.select(*columns(keys)))
+                live, untouched = with_keys_in(live, few, keys), without_keys_in(live, few, keys)
+            for merge in ways:
+                merged, seen = merge(live, incoming, keys, self._compared(incoming)), Observation()
+                rows = ranges.clustered(merged.unionByName(untouched, allowMissingColumns=True), len(touched))
+                rows = rows.observe(seen, F.count_if(is_active() & F.col(merges.IN_BATCH)).alias("accounted"))
+                staged = self.table.stage(rows.drop(merges.IN_BATCH), _part(ranges))
+                if (accounted := seen.get["accounted"]) == batch_keys:
+                    break
+        counts = LoadResult(batch["rows_read"], staged.rows_stored, verdict(batch_keys, accounted), accounted)
+        return self._publish(staged, ranges, touched, context, counts)
 
     def _compared(self, incoming: DataFrame) -> list[str]:
         """The columns in which a difference is a change. A new ``order_by`` value alone is none."""
@@ -152,40 +189,54 @@ class SilverTable:
             return other_names(resolve_names(incoming, self.payload), self.keys)
         return other_names(business_columns(incoming), [*self.keys, *self.order_by, merges.TIMES_WRITTEN])
 
-    def _load_first(self, offered: DataFrame) -> LoadResult:
+    def _load_first(self, offered: DataFrame, ranges: KeyRanges, context: RunContext) -> LoadResult:
         """Where nothing is live there is nothing to join: the batch is the result."""
         read = Observation()
-        incoming = clustered(offered, self.keys, self.key_range).observe(read, total("_copies").alias("rows"))
-        incoming = incoming.drop("_copies")
+        incoming = offered.observe(read, total("_copies").alias("rows")).drop("_copies")
         if self.table.exists():
             incoming = align(incoming, self.table.schema)
-        staged = self.table.stage(incoming, range_part(_LIVE, self.key_range))
+        staged = self.table.stage(incoming, ranges.part)
         self._refuse_unordered_repeats(read.get["rows"], staged.rows_sent)
-        return self._publish(staged, (), read.get["rows"], staged.rows_sent, staged.rows_stored)
+        counts = LoadResult(read.get["rows"], staged.rows_stored, staged.result.status, staged.rows_stored)
+        return self._publish(staged, ranges, (), context, counts)
 
     def _refuse_unordered_repeats(self, rows_read: int, batch_keys: int) -> None:
         if rows_read != batch_keys and not self.order_by:
             raise ValueError(f"The batch for {self.table.name} repeats keys, and no column says which row counts")
 
     def _publish(
-        self, merged: Staged, replaced: Collection[str], rows_read: int, batch_keys: int, accounted: int
+        self, merged: Staged, ranges: KeyRanges, replaced: Collection[str], context: RunContext, counts: LoadResult
     ) -> LoadResult:
-        """Publish, and reconcile the batch's distinct keys with the live rows that it accounts for.
+        """Publish a merge whose ``counts`` reconcile the batch's distinct keys with their live rows.
 
         A failed count is reported but does not hold the merge back: it points at keys that were
         live twice before, which leaving the table stale would not mend.
         """
         if not merged.result.succeeded:
-            return LoadResult(rows_read, 0, FAILED)
-        self.table.publish(merged, retire=replaced)
-        return LoadResult(rows_read, merged.rows_stored, verdict(batch_keys, accounted), accounted)
-
-    def _live_parts(self) -> list[str]:
-        return [part for part in self.table.parts() if part.startswith(_LIVE)]
-
-    def _stage(self, versions: DataFrame, ranges: int | None = None) -> Staged:
-        part = F.when(is_active(), range_part(_LIVE, self.key_range)).otherwise(unique_name("closed"))
-        return self.table.stage(clustered(versions, self.keys, self.key_range, ranges), part)
+            return LoadResult(counts.records_read, 0, FAILED)
+        last = self._merged_at() or datetime.min
+        self._show(merged, ranges, replaced, str(max(last, context.instant)), new_edition=context.instant <= last)
+        return counts
+
+    def _show(self, staged: Staged, ranges: KeyRanges, replaced: Collection[str], at: str, new_edition: bool) -> None:
+        """The edition changes before the rows, in case of a stop, and after them, in case of a reader between."""
+        self.table.create(staged.schema)
+        self.table.set_properties({_MERGED_AT: at} | ({_EDITION: unique_name("before")} if new_edition else {}))
+        self.table.publish(staged, retire=replaced)
+        if new_edition:
+            self.table.set_properties({_EDITION: unique_name("after")})
+        ranges.split_large(staged, self.rows_per_range)
+
+    def _merged_at(self) -> datetime | None:
+        stored = self.table.properties().get(_MERGED_AT)
+        return datetime.fromisoformat(stored) if stored else None
+
+    def _ranges(self, rows: DataFrame) -> KeyRanges:
+        return KeyRanges.of(self.table, _LIVE, rows, self.keys)
+
+
+def _part(ranges: KeyRanges) -> Column:
+    return F.when(is_active(), ranges.part).otherwise(unique_name("closed"))
 
 
 def _live_count(staged: Staged) -> int:

@@ -6,7 +6,7 @@ import posixpath
 from collections.abc import Iterator
 
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierline.folders import Folder, scratch_folder
@@ -22,7 +22,13 @@ _PLAN = "file_path string, archive_path string, status string"
 
 
 def move_to_archive(
-    files: DataFrame, root: str, archive: str, *, keep_folders: bool = False, journal: str | None = None
+    files: DataFrame,
+    root: str,
+    archive: str | Column,
+    *,
+    keep_folders: bool = False,
+    journal: str | None = None,
+    within: Folder | None = None,
 ) -> DataFrame:
     """Move each distinct ``file_path`` into the folder ``archive``; both are relative to ``root``.
 
@@ -32,12 +38,15 @@ def move_to_archive(
 
     The decisions are stored before the first move, so a retried task repeats them rather than
     finding its files missing. Name a ``journal`` folder to extend that to a rerun of the whole call.
+    Other scratch data, the result included, is kept ``within`` a folder if one is given.
     """
     spark = files.sparkSession
     base = Folder(spark, root).uri
-    plan = Folder(spark, journal) if journal else scratch_folder(spark, "archive_plan")
+    within = within or scratch_folder(spark, "archive")
+    plan = Folder(spark, journal) if journal else within / "plan"
+    folder = F.lit(archive.rstrip("/")) if isinstance(archive, str) else archive
     if not (plan / "_SUCCESS").exists():
-        _decide(files, base, archive.rstrip("/"), keep_folders).write.parquet(plan.path, mode="append")
+        _decide(files, base, folder, keep_folders, within).write.parquet(plan.path, mode="append")
 
     def move(row: Record) -> Iterator[Record]:
         if row["status"] == MISSING:
@@ -57,10 +66,10 @@ def move_to_archive(
             yield {"status": MISSING, "at_source": False}
 
     decisions = spread(spark.read.schema(_PLAN).parquet(plan.path), "file_path").dropDuplicates(["file_path"])
-    return materialize(for_each_file(decisions, move, "at_source boolean, archived_bytes bigint")).rows
+    return materialize(for_each_file(decisions, move, "at_source boolean, archived_bytes bigint"), within).rows
 
 
-def _decide(files: DataFrame, base: str, archive: str, keep_folders: bool) -> DataFrame:
+def _decide(files: DataFrame, base: str, archive: Column, keep_folders: bool, within: Folder) -> DataFrame:
     def look(row: Record) -> Iterator[Record]:
         yield {
             "present": stays_inside(row["file_path"]) and _is_file(*locate(f"{base}/{row['file_path']}")),
@@ -68,12 +77,12 @@ def _decide(files: DataFrame, base: str, archive: str, keep_folders: bool) -> Da
         }
 
     path = F.col("file_path")
-    place = F.concat(F.lit(f"{archive}/"), path if keep_folders else base_name(path))
-    wanted = spread(files.select(path), "file_path").distinct().withColumn("archive_path", place)
+    place = F.concat(archive, F.lit("/"), path if keep_folders else base_name(path))
+    wanted = spread(files.select(path, place.alias("archive_path")), "file_path").distinct()
     found = for_each_file(wanted, look, "present boolean, free boolean")
     blocked = ~F.col("free")
     if not keep_folders:
-        found = materialize(found).rows
+        found = materialize(found, within).rows
         claims = found.groupBy("archive_path").agg(F.count_if("present").alias("claims"))
         found = join_on_keys(found, claims.where("claims > 1"), ["archive_path"], "left")
         blocked |= F.col("claims").isNotNull()

@@ -8,7 +8,7 @@ import itertools
 import re
 import uuid
 import zipfile
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from tierline.context import LoadResult
 from tierline.folders import Folder, unique_name
+from tierline.frames import local_frame
 from tierline.functions.columns import columns
 from tierline.sources.zipped import read_zipped_csv
 from tierline.tasks import Batches, locate
@@ -94,12 +95,13 @@ class FileFormat:
 
 
 def export_files(
-    rows: DataFrame, path: str, file_format: FileFormat, partition_by: Sequence[str] = ()
+    rows: DataFrame, path: str, file_format: FileFormat, partition_by: Sequence[str] = (), always: Iterable[str] = ()
 ) -> LoadResult:
     """Make ``rows`` the contents of the folder ``path``, one file per task.
 
     The files are written next to it, read back and counted, and renamed into place only if every
     row is there. An earlier export is not deleted but set aside in the sibling ``_superseded``.
+    The partition folders named in ``always`` get a file even if they have no rows.
     """
     spark = rows.sparkSession
     target = Folder(spark, path)
@@ -108,6 +110,9 @@ def export_files(
     staging = target.parent / "_staging" / unique_name("export")
     sent = Observation()
     file_format.write(rows.observe(sent, F.count("*").alias("rows")), staging, target.name, partition_by)
+    for folder in (staging / name for name in always):
+        if not folder.exists():
+            file_format.write(local_frame(spark, [], rows.drop(*partition_by).schema), folder, target.name)
     result = LoadResult.reconciled(sent.get["rows"], file_format.read(spark, staging.path, rows.schema).count())
     if result.succeeded:
         if target.exists():

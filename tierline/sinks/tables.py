@@ -9,15 +9,20 @@ Appends to a ``Table`` may run concurrently. Every other change expects one writ
 from __future__ import annotations
 
 import hashlib
+import io
 import json
 import re
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from functools import partial
 from typing import Any
+from urllib.parse import unquote
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tierline.context import LoadResult
@@ -29,6 +34,7 @@ from tierline.operators.conform import align
 COMPRESSION = "zstd"
 _PART = "stored_part"
 _TAG_PREFIX = "tag."
+PARTS_PER_FOLD = 8
 
 
 @dataclass(frozen=True)
@@ -105,6 +111,9 @@ class CatalogEntry:
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(self.identifier)
 
+    def is_view(self) -> bool:
+        return "view_text" in self._describe()
+
     @property
     def schema(self) -> StructType:
         return self.spark.table(self.identifier).schema
@@ -150,7 +159,7 @@ class CatalogEntry:
 
 
 class Table(CatalogEntry):
-    """A table that is appended to or replaced whole: control tables, the ledger, gold, exports."""
+    """A table that is appended to or replaced whole: control tables, the ledger, exports."""
 
     def create(self, schema: StructType) -> Table:
         """Create the table empty. An existing one is left alone, also if it appears meanwhile."""
@@ -167,16 +176,23 @@ class Table(CatalogEntry):
         reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
         return reader.parquet(self._location().path)
 
-    def append(self, rows: DataFrame, once: str | None = None) -> None:
-        """Append by column name. A batch named by ``once`` is skipped if it is stored already.
+    def append(self, rows: DataFrame) -> None:
+        """Append by column name.
 
         Each append has its own subfolder: jobs that commit into one folder at the same time
         clear each other's unfinished files.
         """
         aligned = align(rows, self.create(rows.schema).schema)
-        folder = self._location() / (f"once_{safe_name(once)}" if once else unique_name("append"))
-        if not (once and (folder / "_SUCCESS").exists()):
-            aligned.write.parquet(folder.path, mode="append", compression=COMPRESSION)
+        aligned.write.parquet((self._location() / unique_name("append")).path, compression=COMPRESSION)
+        self.spark.catalog.refreshTable(self.identifier)
+
+    def append_entry(self, entry: Mapping[str, Any], once: str | None = None) -> None:
+        """Append one row, which is not worth a Spark job. One named by ``once`` is skipped if it is stored already."""
+        folder, name = self._location(), f"once_{safe_name(once)}.parquet" if once else f"{unique_name('row')}.parquet"
+        if not (once and (folder / name).exists()):
+            content = io.BytesIO()
+            pq.write_table(pa.Table.from_pylist([entry], to_arrow_schema(self.schema)), content)
+            folder.add_file(name, content.getvalue())
             self.spark.catalog.refreshTable(self.identifier)
 
     def replace(self, rows: DataFrame) -> LoadResult:
@@ -220,7 +236,7 @@ class Table(CatalogEntry):
 
 
 class PartitionedTable(CatalogEntry):
-    """A table changed one named part at a time: bronze by load, silver by live and closed rows.
+    """A table changed one named part at a time: bronze by load, silver and gold by range of keys.
 
     Readers use a view that selects the published partitions of an insert-only table, so several
     parts change in one statement. Publishing a part again replaces it, which makes loads safe to
@@ -290,6 +306,29 @@ class PartitionedTable(CatalogEntry):
             self.publish(staged, retire=self.parts())
         return staged.result
 
+    def fold(self, settled: Collection[str]) -> None:
+        """Rewrite small parts that will not be put again as one, once there are ``PARTS_PER_FOLD`` of them.
+
+        As many folds make one of the next level, so after n puts there are about log(n) parts, and
+        no row was rewritten more often than that.
+        """
+        level = 1
+        if len(settled) >= PARTS_PER_FOLD:
+            self.forget_retired()
+        while len(settled) >= PARTS_PER_FOLD:
+            staged = self.stage(self.read(settled), unique_name(f"fold{level}"))
+            if not staged.result.succeeded:
+                return
+            self.publish(staged, retire=settled)
+            settled, level = [part for part in self.parts() if part.startswith(f"fold{level}_")], level + 1
+
+    def forget_retired(self) -> None:
+        """Take replaced parts out of the catalog. Their files stay, but a query planned before then misses them."""
+        storage, published = self._storage(self.schema), set(self._partitions().values())
+        known = (unquote(row[0].partition("=")[2]) for row in self.spark.sql(f"SHOW PARTITIONS {storage}").collect())
+        if clauses := [f"PARTITION ({_PART} = {_literal(name)})" for name in known if name not in published]:
+            self.spark.sql(f"ALTER TABLE {storage} DROP IF EXISTS {', '.join(clauses)}")
+
     def retired_folders(self) -> list[Folder]:
         """Folders of replaced parts and of writes that were never published."""
         published = {partition.partition("@")[2] for partition in self._partitions().values()}

@@ -1,4 +1,4 @@
-"""Landed CSV files as blocks of lines, each block carrying the header of its file.
+"""Landed files as blocks of lines, each block carrying the header of its file.
 
 Spark's CSV reader applies one header and one delimiter to all files, skips empty files silently
 and cannot open archives. A manifest-driven read has none of these limits and lists no folders.
@@ -23,7 +23,7 @@ from tierline.folders import Folder
 from tierline.frames import spread
 from tierline.functions.delimited import decode_file, decode_text
 from tierline.sources.landing import EMPTY, INVALID_PATH, MISSING, OK, validate_paths
-from tierline.sources.zipped import DAMAGE, csv_members
+from tierline.sources.zipped import DAMAGE, StoredFile, csv_members
 from tierline.tasks import Record, for_each_file, locate
 
 UNREADABLE, NO_CSV_MEMBER = "UNREADABLE", "NO_CSV_MEMBER"
@@ -35,12 +35,17 @@ _RAW_BLOCK = "file_status string, file_size_bytes bigint, header binary, body bi
 
 
 def blocks_from_folder(
-    manifest: DataFrame, root: str, *, zipped: bool = False, block_bytes: int = BLOCK_BYTES
+    manifest: DataFrame, root: str, *, zipped: bool = False, headed: bool = True, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
-    """Validate and read the files that ``manifest.file_path`` names below ``root``."""
+    """Read the files that ``manifest.file_path`` names below ``root``, validating them unless they have a ``verdict``.
+
+    In plain files that are not ``headed``, the first line is a record too.
+    """
     base = Folder(manifest.sparkSession, root).uri
-    files = validate_paths(manifest, root)
-    if not zipped:
+    files = manifest if "verdict" in manifest.columns else validate_paths(manifest, root)
+    if zipped:
+        files = spread(files, "file_path")
+    else:
         last_byte = F.greatest(F.col("size_bytes") - 1, F.lit(0))
         offsets = F.explode(F.sequence(F.lit(0), last_byte, F.lit(block_bytes)))
         files = spread(files.withColumn("offset", offsets), "file_path", "offset")
@@ -52,11 +57,11 @@ def blocks_from_folder(
         elif not file_system.get_file_info(path).is_file:
             yield {"file_status": INVALID_PATH}
         else:
-            with io.BufferedReader(file_system.open_input_file(path)) as stream:
+            with StoredFile(file_system.open_input_file(path)) as stream:
                 if zipped:
                     yield from _archive_blocks(stream, block_bytes)
                 else:
-                    yield _block_at(stream, row["offset"], block_bytes) | {"file_size_bytes": row["size_bytes"]}
+                    yield _block_at(stream, row["offset"], block_bytes, headed) | {"file_size_bytes": row["size_bytes"]}
 
     raw = for_each_file(files, read, _RAW_BLOCK, drops=("entries", "size_bytes", "verdict", "offset"))
     return _decoded(spread(raw) if zipped else raw)
@@ -109,9 +114,9 @@ def _read_whole_lines(stream: BinaryIO, size: int) -> bytes:
     return data + stream.readline() if data and not data.endswith(b"\n") else data
 
 
-def _block_at(stream: BinaryIO, offset: int, size: int) -> Record:
+def _block_at(stream: BinaryIO, offset: int, size: int, headed: bool) -> Record:
     """The records that start within ``size`` bytes from ``offset``."""
-    header = _read_header(stream)
+    header = _read_header(stream) if headed else None
     if offset > stream.tell():
         stream.seek(offset - 1)
         stream.readline()

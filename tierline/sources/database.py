@@ -4,14 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from datetime import datetime
+from datetime import date, datetime
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import DateType, IntegralType, TimestampNTZType, TimestampType
 
 from tierline.functions.columns import resolve_names
 from tierline.sources.stored_sql import as_subquery
 
+_DIVISIBLE = (IntegralType, DateType, TimestampType, TimestampNTZType)
+
 
 @dataclass(frozen=True)
 class Database:
@@ -42,36 +45,36 @@ class Database:
         """Run a query inside the database.
 
         ``changed_since`` names a column and a watermark; only rows at or after it leave the
-        database. The read is divided into ranges of the first whole-number column in ``split_by``,
-        between the bounds of the rows that qualify. The outer ranges are open and the first one
-        takes the nulls, so no row is lost.
+        database. The read is divided into ranges of the first whole-number, date or time column,
+        preferably one in ``split_by``, between the bounds of the rows that qualify. The outer ranges
+        are open and the first one takes the nulls, so no row is lost.
         """
         relation = f"{as_subquery(query)} stored"
         rows = self._reader(spark, relation).load()
         if changed_since:
             name, watermark = changed_since
             stamp = self._quote(spark, *resolve_names(rows, [name]))
-            relation = f"(SELECT * FROM {relation} WHERE {stamp} >= {{ts '{watermark.isoformat(' ')}'}}) changed"
-        numbers = [n for n in resolve_names(rows, split_by) if isinstance(rows.schema[n].dataType, IntegralType)]
-        ranges = self._ranges(spark, relation, numbers[0]) if numbers else {}
-        return self._reader(spark, relation).load(**ranges)
-
-    def _ranges(self, spark: SparkSession, relation: str, name: str) -> dict[str, object]:
-        quoted = self._quote(spark, name)
+            relation = f"(SELECT * FROM {relation} WHERE {stamp} >= {_literal(watermark)}) changed"
+        candidates = (*resolve_names(rows, split_by), *rows.columns)
+        divisible = [name for name in candidates if isinstance(rows.schema[name].dataType, _DIVISIBLE)]
+        ranges = self._ranges(spark, relation, divisible[0]) if divisible else None
+        return spark.read.jdbc(self.url, relation, predicates=ranges, properties=self._options())
+
+    def _ranges(self, spark: SparkSession, relation: str, name: str) -> list[str] | None:
+        quoted, count = self._quote(spark, name), self.max_connections
         bounds = f"(SELECT MIN({quoted}) AS lowest, MAX({quoted}) AS highest FROM {relation}) bounds"
         [(lowest, highest)] = self._reader(spark, bounds).load().collect()
-        if lowest is None:
-            return {}
-        return {
-            "partitionColumn": name,
-            "lowerBound": lowest,
-            "upperBound": highest,
-            "numPartitions": self.max_connections,
-        }
+        if lowest is None or count < 2:
+            return None
+        cuts = list(map(_literal, sorted({lowest + (highest - lowest) * step // count for step in range(1, count)})))
+        inner = (f"{quoted} >= {low} AND {quoted} < {high}" for low, high in pairwise(cuts))
+        return [f"{quoted} < {cuts[0]} OR {quoted} IS NULL", *inner, f"{quoted} >= {cuts[-1]}"]
 
     def _reader(self, spark: SparkSession, relation: str) -> DataFrameReader:
-        options = {"fetchsize": "10000", "preferTimestampNTZ": "true", **self.options}
-        return spark.read.format("jdbc").options(**options, url=self.url, dbtable=relation)
+        return spark.read.format("jdbc").options(**self._options(), url=self.url, dbtable=relation)
+
+    def _options(self) -> dict[str, str]:
+        return {"fetchsize": "10000", "preferTimestampNTZ": "true", **self.options}
 
     def _quote(self, spark: SparkSession, name: str) -> str:
         return spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(name)
@@ -80,3 +83,10 @@ class Database:
 def table_query(table: str, schema: str | None = None) -> str:
     """The query for a whole table, named with or without its schema."""
     return f"SELECT * FROM {schema}.{table}" if schema else f"SELECT * FROM {table}"
+
+
+def _literal(value: int | date | datetime) -> str:
+    """A value as JDBC lets any database read it."""
+    if isinstance(value, date):
+        return f"{{{'ts' if isinstance(value, datetime) else 'd'} '{value}'}}"
+    return str(value)

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tierline.operators.conform import conform
+from tierline.operators.inference import infer_schema
+
 # Avro needs Spark's external module on the class path.
 FOLDER_FORMATS = ("parquet", "orc", "json", "csv", "xml", "avro", "text")
 
@@ -12,11 +15,11 @@ FOLDER_FORMATS = ("parquet", "orc", "json", "csv", "xml", "avro", "text")
 def read_folder(
     spark: SparkSession, path: str, file_type: str | None = None, schema: StructType | None = None, **options: str
 ) -> DataFrame:
-    """Read a folder in the named format, in any case; Parquet if none is named."""
+    """Read a folder in the named format, in any case; Parquet if none is named. A bad record fails the read."""
     file_format = (file_type or "parquet").lower()
     if file_format not in FOLDER_FORMATS:
         raise ValueError(f"Unknown file format {file_type!r}; choose from {FOLDER_FORMATS}")
-    return spark.read.load(path, file_format, schema, **options)
+    return spark.read.load(path, file_format, schema, **({"mode": "FAILFAST"} | options))
 
 
 def read_csv(
@@ -25,7 +28,17 @@ def read_csv(
     """Read CSV files with a header. Large files are split, unless ``options`` ask for ``multiLine``.
 
     Without a ``schema`` the types are inferred, which costs an extra pass. With one, a header that
-    names other columns fails the read instead of shifting values.
+    names other columns, or an unfit value, fails the read.
     """
-    layout = {"sep": delimiter, "header": True, "escape": '"', "inferSchema": schema is None, "enforceSchema": False}
-    return spark.read.load(path, "csv", schema, **(layout | options))
+    rows = _load_csv(spark, path, schema, delimiter, options)
+    return rows if schema else conform(rows, infer_schema(rows))
+
+
+def read_csv_texts(spark: SparkSession, path: str, delimiter: str = ",", **options: str) -> DataFrame:
+    """The same as text columns, in which an empty field is null."""
+    return _load_csv(spark, path, None, delimiter, options)
+
+
+def _load_csv(spark: SparkSession, path: str, schema: StructType | None, delimiter: str, options: dict) -> DataFrame:
+    layout = {"sep": delimiter, "header": "true", "escape": '"', "enforceSchema": "false"}
+    return read_folder(spark, path, "csv", schema, **(layout | options))

@@ -8,14 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierline.frames import materialize
-from tierline.functions.delimited import (
-    decode_file,
-    delimiter_or_comma,
-    header_names,
-    split_fields,
-    split_plainly,
-    unquote,
-)
+from tierline.functions.delimited import decode_file, delimiter_or_comma, header_names, split_fields, unquote
 from tierline.functions.paths import base_name
 from tierline.operators.inference import inferred_type
 from tierline.operators.keys import join_on_keys
@@ -40,14 +33,13 @@ def column_types(blocks: DataFrame) -> DataFrame:
 
 
 def header_drift(files: DataFrame, expected_names: Sequence[str]) -> DataFrame:
-    """The files whose first line, ignoring case, is not exactly the expected list of names."""
+    """The files whose first non-empty line, ignoring case and quotes, is not exactly the expected list of names."""
     data = F.col("file_bytes")
-    first_line = F.substring_index(decode_file(data), "\n", 1)
-    named = files.where(F.length(data) > 0).select(
-        "file_path",
-        "source_system",
-        split_plainly(F.lower(first_line), delimiter_or_comma(F.col("src_delimiter"))).alias("names"),
-    )
+    first_line = F.lower(F.regexp_extract(decode_file(data), "[^\n]+", 0))
+    header, delimiter = F.col("header"), delimiter_or_comma(F.col("src_delimiter"))
+    # Exploding keeps the filter below from decoding a file once for each mention of its header.
+    headers = files.where(F.length(data) > 0).withColumn("header", F.explode(F.array(first_line)))
+    named = headers.withColumn("names", F.when(header != "", header_names(header, delimiter)).otherwise(F.array()))
     names, expected = F.col("names"), F.lit([name.lower() for name in expected_names])
 
     def listed(values: Column) -> Column:

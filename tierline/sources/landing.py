@@ -1,31 +1,70 @@
-"""Checking announced paths in a landing folder, on the executors."""
+"""Listing a landing folder and checking announced paths in it, on the executors."""
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierline.folders import Folder
-from tierline.frames import materialize, spread
+from tierline.frames import local_frame, materialize, spread
 from tierline.tasks import Record, for_each_file, locate
 
 OK, MISSING, EMPTY, INVALID_PATH = "OK", "MISSING", "EMPTY", "INVALID_PATH"
 
 
-def validate_paths(paths: DataFrame, root: str, path: str = "file_path", *, strict: bool = False) -> DataFrame:
+@dataclass(frozen=True)
+class Landing:
+    """A folder in which files arrive, and its subfolders for loaded and for refused ones. Without one, those stay."""
+
+    root: str
+    archive: str | None = "archive"
+    refused: str | None = None
+
+
+def list_folder(spark: SparkSession, landing: Landing, folder: str = ".") -> DataFrame:
+    """The ``file_path`` of every file anywhere below a folder of the landing root that has not been put away.
+
+    Unlike Spark's own listing, this has empty files and those whose names start with ``_`` or ``.``.
+    """
+    base = Folder(spark, landing.root).uri
+    put_away = {posixpath.normpath(place) for place in (landing.archive, landing.refused) if place}
+
+    def walk(row: Record) -> Iterator[Record]:
+        waiting = [row["folder"]]
+        while waiting:
+            file_system, path = locate(f"{base}/{(current := waiting.pop())}".removesuffix("/."))
+            for entry in file_system.get_file_info(fs.FileSelector(path, allow_not_found=True)):
+                relative = posixpath.normpath(f"{current}/{entry.base_name}")
+                if entry.is_file:
+                    yield {"file_path": relative}
+                elif relative not in put_away:
+                    waiting.append(relative)
+
+    return for_each_file(local_frame(spark, [(folder,)], "folder string"), walk, "file_path string", drops=["folder"])
+
+
+def validate_paths(
+    paths: DataFrame, root: str, path: str = "file_path", *, strict: bool = False, dated: bool = False
+) -> DataFrame:
     """Add ``entries``, ``size_bytes`` and a ``verdict`` for each path below ``root``.
 
     A path is ``OK`` if it lists as exactly one entry of non-zero size, so a folder holding a
-    single file passes. With ``strict``, any other verdict raises.
+    single file passes. With ``strict``, any other verdict raises. ``dated`` also adds ``delivery``,
+    the entry's size and time, which tells it from another one under the same path.
     """
     base = Folder(paths.sparkSession, root).uri
 
     def inspect(row: Record) -> Iterator[Record]:
-        entries = _list(*locate(f"{base}/{row[path]}")) if stays_inside(row[path]) else []
-        yield {"entries": len(entries), "size_bytes": (entries[0].size or 0) if len(entries) == 1 else None}
+        match _list(*locate(f"{base}/{row[path]}")) if stays_inside(row[path]) else []:
+            case [entry]:
+                yield {"entries": 1, "size_bytes": entry.size or 0, "delivery": f"{entry.size}@{entry.mtime_ns}"}
+            case entries:
+                yield {"entries": len(entries)}
 
     verdict = (
         F.when(F.col("entries") == 0, MISSING)
@@ -33,8 +72,8 @@ def validate_paths(paths: DataFrame, root: str, path: str = "file_path", *, stri
         .when(F.col("size_bytes") == 0, EMPTY)
         .otherwise(OK)
     )
-    listed = for_each_file(spread(paths, path), inspect, "entries bigint, size_bytes bigint")
-    checked = listed.withColumn("verdict", verdict)
+    listed = for_each_file(spread(paths, path), inspect, "entries bigint, size_bytes bigint, delivery string")
+    checked = (listed if dated else listed.drop("delivery")).withColumn("verdict", verdict)
     if not strict:
         return checked
     refusal = F.when(F.col("verdict") != OK, F.concat_ws(" is ", path, "verdict"))

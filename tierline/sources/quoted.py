@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import csv
 import io
+import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import BinaryIO
 
@@ -17,26 +18,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tierline.frames import spread
+from tierline.frames import control_rows, spread
 from tierline.tasks import Batches, Record, for_each_file, locate
 
 # Given an open file and its URI, the CSV texts that it holds.
 Unpack = Callable[[BinaryIO, str], Iterable[BinaryIO]]
 
-_LONGEST_RECORD = 8 << 20
+BLOCK_BYTES = 4 << 20
 
 
-def list_files(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
+def list_files(spark: SparkSession, path: str, pattern: str = "*", *, recursive: bool = False) -> DataFrame:
     """The ``path`` of every non-empty file at ``path`` whose name matches. No content is read."""
-    return spark.read.load(path, "binaryFile", pathGlobFilter=pattern).select("path")
+    return spark.read.load(path, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=recursive).select("path")
 
 
 def read_texts(files: DataFrame, unpack: Unpack, delimiter: str, names: Sequence[str] | None = None) -> DataFrame:
     """The records of all files as text columns, matched to each header ignoring case.
 
-    Absent columns and empty fields are null. Without ``names``, the first file's header gives them.
+    Absent columns and empty fields are null. Without ``names``, every name in any header is a column.
     """
-    wanted = list(names or _first_header(files, unpack, delimiter))
+    wanted = list(names or _all_names(files, unpack, delimiter))
 
     def parse(batches: Batches) -> Batches:
         for uri in (uri for batch in batches for uri in batch["path"].to_pylist()):
@@ -61,32 +62,44 @@ def _read_names(text: BinaryIO, delimiter: str) -> list[str]:
     return next(csv.reader([text.readline().decode("utf-8-sig")], delimiter=delimiter))
 
 
-def _first_header(files: DataFrame, unpack: Unpack, delimiter: str) -> list[str]:
-    def header(row: Record) -> Iterator[Record]:
-        for text in _open_texts(row["path"], unpack):
-            yield {"names": _read_names(text, delimiter)}
+def _all_names(files: DataFrame, unpack: Unpack, delimiter: str) -> list[str]:
+    """The names in all headers, spelled and ordered as they first occur."""
 
-    first = files.agg(F.min("path").alias("path")).dropna()
-    found = for_each_file(first, header, "names array<string>").first()
-    if found is None:
+    def headers(row: Record) -> Iterator[Record]:
+        names = (name for text in _open_texts(row["path"], unpack) for name in _read_names(text, delimiter))
+        yield from ({"place": place, "name": name} for place, name in enumerate(names))
+
+    found = for_each_file(spread(files), headers, "place int, name string").groupBy(F.lower("name"))
+    firsts = control_rows(found.agg(F.min(F.struct("path", "place", "name")).alias("first")).select("first.*"))
+    if not firsts:
         raise FileNotFoundError("There is no file to take the column names from")
-    return found["names"]
+    return [first.name for first in sorted(firsts)]
 
 
 def _record_batches(text: io.BufferedReader, names: list[str], delimiter: str) -> Batches:
     spelling = {name.lower(): name for name in names}
     header = [spelling.get(name.lower(), name) for name in _read_names(text, delimiter)]
-    if not text.peek(1):
-        return
-    yield from arrow_csv.open_csv(
-        text,
-        arrow_csv.ReadOptions(column_names=header, block_size=_LONGEST_RECORD, use_threads=False),
-        arrow_csv.ParseOptions(delimiter=delimiter, newlines_in_values=True),
-        arrow_csv.ConvertOptions(
-            column_types=dict.fromkeys(names, pa.string()),
-            include_columns=names,
-            include_missing_columns=True,
-            null_values=[""],
-            strings_can_be_null=True,
-        ),
+    parsing = arrow_csv.ParseOptions(delimiter=delimiter, newlines_in_values=True)
+    conversion = arrow_csv.ConvertOptions(
+        column_types=dict.fromkeys(names, pa.string()),
+        include_columns=names,
+        include_missing_columns=True,
+        null_values=[""],
+        strings_can_be_null=True,
     )
+    for block in _whole_records(text, delimiter):
+        # The empty line keeps Arrow from taking the start of a value for a byte-order mark.
+        reading = arrow_csv.ReadOptions(column_names=header, block_size=len(block) + 2, use_threads=False)
+        yield from arrow_csv.read_csv(pa.py_buffer(b"\n" + block), reading, parsing, conversion).to_batches()
+
+
+def _whole_records(text: io.BufferedReader, delimiter: str) -> Iterator[bytes]:
+    """Blocks that end where a record does. One that would end inside a quoted field grows until that closes."""
+    # Text without quotes, a quoted field, or a quote in the middle of a field, which is an ordinary character.
+    within_field = rf"[^{re.escape(delimiter)}\r\n]"
+    closed = re.compile(rf'(?:[^"]++|(?<!{within_field})"[^"]*+(?:""[^"]*+)*+"|(?<={within_field})")*+'.encode())
+    while block := text.read(BLOCK_BYTES) + text.readline():
+        checked = 0
+        while (checked := closed.match(block, checked).end()) < len(block) and text.peek(1):
+            block += text.read(len(block) - checked) + text.readline()
+        yield block

@@ -16,12 +16,13 @@ from tierline.context import RunContext
 from tierline.functions.columns import quote
 from tierline.mapping import TableMapping
 from tierline.operators.layers import add_lineage
-from tierline.sinks.tables import Warehouse
+from tierline.sinks.tables import Table, Warehouse
 from tierline.sources.database import Database, table_query
-from tierline.sources.files import read_csv, read_folder
-from tierline.sources.landing import stays_inside
-from tierline.sources.stored_sql import run_query
-from tierline.sources.zipped import read_zipped_csv
+from tierline.sources.files import read_csv, read_csv_texts, read_folder
+from tierline.sources.landing import Landing, stays_inside
+from tierline.sources.quoted import list_files
+from tierline.sources.stored_sql import run_query, tables_named_in
+from tierline.sources.zipped import read_zipped_csv, read_zipped_texts
 
 
 @dataclass(frozen=True)
@@ -29,7 +30,8 @@ class Storage:
     """A place where a source system leaves files.
 
     ``schemas`` declares the columns of some source tables, which spares inferring them.
-    ``options`` go to Spark's reader for folders and plain CSV files.
+    ``options`` go to Spark's reader for folders and plain CSV files. A job moves loaded files to the
+    subfolder ``archive`` and unusable ones to ``refused``; where that is ``None``, they stay.
     """
 
     base_path: str
@@ -37,13 +39,30 @@ class Storage:
     zipped: bool = False
     schemas: Mapping[str, StructType] = field(default_factory=dict)
     options: Mapping[str, str] = field(default_factory=dict)
+    archive: str | None = "archive"
+    refused: str | None = None
 
-    def path(self, *pieces: str | None) -> str:
-        """The path of ``pieces`` below the base path."""
+    @property
+    def landing(self) -> Landing:
+        return Landing(self.base_path, self.archive, self.refused)
+
+    def relative_path(self, *pieces: str | None) -> str:
         relative = "/".join(piece.strip("/") for piece in pieces if piece)
         if not pieces[-1] or not stays_inside(relative):
             raise ValueError(f"{relative!r} names nothing below {self.base_path}")
-        return f"{self.base_path.rstrip('/')}/{relative}"
+        return relative
+
+    def path(self, *pieces: str | None) -> str:
+        """The path of ``pieces`` below the base path."""
+        return f"{self.base_path.rstrip('/')}/{self.relative_path(*pieces)}"
+
+    def file_of(self, mapping: TableMapping) -> str:
+        """The relative path of the one CSV file or archive that a mapping names."""
+        stem = self.relative_path(mapping.source_file_path, mapping.source_file_name or mapping.source_table)
+        return f"{stem}.csv.zip" if self.zipped or mapping.zip_details is not None else f"{stem}.csv"
+
+    def sender_of(self, mapping: TableMapping) -> str | None:
+        return self.source_system or mapping.source_system_name
 
 
 Connection = TypeVar("Connection", Storage, Database)
@@ -62,10 +81,16 @@ class SourceReader:
     connections: Mapping[str, Storage | Database] = field(default_factory=dict)
     source_types: Mapping[str, str] = field(default_factory=dict)
 
+    def source_type(self, mapping: TableMapping) -> str:
+        name = (mapping.source_type or "").lower()
+        return self.source_types.get(name, name)
+
+    def storage(self, mapping: TableMapping) -> Storage:
+        return self._connection(mapping, Storage)
+
     def read(self, mapping: TableMapping, context: RunContext, since: datetime | None = None) -> DataFrame:
         """The mapping's source. A database is asked only for rows changed at or after ``since``."""
-        source_type = (mapping.source_type or "").lower()
-        match self.source_types.get(source_type, source_type):
+        match self.source_type(mapping):
             case "table":
                 return self.read_table(mapping)
             case "blob":
@@ -93,20 +118,35 @@ class SourceReader:
         in_other_catalog = all(name) and self.spark.conf.get(f"spark.sql.catalog.{name[0]}", None)
         return self.spark.table(".".join(map(quote, name if in_other_catalog else name[-1:])))
 
+    def tables_read_by(self, mapping: TableMapping) -> list[Table]:
+        """The warehouse's tables that ``read_table`` would read, as far as it has them."""
+        if mapping.query:
+            return tables_named_in(mapping.query, self.warehouse)
+        name = (mapping.source_catalog, mapping.source_schema, mapping.source_table)
+        return [self.warehouse.table(*name)] if mapping.source_table else []
+
+    def read_file_texts(self, mapping: TableMapping) -> DataFrame:
+        """The fields of the mapping's CSV file as they are written, without lineage."""
+        storage, delimiter = self.storage(mapping), mapping.src_delimiter or ","
+        if (path := storage.path(storage.file_of(mapping))).endswith(".zip"):
+            return read_zipped_texts(self.spark, path, delimiter)
+        return read_csv_texts(self.spark, path, delimiter, **storage.options)
+
     def _read_folder(self, mapping: TableMapping) -> DataFrame:
-        storage = self._connection(mapping, Storage)
+        storage = self.storage(mapping)
         path = storage.path(mapping.source_file_path, mapping.source_table)
         schema = storage.schemas.get(mapping.source_table)
-        return read_folder(self.spark, path, mapping.source_file_type, schema, **storage.options)
+        rows = read_folder(self.spark, path, mapping.source_file_type, schema, **storage.options)
+        if list_files(self.spark, path, recursive=True).isEmpty():
+            raise ValueError(f"{path} holds no file that is not empty")
+        return rows
 
     def _read_file(self, mapping: TableMapping, context: RunContext) -> DataFrame:
-        storage = self._connection(mapping, Storage)
-        zipped = storage.zipped or mapping.zip_details is not None
-        stem = storage.path(mapping.source_file_path, mapping.source_file_name or mapping.source_table)
-        path = f"{stem}.csv.zip" if zipped else f"{stem}.csv"
-        read = read_zipped_csv if zipped else partial(read_csv, **storage.options)
+        storage = self.storage(mapping)
+        path = storage.path(storage.file_of(mapping))
+        read = read_zipped_csv if path.endswith(".zip") else partial(read_csv, **storage.options)
         rows = read(self.spark, path, storage.schemas.get(mapping.source_table), mapping.src_delimiter or ",")
-        return add_lineage(rows, context, F.lit(storage.source_system or mapping.source_system_name), F.lit(path))
+        return add_lineage(rows, context, F.lit(storage.sender_of(mapping)), F.lit(path))
 
     def _read_database(self, mapping: TableMapping, since: datetime | None) -> DataFrame:
         query = mapping.query or table_query(mapping.source_table, mapping.source_schema)

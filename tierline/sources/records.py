@@ -1,7 +1,9 @@
 """Typed records from landed CSV and JSON files, with bad ones marked instead of dropped.
 
-Both parsers return the declared columns, the columns that describe the file, and:
+All parsers return the columns that describe the file, and:
 
+``record``
+    the declared columns, as a struct so that their names cannot clash with any of these;
 ``is_record``
     false for the placeholder row that keeps a file without records in sight;
 ``problem`` and ``raw_record``
@@ -10,18 +12,15 @@ Both parsers return the declared columns, the columns that describe the file, an
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, NumericType, StructField, StructType
+from pyspark.sql.types import BooleanType, DataType, NumericType, StructField, StructType
 
-from tierline.folders import Folder
-from tierline.functions.columns import column, columns, other_names
+from tierline.functions.columns import columns, other_names
 from tierline.functions.delimited import delimiter_or_comma, header_names, split_fields, unquote
-from tierline.functions.paths import relative_path
 from tierline.functions.text import strict_cast
-from tierline.sources.landing import OK
 
 
 def csv_records(blocks: DataFrame, schema: StructType) -> DataFrame:
@@ -48,28 +47,31 @@ def csv_records(blocks: DataFrame, schema: StructType) -> DataFrame:
     return _typed(records, schema, texts, malformed, about_file)
 
 
-def json_records(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """Read every file below ``folder`` as JSON lines under ``schema``.
+def json_records(blocks: DataFrame, schema: StructType) -> DataFrame:
+    """Parse blocks of JSON lines under ``schema``. Blank lines are no records.
 
     Fields match by exact name. A line is bad unless it is one complete object whose values fit.
     Spark's JSON reader is not used because it also takes arrays, quoted numbers and trailing text.
     """
-    lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).select(
-        F.btrim("value", F.lit(" \t\r\N{BYTE ORDER MARK}")).alias("raw_record"),
-        relative_path(F.col("_metadata.file_path"), Folder(spark, folder).uri).alias("file_path"),
-        F.col("_metadata.file_size").alias("file_size_bytes"),
-        F.lit(OK).alias("file_status"),
-    )
+    trimmed = F.transform("lines", lambda line: F.btrim(line, F.lit(" \t\r\N{BYTE ORDER MARK}")))
+    lines = blocks.withColumn("raw_record", F.explode_outer(F.array_remove(trimmed, ""))).drop("header", "lines")
     line, parsed = F.col("raw_record"), F.col("_parsed")
     # Inside brackets, whatever follows the first value is an error or a second element.
-    records = lines.where(line != "").withColumn("_parsed", F.try_parse_json(F.concat(F.lit("["), line, F.lit("]"))))
+    records = lines.withColumn("_parsed", F.try_parse_json(F.concat(F.lit("["), line, F.lit("]"))))
     is_object = line.startswith("{") & line.endswith("}") & parsed.isNotNull()
     is_alone = F.try_variant_get(parsed, "$[1]", "variant").isNull()
-    malformed = F.when(~(is_object & is_alone), "not a JSON object")
+    malformed = F.when(line.isNotNull() & ~(is_object & is_alone), "not a JSON object")
     texts = [_json_text(parsed, field) for field in schema]
     return _typed(records, schema, texts, malformed, other_names(lines.columns, ["raw_record"]))
 
 
+def typed_records(texts: DataFrame, schema: StructType) -> DataFrame:
+    """Convert text columns as Spark's casts do. The text of a bad record is the JSON array of its fields."""
+    fields = texts.select(F.array(*columns(schema.names)).alias("_fields"))
+    records, values = fields.withColumn("raw_record", F.to_json("_fields")), [fields[0][n] for n in range(len(schema))]
+    return _typed(records, schema, values, F.lit(None).cast("string"), [], lambda text, kind: text.try_cast(kind))
+
+
 def _json_text(parsed: Column, field: StructField) -> Column:
     """A field as text. Where a number or truth value is due, a string keeps its quotes and fails."""
     path = f'$[0]["{field.name}"]'
@@ -79,21 +81,26 @@ def _json_text(parsed: Column, field: StructField) -> Column:
 
 
 def _typed(
-    records: DataFrame, schema: StructType, texts: Sequence[Column], malformed: Column, about_file: Sequence[str]
+    records: DataFrame,
+    schema: StructType,
+    texts: Sequence[Column],
+    malformed: Column,
+    about_file: Sequence[str],
+    cast: Callable[[Column, DataType], Column] = strict_cast,
 ) -> DataFrame:
     aliases = [f"_text_{position}" for position in range(len(schema))]
     extracted = records.select(
         *about_file, "raw_record", malformed.alias("problem"), *[t.alias(a) for t, a in zip(texts, aliases)]
     )
     converted = extracted.withColumns(
-        {field.name: strict_cast(F.col(alias), field.dataType) for field, alias in zip(schema, aliases)}
+        {f"{alias}_value": cast(F.col(alias), field.dataType) for field, alias in zip(schema, aliases)}
     )
     unfit = [
-        F.when(F.col(alias).isNotNull() & column(name).isNull(), f"unfit value in {name}")
+        F.when(F.col(alias).isNotNull() & F.col(f"{alias}_value").isNull(), f"unfit value in {name}")
         for name, alias in zip(schema.names, aliases)
     ]
     return converted.withColumn("problem", F.coalesce("problem", *unfit)).select(
-        *columns(schema.names),
+        F.struct(*[F.col(f"{alias}_value").alias(name) for name, alias in zip(schema.names, aliases)]).alias("record"),
         *about_file,
         F.col("raw_record").isNotNull().alias("is_record"),
         "problem",

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tierline.concurrency import in_parallel
 from tierline.context import FAILED
 from tierline.operators.profile import null_counts
-from tierline.sinks.tables import Warehouse
+from tierline.sinks.tables import Table, Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -21,7 +21,7 @@ DESCRIPTION = """
 # Either text to step over (strings and comments), or the catalog and schema of a three-part name.
 _SKIPPED_OR_NAMESPACE = re.compile(
     r"""'(?:[^'\\]|\\.)*' | "(?:[^"\\]|\\.)*" | --[^\n]* | /\*.*?\*/
-        | (?<![\w.`]) `?(?P<catalog>\w+)`? \. `?(?P<schema>\w+)`? (?=\.[\w`])""",
+        | (?<![\w.`]) `?(?P<catalog>\w+)`? \. `?(?P<schema>\w+)`? (?=\.(?P<table>\w+|`[^`]*`))""",
     re.VERBOSE | re.DOTALL,
 )
 
@@ -42,6 +42,12 @@ def run_query(spark: SparkSession, query: str, warehouse: Warehouse | None = Non
     return spark.sql(f"SELECT * FROM {as_subquery(text)}")
 
 
+def tables_named_in(query: str, warehouse: Warehouse) -> list[Table]:
+    """The tables that the three-part names in a query would be in ``warehouse``."""
+    names = (found for found in _SKIPPED_OR_NAMESPACE.finditer(query) if found["catalog"])
+    return [warehouse.table(found["catalog"], found["schema"], found["table"].strip("`")) for found in names]
+
+
 def describe_queries(session: SparkSession, queries: Mapping[int, str], workers: int = 8) -> list[dict]:
     """Run each query in full and count its rows and the nulls of each column, without loading it.
 

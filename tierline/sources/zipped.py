@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import io
 import lzma
 import zipfile
 import zlib
@@ -15,8 +16,22 @@ from tierline.operators.conform import conform
 from tierline.operators.inference import infer_schema
 from tierline.sources.quoted import list_files, read_texts
 
-# What zipfile raises for a cut, corrupt, encrypted or unsupported archive.
-DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, RuntimeError, ValueError)
+# What zipfile and its decompressors raise for a cut, corrupt, encrypted or unsupported archive.
+DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, OSError, EOFError, RuntimeError, ValueError)
+
+
+class StorageError(Exception):
+    """A file could not be read, which says nothing about its content. The task fails and is tried again."""
+
+
+class StoredFile(io.BufferedReader):
+    """A file whose read errors cannot be taken for ``DAMAGE``."""
+
+    def read(self, size: int | None = -1) -> bytes:
+        try:
+            return super().read(size)
+        except OSError as error:
+            raise StorageError(str(error)) from error
 
 
 def csv_members(archive: zipfile.ZipFile) -> list[zipfile.ZipInfo]:
@@ -33,12 +48,22 @@ def read_zipped_csv(
     *,
     all_members: bool = False,
 ) -> DataFrame:
-    """Read an archive, or all ``.zip`` files of a folder, as one table. Fields may span lines.
+    """Read an archive, or all ``.zip`` files of a folder, as one table. An unfit value fails the read.
+
+    Without a ``schema``, the types come from an extra pass.
+    """
+    texts = read_zipped_texts(spark, path, delimiter, schema.names if schema else None, all_members=all_members)
+    return conform(texts, schema or infer_schema(texts))
+
+
+def read_zipped_texts(
+    spark: SparkSession, path: str, delimiter: str = ",", names: list[str] | None = None, *, all_members: bool = False
+) -> DataFrame:
+    """The same as text columns: those ``names``, or else those of all headers. Fields may span lines.
 
     Archives are streamed on the executors, so their size is not limited by memory. Of each, only
     the first CSV member is read unless ``all_members`` is set; one without any fails the read.
-    Header names match ignoring case and empty fields are null. Without a ``schema``, the names come
-    from the first archive and the types from an extra pass over all of them.
+    Header names match ignoring case and empty fields are null.
     """
 
     def unpack(file: BinaryIO, uri: str) -> Iterator[BinaryIO]:
@@ -48,5 +73,4 @@ def read_zipped_csv(
                 raise FileNotFoundError(f"{uri} holds no top-level .csv member")
             yield from map(archive.open, members if all_members else members[:1])
 
-    texts = read_texts(list_files(spark, path, "*.zip"), unpack, delimiter, schema.names if schema else None)
-    return conform(texts, schema or infer_schema(texts))
+    return read_texts(list_files(spark, path, "*.zip"), unpack, delimiter, names)

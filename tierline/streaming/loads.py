@@ -6,7 +6,7 @@ without one would grow for ever, so the stored tables themselves are the state h
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -39,7 +39,8 @@ class StreamLoader:
         """Load CSV files that arrive as rows with ``file_bytes``, with quarantine and file log."""
         landed = files.select("file_path", "source_system", "src_delimiter", "file_bytes")
         records = csv_records(blocks_from_bytes(landed, zipped=zipped), target.schema)
-        return self._start(records, target.bronze.table, partial(target.store, run=self.run))
+        appended = target.bronze.table, target.quarantine, target.log
+        return self._start(records, target.bronze.table, partial(target.store, run=self.run), appended)
 
     def changes_to_bronze(self, changes: DataFrame, bronze: BronzeTable, change_id: str) -> StreamingQuery:
         """Append every change once, however long after the first a copy of it comes."""
@@ -51,7 +52,7 @@ class StreamLoader:
                 fresh = fresh.join(stored.select(column(change_id)), change_id, "left_anti")
             return bronze.append(fresh.select(*columns(batch.columns)), context, name)
 
-        return self._start(changes, bronze.table, load)
+        return self._start(changes, bronze.table, load, [bronze.table])
 
     def upsert(self, changes: DataFrame, silver: SilverTable) -> StreamingQuery:
         """Keep the highest-ranking change of every key."""
@@ -59,12 +60,21 @@ class StreamLoader:
 
     def keep_history(self, changes: DataFrame, history: SourceTimeHistory) -> StreamingQuery:
         """Keep every version of every key, in source time."""
-        return self._start(changes, history.versions.table, history.merge)
+        return self._start(changes, history.versions.table, history.merge, [history.updates, history.quarantine])
 
     def _start(
-        self, stream: DataFrame, target: PartitionedTable, load: Callable[[DataFrame, str, RunContext], LoadResult]
+        self,
+        stream: DataFrame,
+        target: PartitionedTable,
+        load: Callable[[DataFrame, str, RunContext], LoadResult],
+        appended: Sequence[PartitionedTable] = (),
     ) -> StreamingQuery:
+        """The ``appended`` tables get a part per batch. Earlier batches are never replayed, so theirs are folded."""
+
         def store(batch: DataFrame, name: str) -> LoadResult:
+            of_stream = name.rstrip("0123456789")
+            for table in appended:
+                table.fold([part for part in table.parts() if part.startswith(of_stream) and part != name])
             context = self.run.context.at(self.run.context.clock())
             described = Load(self.source, target.name, INCREMENTAL)
             return self.run.audit(described, lambda: load(batch, name, context), once=name)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,7 +13,7 @@ from tierline.context import LoadResult
 from tierline.functions.columns import total
 from tierline.ledger.audit import has_failed
 from tierline.operators.keys import join_on_keys
-from tierline.plans.keyed import KeyedTable
+from tierline.plans.keyed import ROWS_PER_RANGE, KeyedTable
 from tierline.sinks.tables import PartitionedTable
 from tierline.streaming.runner import Streaming
 
@@ -48,7 +48,7 @@ class RunMonitor:
 
     table: PartitionedTable
     span: timedelta = timedelta(hours=24)
-    key_range: Column | None = None
+    rows_per_range: int = ROWS_PER_RANGE
 
     def follow(self, runs: DataFrame, loads: DataFrame, streaming: Streaming) -> StreamingQuery:
         arrivals = loads.select(
@@ -87,7 +87,7 @@ class RunMonitor:
             )
             return _totals(settled).withColumn("last_batch", F.lit(name))
 
-        return KeyedTable(self.table, ["audit_id"], self.key_range).rewrite(_totals(batch), add_up)
+        return KeyedTable(self.table, ["audit_id"], self.rows_per_range).rewrite(_totals(batch), add_up)
 
 
 def _totals(events: DataFrame) -> DataFrame:

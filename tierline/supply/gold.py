@@ -14,6 +14,7 @@ from tierline.operators.history import with_value_at
 from tierline.operators.keys import latest_per_key
 from tierline.operators.layers import active_rows, gold_rows
 from tierline.plans.gold import gold_table_names, pending_changes
+from tierline.plans.keyed import KeyedTable
 from tierline.supply.model import ITEM_KEY, LINE_KEY, LINE_ORDER, read_table
 from tierline.supply.workspace import CLOCK, Workspace
 
@@ -52,7 +53,7 @@ def load_gold_full(spark: SparkSession, data_dir: str) -> DataFrame:
     gold, control = workspace.gold("sku_master"), workspace.environment.gold_control
     control.seed(local_frame(spark, [("SKU_MASTER",)], "table_name string"))
     with workspace.run(Layer.GOLD) as run:
-        run.audit(Load("sku_silver", gold.name), lambda: control.load(gold, silver, ITEM_KEY, run.context))
+        run.audit(Load("sku_silver", gold.name), lambda: control.load(KeyedTable(gold, ITEM_KEY), silver, run.context))
     return gold.read()
 
 
@@ -65,7 +66,8 @@ def gold_pending_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_cost_at_update_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order change with its item's cost at that moment, and how far its price was from it."""
-    updates = read_table(spark, data_dir, "po_line_updates")
+    needed = ("update_id", *ITEM_KEY, "row_update_stp", "quantity", "unit_price")
+    updates = read_table(spark, data_dir, "po_line_updates").select(*needed)
     costed = with_value_at(updates, read_table(spark, data_dir, "sku_silver"), ITEM_KEY, "row_update_stp", "unit_cost")
     variance = F.col("quantity") * (F.col("unit_price") - F.col("unit_cost"))
     facts = costed.select(

@@ -1,12 +1,18 @@
 """What the inspections of landed files find."""
 
-DRIFTING_HEADERS = """
-WITH headers AS (
+DRIFTING_HEADERS = r"""
+WITH lines AS (
+    SELECT *, coalesce(nullif(src_delimiter, ''), ',') AS mark,
+           lower(regexp_extract(replace(ltrim(decode(file_bytes), chr(65279)), chr(13) || chr(10), chr(10)), '[^\n]+'))
+               AS header
+    FROM landed_files WHERE ends_with(file_path, '.csv') AND octet_length(file_bytes) > 0),
+headers AS (
     SELECT file_path, source_system,
            ['receipt_id', 'po_id', 'line_no', 'quantity', 'unit_price', 'received_at', 'remark'] AS expected,
-           string_split(lower(rtrim(ltrim(split_part(decode(file_bytes), chr(10), 1), chr(65279)), chr(13))),
-                        coalesce(src_delimiter, ',')) AS names
-    FROM landed_files WHERE ends_with(file_path, '.csv') AND octet_length(file_bytes) > 0)
+           [if(regexp_full_match(n, '"([^"]|"")*"'), replace(n[2:-2], '""', '"'), n)
+            FOR n IN regexp_extract_all(header || mark, '("(?:[^"]|"")*"|.*?)' || regexp_escape(mark), 1)
+            IF header <> ''] AS names
+    FROM lines)
 SELECT file_path, source_system,
        coalesce(array_to_string(list_sort([n FOR n IN expected IF NOT list_contains(names, n)]), ','), '')
            AS missing_columns,

@@ -115,7 +115,7 @@ def _quarters(updates: DataFrame) -> Iterator[tuple[datetime, DataFrame]]:
     """The end of each calendar quarter in which changes arrived, and those changes, oldest first."""
     arrived_at = F.col("arrived_at")
     first_days = snapshot_times(updates.select(F.trunc(arrived_at.cast("date"), "quarter").alias("day")), "day")
-    for first_day in first_days or [CLOCK.date()]:
+    for first_day in list(first_days) or [CLOCK.date()]:
         start = datetime.combine(first_day, time.min)
         end = (start + timedelta(days=92)).replace(day=1)
         yield end, updates.where((arrived_at >= instant(start)) & (arrived_at < instant(end)))

@@ -11,22 +11,21 @@ from pyspark.sql import SparkSession
 from tierline.context import Layer, RunContext
 from tierline.folders import scratch_folder
 from tierline.ledger.store import Run
+from tierline.mapping import TableMapping
 from tierline.plans.bronze import BronzeTable
 from tierline.plans.environment import LAYER_CODES, Environment
 from tierline.plans.files import FileLoad
-from tierline.plans.keyed import number_ranges
 from tierline.plans.silver import SilverTable
 from tierline.session import private_session
-from tierline.sinks.tables import PartitionedTable, Table, Warehouse
+from tierline.sinks.tables import PartitionedTable, Warehouse
 from tierline.supply.model import ITEM_KEY, ITEM_ORDER, ITEM_PAYLOAD, LINE_KEY, LINE_ORDER, RECEIPT, read_table
 
 CLOCK = datetime(2025, 1, 1)
 SCHEMA = "supply"
-ORDERS_PER_RANGE = 1_000_000
 
 
-def run_context(run_id: str = "run_1", environment: str = "dev") -> RunContext:
-    return RunContext(run_id, environment, user="svc_loader", instant=CLOCK, clock=lambda: CLOCK)
+def run_context(run_id: str = "run_1", environment: str = "dev", clock: datetime = CLOCK) -> RunContext:
+    return RunContext(run_id, environment, user="svc_loader", instant=clock, clock=lambda: clock)
 
 
 class Workspace:
@@ -55,19 +54,27 @@ class Workspace:
         return SilverTable(self.partitioned(Layer.SILVER, "sku_master"), ITEM_KEY, ITEM_ORDER, ITEM_PAYLOAD)
 
     def line_silver(self, payload: Sequence[str] | None = None) -> SilverTable:
-        ranges = number_ranges("po_id", ORDERS_PER_RANGE)
-        return SilverTable(self.partitioned(Layer.SILVER, "po_line"), LINE_KEY, LINE_ORDER, payload, ranges)
+        return SilverTable(self.partitioned(Layer.SILVER, "po_line"), LINE_KEY, LINE_ORDER, payload)
 
-    def gold(self, name: str) -> Table:
-        return self.warehouse.table(self.catalog(Layer.GOLD), SCHEMA, name)
+    def gold(self, name: str) -> PartitionedTable:
+        return self.partitioned(Layer.GOLD, name)
 
     def receipt_load(self) -> FileLoad:
-        return FileLoad(
-            RECEIPT,
-            self.bronze("goods_receipt", ["receipt_id"]),
-            quarantine=self.partitioned(Layer.BRONZE, "goods_receipt_quarantine"),
-            log=self.partitioned(Layer.BRONZE, "goods_receipt_files"),
-        )
+        target = self.catalog(Layer.BRONZE), SCHEMA, "goods_receipt"
+        return FileLoad.into(self.warehouse, target, RECEIPT, ["receipt_id"])
+
+    def item_mapping(self, number: int, source: Layer | None, target: Layer, **settings: str) -> TableMapping:
+        """A mapping of the item master from one layer, or from a source of that name, to another."""
+        names = {
+            "source_catalog": source and self.catalog(source),
+            "source_schema": source and SCHEMA,
+            "source_table": "sku_master",
+            "target_catalog": self.catalog(target),
+            "target_schema": SCHEMA,
+            "target_table": "sku_master",
+        }
+        usual = {"source_type": "table", "primary_key": str(list(ITEM_KEY))}
+        return TableMapping(number, job_id=number, **(names | usual | settings))
 
     def source_session(self, data_dir: str, names: Iterable[str]) -> SparkSession:
         """A session in which stored SQL finds the named tables by their bare names, and no others."""
