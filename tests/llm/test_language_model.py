@@ -31,7 +31,8 @@ def plain_log_likelihood(network, ids):
         state = update * state + (1 - update) * np.tanh(driven[2] + reset * recalled[2])
         group = np.searchsorted(bounds, token, "right") - 1
         classes, tokens = (np.exp(layer @ [*state, 1]) for layer in (weights.to_class, weights.to_token))
-        total += math.log(classes[group] / classes.sum() * tokens[token] / tokens[bounds[group] : bounds[group + 1]].sum())
+        within_class = tokens[token] / tokens[bounds[group] : bounds[group + 1]].sum()
+        total += math.log(classes[group] / classes.sum() * within_class)
     return total
 
 
@@ -80,7 +81,8 @@ def test_averaged_shards_learn_word_order_whatever_the_partitions(spark, monkeyp
     verse = prose(0, 40).split()
     texts = [" ".join(verse * (5 + number % 5)) for number in range(300)] + [" ".join(verse), " ".join(sorted(verse))]
     model, table = RecurrentLanguageModel(phases=2, shard_tokens=15_000), documents(spark, texts)
-    first, second = (model.score(each, F.col("doc_id") >= 300).where("held_out") for each in (table, table.repartition(5)))
+    held_out = F.col("doc_id") >= 300
+    first, second = (model.score(each, held_out).where("held_out") for each in (table, table.repartition(5)))
     in_order, shuffled = sorted(first.collect())
     assert in_order.base_score == pytest.approx(shuffled.base_score)
     assert shuffled.score < in_order.base_score < 3 * in_order.score

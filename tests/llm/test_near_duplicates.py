@@ -88,6 +88,21 @@ def test_groups_equal_those_of_all_pairs_with_every_group_split_and_salted(spark
     assert_rows(found, [(each, len(sets[each]), least, each == least) for each, least in expected.items()])
 
 
+def test_documents_that_only_share_a_passage_are_not_compared_in_its_buckets(spark, monkeypatch):
+    monkeypatch.setattr(hamming, "BLOCK_ROWS", 10)
+    texts = [f"{prose(0, 120)} {prose(seed, 80)}" for seed in range(1, 300)]
+    close_links, compared = HammingIndex.close_links, set()
+
+    def watched(index, entries, *others):
+        compared.update(row.doc_id for row in entries.where("crowded").collect())
+        return close_links(index, entries, *others)
+
+    monkeypatch.setattr(HammingIndex, "close_links", watched)
+    found = NearDuplicates().components(documents(spark, [*texts, edited(texts[7], 3, 0)]))
+    assert_rows(found.where("NOT kept").select("doc_id", "component_id"), [(299, 7)])
+    assert compared == {7, 299}
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text = prose(1)
     rows = [(9, text), (-4, edited(text, 1, 0)), (None, text), (5, prose(2)), (5, prose(2)), (6, None), (7, "")]

@@ -17,6 +17,7 @@ from tierline.llm.packing import HarmonicPacker
 from tierline.llm.tokens import as_bytes, load_encoder, tokenizer_file
 
 WORD_TOKENIZER = "word_bpe_49k.json"
+FRAGMENTS = [*"aZΣİ'st1.é\u0301 \n\x0b\x1c\u00a0\u2003😀", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -37,7 +38,7 @@ def by_sequence(pieces):
     return sequences
 
 
-@given(st.lists(st.sampled_from([*"aZΣİ'st1.é\u0301 \n\x0b\x1c\u00a0\u2003😀", "<|endoftext|>"])).map("".join) | st.text())
+@given(st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text())
 @settings(max_examples=300, deadline=None)
 def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(tokenizer, encode, text):
     assert encode(pa.array([text])).to_pylist() == [as_bytes(*tokenizer.encode(text, add_special_tokens=False).ids)]

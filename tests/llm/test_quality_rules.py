@@ -36,7 +36,8 @@ def test_counts_and_fixed_rules_match_plain_python(spark):
 def test_merged_sketches_equal_the_whole_and_keep_their_accuracy(spark):
     draw, sketch = random.Random(0), QuantileSketch()
     values = sorted([0.0] * 400 + [draw.lognormvariate(0, 3) for _ in range(1_600)])
-    rows = local_frame(spark, [("all", n % 7, v) for n, v in enumerate([*values, None])], "k string, part int, v double")
+    parted = [("all", number % 7, value) for number, value in enumerate([*values, None])]
+    rows = local_frame(spark, parted, "k string, part int, v double")
     merged = sketch.merge(sketch.of(rows, ["k", "part"], "v"), ["k"])
     assert rows_of(merged) == rows_of(sketch.of(rows, ["k"], "v"))
     shares = {"low": 0.1, "middle": 0.5, "high": 0.99, "top": 1.0}

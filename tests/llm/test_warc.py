@@ -40,7 +40,8 @@ def test_pages_come_back_whole_and_copies_revisit_the_first(spark, tmp_path):
     pages = with_clashes(local_frame(spark, rows, PAGES)).coalesce(2)
     written = warc.write_pages(pages, str(tmp_path / "whole"), CAPTURED, archive_bytes=1_000)
     assert written.count() > 2
-    assert warc.normalise(written, str(tmp_path / "seekable")).agg(F.sum("records"), F.max("error")).first() == (11, None)
+    normalised = warc.normalise(written, str(tmp_path / "seekable"))
+    assert normalised.agg(F.sum("records"), F.max("error")).first() == (11, None)
 
     records = warc.read_records(warc.read_index(Folder(spark, str(tmp_path / "seekable"))), split_bytes=300)
     ids = [warc.page_id_in(F.col("headers")[name]) for name in ("warc-record-id", "warc-refers-to")]

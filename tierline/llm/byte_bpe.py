@@ -11,7 +11,6 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tierline.llm.batches import chunkwise, offsets_of, pack, struct_of, text_of, unpack

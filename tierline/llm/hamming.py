@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 from itertools import combinations
 
 import numpy as np
@@ -50,14 +51,18 @@ class HammingIndex:
         return [places for chunk in chunks for places in combinations(chunk, self.width - self.errors)]
 
     def shared_buckets(self, signatures: DataFrame, within: Folder) -> DataFrame:
-        """``bucket``, ``doc_id`` and the bucket's ``first_id``, for the buckets with more than one signature."""
+        """``bucket``, ``doc_id``, the bucket's ``first_id`` and whether it is ``crowded``, beyond one block.
+
+        Buckets with a single signature are left out.
+        """
         probes = F.expr(f"array({', '.join('array(' + ', '.join(map(str, each)) + ')' for each in self.probes)})")
         places = [F.col("places")[number] for number in range(self.width - self.errors)]
         bucket = F.xxhash64(*places, *(F.get("signature", place) for place in places))
         entries = spread(signatures.select("doc_id", "signature"), "doc_id").withColumn("places", F.explode(probes))
         entries = entries.select(bucket.alias("bucket"), "doc_id")
         sizes = entries.groupBy("bucket").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("members"))
-        shared = Groups.store(sizes.where(F.col("members") > 1), ["bucket"], within)
+        sizes = sizes.where(F.col("members") > 1).withColumn("crowded", F.col("members") > BLOCK_ROWS)
+        shared = Groups.store(sizes, ["bucket"], within)
         return materialize(shared.attach(entries, ["doc_id"]), within).rows
 
     def close_links(self, entries: DataFrame, signatures: DataFrame, within: Folder) -> DataFrame:
@@ -67,7 +72,7 @@ class HammingIndex:
         """
         members = entries.select(F.col("bucket").alias("group"), "side", "doc_id", F.lit(1 / BLOCK_ROWS).alias("load"))
         contents = signatures.select("doc_id", F.col("signature").alias("content"))
-        return spanning_links(members, lambda rows: rows.join(contents, "doc_id"), self._matrix, self._closeness, within)
+        return spanning_links(members, partial(contents.join, on="doc_id"), self._matrix, self._closeness, within)
 
     def _matrix(self, signatures: pa.ListArray) -> np.ndarray:
         return signatures.flatten().to_numpy().reshape(-1, self.length)

@@ -23,6 +23,7 @@ from tierline.llm.words import SHINGLE_WORDS, mix, shingle_sets
 BLOCK_SHINGLES = 1_000_000
 _SHINGLES_AT_ONCE = 2_048
 _LIKELY_SHARE_OF_BUCKETS = 0.05
+_HASHES = pa.list_(pa.int64())
 
 
 @dataclass(frozen=True)
@@ -108,7 +109,7 @@ class NearDuplicates:
             weighed = members.join(signatures.select("doc_id", load.alias("load")), "doc_id")
             return spanning_links(weighed, with_text, self._sets, self._similarity, scratch)
 
-        entries = self.index.shared_buckets(signatures, scratch)
+        entries = self._without_loners(self.index.shared_buckets(signatures, scratch), texts, scratch)
         first_pass = connected_components(confirm(self._likeliest_partners(entries)), scratch)
 
         def with_sides(rows: DataFrame) -> DataFrame:
@@ -119,6 +120,26 @@ class NearDuplicates:
         neighbourhoods = _with_leaders(close.withColumnRenamed("component_id", "group"))
         return confirm(with_sides(neighbourhoods)).union(first_pass)
 
+    def _without_loners(self, entries: DataFrame, texts: DataFrame, scratch: Folder) -> DataFrame:
+        """Take out of crowded buckets the documents that provably have no link in any of them.
+
+        A common passage puts a share of all its documents into the same buckets, where each would be compared
+        with all others. But a document cannot be linked there if too many of its shingles are its own.
+        """
+        crowd = entries.where("crowded").select("doc_id")
+        if crowd.isEmpty():
+            return entries
+        hashed = chunkwise(lambda part: pa.array([s.view(np.int64) for s in self._sets(part)], _HASHES), "array<long>")
+        crowded_texts = texts.join(broadcast_if_few(materialize(crowd.distinct(), scratch)), "doc_id")
+        sets = materialize(crowded_texts.select("doc_id", hashed("content").alias("set")), scratch).rows
+        holders = sets.select("doc_id", F.explode("set").alias("shingle")).groupBy("shingle")
+        own = holders.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("holders")).where("holders = 1")
+        sizes = sets.groupBy("doc_id").agg(F.sum(F.size("set")).alias("all"), F.min(F.size("set")).alias("fewest"))
+        counted = own.groupBy("doc_id").count().join(sizes, "doc_id")
+        loners = counted.where(100 * (F.col("all") - F.col("count")) < self.percent * F.col("fewest"))
+        left_out = loners.select("doc_id", F.lit(True).alias("crowded"))
+        return materialize(entries.join(left_out, ["doc_id", "crowded"], "left_anti"), scratch).rows
+
     def _likeliest_partners(self, entries: DataFrame) -> DataFrame:
         """Groups of a document, on a side of its own, and those for which it leads more buckets than any other."""
         shared = entries.where(F.col("doc_id") != F.col("first_id")).groupBy("doc_id", "first_id").count()

@@ -130,7 +130,8 @@ def read_records(index: DataFrame, split_bytes: int = 1 << 20) -> DataFrame:
         fields = pa.map_(pa.string(), pa.string())
         types = {"archive": pa.string(), "offset": pa.int64(), "headers": fields, "http_headers": fields}
         schema, held, size = pa.schema({**types, "payload": pa.binary()}), [], 0
-        for archive, entries in groupby((row for batch in batches for row in batch.to_pylist()), lambda e: e["archive"]):
+        wanted = (entry for batch in batches for entry in batch.to_pylist())
+        for archive, entries in groupby(wanted, lambda entry: entry["archive"]):
             file_system, path = locate(archive)
             with file_system.open_input_file(path) as file:
                 for entry in entries:
@@ -152,8 +153,8 @@ def page_id_in(record_id: Column) -> Column:
 
 
 def _page_record(page: Record, captured: datetime) -> bytes:
-    is_revisit = page["first_id"] is not None
-    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(page['payload'])}\r\n\r\n"
+    is_revisit, size = page["first_id"] is not None, len(page["payload"])
+    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {size}\r\n\r\n"
     block = http.encode() + (b"" if is_revisit else page["payload"])
     headers = {
         "WARC-Type": "revisit" if is_revisit else "response",
