@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
@@ -98,6 +98,7 @@ class SilverTable:
         ``bz_add_stp``, so other loads are skipped by their statistics. Returns the sums of the counts.
         """
         watermark, added_at = StoredWatermark(self.table, feed), F.col("bz_add_stp")
+        bronze_rows = bronze_rows.withColumn("bz_add_stp", added_at.cast("timestamp_ntz"))
         if merged_until := watermark.get():
             bronze_rows = bronze_rows.where(added_at > instant(datetime.fromisoformat(merged_until)))
         so_far = LoadResult(0, 0, SUCCESS, 0)
@@ -106,9 +107,10 @@ class SilverTable:
             moment = max(loaded_at, self._merged_at() or loaded_at)
             result = merge(bronze_rows.where(added_at == instant(loaded_at)), context.at(moment))
             read, written = so_far.records_read + result.records_read, so_far.records_written + result.records_written
-            so_far = replace(result, records_read=read, records_written=written)
-            if not result.succeeded:
-                break
+            so_far = LoadResult(read, written, result.status if so_far.succeeded else FAILED, result.active_rows)
+            # A merge whose count failed is published all the same. One that has no count is not.
+            if result.active_rows is None:
+                return so_far
             watermark.advance(loaded_at.isoformat())
         return so_far if self.table.exists() else merge(bronze_rows, context.at(INITIAL_WATERMARK))
 
