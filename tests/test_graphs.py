@@ -3,8 +3,11 @@
 import random
 from pathlib import Path
 
+import pytest
+
 from tests.helpers import assert_rows
 from tierline.frames import local_frame
+from tierline.operators import skew
 from tierline.operators.graphs import chain_ends, dependency_waves, shortest_hops
 
 
@@ -53,3 +56,11 @@ def test_only_the_last_passes_stay_in_scratch_space(spark):
     before = set(scratch.glob("walks_*"))
     assert chain_ends(spark.range(20).selectExpr("id AS node", "id + 1 AS successor")).count() == 20
     assert len(set(scratch.glob("walks_*")) - before) == 2
+
+
+@pytest.mark.parametrize(("how", "right_key"), [("inner", "IF(id < 30, id % 2, id)"), ("left", "2 * id")])
+def test_salting_hubs_on_either_side_changes_no_row(spark, monkeypatch, how, right_key):
+    monkeypatch.setattr(skew, "LEAST_ROWS_PER_SALT", 4)
+    left = spark.range(60).selectExpr("CASE WHEN id < 20 THEN 0 WHEN id > 29 THEN id % 50 END AS key", "id AS a")
+    right = spark.range(60).selectExpr(f"{right_key} AS key", "id AS b")
+    assert_rows(skew.salted_join(left, right, "key", 60, how), left.join(right, "key", how).collect())

@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 
@@ -23,30 +24,30 @@ class Folder:
 
     @property
     def name(self) -> str:
-        return self._hadoop_path().getName()
+        return self._hadoop_path.getName()
 
     @property
     def parent(self) -> Folder:
-        return Folder(self.spark, self._hadoop_path().getParent().toString())
+        return Folder(self.spark, self._hadoop_path.getParent().toString())
 
     @property
     def uri(self) -> str:
         """The path with its scheme spelled out, so that it means the same on every executor."""
-        return self._file_system().makeQualified(self._hadoop_path()).toString()
+        return self._file_system.makeQualified(self._hadoop_path).toString()
 
     def exists(self) -> bool:
-        return self._file_system().exists(self._hadoop_path())
+        return self._file_system.exists(self._hadoop_path)
 
     def create(self) -> Folder:
-        self._file_system().mkdirs(self._hadoop_path())
+        self._file_system.mkdirs(self._hadoop_path)
         return self
 
     def names(self) -> list[str]:
         """The names of the files and folders in it."""
-        return [entry.getPath().getName() for entry in self._file_system().listStatus(self._hadoop_path())]
+        return [entry.getPath().getName() for entry in self._file_system.listStatus(self._hadoop_path)]
 
     def subfolders(self) -> list[Folder]:
-        entries = self._file_system().listStatus(self._hadoop_path())
+        entries = self._file_system.listStatus(self._hadoop_path)
         return [self / name for name in sorted(e.getPath().getName() for e in entries if e.isDirectory())]
 
     def rename_to(self, target: Folder) -> None:
@@ -54,24 +55,27 @@ class Folder:
         if target.exists():
             raise FileExistsError(target.path)
         target.parent.create()
-        if not self._file_system().rename(self._hadoop_path(), target._hadoop_path()):
+        if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"Could not rename {self.path} to {target.path}")
 
     def add_file(self, name: str, content: bytes) -> None:
         """Write a small new file, which gets its name only when it is complete."""
         partial = self / unique_name("_partial")
-        stream = self._file_system().create(partial._hadoop_path(), False)
+        stream = self._file_system.create(partial._hadoop_path, False)
         try:
             stream.write(content)
         finally:
             stream.close()
         partial.rename_to(self / name)
 
+    @cached_property
     def _hadoop_path(self):
-        return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        # By its whole name, the class takes one call into the JVM instead of one per package.
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
 
+    @cached_property
     def _file_system(self):
-        return self._hadoop_path().getFileSystem(self.spark._jsc.hadoopConfiguration())
+        return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
 
 def unique_name(label: str) -> str:
@@ -117,4 +121,4 @@ def successive_folders(spark: SparkSession, label: str) -> Iterator[Folder]:
 
 def _remove_own(folder: Folder) -> None:
     """The library removes nothing but the scratch folders that it has just named itself."""
-    folder._file_system().delete(folder._hadoop_path(), True)
+    folder._file_system.delete(folder._hadoop_path, True)

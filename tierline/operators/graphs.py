@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tierline.folders import successive_folders
 from tierline.frames import materialize
+from tierline.operators.skew import salted_join
 
 _PATHS_PER_LINK = 16
 
@@ -34,7 +35,8 @@ def shortest_hops(links: DataFrame) -> DataFrame:
             stride = reach
         heads = paths.where(hops == reach).select("source", F.col("target").alias("via"))
         tails = paths.where(hops <= stride).withColumnRenamed("source", "via")
-        extended = heads.join(tails, "via").select("source", "target", (hops + reach).alias("hops"))
+        met = salted_join(heads, tails, "via", seen["row_count"])
+        extended = met.select("source", "target", (hops + reach).alias("hops"))
         known = paths.unionByName(extended.where(distinct_ends)).groupBy("source", "target")
         reach += stride
         shortest = known.agg(F.min(hops).alias("hops"))
@@ -58,7 +60,7 @@ def chain_ends(successors: DataFrame) -> DataFrame:
     while seen["unfinished"] not in (0, before):
         before = seen["unfinished"]
         onward = walks.select(F.col("node").alias("end"), F.struct("end", "hops", "ended").alias("next"))
-        advanced = walks.where(~F.col("ended")).join(onward, "end", "left").select(
+        advanced = salted_join(walks.where(~F.col("ended")), onward, "end", seen["row_count"], "left").select(
             "node",
             F.coalesce("next.end", "end").alias("end"),
             (F.col("hops") + F.coalesce("next.hops", F.lit(0))).alias("hops"),
