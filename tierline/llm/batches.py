@@ -30,13 +30,22 @@ def runs_of_weight(weights: np.ndarray | list[int], limit: int) -> Iterator[slic
     return (slice(*ends) for ends in pairwise([0, *cuts.tolist(), len(weights)]))
 
 
-def chunkwise(function: Callable[[pa.Array], pa.Array], returns: str) -> Callable[[Column | str], Column]:
-    """A column function that applies ``function`` to the ``chunks`` of a column."""
+def chunkwise(
+    function: Callable[[pa.Array], pa.Array], returns: str, *, bulky: bool = False
+) -> Callable[[Column | str], Column]:
+    """A column function that applies ``function`` to the ``chunks`` of a column.
 
-    def apply(values: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(values[part]) for part in chunks(values)])
+    ``bulky`` results are handed back chunk by chunk instead of a batch at a time. That saves memory, but such a
+    function cannot share its Python worker with another.
+    """
 
-    return F.arrow_udf(apply, returns)
+    def by_chunk(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (function(values[part]) for values in batches for part in chunks(values))
+
+    def by_batch(values: pa.Array) -> pa.Array:
+        return pa.concat_arrays(list(by_chunk(iter([values]))))
+
+    return F.arrow_udf(by_chunk if bulky else by_batch, returns)
 
 
 def struct_of(**fields: pa.Array | np.ndarray) -> pa.StructArray:

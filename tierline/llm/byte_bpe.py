@@ -64,7 +64,7 @@ class BytePairCodec:
 
     def encode(self, text: Column | str) -> Column:
         """The ids of a whole text, each match of the pattern on its own. A null or empty text has none."""
-        return chunkwise(self.encode_batch, "binary")(text_of(text))
+        return chunkwise(self.encode_batch, "binary", bulky=True)(text_of(text))
 
     def encode_batch(self, texts: pa.Array) -> pa.BinaryArray:
         """The same as an ``Encoder``, for use within a task."""
@@ -83,7 +83,7 @@ class BytePairCodec:
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes that ids stand for, which need not be whole characters. Null gives none; an unknown id raises."""
-        return chunkwise(self._decode, "binary")(ids)
+        return chunkwise(self._decode, "binary", bulky=True)(ids)
 
     def round_trip(self, text: Column | str) -> Column:
         """A struct of a text's ``ids`` and of what they are ``decoded`` to, encoding it only once."""
@@ -92,7 +92,7 @@ class BytePairCodec:
             ids = self.encode_batch(texts)
             return struct_of(ids=ids, decoded=self._decode(ids))
 
-        return chunkwise(both, "ids binary, decoded binary")(text_of(text))
+        return chunkwise(both, "ids binary, decoded binary", bulky=True)(text_of(text))
 
     def _decode(self, values: pa.Array) -> pa.BinaryArray:
         ids, offsets = unpack(values.fill_null(b""), TOKEN)
