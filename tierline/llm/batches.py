@@ -31,12 +31,12 @@ def runs_of_weight(weights: np.ndarray | list[int], limit: int) -> Iterator[slic
 
 
 def chunkwise(
-    function: Callable[[pa.Array], pa.Array], returns: str, *, bulky: bool = False
+    function: Callable[[pa.Array], pa.Array], returns: str, *, side_by_side: bool = False
 ) -> Callable[[Column | str], Column]:
     """A column function that applies ``function`` to the ``chunks`` of a column.
 
-    ``bulky`` results are handed back chunk by chunk instead of a batch at a time. That saves memory, but such a
-    function cannot share its Python worker with another.
+    Results are handed back chunk by chunk, which takes a Python worker for each use in a query. Functions that
+    are used ``side_by_side`` hold a whole batch of results instead, and share one worker.
     """
 
     def by_chunk(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -45,7 +45,7 @@ def chunkwise(
     def by_batch(values: pa.Array) -> pa.Array:
         return pa.concat_arrays(list(by_chunk(iter([values]))))
 
-    return F.arrow_udf(by_chunk if bulky else by_batch, returns)
+    return F.arrow_udf(by_batch if side_by_side else by_chunk, returns)
 
 
 def struct_of(**fields: pa.Array | np.ndarray) -> pa.StructArray:

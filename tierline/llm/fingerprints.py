@@ -39,7 +39,7 @@ class ScaledSketch:
 
         It is empty for a text that is null or has no words, and may be for one of a few words.
         """
-        return chunkwise(self._retain, "array<long>")(text_of(text))
+        return chunkwise(self._retain, "array<long>", side_by_side=True)(text_of(text))
 
     def coarsen(self, fingerprint: Column) -> Column:
         """This scale's fingerprint, from one that was taken at a finer scale."""
