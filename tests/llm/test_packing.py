@@ -17,7 +17,7 @@ from tierline.llm.packing import HarmonicPacker
 from tierline.llm.tokens import as_bytes, load_encoder, tokenizer_file
 
 WORD_TOKENIZER = "word_bpe_49k.json"
-FRAGMENTS = [*"aZΣİ'st1.é\u0301 \n\x0b\x1c\u00a0\u2003😀", "<|endoftext|>"]
+FRAGMENTS = [*"aZΣİ'st1.,!$éÉßµÿª\u0301 \n\x0b\x1c\u00a0\u2003😀", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")

@@ -60,7 +60,7 @@ class BytePairCodec:
         self._splitter = regex.compile(pattern)
         self._tokens = spark.sparkContext.broadcast(pa.array(tokens, pa.large_binary()))
         # A worker keeps a broadcast value from task to task, and with it the pre-tokens that it has encoded.
-        self._encoder = spark.sparkContext.broadcast((model, ranks, np.array(sorted(ranks.values()), TOKEN), {}))
+        self._encoder = spark.sparkContext.broadcast((model, ranks, np.array(sorted(ranks.values()), TOKEN), []))
 
     def encode(self, text: Column | str) -> Column:
         """The ids of a whole text, each match of the pattern on its own. A null or empty text has none."""
@@ -70,13 +70,14 @@ class BytePairCodec:
         """The same as an ``Encoder``, for use within a task."""
         model, ranks, rank_of_piece, memory = self._encoder.value
 
-        def merge(pre_tokens: list[str]) -> list[bytes]:
-            spelled = [each.encode() for each in pre_tokens]
+        def merge(pre_tokens: pa.Array) -> pa.BinaryArray:
+            spelled = pre_tokens.cast(pa.binary()).to_numpy(zero_copy_only=False)
             pieces = model.encode([_as_piece(each) for each in spelled], num_threads=1)
             ids = rank_of_piece[[piece for each in pieces for piece in each]]
             merged = pack(ids, offsets_of([len(each) for each in pieces])).to_numpy(zero_copy_only=False)
             # A pre-token that is itself a token stays whole, even if no sequence of merges leads to it.
-            return [as_bytes(ranks[each]) if each in ranks else parts for each, parts in zip(spelled, merged)]
+            chosen = [as_bytes(ranks[each]) if each in ranks else parts for each, parts in zip(spelled, merged)]
+            return pa.array(chosen, pa.binary())
 
         parts = pa.array([self._splitter.findall(text) for text in texts.to_pylist()], pa.list_(pa.string()))
         return encode_words(Words.of_parts(parts), merge, memory)

@@ -3,23 +3,29 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Callable
-from itertools import islice
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tierline.llm.batches import offsets_of, pack, unpack
+from tierline.llm.batches import chunks, pack, unpack
 from tierline.llm.words import Words
 
 TOKEN = "<u4"
 TOKEN_BYTES = 4
-_REMEMBERED_WORDS = 1_000_000
+_REMEMBERED_WORDS = 1_500_000
 _LONGEST_REMEMBERED_WORD = 32
-_WORDS_PER_CALL = 500
+_BYTES_PER_CALL = 50_000
+_ENCODED_WORDS = pa.schema({"word": pa.string(), "ids": pa.large_binary()})
+
+# Most words are some letters of Latin-1 and then, perhaps, some punctuation.
+_LETTERS, _MARKS = "".join(filter(str.isalpha, map(chr, range(0x100)))), "!#$%&*,.:;?"
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{_MARKS}]*)")
 
 # Within a task, from some texts to the packed ids of each.
 Encoder = Callable[[pa.Array], pa.BinaryArray]
@@ -34,19 +40,19 @@ def as_bytes(*ids: int) -> bytes:
     return np.array(ids, TOKEN).tobytes()
 
 
-def encode_words(words: Words, encode: Callable[[list[str]], list[bytes]], memory: dict[str, bytes]) -> pa.BinaryArray:
+def encode_words(words: Words, encode: Encoder, memory: list[pa.RecordBatch]) -> pa.BinaryArray:
     """The ids of each text, where ``encode`` is asked only for the distinct words that ``memory`` lacks."""
-    spellings = words.vocabulary.to_numpy(zero_copy_only=False).tolist()
-    known = list(map(memory.get, spellings))
-    missing = [word for word, ids in zip(spellings, known) if ids is None]
-    fresh = {}
-    for start in range(0, len(missing), _WORDS_PER_CALL):
-        some = missing[start : start + _WORDS_PER_CALL]
-        fresh.update(zip(some, encode(some), strict=True))
-    short = (entry for entry in fresh.items() if len(entry[0]) <= _LONGEST_REMEMBERED_WORD)
-    memory.update(islice(short, _REMEMBERED_WORDS - len(memory)))
-    table = pa.array([fresh[word] if ids is None else ids for word, ids in zip(spellings, known)], pa.large_binary())
-    ids, offsets = unpack(table.take(words.ids), TOKEN)
+    remembered = pa.Table.from_batches(memory, _ENCODED_WORDS)
+    known = remembered.filter(pc.is_in(remembered["word"], words.vocabulary))
+    missing = words.vocabulary.filter(pc.invert(pc.is_in(words.vocabulary, known["word"])))
+    encoded = pa.concat_arrays([encode(missing[part]) for part in chunks(missing, _BYTES_PER_CALL)])
+    fresh = pa.record_batch([missing, encoded], _ENCODED_WORDS.names).cast(_ENCODED_WORDS)
+    short = fresh.filter(pc.less_equal(pc.binary_length(missing), _LONGEST_REMEMBERED_WORD))
+    if len(short) and len(remembered) < _REMEMBERED_WORDS:
+        memory.append(short)
+    table = pa.Table.from_batches([*known.to_batches(), fresh])
+    places = pc.index_in(words.vocabulary, table["word"]).take(words.ids)
+    ids, offsets = unpack(table["ids"].combine_chunks().take(places), TOKEN)
     return pack(ids, offsets[words.offsets])
 
 
@@ -59,13 +65,20 @@ def load_encoder(spark: SparkSession, path: Path | str, by_word: bool = False) -
     tokenizer = Tokenizer.from_file(str(path))
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    spelling = _plain_spelling(tokenizer)
     # A worker keeps a broadcast value from task to task, and with it the words that it has encoded.
-    shared = spark.sparkContext.broadcast((tokenizer, {}))
-
-    def encode_each(words: list[str]) -> list[bytes]:
-        encoding = shared.value[0].encode(words, is_pretokenized=True, add_special_tokens=False)
-        sizes = np.bincount(np.array(encoding.word_ids, np.intp), minlength=len(words))
-        return pack(np.array(encoding.ids, TOKEN), offsets_of(sizes)).to_numpy(zero_copy_only=False).tolist()
+    shared = spark.sparkContext.broadcast((tokenizer, []))
+
+    def encode_each(words: pa.Array) -> pa.BinaryArray:
+        loaded, ids, ends = shared.value[0], [], [0]
+        tokenize = loaded.model.tokenize
+        for word in words.to_numpy(zero_copy_only=False):
+            if spelling and (plain := _PLAIN_WORD.fullmatch(word)):
+                ids += [token.id for run in plain.groups() if run for token in tokenize(run.translate(spelling))]
+            else:
+                ids += loaded.encode(word, add_special_tokens=False).ids
+            ends.append(len(ids))
+        return pack(np.array(ids, TOKEN), np.array(ends))
 
     def encode(texts: pa.Array) -> pa.BinaryArray:
         loaded, memory = shared.value
@@ -75,3 +88,21 @@ def load_encoder(spark: SparkSession, path: Path | str, by_word: bool = False) -
         return pa.array([as_bytes(*encoding.ids) for encoding in encodings], pa.binary())
 
     return encode
+
+
+def _plain_spelling(tokenizer: Tokenizer) -> dict[int, str]:
+    """What the model gets for each character of a plain word, which can then skip the costly steps before it.
+
+    It is empty unless those steps treat such characters one by one, and only part the letters from the marks.
+    """
+    if not (tokenizer.normalizer and tokenizer.pre_tokenizer):
+        return {}
+    if any(set(added.content) <= set(_LETTERS + _MARKS) for added in tokenizer.get_added_tokens_decoder().values()):
+        return {}
+
+    def pre_tokens(text: str) -> list[str]:
+        return [each for each, _ in tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(text))]
+
+    spelling = {ord(character): "".join(pre_tokens(character)) for character in _LETTERS + _MARKS}
+    expected = [_LETTERS.translate(spelling), _MARKS.translate(spelling)]
+    return spelling if pre_tokens(_LETTERS + _MARKS) == expected else {}
