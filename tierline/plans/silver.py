@@ -27,6 +27,8 @@ from tierline.sinks.tables import CatalogEntry, PartitionedTable, Staged
 
 _LIVE = "live"
 _EDITION, _MERGED_AT = "tierline.edition", "tierline.merged_at"
+# Set while a key may well be live twice: after a history was swapped in, or a count failed.
+_SUSPECT = "tierline.suspect"
 # An increment is small, and its keys are broadcast, up to so many keys and so large a share of its ranges.
 _FEW_KEYS, _SMALL_SHARE = 500_000, 0.005
 
@@ -68,7 +70,8 @@ class SilverTable:
     def merge_versions(self, batch: DataFrame, context: RunContext, *, full_snapshot: bool = False) -> LoadResult:
         """A type 2 merge at the run's instant. Merging the same batch again changes nothing."""
         merge = partial(merges.merge_versions, context=context, full_snapshot=full_snapshot)
-        ways = merge, partial(merge, damaged=True)
+        careful = partial(merge, damaged=True)
+        ways = [careful] if self.table.properties().get(_SUSPECT) else [merge, careful]
         return self._merge(self._open_versions(batch, context), ways, context, full_snapshot)
 
     def upsert(
@@ -125,7 +128,8 @@ class SilverTable:
         if staged.result.succeeded:
             for watermark in StoredWatermark.all_of(self.table):
                 watermark.advance(min(watermark.get(), merged_until.isoformat()) if merged_until else "")
-            self._show(staged, ranges, self.table.parts(), staged.metrics["newest"] or "", new_edition=True)
+            marks = {_MERGED_AT: staged.metrics["newest"] or "", _SUSPECT: "yes"}
+            self._show(staged, ranges, self.table.parts(), marks, new_edition=True)
         return LoadResult(staged.rows_sent, staged.rows_stored, staged.result.status, _live_count(staged))
 
     def rebuild(self, snapshots: SnapshotSeries, context: RunContext) -> LoadResult:
@@ -217,13 +221,16 @@ class SilverTable:
         if not merged.result.succeeded:
             return LoadResult(counts.records_read, 0, FAILED)
         last = self._merged_at() or datetime.min
-        self._show(merged, ranges, replaced, str(max(last, context.instant)), new_edition=context.instant <= last)
+        marks = {_MERGED_AT: str(max(last, context.instant)), _SUSPECT: "" if counts.succeeded else "yes"}
+        self._show(merged, ranges, replaced, marks, new_edition=context.instant <= last)
         return counts
 
-    def _show(self, staged: Staged, ranges: KeyRanges, replaced: Collection[str], at: str, new_edition: bool) -> None:
+    def _show(
+        self, staged: Staged, ranges: KeyRanges, replaced: Collection[str], marks: dict[str, str], new_edition: bool
+    ) -> None:
         """The edition changes before the rows, in case of a stop, and after them, in case of a reader between."""
         self.table.create(staged.schema)
-        self.table.set_properties({_MERGED_AT: at} | ({_EDITION: unique_name("before")} if new_edition else {}))
+        self.table.set_properties(marks | ({_EDITION: unique_name("before")} if new_edition else {}))
         self.table.publish(staged, retire=replaced)
         if new_edition:
             self.table.set_properties({_EDITION: unique_name("after")})
