@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tierline.folders import temporary_folder
 from tierline.frames import materialize
+from tierline.llm.batches import prefer_small_batches
 from tierline.llm.near_duplicates import NearDuplicates
 from tierline.llm.pii import TaggerTraining
 from tierline.llm.quality_rules import QualityRules
@@ -18,26 +19,31 @@ from tierline.llm.queries import packing_plan, quality_model, read_table
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep what the classifier scores at 0.5 or more, a null text as an empty one. Without labels all stay."""
+    prefer_small_batches(spark)
     return quality_model(spark, docs, sf_dir).keep(docs)
 
 
 def drop_outliers(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep what is usual for its language and source. Null, short and repetitive texts go."""
+    prefer_small_batches(spark)
     return QualityRules().keep(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of near copies, once. Rows without an id or without words stay."""
+    prefer_small_batches(spark)
     return NearDuplicates().deduplicate(docs)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data with markers. Every row stays, and a text without any, or a null one, is unchanged."""
+    prefer_small_batches(spark)
     return TaggerTraining().fit_unlabelled(docs).redact(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every row's tokens in sequences. A null or empty text has only its end token."""
+    prefer_small_batches(spark)
     return packing_plan(spark, docs)
 
 
