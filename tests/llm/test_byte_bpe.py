@@ -2,6 +2,7 @@
 
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -37,14 +38,23 @@ def expected(ranks):
     return expected_encoder(ranks)
 
 
-@given(st.text(st.characters(exclude_categories=["Cn", "Cs"])) | st.text("ael's1 \n\r\t\x1c\x85\u00a0▁Ā<unk>"))
+@given(st.text() | st.text("ael's1 \n\r\t\x1c\x85\u00a0▁Ā<unk>"))
 @settings(max_examples=500, deadline=None)
 def test_any_text_gets_the_ids_that_tiktoken_gives(codec, expected, text):
     assert codec.encode_batch(pa.array([text])).to_pylist() == [expected(text)]
 
 
+def test_letters_and_digits_of_every_unicode_version_are_split_as_by_tiktoken(codec, expected):
+    # A contraction stays whole after a letter or digit, but any other sign takes its apostrophe.
+    signs = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(0x110000))))
+    texts = ["'s ".join(signs[start : start + 1_000]) + "'s" for start in range(0, len(signs), 1_000)]
+    encoded = codec.encode_batch(pa.array(texts)).to_pylist()
+    assert [f"{ord(text[0]):X}" for text, ids in zip(texts, encoded) if ids != expected(text)] == []
+
+
 def test_whole_texts_encode_and_decode_on_spark(spark, codec, expected):
-    rows = [*enumerate([*ODD_TEXTS, "<|endoftext|>", " " * 999, prose(1, 100_000)]), (None, "a"), (None, "a")]
+    texts = [*ODD_TEXTS, "<|endoftext|>", " " * 999, "a\u0558's \uffff's 1\U00011de0's", prose(1, 100_000)]
+    rows = [*enumerate(texts), (None, "a"), (None, "a")]
     coded = documents(spark, rows).select("doc_id", codec.round_trip("text").alias("coded")).select("doc_id", "coded.*")
     assert_rows(coded, [(number, expected(text), (text or "").encode()) for number, text in rows])
     assert documents(spark, []).select(codec.decode(codec.encode("text"))).isEmpty()
@@ -60,6 +70,11 @@ def test_ties_gaps_in_the_ranks_and_tokens_that_no_merge_reaches(spark):
         local_frame(spark, [(as_bytes(299),)], "ids binary").select(codec.decode("ids")).collect()
 
 
+def test_a_pattern_with_groups_gives_its_whole_matches(spark):
+    codec = BytePairCodec(spark, BYTES | {b"'s": 300}, pattern=r"'(s|t)|\w+|\W")
+    assert codec.encode_batch(pa.array(["a's b"])).to_pylist() == [as_bytes(97, 300, 32, 98)]
+
+
 def test_pieces_are_scored_by_negative_rank():
     model = SentencePieceProcessor(model_proto=serialise_model(BYTES | {b" a": 900}))
     assert (model.get_piece_size(), model.get_score(256), model.unk_id()) == (258, -900, 257)

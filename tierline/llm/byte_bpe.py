@@ -9,11 +9,11 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import Column, SparkSession
 from sentencepiece import SentencePieceProcessor
 
 from tierline.llm.batches import chunkwise, offsets_of, pack, struct_of, text_of, unpack
+from tierline.llm.pre_tokens import Splitter
 from tierline.llm.tokens import TOKEN, as_bytes, encode_words
 from tierline.llm.words import Words
 
@@ -57,7 +57,7 @@ class BytePairCodec:
         for token, rank in ranks.items():
             tokens[rank] = token
         model = SentencePieceProcessor(model_proto=serialise_model(ranks))
-        self._splitter = regex.compile(pattern)
+        self._splitter = Splitter(pattern)
         self._tokens = spark.sparkContext.broadcast(pa.array(tokens, pa.large_binary()))
         # A worker keeps a broadcast value from task to task, and with it the pre-tokens that it has encoded.
         self._encoder = spark.sparkContext.broadcast((model, ranks, np.array(sorted(ranks.values()), TOKEN), []))
@@ -79,8 +79,7 @@ class BytePairCodec:
             chosen = [as_bytes(ranks[each]) if each in ranks else parts for each, parts in zip(spelled, merged)]
             return pa.array(chosen, pa.binary())
 
-        parts = pa.array([self._splitter.findall(text) for text in texts.to_pylist()], pa.list_(pa.string()))
-        return encode_words(Words.of_parts(parts), merge, memory)
+        return encode_words(Words.of_parts(self._splitter.split(texts)), merge, memory)
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes that ids stand for, which need not be whole characters. Null gives none; an unknown id raises."""
