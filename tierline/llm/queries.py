@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tierline.folders import scratch_folder, temporary_folder
 from tierline.frames import spread_tasks
 from tierline.llm import warc
-from tierline.llm.batches import CHUNK_BYTES
+from tierline.llm.batches import CHUNK_BYTES, prefer_small_batches
 from tierline.llm.byte_bpe import BytePairCodec, read_ranks
 from tierline.llm.language_model import RecurrentLanguageModel
 from tierline.llm.near_duplicates import NearDuplicates
@@ -45,6 +45,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the group of near copies that it belongs to, and whether it is the one to keep."""
+    prefer_small_batches(spark)
     return NearDuplicates().components(read_table(spark, data_dir, "documents"))
 
 
