@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
 from tierline.frames import control_rows
-from tierline.functions.columns import columns
+from tierline.functions.columns import column
 from tierline.functions.text import DATE, INTEGER, NUMERAL, TIME, matches
+from tierline.tasks import Batches
 
 # The candidate types, narrowest first. Each has one bit in the set of types that a value fits.
 _BITS = {"int": 1, "bigint": 2, "double": 4, "date": 8, "timestamp": 16, "boolean": 32}
@@ -26,7 +29,25 @@ _LOSSLESS = {
     "timestamp": _MOMENT + "(?:Z|[+-][0-9]{2}:[0-9]{2})",
     "boolean": "(?i:true|false)",
 }
-_DOUBLE_DIGITS, _DECIMAL_DIGITS = 15, 38
+_LOSSLESS_BITS = {name: 1 << bit for bit, name in enumerate(_LOSSLESS)}
+_NUMBERS = ("int", "bigint", "double", "decimal")
+_INT_DIGITS, _DOUBLE_DIGITS, _DECIMAL_DIGITS = 9, 15, 38
+_INT_RANGE = -(1 << 31), (1 << 31) - 1
+
+# Common spellings, as Arrow's patterns. Values that first match the same one are held by exactly the same types.
+_SHORT = "[+-]?(?:0|[1-9][0-9]{0,8})"
+_DAY = "[1-9][0-9]{3}-(?:(?:0[1-9]|1[0-2])-(?:0[1-9]|1[0-9]|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31)"
+_INSTANT = _DAY + r"[ T](?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]{1,6})?"
+_ALIKE = (
+    _SHORT + "|[+-]?1[0-9]{9}",
+    _INSTANT,
+    _SHORT + r"\.[0-9]{1,6}",
+    _DAY,
+    "[+-]?(?:[3-9][0-9]{9}|[1-9][0-9]{10,14})",
+    _INSTANT + "(?:Z|[+-](?:0[0-9]|1[0-7]):[0-5][0-9])",
+    "(?i:true|false)",
+    "0[0-9]+|(?s:.*[^-+0-9.:eETZ ].*)",
+)
 
 
 def inferred_type(text: Column) -> Column:
@@ -50,11 +71,14 @@ def inferred_type(text: Column) -> Column:
 
 def infer_schema(texts: DataFrame) -> StructType:
     """For each text column the narrowest type that holds all its values without loss, else ``string``."""
-    place, text, bits = F.col("pos"), F.col("col"), {name: 1 << bit for bit, name in enumerate(_LOSSLESS)}
-    values = texts.select(F.posexplode(F.array(*columns(texts.columns)))).dropna()
-    fitting = sum(F.when(_holds(name, text), bit).otherwise(0) for name, bit in bits.items())
-    whole, fraction = (F.length(F.regexp_extract(text, part, 1)) for part in (r"\A[+-]?(\d*)", r"\A[^.]{1,40}\.(\d*)"))
-    found = values.groupBy(place).agg(F.bit_and(fitting), F.max(whole), F.max(fraction))
+    place, text, point, bits = F.col("pos"), F.col("col"), F.col("point"), _LOSSLESS_BITS
+    encoded = texts.select(*[column(name).cast("binary").alias(f"_{n}") for n, name in enumerate(texts.columns)])
+    values = encoded.mapInArrow(_deciding_values, "pos int, col binary").withColumn("col", text.cast("string"))
+    # The digits matter only in a column of decimals, where nothing but a sign sorts below a digit.
+    size, sign = F.octet_length(text), (text < "0").cast("int")
+    whole, fraction = F.when(point > 0, point - 1).otherwise(size) - sign, F.when(point > 0, size - point).otherwise(0)
+    by_column = values.withColumn("point", F.instr(text, ".")).groupBy(place)
+    found = by_column.agg(F.bit_and(_holding_types(text)), F.max(whole), F.max(fraction))
     types = ["string"] * len(texts.columns)
     for position, common, before, after in control_rows(found):
         spelled = {"decimal": f"decimal({before + after},{after})" if before + after <= _DECIMAL_DIGITS else "string"}
@@ -62,8 +86,53 @@ def infer_schema(texts: DataFrame) -> StructType:
     return StructType([StructField(name, DataType.fromDDL(kind)) for name, kind in zip(texts.columns, types)])
 
 
+def _deciding_values(batches: Batches) -> Batches:
+    """Values that give each column the type that all its values would: two of each common spelling, and all others."""
+    for batch in batches:
+        for place, values in enumerate(batch.columns):
+            others, chosen = values.unique().drop_null(), []
+            for pattern in _ALIKE:
+                if not len(others):
+                    break
+                alike = pc.match_substring_regex(others, rf"\A(?:{pattern})\z")
+                if alike.true_count:
+                    chosen.append(_widest(others.filter(alike)))
+                    others = others.filter(pc.invert(alike))
+            deciding = pa.concat_arrays([*chosen, others])
+            yield pa.record_batch({"pos": pa.repeat(pa.scalar(place, pa.int32()), len(deciding)), "col": deciding})
+
+
+def _widest(values: pa.Array) -> pa.Array:
+    """The value with the most digits before its point, and that with the most after it."""
+    size, point = pc.binary_length(values), pc.find_substring(values, ".")
+    end = pc.if_else(pc.less(point, 0), size, point)
+    sides = pc.subtract(end, pc.less(values, b"0").cast(end.type)), pc.subtract(size, end)
+    return values.take([digits.to_numpy().argmax() for digits in sides])
+
+
+def _holding_types(text: Column) -> Column:
+    """The bits of the types that hold a value. Its start and size pick the patterns to try, for most values one."""
+    size, bits = F.octet_length(text), _LOSSLESS_BITS
+
+    def tried(*names: str) -> Column:
+        return sum(F.when(_holds(name, text), bits[name]).otherwise(0) for name in names)
+
+    return (
+        F.when(text >= "A", F.when(size <= len("false"), tried("boolean")).otherwise(0))
+        .when((size <= _INT_DIGITS) & matches(text, _WHOLE), sum(bits[name] for name in _NUMBERS))
+        .when((size == len("yyyy-MM-dd")) & _holds("date", text), bits["date"])
+        .when((size <= _DOUBLE_DIGITS) & matches(text, _WHOLE + r"\.[0-9]++"), bits["double"] + bits["decimal"])
+        .when(_holds("timestamp_ntz", text), bits["timestamp_ntz"])
+        .when(matches(text, _LOSSLESS["double"]), tried(*_NUMBERS))
+        .otherwise(tried("timestamp"))
+    )
+
+
 def _holds(type_name: str, text: Column) -> Column:
     written_so = matches(text, _LOSSLESS[type_name])
+    if type_name == "int":
+        # A cast that fails costs an exception, which a column of large ids would pay for every value.
+        return written_so & (F.octet_length(text) <= _INT_DIGITS + 2) & text.try_cast("bigint").between(*_INT_RANGE)
     if type_name == "double":
         digits = F.length(F.regexp_replace(text, "[eE].*|[^0-9]", ""))
         return written_so & ((digits <= _DOUBLE_DIGITS) | (text.try_cast("double").cast("string") == text))
