@@ -120,6 +120,14 @@ def test_plain_and_zipped_files_infer_the_same_lossless_types(spark, tmp_path):
         assert [row[0] for row in rows.collect()] == list(map(Decimal, fields["decimal(20,0)"]))
 
 
+def test_archives_are_dealt_evenly_to_the_tasks(spark, tmp_path):
+    tasks = spark.sparkContext.defaultParallelism
+    for number in range(tasks):
+        (tmp_path / f"{number}.zip").write_bytes(zipped({"a.csv": f"id\n{number}\n"}))
+    rows = read_zipped_csv(spark, str(tmp_path)).selectExpr("id", "spark_partition_id() AS task").collect()
+    assert sorted(row.id for row in rows) == sorted(row.task for row in rows) == list(range(tasks))
+
+
 def test_an_unfit_value_fails_a_plain_read(spark, tmp_path):
     (tmp_path / "a.csv").write_text("cost\n12x\n")
     with pytest.raises(Exception, match="12x"):

@@ -12,6 +12,7 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -147,7 +148,8 @@ def _write_archives(rows: DataFrame, folder: Folder, name: str, options: dict[st
         ):
             text.write(header_bytes)
             for batch in itertools.chain([] if first is None else [first], batches):
-                text.write(b"".join(batch["line"].to_pylist()))
+                lines = pa.ListArray.from_arrays([0, len(batch)], batch["line"])
+                text.write(pc.binary_join(lines, pa.scalar(b"", lines.type.value_type))[0].as_py())
         file_system.move(attempt, locate(f"{finished}/part-{partition:05d}.csv.zip")[1])
         yield pa.record_batch({"member": [member]})
 
