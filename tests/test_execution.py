@@ -2,19 +2,23 @@
 
 import re
 
+import pytest
 from pyspark import TaskContext, cloudpickle
 
 from tests.helpers import assert_rows, at, context, plan_of
 from tierline.context import LoadResult
-from tierline.operators import history
+from tierline.operators import history, keys
 from tierline.operators.bounds import within_bounds
 from tierline.operators.keys import latest_per_key
 from tierline.operators.layers import stamp_bronze
+from tierline.operators.merges import versions_from_updates
 from tierline.operators.timeline import as_of_join
 from tierline.plans.bronze import BronzeTable
+from tierline.plans.keyed import KeyedTable
+from tierline.plans.source_time import SourceTimeHistory
 from tierline.sinks.exports import FileFormat, export_files
 from tierline.supply import operations, quality
-from tierline.supply.model import LINE_KEY, LINE_ORDER, read_table
+from tierline.supply.model import LINE_KEY, LINE_ORDER, LINE_PAYLOAD, read_table
 from tierline.tasks import locate
 
 
@@ -55,6 +59,36 @@ def test_repeated_keys_are_reduced_before_their_only_shuffle(spark, data_dir):
     assert (nodes(latest, "Exchange"), nodes(latest, "Window")) == (1, 0)
 
 
+def test_versions_take_one_shuffle(spark, data_dir):
+    updates = read_table(spark, data_dir, "po_line_updates")
+    versions = versions_from_updates(updates, LINE_KEY, LINE_PAYLOAD, "row_update_stp", ["update_id"])
+    assert nodes(versions, "Exchange") == 1
+
+
+@pytest.mark.parametrize(("words", "most"), [(keys.SIEVE_WORDS, 510), (1, 10_000)])
+def test_sifting_misses_no_match_however_full_the_sieve(spark, monkeypatch, words, most):
+    monkeypatch.setattr(keys, "SIEVE_WORDS", words)
+    rows, wanted = spark.range(10_000).selectExpr("nullif(id, 0) AS id"), spark.range(500)
+    sides = keys.sift(rows, wanted.selectExpr("int(nullif(id, 0)) AS ID"), ["id"])
+    candidates = {row.id for row in sides[0].collect()}
+    assert candidates >= {None, *range(1, 500)} and len(candidates) <= most
+    assert_rows(sides[0].union(sides[1]), rows.collect())
+
+
+def test_a_large_batch_writes_its_history_once(spark, warehouse, monkeypatch):
+    table, log, unstamped = (warehouse.partitioned_table("silver", "stock", name) for name in ("all", "log", "bad"))
+    kept = SourceTimeHistory(KeyedTable(table, ["id"], 100), log, unstamped, ["name"], "changed", [])
+    writes, stage = [], table.stage
+    monkeypatch.setattr(table, "stage", lambda rows, part: writes.append(part) or stage(rows, part))
+    for hour, ids in ((2, spark.range(600)), (1, spark.range(550, 1200))):
+        batch = ids.selectExpr("id", f"'v{hour}' AS name", f"TIMESTAMP_NTZ '{at(hour)}' AS changed")
+        assert kept.merge(batch, f"batch {hour}", context()).succeeded
+    assert len(writes) == 2
+    assert max(table.read([part]).count() for part in table.parts()) <= 200
+    expected = [(n, "v2", "Y") for n in range(600)] + [(n, "v1", "N" if n < 600 else "Y") for n in range(550, 1200)]
+    assert_rows(table.read().select("id", "name", "sv_curr_vrsn_flg"), expected)
+
+
 def test_comparing_snapshots_takes_one_shuffle_by_key_and_no_join(spark, data_dir):
     plan = plan_of(quality.detect_changes(spark, data_dir))
     assert plan.count("hashpartitioning(") == 1 and "Join" not in plan

@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tierline.functions.columns import columns, content, field_path, is_orderable, other_names, quote, resolve_names
+from tierline.operators.conform import adopt_types
+
+# The most 64-bit words that ``sift`` broadcasts, however many keys there are.
+SIEVE_WORDS = 1 << 20
 
 
 def rank(order_by: Sequence[str], of: str | None = None) -> Column:
@@ -67,6 +71,22 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
     return left.join(right.withColumnsRenamed(aliases), matched, how).drop(*aliases.values())
 
 
+def sift(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows``, without a shuffle, into those whose key may occur in ``others`` and those whose key does not.
+
+    This is a Bloom filter, so the first need an exact join still. Of the rows that do not match, under
+    one in a hundred are among them for three million keys, and about a fifth for twenty million.
+    """
+    hashed = f"xxhash64({', '.join(columns(keys))})"
+    word = F.expr(f"pmod({hashed}, {SIEVE_WORDS})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (40, 46, 52)))
+    typed = adopt_types(others, rows.select(*columns(keys)).schema)
+    sieve = typed.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    marked = rows.join(F.broadcast(sieve), word == F.col("_word"), "left")
+    passes = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return marked.where(passes).drop(*sieve.columns), marked.where(~passes).drop(*sieve.columns)
+
+
 def with_keys_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``others``, which should hold each key once."""
     return join_on_keys(rows, others.select(*columns(keys)), keys, "left_semi")

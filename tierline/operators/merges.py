@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierline.context import RunContext
@@ -104,14 +104,30 @@ def versions_from_updates(
     """The updates that changed their key's payload, each valid from ``at`` until the next one.
 
     Of several updates at one instant only the highest by ``order_by`` counts. The result depends
-    on the set of updates alone, not on the order in which they arrived.
+    on the set of updates alone, not on the order in which they arrived. Keys that are not hot take
+    one shuffle and one sort, and come out partitioned by range of ``keys``.
     """
-    counted = latest_per_key(updates.where(column(at).isNotNull()), [*keys, at], order_by)
-    state = F.struct(column(at).alias("at"), content(updates.schema, payload).alias("payload"))
+    stamped, values = updates.where(column(at).isNotNull()), content(updates.schema, payload)
     timelines = Timelines.of(updates, keys, at)
-    compared = timelines.with_running(counted, at, _previous=earlier("max", state))
-    openings = compared.where(~F.col("_previous.payload").eqNullSafe(state["payload"])).drop("_previous")
-    return timelines.with_running(openings, at, _next=later("min", column(at))).select(
+
+    def in_one_window(rows: DataFrame) -> DataFrame:
+        counted = latest_per_key(rows.repartitionByRange(*columns(keys)), [*keys, at], order_by)
+        by_time = Window.partitionBy(*columns(keys)).orderBy(column(at))
+        openings = counted.withColumn("_opens", ~F.lag(values).over(by_time).eqNullSafe(values)).where("_opens")
+        return openings.drop("_opens").withColumn("_next", F.lead(column(at)).over(by_time))
+
+    def in_slices(rows: DataFrame) -> DataFrame:
+        counted = latest_per_key(rows, [*keys, at], order_by)
+        state = F.struct(column(at).alias("at"), values.alias("payload"))
+        compared = timelines.with_running(counted, at, _previous=earlier("max", state))
+        openings = compared.where(~F.col("_previous.payload").eqNullSafe(state["payload"])).drop("_previous")
+        return timelines.with_running(openings, at, _next=later("min", column(at)))
+
+    if timelines.is_hot is None:
+        spans = in_one_window(stamped)
+    else:
+        spans = in_one_window(stamped.where(~timelines.is_hot)).unionByName(in_slices(stamped.where(timelines.is_hot)))
+    return spans.select(
         *columns(updates.columns),
         column(at).cast("timestamp_ntz").alias("sv_start_stp"),
         F.coalesce(F.col("_next").cast("timestamp_ntz"), instant(OPEN_END)).alias("sv_end_stp"),

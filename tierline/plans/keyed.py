@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import struct
 import zlib
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -14,10 +14,10 @@ from pyspark.sql import types as T
 
 from tierline.context import SUCCESS, LoadResult
 from tierline.folders import temporary_folder
-from tierline.frames import materialize
+from tierline.frames import control_rows, materialize
 from tierline.functions.columns import column, columns, count_up_to, resolve_names
-from tierline.operators.conform import adopt_types
-from tierline.operators.keys import with_keys_in, without_keys_in
+from tierline.operators.conform import adopt_types, conform
+from tierline.operators.keys import sift, with_keys_in, without_keys_in
 from tierline.sinks.tables import PartitionedTable, Staged
 
 ROWS_PER_RANGE = 2_000_000
@@ -26,6 +26,8 @@ _MANY_RANGES = 4_096
 _FEW_RANGES = 4
 # Tasks that may write one range side by side. Adaptive execution splits a large range further.
 _WRITERS_PER_RANGE = 16
+# Beyond this many files in an average range, a rewrite gathers the rows that it leaves unchanged too.
+_FILES_PER_RANGE = 2 * _WRITERS_PER_RANGE
 
 
 @dataclass(frozen=True)
@@ -79,21 +81,35 @@ class KeyRanges:
         lanes = {"_range": self.part, "_lane": F.pmod(F.xxhash64(self.position), F.lit(_WRITERS_PER_RANGE))}
         return rows.withColumns(lanes).hint("rebalance", *lanes).drop(*lanes)
 
+    def with_room_for(self, rows: DataFrame, rows_per_range: int) -> KeyRanges:
+        """These ranges, cut beforehand where ``split_large`` would cut them once they hold just ``rows``."""
+        large, count = self._oversized(dict(control_rows(rows.groupBy(self.part).count())), rows_per_range)
+        return self._divided(rows.where(self.part.isin(large)), count) if large else self
+
     def split_large(self, published: Staged, rows_per_range: int) -> None:
         """Rewrite the ranges of a published write that hold over twice their share as ranges of one share each."""
-        sizes = {part: rows for part, rows in published.stored.items() if part.startswith(self.prefix)}
-        all_rows = sum(sizes.values()) * (len(self.cuts) + 1) // max(len(sizes), 1)
-        share = max(rows_per_range, all_rows // _MANY_RANGES)
-        if not (large := {part: rows for part, rows in sizes.items() if rows > 2 * share}):
+        large, count = self._oversized(published.stored, rows_per_range)
+        if not large:
             return
-        rows, count = self.table.read(large), sum(large.values()) // share
-        shares = F.expr(f"array({', '.join(f'{(step + 0.001) / count}D' for step in range(1, count))})")
-        [found] = rows.agg(F.percentile_approx(self.position, shares, 100 * count)).first()
-        finer = replace(self, cuts=sorted({*self.cuts, *found}))
+        rows = self.table.read(large)
+        finer = self._divided(rows, count)
         staged = self.table.stage(finer.clustered(rows), finer.part)
         if staged.result.succeeded:
             self.table.publish(staged, retire=large)
 
+    def _oversized(self, rows_by_part: Mapping[str, int], rows_per_range: int) -> tuple[list[str], int]:
+        """The parts that hold over twice their share, and how many shares they hold together."""
+        sizes = {part: rows for part, rows in rows_by_part.items() if part.startswith(self.prefix)}
+        all_rows = sum(sizes.values()) * (len(self.cuts) + 1) // max(len(sizes), 1)
+        share = max(rows_per_range, all_rows // _MANY_RANGES)
+        large = {part: rows for part, rows in sizes.items() if rows > 2 * share}
+        return list(large), sum(large.values()) // share
+
+    def _divided(self, rows: DataFrame, count: int) -> KeyRanges:
+        shares = F.expr(f"array({', '.join(f'{(step + 0.001) / count}D' for step in range(1, count))})")
+        [found] = rows.agg(F.percentile_approx(self.position, shares, 100 * count)).first()
+        return replace(self, cuts=sorted({*self.cuts, *found}))
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -108,27 +124,55 @@ class KeyedTable:
         ranges = KeyRanges.of(self.table, "keys", rows, self.keys)
         return self._publish(ranges, self.table.stage(ranges.clustered(rows), ranges.part), self.table.parts())
 
-    def rewrite(self, changes: DataFrame, derive: Callable[[DataFrame | None, DataFrame], DataFrame]) -> LoadResult:
+    def position(self, rows: DataFrame) -> Column:
+        """The value by which the keys of ``rows`` are divided into ranges."""
+        return _position(rows.schema, resolve_names(rows, self.keys))
+
+    def rewrite(
+        self,
+        changes: DataFrame,
+        derive: Callable[[DataFrame | None, DataFrame], DataFrame],
+        *,
+        adding: DataFrame | None = None,
+        clustered: bool = False,
+    ) -> LoadResult:
         """Replace all rows of the keys in ``changes`` by ``derive(their stored rows, changes)``.
 
         The stored rows are ``None`` while the table does not exist. ``changes`` is computed once,
-        and without any nothing is written.
+        and without any nothing is written. ``adding`` has a row for each that those keys may gain, so
+        that ranges are cut before they are written. Derived rows that are ``clustered``, that is
+        partitioned by range of ``position``, are not shuffled again.
         """
         if exists := self.table.exists():
             changes = adopt_types(changes, self.table.read().select(*columns(self.keys)).schema)
         ranges = KeyRanges.of(self.table, "keys", changes, self.keys)
         with temporary_folder(self.table.spark, "changes") as scratch:
             changes, seen = materialize(changes, scratch, parts=F.collect_set(ranges.part))
-            parts = [*seen["parts"], *(part for part in self.table.parts() if not part.startswith(ranges.prefix))]
-            if not exists:
-                rows = derive(None, changes)
-            elif not seen["row_count"]:
+            if exists and not seen["row_count"]:
                 return LoadResult(0, 0, SUCCESS)
+            strays = [part for part in self.table.parts() if not part.startswith(ranges.prefix)]
+            parts, touched = [*seen["parts"], *strays], changes.select(*columns(self.keys))
+            stored, spanned = self.table.read(parts) if exists else None, len(parts)
+            if adding is not None:
+                expected = conform(adding, touched.schema)
+                if exists:
+                    expected = expected.union(stored.select(*columns(self.keys)))
+                finer = ranges.with_room_for(expected, self.rows_per_range)
+                ranges, spanned = finer, spanned + len(finer.cuts) - len(ranges.cuts)
+
+            def placed(rows: DataFrame, together: bool) -> DataFrame:
+                return rows if together else ranges.clustered(rows, spanned)
+
+            if exists:
+                candidates, others = sift(stored, touched, self.keys)
+                derived = derive(with_keys_in(candidates, touched.distinct(), self.keys), changes)
+                missed = without_keys_in(candidates, touched.distinct(), self.keys)
+                tidy = not strays and len(stored.inputFiles()) <= _FILES_PER_RANGE * len(parts)
+                kept = placed(others, tidy).unionByName(ranges.clustered(missed, spanned))
+                rows = kept.unionByName(placed(derived, clustered))
             else:
-                stored, touched = self.table.read(parts), changes.select(*columns(self.keys)).distinct()
-                derived = derive(with_keys_in(stored, touched, self.keys), changes)
-                rows = without_keys_in(stored, touched, self.keys).unionByName(derived)
-            staged = self.table.stage(ranges.clustered(rows, len(parts)), ranges.part)
+                rows = placed(derive(None, changes), clustered)
+            staged = self.table.stage(rows, ranges.part)
         return replace(self._publish(ranges, staged, parts), records_read=seen["row_count"])
 
     def overwrite(self, rows: DataFrame) -> LoadResult:

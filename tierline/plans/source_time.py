@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from tierline.context import LoadResult, RunContext
 from tierline.functions.columns import column, columns
 from tierline.operators.bounds import within_bounds
-from tierline.operators.keys import join_on_keys
+from tierline.operators.keys import join_on_keys, sift
 from tierline.operators.layers import as_silver_history
 from tierline.operators.merges import versions_from_updates
 from tierline.plans.keyed import KeyedTable
-from tierline.sinks.tables import PartitionedTable
+from tierline.sinks.tables import PartitionedTable, safe_name
 
 
 @dataclass(frozen=True)
@@ -47,15 +47,18 @@ class SourceTimeHistory:
             if not (stored := table.put(rows, name)).succeeded:
                 return stored
         touched = stamped.groupBy(*columns(keys)).agg(F.min(changed_at).alias("_since"))
-        result = self.versions.rewrite(touched, partial(self._derive, context=context))
+        derive = partial(self._derive, part=safe_name(name), context=context)
+        result = self.versions.rewrite(touched, derive, adding=stamped, clustered=True)
         return replace(result, records_read=stored.records_read)
 
-    def _derive(self, stored: DataFrame | None, touched: DataFrame, context: RunContext) -> DataFrame:
+    def _derive(self, stored: DataFrame | None, touched: DataFrame, part: str, context: RunContext) -> DataFrame:
+        """All updates in the batch's own ``part`` count, so only those of the other parts are matched to its keys."""
         keys, since = self.versions.keys, F.col("_since")
-        nearby = within_bounds(self.updates.read(), touched, keys[0])
+        fresh, earlier = self.updates.read([part]), self.updates.read(set(self.updates.parts()) - {part})
+        nearby, _ = sift(within_bounds(earlier, touched, keys[0]), touched, keys)
         known = join_on_keys(nearby, touched, keys, "inner")
         if stored is None:
-            return self._as_versions(known.drop("_since"), context)
+            return self._as_versions(fresh.unionByName(known.drop("_since")), context)
 
         # Versions that ended earlier stand. The one in force takes the place of all updates before.
         dated = join_on_keys(stored, touched, keys, "inner")
@@ -63,8 +66,13 @@ class SourceTimeHistory:
         in_force = dated.where((F.col("sv_start_stp") < since) & (since <= F.col("sv_end_stp")))
         opening = in_force.withColumn(self.changed_at, F.col("sv_start_stp")).select(*columns(nearby.columns))
         later = known.where(column(self.changed_at) >= since).drop("_since")
-        return standing.unionByName(self._as_versions(opening.unionByName(later), context))
+        renewed = self._as_versions(fresh.unionByName(opening).unionByName(later), context)
+        return standing.repartitionByRange(self.versions.position(standing)).unionByName(renewed)
 
     def _as_versions(self, updates: DataFrame, context: RunContext) -> DataFrame:
-        versions = versions_from_updates(updates, self.versions.keys, self.payload, self.changed_at, self.order_by)
-        return as_silver_history(versions.drop(self.changed_at), self.versions.keys, context)
+        # With the position leading the key, the shuffle that orders the updates also gathers each range's rows.
+        # It is a whole number because Spark normalises floating-point keys, and would then shuffle them again.
+        position = F.floor(self.versions.position(updates) * (1 << 16))
+        keys, placed = self.versions.keys, updates.withColumn("_position", position)
+        versions = versions_from_updates(placed, ["_position", *keys], self.payload, self.changed_at, self.order_by)
+        return as_silver_history(versions.drop("_position", self.changed_at), keys, context)
