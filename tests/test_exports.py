@@ -1,5 +1,6 @@
 """Exports read back exactly, replace earlier ones safely, and follow their receivers' layouts."""
 
+import gzip
 import zipfile
 from datetime import date, datetime
 from decimal import Decimal
@@ -16,6 +17,7 @@ from tierline.operators.changes import SnapshotSeries
 from tierline.plans.deliveries import deliver, export_feed
 from tierline.sinks.exports import FileFormat, export_files
 from tierline.sinks.layouts import Delimited, FixedWidth, JsonEvents
+from tierline.supply.mapped_jobs import RECEIVER_LAYOUTS
 
 FORMATS = {
     "csv": FileFormat("csv", "|"),
@@ -131,6 +133,28 @@ def test_a_receiver_gets_extracts_and_changes_in_its_layout(spark, warehouse, tm
     assert (lines_in(path / "full"), lines_in(path / "changes/000002")) == (full, changes)
 
 
+def test_the_event_receiver_gets_every_line_in_a_fraction_of_the_bytes(spark, warehouse, tmp_path):
+    for name, layout in {"plain": JsonEvents(), "packed": RECEIVER_LAYOUTS["table"]}.items():
+        delivered = warehouse.partitioned_table("out", "stock", name)
+        for first in (0, 1000, 1000):
+            ids = spark.range(first, first + 4000, numPartitions=2)
+            rows = ids.selectExpr("id DIV 2 AS po_id", "IF(id % 3 = 0, NULL, '倉庫\\n1') AS site_code")
+            assert deliver(rows, str(tmp_path / name), layout, delivered).result == LoadResult(4000, 4000, "SUCCESS")
+
+    for folder in ("full", "changes/000002"):
+        plain = lines_in(tmp_path / "plain" / folder)
+        packed = [path.read_bytes() for path in (tmp_path / "packed" / folder).glob("part-*")]
+        assert 4 * sum(map(len, packed)) < sum(map(len, plain))
+        assert sorted(line for data in packed for line in gzip.decompress(data).decode().splitlines()) == plain
+    [unchanged] = (tmp_path / "packed/changes/000003").glob("part-*.json.gz")
+    assert gzip.decompress(unchanged.read_bytes()) == b""
+
+
+def test_other_formats_refuse_gzip():
+    with pytest.raises(ValueError, match="Only JSON"):
+        FileFormat("csv", zipped=True, gzipped=True)
+
+
 def test_a_missing_key_fails_the_first_delivery_already(spark, warehouse, tmp_path):
     delivered = warehouse.partitioned_table("out", "stock", "delivered")
     with pytest.raises(ValueError, match="lot_code"):

@@ -36,6 +36,9 @@ _EXACT_TIMES = {
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
 }
 
+# The default level takes over twice as long, for files that are only a little smaller.
+_GZIP = {"compression": "gzip", "zlib.compress.level": "THREE"}
+
 
 @dataclass(frozen=True)
 class FileFormat:
@@ -44,17 +47,21 @@ class FileFormat:
     CSV has a header and quotes a field that holds the delimiter, a quote or a line break, doubling
     inner quotes. A null is an empty field and an empty string is ``""``. Zipped CSV, and CSV of
     only one column, read both back as null. ``text`` writes a single string column as it is.
+    ``gzipped`` files end in ``.gz`` and unpack to exactly the bytes of the plain ones.
     """
 
     file_type: str
     delimiter: str = ","
     zipped: bool = False
+    gzipped: bool = False
 
     def __post_init__(self) -> None:
         if self.file_type not in FILE_TYPES:
             raise ValueError(f"Unknown export file type {self.file_type!r}; choose from {FILE_TYPES}")
         if self.zipped and self.file_type != "csv":
             raise ValueError("Only CSV files can be zipped")
+        if self.gzipped and self.file_type != "json":
+            raise ValueError("Only JSON files can be gzipped")
 
     def write(self, rows: DataFrame, folder: Folder, name: str, partition_by: Sequence[str] = ()) -> None:
         if self.zipped:
@@ -92,7 +99,7 @@ class FileFormat:
     def _write_options(self, schema: StructType) -> dict[str, str]:
         # A lone null would be an empty line, which CSV readers skip.
         lone_column = self.file_type == "csv" and len(schema) == 1
-        return self._shared_options() | ({"nullValue": '""'} if lone_column else {})
+        return self._shared_options() | ({"nullValue": '""'} if lone_column else {}) | (_GZIP if self.gzipped else {})
 
 
 def export_files(

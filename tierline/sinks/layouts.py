@@ -79,11 +79,16 @@ class FixedWidth:
 
 @dataclass(frozen=True)
 class JsonEvents:
-    """One JSON object per line, ``{"op": ..., "data": {...}}``; ``op`` is ``LOAD`` in a full extract."""
+    """One JSON object per line, ``{"op": ..., "data": {...}}``; ``op`` is ``LOAD`` in a full extract.
+
+    Every line repeats the column names, so a large extract is many times smaller when ``gzipped``.
+    """
+
+    gzipped: bool = False
 
     @property
     def file_format(self) -> FileFormat:
-        return FileFormat("json")
+        return FileFormat("json", gzipped=self.gzipped)
 
     def records(self, rows: DataFrame) -> DataFrame:
         operation = F.col(CHANGE_TYPE) if CHANGE_TYPE in rows.columns else F.lit("LOAD")

@@ -20,7 +20,7 @@ from tierline.supply.model import RAW_SOURCES, read_table
 from tierline.supply.workspace import Workspace, run_context
 
 ALL_SOURCES = (*RAW_SOURCES, "sku_silver")
-RECEIVER_LAYOUTS = {"file_export": Delimited("|"), "table": JsonEvents()}
+RECEIVER_LAYOUTS = {"file_export": Delimited("|"), "table": JsonEvents(gzipped=True)}
 RECEIVER_SOURCES = ("sku_silver", "po_line_updates")
 
 # The supply mappings read only source tables, never each other's targets.
